@@ -1,0 +1,61 @@
+"""The opening book, and ways of classifying by it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.plans import book, funnels, positions
+from gamelake.queries import inputs
+from gamelake.schemas import OPENING
+from gamelake.sources.book_csv import scan_book
+from gamelake.sources.tables import read_input, write_parquet
+
+
+def openings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's CSV edition as typed records in file order; malformed lines are quarantined."""
+    scan = scan_book(read_input(spark, data_dir, "opening_csv"))
+    write_parquet(scan.malformed, inputs.new_lake(spark).quarantine("book_lines"))
+    return scan.records
+
+
+def opening_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book with one entry per move path, and the depth of its tree."""
+    lines = inputs.book_lines(spark, data_dir)
+    return book.dictionary(lines).select(
+        book.path_of(F.col("tokens")).alias("path"),
+        F.size("tokens").alias("ply_count"),
+        *["ord", "eco", "family", "name", "line_count"],
+        F.lit(book.max_depth(lines)).alias("max_depth"),
+    )
+
+
+def opening_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book as a tree, one row per node, unnamed inner nodes included."""
+    return book.tree_nodes(inputs.book_lines(spark, data_dir))
+
+
+def opening_tree_eco_view(spark: SparkSession, data_dir: str, code: str = "B10") -> DataFrame:
+    """The branches of the book's tree that belong to one opening code."""
+    return book.eco_branches(inputs.book_lines(spark, data_dir), code)
+
+
+def opening_prefix_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's opening: the longest book line that begins its moves."""
+    games = book.with_opening(inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir))
+    return games.select("row_id", *OPENING.names, "matched_plies")
+
+
+def opening_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's opening, where one deviating or annotated move does not hide a long line."""
+    games, lines = inputs.raw_texts(spark, data_dir), inputs.book_lines(spark, data_dir)
+    return book.fuzzy_openings(games, lines)
+
+
+def opening_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's opening by the last book position on its board, whatever the move order."""
+    games, lines = inputs.raw_texts(spark, data_dir), inputs.book_lines(spark, data_dir)
+    return positions.openings_by_position(games, lines)
+
+
+def event_sequence_prefix_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classification in another domain: each user's day by how its events begin."""
+    return funnels.label_days(read_input(spark, data_dir, "events"))

@@ -1,0 +1,72 @@
+"""Getting archives in: what to fetch, landing it, and reading what is staged."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.plans import bronze, ingest, refetch
+from gamelake.queries import inputs
+from gamelake.schemas import ARCHIVE_KEY, SIDE
+from gamelake.sources.landing import LandingZone
+from gamelake.sources.tables import read_input
+
+# Jobs never read the clock, so that they can be repeated. This is the default time of a run.
+AS_OF = datetime.datetime(2025, 1, 1, 6)
+
+
+def archive_key_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year and month in every listed archive address, and how often it was listed."""
+    return ingest.listed_addresses(read_input(spark, data_dir, "archive_listing"))
+
+
+def archive_fetch_plan(
+    spark: SparkSession, data_dir: str, now: datetime.datetime = AS_OF
+) -> DataFrame:
+    """Whether each tracked player's listed archives are too old, staged already or to be fetched."""
+    tracked, listing, files = (
+        read_input(spark, data_dir, name)
+        for name in ("tracked_players", "archive_listing", "archive_files")
+    )
+    staged = ingest.staged_archives(files, inputs.raw_games(spark, data_dir))
+    return ingest.fetch_plan(tracked, listing, staged, now)
+
+
+def ingest_archives(
+    spark: SparkSession, data_dir: str, now: datetime.datetime = AS_OF
+) -> DataFrame:
+    """Land the archives that are due as JSON, and say of each whether it landed or failed."""
+    plan = archive_fetch_plan(spark, data_dir, now)
+    responses = read_input(spark, data_dir, "archive_responses")
+    return ingest.ingest(plan, responses, inputs.new_lake(spark))
+
+
+def bronze_scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games in all readable staged files, numbered in each player's order of arrival."""
+    files = read_input(spark, data_dir, "archive_files")
+    games = bronze.ranked_games(files, inputs.new_lake(spark).quarantine("unreadable_files"))
+    place = ["path", "position", "username", "game_rank"]
+    sides = [
+        F.col(side)[member].alias(f"{side}_{member}")
+        for side in ("white", "black")
+        for member in SIDE.names
+    ]
+    return games.select(*place, "uuid", "url", "pgn", "time_class", "rules", *sides)
+
+
+def bronze_reland(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all raw games as JSON, replace the archives fetched again, and read the folder back."""
+    zone = LandingZone(spark, inputs.new_lake(spark).landing)
+    refetch.land_games(inputs.raw_games(spark, data_dir), zone)
+    refetch.land_refetched(inputs.refetched_games(spark, data_dir), zone)
+    return zone.games().select(*ARCHIVE_KEY, "position", "uuid", "pgn", "refetched")
+
+
+def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staged files are read, ignored, empty or broken, and how many games each holds."""
+    return bronze.file_audit(read_input(spark, data_dir, "archive_files"))
+
+
+def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and JSON types that staged games really have, to notice a change of format."""
+    return bronze.schema_profile(read_input(spark, data_dir, "archive_files"))

@@ -1,0 +1,29 @@
+"""Approximate figures, for where exact ones would cost far more than they are worth."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gamelake.plans import estimates, silver
+from gamelake.queries import inputs
+from gamelake.sources.tables import store
+
+
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different opponents and openings each player has met."""
+    return estimates.opponents_and_openings(inputs.classified_player_games(spark, data_dir))
+
+
+def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, three-month and all-time active players, from one stored sketch per month."""
+    games = silver.distinct_games(inputs.raw_games(spark, data_dir))
+    path = inputs.new_lake(spark).gold("player_sketches")
+    return estimates.active_players(store(estimates.monthly_player_sketches(games), path))
+
+
+def approx_game_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions of rating, duration and game length per time class."""
+    return estimates.game_quantiles(inputs.raw_texts(spark, data_dir))
+
+
+def approx_frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-move sequences that occur most often anywhere in games."""
+    return estimates.frequent_sequences(inputs.raw_texts(spark, data_dir))

@@ -1,0 +1,84 @@
+"""Whole runs, and the files that they leave."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.functions.results import game_count, outcome_counts
+from gamelake.operators.lineage import checkpointed, work_folder
+from gamelake.plans import export, gold, run, silver
+from gamelake.queries import inputs
+from gamelake.queries.bronze import AS_OF
+from gamelake.queries.gold import FAST_TIME_CLASSES
+from gamelake.schemas import SILVER
+from gamelake.settings import Settings
+from gamelake.sources.csv_files import read_csv_folder, with_line_numbers, write_csv
+from gamelake.sources.tables import WriteMode, read_parquet, write_parquet
+
+
+def archives_to_exports(
+    spark: SparkSession, data_dir: str, username: str | None = None, all_archives: bool = False
+) -> DataFrame:
+    """The whole run, from staging missing archives to the exports; returns the exported KPIs."""
+    settings = Settings(
+        data_dir=data_dir,
+        lake_dir=inputs.new_lake(spark).root,
+        now=AS_OF,
+        username=username,
+        all_archives=all_archives,
+    )
+    return export.read_export(spark, run.run_all(spark, settings), "kpis")
+
+
+def single_player_run(
+    spark: SparkSession, data_dir: str, username: str = "quorvexbot"
+) -> DataFrame:
+    """Silver, gold and exports for one player; returns their summary file, line by line."""
+    raw, book = inputs.raw_games(spark, data_dir), inputs.book(spark, data_dir)
+    layout = run.run_player(raw, book, inputs.new_lake(spark).root, username)
+    return with_line_numbers(export.read_export(spark, layout, "summary"))
+
+
+def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all players' gold tables as CSV files, and return control totals of those files."""
+    layout = inputs.lake_with_silver(spark, data_dir)
+    gold.build_gold(spark, layout)
+    return export.export_totals(spark, layout, export.export_gold(spark, layout))
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw games, multi-line PGN included, written over an earlier CSV export and read back."""
+    ratings = [F.col(side)["rating"].alias(f"{side}_rating") for side in ("white", "black")]
+    games = inputs.raw_games(spark, data_dir).select(
+        "row_id", "username", "fetched_at", "uuid", "pgn", "rated", "time_class", *ratings
+    )
+    folder = work_folder(spark, "games-csv")
+    for edition in (games.select("row_id", "username"), games):
+        write_csv(edition, folder)
+    return read_csv_folder(spark, folder, games.schema)
+
+
+def parquet_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each write mode leaves of the silver table when refetched fast games go over it."""
+    book = inputs.book(spark, data_dir)
+    old = checkpointed(silver.silver_games(inputs.raw_texts(spark, data_dir), book))
+    fast = inputs.refetched_games(spark, data_dir).where(F.col("time_class").isin(FAST_TIME_CLASSES))
+    new = checkpointed(silver.silver_games(fast, book))
+
+    def after_writing(mode: WriteMode) -> DataFrame:
+        path = work_folder(spark, mode)
+        partition_by = ["time_class"] if mode == WriteMode.REPLACE_PARTITIONS else []
+        write_parquet(old, path, partition_by=partition_by)
+        try:
+            write_parquet(new, path, mode=mode, partition_by=partition_by)
+            refused = False
+        except FileExistsError:
+            refused = True
+        return (
+            read_parquet(spark, path, SILVER)
+            .groupBy(F.lit(mode.value).alias("write_mode"), "time_class")
+            .agg(game_count(), *outcome_counts(("win",)), F.lit(refused).alias("refused"))
+        )
+
+    return reduce(DataFrame.union, map(after_writing, WriteMode))

@@ -1,0 +1,76 @@
+"""The dashboard tables and their variants."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.plans import gold, kpis
+from gamelake.plans.silver import clean_games, read_silver
+from gamelake.queries import inputs
+
+FAST_TIME_CLASSES = ["bullet", "blitz"]
+FIRST_MONTH = datetime.date(2023, 1, 1)
+LAST_MONTH = datetime.date(2024, 12, 1)
+
+
+def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's number of games by outcome, opening and time class."""
+    return _built(spark, data_dir, "summary")
+
+
+def gold_kpis(spark: SparkSession, data_dir: str, last_n: int = kpis.LAST_N) -> DataFrame:
+    """Current rating, results and win rate per player and time class, overall and of late."""
+    return _built(spark, data_dir, "kpis", last_n)
+
+
+def gold_top_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's five openings with the most decided games, per time class and colour."""
+    return _built(spark, data_dir, "top_openings")
+
+
+def opening_win_loss_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wins and losses side by side for every opening that a player has had."""
+    return gold.win_loss_pivot(inputs.silver_rows(spark, data_dir))
+
+
+def summary_time_class_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary for the fast time classes and for an empty choice, which means all."""
+    path = inputs.lake_with_silver(spark, data_dir).silver
+    fast, every = (
+        gold.summary(read_silver(spark, path, classes)).select(F.lit(name).alias("setting"), "*")
+        for name, classes in [("fast", FAST_TIME_CLASSES), ("all", [])]
+    )
+    return fast.union(every)
+
+
+def rank_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's place among its player's games of that time class, from both ends."""
+    return kpis.game_ranks(clean_games(inputs.raw_games(spark, data_dir)))
+
+
+def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-20 KPIs as they stood after every game, for form curves."""
+    return kpis.rolling_form(clean_games(inputs.raw_games(spark, data_dir)))
+
+
+def kpis_month_end(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: datetime.date = FIRST_MONTH,
+    last_month: datetime.date = LAST_MONTH,
+) -> DataFrame:
+    """The KPI table as it would have stood at the end of each month."""
+    games = clean_games(inputs.raw_games(spark, data_dir))
+    return kpis.month_end_kpis(games, first_month, last_month)
+
+
+def rating_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All players ranked by current rating within each time class, with their percentile."""
+    return kpis.leaderboard(clean_games(inputs.raw_games(spark, data_dir)))
+
+
+def _built(spark: SparkSession, data_dir: str, table: str, last_n: int = kpis.LAST_N) -> DataFrame:
+    layout = inputs.lake_with_silver(spark, data_dir)
+    gold.build_gold(spark, layout, [table], last_n=last_n)
+    return gold.read_gold(spark, layout, table)

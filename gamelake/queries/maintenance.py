@@ -1,0 +1,96 @@
+"""Stored tables brought up to date with refetched archives or a new book."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.functions.results import game_count, outcome_counts
+from gamelake.operators.joins import null_safe_join
+from gamelake.plans import refetch, refresh, silver, upsert
+from gamelake.plans.book import opening_book
+from gamelake.queries import inputs
+from gamelake.queries.book import openings_csv_scan
+from gamelake.schemas import KPI_VALUES, KPIS, RATING_KEY, SILVER, SUMMARY_KEY
+from gamelake.sources.versioned import VersionedTable
+
+
+def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table keyed by player and game id, after the refetched games were merged in."""
+    layout, book = inputs.new_lake(spark), inputs.book(spark, data_dir)
+    raw, refetched = inputs.raw_texts(spark, data_dir), inputs.refetched_games(spark, data_dir)
+    table = upsert.keyed_silver(spark, layout.silver)
+    upsert.load_games(table, raw, book, layout.quarantine("loaded_without_id"))
+    upsert.merge_games(table, refetched, book, layout.quarantine("merged_without_id"))
+    return table.read().select(*SILVER.names, "action")
+
+
+def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver for refetched players only; returns totals per player and time class."""
+    raw, refetched = inputs.raw_texts(spark, data_dir), inputs.refetched_games(spark, data_dir)
+    book = inputs.book(spark, data_dir)
+    table = refresh.maintained_silver(spark, inputs.new_lake(spark).silver)
+    table.overwrite(silver.silver_games(raw, book))
+    refresh.refresh_silver(table, inputs.raw_games(spark, data_dir), refetched, book)
+
+    totals = table.read().groupBy(*RATING_KEY).agg(
+        game_count(),
+        *outcome_counts(("win",)),
+        F.sum("user_rating").alias("rating_total"),
+        F.max("date").alias("latest_date"),
+    )
+    rebuilt = refetch.affected_players(refetched).withColumn("rebuilt", F.lit(True))
+    return totals.join(rebuilt, "username", "left").fillna({"rebuilt": False})
+
+
+def gold_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summary after swapping in the refetched archives, with each count's change."""
+    book = inputs.book(spark, data_dir)
+    summary = refresh.MaintainedSummary(spark, inputs.new_lake(spark).gold("summary"))
+    summary.rebuild(inputs.raw_texts(spark, data_dir), book)
+    before = summary.read().withColumnRenamed("game_count", "before")
+    summary.apply(inputs.refetched_games(spark, data_dir), book)
+
+    change = F.col("game_count") - F.zeroifnull("before")
+    compared = null_safe_join(summary.read(), before, SUMMARY_KEY, "left")
+    return compared.withColumn("count_change", change).drop("before")
+
+
+def gold_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPIs after recomputing the refetched players, and which rows that changed."""
+    raw = inputs.raw_games(spark, data_dir)
+    values = F.struct(*KPI_VALUES.names)
+    table = VersionedTable(spark, inputs.new_lake(spark).gold("kpis"), KPIS)
+    table.overwrite(refresh.kpis_of_raw(raw))
+    before = table.read().select(*RATING_KEY, values.alias("before"))
+    refresh.refresh_kpis(table, raw, inputs.refetched_games(spark, data_dir))
+
+    compared = null_safe_join(table.read(), before, RATING_KEY, "left")
+    return compared.withColumn("changed", ~values.eqNullSafe(F.col("before"))).drop("before")
+
+
+def rating_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's ratings as periods of validity, repaired for late and corrected games."""
+    raw, path = inputs.raw_games(spark, data_dir), inputs.new_lake(spark).gold("rating_history")
+    table = VersionedTable(spark, path, upsert.RATING_HISTORY)
+    upsert.load_rating_history(table, raw)
+    upsert.merge_rating_history(table, raw, inputs.refetched_games(spark, data_dir))
+    return table.read()
+
+
+def opening_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the book's CSV edition to the stored silver table; returns the games it renames."""
+    table = refresh.maintained_silver(spark, inputs.new_lake(spark).silver)
+    table.overwrite(inputs.silver_rows(spark, data_dir))
+    new_book = opening_book(openings_csv_scan(spark, data_dir))
+    return refresh.reclassify(table, inputs.raw_texts(spark, data_dir), new_book)
+
+
+def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the site added, removed or changed between two fetches of an archive."""
+    raw, refetched = inputs.raw_games(spark, data_dir), inputs.refetched_games(spark, data_dir)
+    return refetch.changes(raw, refetched)
+
+
+def stale_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives staged before their month was over, which skipping staged ones leaves incomplete."""
+    raw, refetched = inputs.raw_games(spark, data_dir), inputs.refetched_games(spark, data_dir)
+    return refetch.stale_archives(raw, refetched)

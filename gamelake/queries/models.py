@@ -1,0 +1,52 @@
+"""Learned models. Those that predict are trained on earlier games and applied to later ones."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.plans import book, predictions, repertoires, silver
+from gamelake.queries import inputs
+
+CUT_OFF = datetime.date(2024, 7, 1)
+# Three months lie between the two, so that no training label looks beyond a scored month.
+LAPSE_TRAINING = (datetime.date(2023, 1, 1), datetime.date(2024, 3, 1))
+LAPSE_SCORING = (datetime.date(2024, 6, 1), datetime.date(2024, 9, 1))
+
+
+def outcome_model(spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF) -> DataFrame:
+    """The chances of each outcome of the later games, from what is known before the first move."""
+    games = silver.distinct_games(inputs.raw_games(spark, data_dir))
+    return predictions.predict_outcomes(games, cut_off)
+
+
+def next_move_model(
+    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+) -> DataFrame:
+    """Each opening move of the later games beside the move that was predicted for it."""
+    depth = book.max_depth(inputs.book_lines(spark, data_dir))
+    return predictions.predict_moves(inputs.raw_texts(spark, data_dir), depth, cut_off)
+
+
+def player_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active player's risk of not playing for three months, to fetch theirs less often."""
+    games = silver.player_games(inputs.raw_games(spark, data_dir))
+    return predictions.predict_lapses(games, LAPSE_TRAINING, LAPSE_SCORING)
+
+
+def similar_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player, the five others who play the most similar mix of opening families."""
+    return repertoires.similar_repertoires(inputs.classified_player_games(spark, data_dir))
+
+
+def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players sorted into six styles by the opening families that they play."""
+    return repertoires.style_clusters(inputs.classified_player_games(spark, data_dir))
+
+
+def opening_recommendations(
+    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+) -> DataFrame:
+    """Five openings that each player had not had by the cut-off and is likely to take to."""
+    games = inputs.classified_player_games(spark, data_dir)
+    return repertoires.recommendations(games.where(F.col("date").cast("date") < cut_off))

@@ -1,0 +1,35 @@
+"""Analyses of the graph of all players, whether or not they own an archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gamelake.plans import network, silver
+from gamelake.queries import inputs
+
+
+def rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools of players connected through games; ratings compare only within a pool."""
+    return network.rating_pools(_games(spark, data_dir))
+
+
+def playing_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of players who mostly play among themselves, such as clubs or rings."""
+    return network.playing_circles(_games(spark, data_dir))
+
+
+def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's prestige, in which wins over successful players count for more."""
+    return network.prestige(_games(spark, data_dir))
+
+
+def pairwise_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's strength from results alone, allowing for the strength of their opponents."""
+    return network.pairwise_strength(_games(spark, data_dir))
+
+
+def rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings recomputed month by month, independently of the site's own."""
+    return network.replayed_ratings(_games(spark, data_dir))
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.distinct_games(inputs.raw_games(spark, data_dir))

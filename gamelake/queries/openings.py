@@ -1,0 +1,46 @@
+"""Analyses of openings and of how games end."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gamelake.plans import openings, outcomes, silver
+from gamelake.queries import inputs
+
+
+def opening_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move sequence that begins at least five standard games, and how it scores."""
+    return openings.explorer(inputs.classified_distinct_games(spark, data_dir))
+
+
+def opening_book_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where games keep leaving the book, which shows the lines that it should gain."""
+    return openings.book_gaps(inputs.classified_distinct_games(spark, data_dir))
+
+
+def opening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's results at every level from family to code to opening, for drilling down."""
+    return openings.hierarchy(inputs.silver_rows(spark, data_dir))
+
+
+def opening_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity of each opening family from month to month."""
+    return openings.trends(inputs.classified_distinct_games(spark, data_dir))
+
+
+def opening_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each family fares at each playing strength, and how far players follow the book."""
+    return openings.by_rating_band(inputs.classified_distinct_games(spark, data_dir))
+
+
+def player_opening_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families in which a player scores above or below what the ratings predict."""
+    return openings.player_performance(inputs.classified_player_games(spark, data_dir))
+
+
+def game_endings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How games end and how long they last by time class, year and result, with all subtotals."""
+    return outcomes.endings_cube(silver.clean_games(inputs.raw_games(spark, data_dir)))
+
+
+def rating_gap_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual results beside what the rating gap predicts, with the number of upsets."""
+    return outcomes.gap_calibration(silver.distinct_games(inputs.raw_games(spark, data_dir)))

@@ -1,0 +1,56 @@
+"""Single steps of cleaning a raw game, each on its own."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.functions import pgn
+from gamelake.functions.times import from_epoch_seconds
+from gamelake.plans import book, clocks, silver
+from gamelake.queries import inputs
+
+
+def game_perspective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game from its archive owner's side: colour, both ratings, result and outcome class."""
+    view = ["color_played", "user_rating", "opponent_rating", "victory_method", "win_loss"]
+    games = silver.with_owner_view(inputs.raw_games(spark, data_dir))
+    return games.select("row_id", "username", *view)
+
+
+def pgn_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All move tokens of each game, their number, and as many of them as the book is deep."""
+    depth = book.max_depth(inputs.book_lines(spark, data_dir))
+    return (
+        inputs.raw_texts(spark, data_dir)
+        .select("row_id", pgn.moves(F.col("pgn")).alias("moves"))
+        .withColumns({"ply_count": F.array_size("moves"), "book_moves": F.slice("moves", 1, depth)})
+    )
+
+
+def pgn_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's start, end, year and duration in seconds according to its tags."""
+    games = silver.with_game_facts(inputs.raw_games(spark, data_dir))
+    return games.select("row_id", "date", "ended_at", "year", "duration")
+
+
+def pgn_eco_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening code that the site wrote into each game."""
+    code = pgn.eco_tag(F.col("pgn")).alias("eco_tag")
+    return inputs.raw_games(spark, data_dir).select("row_id", code)
+
+
+def pgn_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per header tag of each game, so that any tag can be queried."""
+    tags = F.posexplode(pgn.tags(F.col("pgn"))).alias("position", "tag")
+    games = inputs.raw_games(spark, data_dir)
+    return games.select("row_id", tags).select("row_id", "position", "tag.*")
+
+
+def epoch_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's ``end_time`` as UTC wall-clock time; null where it is no possible time."""
+    ended_at = from_epoch_seconds(F.col("end_time")).alias("ended_at")
+    return inputs.raw_games(spark, data_dir).select("row_id", ended_at)
+
+
+def move_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per clock comment, with the time left and the time spent on the move."""
+    return clocks.move_clocks(inputs.raw_texts(spark, data_dir))

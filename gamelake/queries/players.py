@@ -1,0 +1,45 @@
+"""Analyses of single players. Each counts a player's game once, however many copies it has."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gamelake.plans import clocks, players, silver
+from gamelake.queries import inputs
+
+
+def rating_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily rating chart per player and time class, with the peak so far and the fall from it."""
+    return players.daily_ratings(_games(spark, data_dir))
+
+
+def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's longest winning and losing streaks, and the streak that they are on."""
+    return players.result_streaks(_games(spark, data_dir))
+
+
+def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's live games cut into sittings at pauses of over half an hour."""
+    return players.play_sessions(_games(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's record against every opponent, their main rivals ranked first."""
+    return players.head_to_head(_games(spark, data_dir))
+
+
+def opponent_form_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For games between archive owners, how the opponent's most recent earlier game went."""
+    return players.opponent_form(_games(spark, data_dir))
+
+
+def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each player plays and how well, by weekday and hour."""
+    return players.activity_heatmap(_games(spark, data_dir))
+
+
+def time_trouble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player's results depend on how low their clock ran."""
+    return clocks.time_trouble(inputs.raw_texts(spark, data_dir))
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.player_games(inputs.raw_games(spark, data_dir))

@@ -1,0 +1,42 @@
+"""Whether the data can be trusted."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.operators.lineage import work_folder
+from gamelake.plans import gold, openings, quality, silver
+from gamelake.queries import inputs
+
+
+def raw_game_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the raw games into sound and quarantined ones; returns each fault of the latter."""
+    stored = quality.validate(inputs.raw_texts(spark, data_dir), work_folder(spark, "validated"))
+    quarantined = stored.where(F.col("verdict") == "quarantined")
+    return quarantined.select("row_id", F.explode("faults").alias("fault"), "username")
+
+
+def game_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields on which the copies of a game disagree, within or between archives."""
+    return quality.copy_conflicts(inputs.raw_games(spark, data_dir))
+
+
+def eco_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's own opening codes against the book's, to judge the classification by."""
+    return openings.tag_agreement(inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, and show per player that no game was lost or doubled on the way."""
+    layout = inputs.lake_with_silver(spark, data_dir)
+    gold.build_gold(spark, layout)
+    return quality.reconciliation(inputs.raw_games(spark, data_dir), layout)
+
+
+def replayed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move lists of 20 plies or more that several games share, a sign of arranged results."""
+    return quality.replayed_games(inputs.raw_texts(spark, data_dir))
+
+
+def overlapping_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live games that one account played at the same time, a sign of bots or shared accounts."""
+    return quality.overlapping_games(silver.player_games(inputs.raw_games(spark, data_dir)))

@@ -1,0 +1,53 @@
+"""The clean games."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gamelake.operators.lineage import checkpointed, work_folder
+from gamelake.plans import export, silver
+from gamelake.plans.backfill import Backfill
+from gamelake.queries import inputs
+from gamelake.schemas import ARCHIVE_MONTH, SILVER
+from gamelake.sources.csv_files import read_csv_folder
+
+
+def silver_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw game cleaned, classified and seen from its archive owner's side, as stored."""
+    return silver.read_silver(spark, inputs.lake_with_silver(spark, data_dir).silver)
+
+
+def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver games exported as CSV behind each player's arrival index, read back."""
+    arrival = [*ARCHIVE_MONTH, "row_id"]
+    raw, book = inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir)
+    folder = inputs.new_lake(spark).silver_csv
+    export.export_silver(checkpointed(silver.silver_games(raw, book, arrival)), arrival, folder)
+    return read_csv_folder(spark, folder, export.SILVER_CSV)
+
+
+def player_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's games once each, with opponent and score: the base of all player analyses."""
+    games = inputs.classified_player_games(spark, data_dir)
+    return games.select(*SILVER.names, "opponent", "score")
+
+
+def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One neutral row per game, however many archives hold it: the base of site-wide analyses."""
+    raw = inputs.raw_games(spark, data_dir)
+    games = silver.distinct_games(raw).join(silver.copy_counts(raw), "game_id")
+    sides = ["white_name", "black_name", "white_rating", "black_rating"]
+    facts = ["outcome", "date", "duration", "time_class", "rules"]
+    return games.select("game_id", "row_id", "copies", *sides, *facts)
+
+
+def resume_stopped_run(
+    spark: SparkSession, data_dir: str, stop_in: tuple[int, int] = (2024, 1)
+) -> DataFrame:
+    """A recovery drill: stop a backfill within a month, restart it twice, and report its months."""
+    raw, book = inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir)
+    root = work_folder(spark, "backfill")
+    stopped = Backfill(spark, root)
+    stopped.run(raw, book, before=stop_in)
+    stopped.write_months(raw, book, [stop_in])
+    for _ in range(2):
+        Backfill(spark, root).run(raw, book)
+    return Backfill(spark, root).report()

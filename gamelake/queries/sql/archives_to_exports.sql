@@ -1,0 +1 @@
+SELECT * EXCLUDE (scope) FROM kpis__whole__tracked_games

@@ -1,7 +1,8 @@
 """The jobs' results stated in plain SQL, which the tests hold the Spark code against.
 
 ``sql/<job>.sql`` is a DuckDB query over the input tables. It may select from the other files by
-their names, including the shared steps in ``sql/steps``.
+their names, including the shared steps in ``sql/steps``. A step that reads ``$source`` is applied
+to a table by writing ``<step>__<table>``.
 """
 
 import re
@@ -23,12 +24,14 @@ def statement(name: str) -> str:
     needs, pending = {}, [name]
     while pending:
         part = pending.pop()
-        needs[part] = sorted(set(SELECTED_FROM.findall(_texts()[part])) & _texts().keys())
+        needs[part] = sorted(set(filter(_text, SELECTED_FROM.findall(_text(part)))))
         pending.extend(other for other in needs[part] if other not in needs)
-    parts = (f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(needs).static_order())
+    parts = (f"{part} AS (\n{_text(part)})" for part in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
 @cache
-def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text("utf-8") for path in SQL_FOLDER.rglob("*.sql")}
+def _text(name: str) -> str | None:
+    step, _, source = name.partition("__")
+    path = next(SQL_FOLDER.rglob(f"{step}.sql"), None)
+    return path and path.read_text("utf-8").replace("$source", source)

@@ -3,7 +3,7 @@
 import datetime
 import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import MISSING, dataclass, fields
 from pathlib import Path
 
 from gamelake.plans.kpis import LAST_N
@@ -45,4 +45,11 @@ def load_settings(config_file: str | None, **overrides) -> Settings:
     clock = {"now": datetime.datetime.now(datetime.UTC).replace(tzinfo=None)}
     configured = tomllib.loads(Path(config_file).read_text("utf-8")) if config_file else {}
     given = {name: value for name, value in overrides.items() if value is not None}
-    return Settings(**(clock | configured | given))
+    values = clock | configured | given
+
+    known = {field.name: field.default is MISSING for field in fields(Settings)}
+    if unknown := [name for name in values if name not in known]:
+        raise ValueError(f"unknown settings: {', '.join(unknown)}")
+    if missing := [name for name, is_required in known.items() if is_required and name not in values]:
+        raise ValueError(f"missing settings: {', '.join(missing)}")
+    return Settings(**values)

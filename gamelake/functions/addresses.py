@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gamelake.functions.times import first_of_month
+from gamelake.schemas import ARCHIVE_KEY
 
 ARCHIVE_FILE_NAME = "games.json"
 
@@ -27,6 +28,11 @@ def archive_month_columns(month_start: Column) -> list[Column]:
     return [F.year(month_start).alias("archive_year"), F.month(month_start).alias("archive_month")]
 
 
+def archive_path() -> Column:
+    """Where the archive named by a row's ``ARCHIVE_KEY`` belongs in the raw folder."""
+    return F.format_string(f"%s/%04d/%02d/{ARCHIVE_FILE_NAME}", *ARCHIVE_KEY)
+
+
 def is_archive_file(path: Column) -> Column:
     """Whether a file of the raw folder holds games, as opposed to being a stray."""
     return F.substring_index(path, "/", -1) == ARCHIVE_FILE_NAME

@@ -1,10 +1,13 @@
-"""Longest-prefix matching of token sequences against a dictionary, as joins.
+"""Longest-prefix matching of token sequences against a dictionary, as one hash join.
 
-Every beginning of an entry is a node, and every node knows the longest entry at or above it. If a
-beginning of a sequence is no node, no longer one is, so the deepest node is found by binary search
-over the length (Waldvogel et al., "Scalable High Speed IP Routing Lookups", 1997). That takes one
-hash join per bit of the dictionary's depth. With the nodes broadcast, the sequences are neither
-multiplied nor shuffled, need no id, and may be a stream.
+Every beginning of an entry is a node, which knows the tokens that continue it and the longest
+entry at or above it. A sequence is looked up with each of its own beginnings and leaves the tree
+at exactly one of them: the node that does not continue with its next token. So the join returns
+one row per sequence without any grouping. With the nodes broadcast, the sequences are not
+shuffled, need no id, and may be a stream.
+
+Tokens must neither be empty nor hold a space. Joined by spaces they make a *path*, which is an
+exact key and far cheaper to cut and hash than an array.
 """
 
 from dataclasses import dataclass
@@ -25,37 +28,59 @@ class PrefixTree:
     lookup: Lookup
 
 
+def path_of(tokens: Column | str) -> Column:
+    """Tokens as one text."""
+    return F.array_join(tokens, " ")
+
+
+def first_tokens(path: Column | str, count: Column) -> Column:
+    """The path of the first ``count`` tokens, or of the last ones if ``count`` is negative."""
+    return F.call_function("substring_index", path, F.lit(" "), count)
+
+
 def beginnings(entries: DataFrame) -> DataFrame:
-    """One row per entry and non-empty beginning of its ``tokens``: ``depth`` and ``prefix``."""
+    """One row per entry and non-empty beginning of its ``tokens``.
+
+    Adds the entry's ``path``, the beginning's ``depth`` and ``prefix``, and the ``next_token``,
+    which is null for the whole entry.
+    """
+    depth = F.col("depth")
     return (
-        entries.where(F.size("tokens") > 0)
-        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("tokens"))))
-        .withColumn("prefix", F.slice("tokens", 1, F.col("depth")))
+        entries.withColumn("path", path_of("tokens"))
+        .withColumn("depth", _lengths(F.array_size("tokens")))
+        .withColumns({"prefix": first_tokens("path", depth), "next_token": F.get("tokens", depth)})
+        .where(depth <= F.array_size("tokens"))
     )
 
 
 def prefix_tree(entries: DataFrame) -> PrefixTree:
-    """Prepare entries with unique ``tokens``; their other columns are what a match returns."""
+    """Prepare entries that have ``tokens``; their other columns are what a match returns.
+
+    Of entries with equal tokens, the one that is greatest in those columns counts.
+    """
     values = [column for column in entries.columns if column != "tokens"]
-    entry = F.struct(F.size("tokens").alias("length"), *values).alias("entry")
-    downwards = Window.partitionBy("tokens").orderBy("depth")
+    whole = F.when(F.col("next_token").isNull(), F.struct(F.col("depth").alias("length"), *values))
+    at_node = Window.partitionBy("branch", "prefix")
+    down_to_node = Window.partitionBy("branch", "path").orderBy("depth")
+    # A node and all above it begin with the same token, so one shuffle serves every step.
     nodes = checkpointed(
-        beginnings(entries.select("tokens"))
-        .join(entries.select(F.col("tokens").alias("prefix"), entry), "prefix", "left")
+        beginnings(entries.withColumn("branch", F.get("tokens", 0)).repartition("branch"))
+        .withColumn("own", F.max(whole).over(at_node))
+        .withColumn("entry", F.last("own", ignorenulls=True).over(down_to_node))
+        .groupBy("branch", "prefix", "depth", "entry")
+        .agg(F.collect_set("next_token").alias("continuations"))
         .select(
             F.col("prefix").alias("_prefix"),
-            F.struct("depth", F.last("entry", True).over(downwards).alias("entry")).alias("_node"),
+            F.struct("depth", "continuations", "entry").alias("_node"),
         )
-        .distinct()
     )
-    depth, size = nodes.agg(F.max("_node.depth"), total_bytes(nodes)).first()
+    depth, size = nodes.agg(F.zeroifnull(F.max("_node.depth")), total_bytes(nodes)).first()
     if size <= broadcast_limit(nodes):
-        return PrefixTree(nodes, depth or 0, Lookup(broadcast=True))
-    # Sequences crowd together near the root, and a null prefix stands for all that are too short.
-    shallow = nodes.orderBy("_node.depth").limit(MOST_HOT_KEYS).select("_prefix")
-    hot = shallow.union(nodes.sparkSession.range(1).select(F.lit(None)))
-    hashes = tuple(row[0] for row in hot.select(F.xxhash64("_prefix")).collect())
-    return PrefixTree(nodes, depth or 0, Lookup(broadcast=False, hot_key_hashes=hashes))
+        return PrefixTree(nodes, depth, Lookup(broadcast=True))
+    # Sequences crowd together near the root.
+    shallow = nodes.orderBy("_node.depth").select(F.xxhash64("_prefix")).take(MOST_HOT_KEYS)
+    hot_key_hashes = tuple(row[0] for row in shallow)
+    return PrefixTree(nodes, depth, Lookup(broadcast=False, hot_key_hashes=hot_key_hashes))
 
 
 def match_prefix(rows: DataFrame, tokens: str, tree: PrefixTree) -> DataFrame:
@@ -64,20 +89,26 @@ def match_prefix(rows: DataFrame, tokens: str, tree: PrefixTree) -> DataFrame:
     ``node_depth`` is the number of tokens that lie on a branch. ``entry`` is the longest entry
     that begins the tokens, with its ``length``, or null.
     """
-    rows = rows.withColumns({"node_depth": F.lit(0), "entry": F.lit(None)})
-    kept = [column for column in rows.columns if column not in ("node_depth", "entry")]
-    for bit in reversed(range(max(tree.depth, 1).bit_length())):
-        length = F.col("node_depth") + (1 << bit)
-        prefix = F.when(F.size(tokens) >= length, F.slice(tokens, 1, length))
-        probed = tree.lookup.join(rows.withColumn("_prefix", prefix), tree.nodes, ["_prefix"], "left")
-        rows = probed.select(
-            *kept,
-            F.coalesce("_node.depth", "node_depth").alias("node_depth"),
-            F.coalesce("_node.entry", "entry").alias("entry"),
+    length, node = F.col("_length"), F.col("_node")
+    probes = (
+        rows.withColumn("_path", path_of(tokens))
+        .withColumn("_length", _lengths(F.least(F.array_size(tokens), F.lit(tree.depth))))
+        .withColumn("_prefix", first_tokens("_path", length))
+    )
+    goes_on = F.array_contains(node["continuations"], F.get(tokens, length)).eqNullSafe(True)
+    # A sequence whose very first token is unknown is kept by its first lookup.
+    leaves_here = F.when(node.isNull(), length == 1).otherwise(~goes_on)
+    return (
+        tree.lookup.join(probes, tree.nodes, ["_prefix"])
+        .where(leaves_here)
+        .select(
+            *rows.columns,
+            F.zeroifnull(node["depth"]).alias("node_depth"),
+            node["entry"].alias("entry"),
         )
-    return rows
+    )
 
 
-def masked(tokens: Column, position: Column) -> Column:
-    """``tokens`` with a wildcard at ``position``, counted from 1. Wildcards equal each other."""
-    return F.transform(tokens, lambda token, index: F.when(~position.eqNullSafe(index + 1), token))
+def _lengths(longest: Column) -> Column:
+    """One row for each length from 1 to ``longest``, and at least one."""
+    return F.explode(F.sequence(F.lit(1), F.greatest(longest, F.lit(1))))

@@ -1,44 +1,57 @@
-"""The opening book: its dictionary and tree, and the classification of games by it."""
+"""The opening book: its dictionary and tree, and the classification of games by it.
 
-from pyspark.sql import Column, DataFrame
+Functions take the book's ``lines`` (``ord``, ``eco``, ``family``, ``name``, ``pgn``). Where
+several lines have the same moves, the one latest in the file counts, null cells and all.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.functions import pgn
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.operators.prefix import PrefixTree, beginnings, masked, match_prefix, prefix_tree
+from gamelake.operators.prefix import (
+    PrefixTree,
+    beginnings,
+    first_tokens,
+    match_prefix,
+    path_of,
+    prefix_tree,
+)
 from gamelake.schemas import OPENING
 
 SHORTEST_FUZZY_LINE = 6
 
 
+def named_lines(lines: DataFrame) -> DataFrame:
+    """Each line's moves as ``tokens``, its ``ord``, and its names as games carry them."""
+    tokens = pgn.book_line_moves(F.col("pgn")).alias("tokens")
+    return lines.select(tokens, "ord", "eco", "family", F.col("name").alias("opening"))
+
+
 def dictionary(lines: DataFrame) -> DataFrame:
-    """One entry per move list (``tokens``). The line latest in the file wins, null cells and all."""
+    """One entry per ``path`` of moves, with the number of lines that have it."""
     return (
-        lines.groupBy(pgn.book_line_moves(F.col("pgn")).alias("tokens"))
+        named_lines(lines)
+        .groupBy(path_of("tokens").alias("path"), F.array_size("tokens").alias("ply_count"))
         .agg(
-            F.max(F.struct("ord", "eco", "family", "name")).alias("line"),
+            F.max(F.struct("ord", "eco", "family", F.col("opening").alias("name"))).alias("line"),
             F.count("ord").alias("line_count"),
         )
-        .where(F.size("tokens") > 0)
-        .select("tokens", "line.*", "line_count")
+        .where(F.col("ply_count") > 0)
+        .select("path", "ply_count", "line.*", "line_count")
     )
 
 
 def max_depth(lines: DataFrame) -> int:
     """The depth of the book's tree, its root included."""
-    longest = lines.agg(F.max(F.array_size(pgn.book_line_moves(F.col("pgn"))))).first()[0]
+    longest = named_lines(lines).agg(F.max(F.array_size("tokens"))).first()[0]
     return (longest or 0) + 1
 
 
-def named_entries(lines: DataFrame) -> DataFrame:
-    """The dictionary with its names under the column names that games use."""
-    return dictionary(lines).select("tokens", "ord", "eco", "family", F.col("name").alias("opening"))
-
-
 def opening_book(lines: DataFrame) -> PrefixTree:
     """The book prepared for ``with_opening``. One can serve any number of jobs and streams."""
-    return prefix_tree(named_entries(lines).drop("ord"))
+    return prefix_tree(named_lines(lines))
 
 
 def with_opening(games: DataFrame, book: PrefixTree) -> DataFrame:
@@ -48,10 +61,9 @@ def with_opening(games: DataFrame, book: PrefixTree) -> DataFrame:
     the first ``max_depth`` moves as ``book_moves``, and how many of these the book knows at all as
     ``node_depth``.
     """
-    with_moves = games.withColumn("book_moves", pgn.moves(F.col("pgn"), book.depth + 1))
     names = {name: F.col("entry")[name] for name in OPENING.names}
     return (
-        match_prefix(with_moves.drop("pgn"), "book_moves", book)
+        _matched(games, book)
         .withColumns({**names, "matched_plies": F.zeroifnull("entry.length")})
         .drop("entry")
     )
@@ -63,63 +75,67 @@ def fuzzy_openings(games: DataFrame, lines: DataFrame) -> DataFrame:
     Lines below ``SHORTEST_FUZZY_LINE`` moves must fit exactly. Among equally long lines an exact
     one wins, then the latest in the file. ``differing_ply`` says where the game deviates.
 
-    Lines are entered once more for each move, with a wildcard in its place, and games are looked
-    up likewise. All moves before the deviation lie in the book, so a game only tries wildcards up
-    to the move with which it leaves the book. No game is ever compared with a line.
+    Lines are entered once for each move that could differ, keyed by the moves around it, and games
+    are looked up likewise. All moves before the deviation lie in the book, so a game only tries
+    the moves up to the one with which it leaves the book.
     """
-    entries = checkpointed(named_entries(lines))
-    wildcards = F.when(F.size("tokens") >= SHORTEST_FUZZY_LINE, F.size("tokens")).otherwise(0)
-    variants = (
-        entries.withColumn("ply", F.explode(F.sequence(F.lit(0), wildcards)))
-        .groupBy(masked(F.col("tokens"), F.col("ply")).alias("tokens"), "ply")
-        .agg(F.max("ord").alias("ord"))
+    long_lines = named_lines(lines).withColumn("length", F.array_size("tokens"))
+    variants = checkpointed(
+        _around_each_ply(long_lines, "tokens", F.col("length"))
+        .where(F.col("length") >= SHORTEST_FUZZY_LINE)
+        .select(
+            "around",
+            F.col("after").alias("line_after"),
+            F.struct("length", "ord", *OPENING.names).alias("line"),
+        )
     )
-    tree = prefix_tree(variants)
+    # The games are stored because a book too large to broadcast makes the join read them twice.
+    exact = checkpointed(_matched(games.select("row_id", "pgn"), opening_book(lines)))
+    last_try = F.least(F.col("node_depth") + 1, F.array_size("book_moves"))
+    tries = lookup(
+        _around_each_ply(exact, "book_moves", last_try), variants, ["around"], spread_by=["row_id"]
+    )
+
+    def candidate(line: str, differing_ply: Column) -> Column:
+        length, *others = (F.col(line)[name].alias(name) for name in ["length", "ord", *OPENING.names])
+        is_exact = differing_ply.isNull().alias("is_exact")
+        return F.struct(length, is_exact, *others, differing_ply.alias("differing_ply"))
 
-    with_moves = games.select("row_id", pgn.moves(F.col("pgn"), tree.depth + 1).alias("moves"))
-    attempts = (
-        match_prefix(with_moves, "moves", tree)
-        .withColumn("ply", F.explode(F.sequence(F.lit(1), F.col("node_depth") + 1)))
-        .select("row_id", masked(F.col("moves"), F.col("ply")).alias("moves"))
+    ply = F.col("ply")
+    fits = (ply <= F.array_size("book_moves")) & F.col("after").startswith(F.col("line_after"))
+    best = F.greatest(
+        candidate("entry", F.lit(None).cast("int")), F.when(fits, candidate("line", ply))
     )
-    is_exact = (F.col("entry.ply") == 0).alias("is_exact")
-    best = (
-        match_prefix(attempts, "moves", tree)
+    return (
+        tries.where(fits | (ply == 1))
         .groupBy("row_id")
-        .agg(F.max(F.struct("entry.length", is_exact, "entry.ord", "entry.ply")).alias("best"))
-        .select("row_id", "best.*")
-    )
-    return tree.lookup.join(best, entries.drop("tokens"), ["ord"]).select(
-        "row_id",
-        *OPENING.names,
-        F.zeroifnull("length").alias("matched_plies"),
-        F.nullifzero("ply").alias("differing_ply"),
+        .agg(F.max(best).alias("best"))
+        .select(
+            "row_id",
+            *(f"best.{name}" for name in OPENING.names),
+            F.zeroifnull("best.length").alias("matched_plies"),
+            "best.differing_ply",
+        )
     )
 
 
 def tree_nodes(lines: DataFrame) -> DataFrame:
     """One row per beginning of a book line, named or not. Names are not inherited."""
-    is_line = F.col("depth") == F.size("tokens")
+    ends_here = F.when(F.col("next_token").isNull(), F.struct("ord", "eco", "opening"))
+    depth = F.col("depth")
     return (
-        beginnings(dictionary(lines))
-        .groupBy("prefix", "depth")
-        .agg(
-            F.bool_or(is_line).alias("is_line"),
-            F.max(F.when(is_line, F.col("eco"))).alias("eco"),
-            F.max(F.when(is_line, F.col("name"))).alias("name"),
-            F.count_distinct(F.get("tokens", F.col("depth"))).alias("child_count"),
-        )
+        beginnings(named_lines(lines))
+        .groupBy(F.col("prefix").alias("path"), depth)
+        .agg(F.max(ends_here).alias("line"), F.collect_set("next_token").alias("children"))
         .select(
-            path_of(F.col("prefix")).alias("path"),
-            F.nullif(path_of(F.slice("prefix", 1, F.col("depth") - 1)), F.lit("")).alias(
-                "parent_path"
-            ),
-            "depth",
-            F.element_at("prefix", -1).alias("move"),
-            "is_line",
-            "eco",
-            "name",
-            "child_count",
+            "path",
+            F.when(depth > 1, first_tokens("path", depth - 1)).alias("parent_path"),
+            depth,
+            first_tokens("path", F.lit(-1)).alias("move"),
+            F.col("line").isNotNull().alias("is_line"),
+            F.col("line.eco").alias("eco"),
+            F.col("line.opening").alias("name"),
+            F.array_size("children").cast("long").alias("child_count"),
         )
     )
 
@@ -129,27 +145,51 @@ def eco_branches(lines: DataFrame, code: str) -> DataFrame:
 
     A node qualifies if it or a child has the code, and is shown if it and all its ancestors do.
     """
-    nodes = checkpointed(tree_nodes(lines))
-    has_code = F.col("eco") == code
-    qualifying = nodes.where(has_code).select(
-        F.explode(F.array("path", "parent_path")).alias("ancestor")
-    )
-    ancestry = beginnings(nodes.select("path", F.split("path", " ").alias("tokens")))
-    ancestry = ancestry.select("path", path_of(F.col("prefix")).alias("ancestor"))
-    qualifying_steps = (
-        lookup(ancestry, qualifying, ["ancestor"], "left_semi")
-        .groupBy("path")
-        .agg(F.count("ancestor").alias("depth"))
-    )
-    return nodes.join(qualifying_steps, ["path", "depth"], "left_semi").select(
-        "path",
-        "parent_path",
-        "depth",
-        "move",
-        *(F.when(has_code, F.col(label)).alias(label) for label in ("eco", "name")),
+    depth = F.col("depth")
+    is_line = depth == F.col("ply_count")
+    label = F.when(is_line, F.struct("eco", "name"))
+    # Only a line with the code and its parent can qualify, so only their paths are taken apart.
+    coded = dictionary(lines).where(F.col("eco") == code).withColumn("tokens", F.split("path", " "))
+    qualifies = F.bool_or(depth >= F.col("ply_count") - 1).over(Window.partitionBy("prefix"))
+    is_shown = F.bool_and("qualifies").over(Window.partitionBy("path").orderBy(depth))
+    return (
+        beginnings(coded)
+        .withColumn("qualifies", qualifies)
+        .withColumn("is_shown", is_shown)
+        .where("is_shown")
+        .groupBy(F.col("prefix").alias("path"), depth)
+        .agg(F.max(label).alias("label"))
+        .select(
+            "path",
+            F.when(depth > 1, first_tokens("path", depth - 1)).alias("parent_path"),
+            depth,
+            first_tokens("path", F.lit(-1)).alias("move"),
+            "label.*",
+        )
     )
 
 
-def path_of(moves: Column) -> Column:
-    """Moves as one text. No move holds a space, so the text identifies them."""
-    return F.array_join(moves, " ")
+def _matched(games: DataFrame, book: PrefixTree) -> DataFrame:
+    with_moves = games.withColumn("book_moves", pgn.moves(F.col("pgn"), book.depth + 1))
+    return match_prefix(with_moves.drop("pgn"), "book_moves", book)
+
+
+def _around_each_ply(rows: DataFrame, moves: str, last_ply: Column) -> DataFrame:
+    """A row per ``ply`` up to ``last_ply``, and at least one, with the moves ``after`` it.
+
+    ``around`` is what any fitting line shares with a game: the moves before the ply, and those
+    after it that even the shortest line has.
+    """
+    ply, path = F.col("ply"), F.col("path")
+    up_to_ply = F.length(first_tokens(path, ply))
+    shared_after = F.substr(first_tokens(path, F.lit(SHORTEST_FUZZY_LINE)), up_to_ply + 1)
+    return (
+        rows.withColumn("path", path_of(moves))
+        .withColumn("ply", F.explode(F.sequence(F.lit(1), F.greatest(last_ply, F.lit(1)))))
+        .withColumns(
+            {
+                "around": F.concat_ws(" ", ply, first_tokens(path, ply - 1), shared_after),
+                "after": F.concat(F.substr(path, up_to_ply + 1), F.lit(" ")),
+            }
+        )
+    )

@@ -2,19 +2,20 @@
 
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.ordered import with_index
 from gamelake.operators.ranking import descending
 from gamelake.plans.gold import read_gold
 from gamelake.plans.layout import Layout
-from gamelake.schemas import GOLD_TABLES, LONG, SILVER_GAME, schema
+from gamelake.schemas import GOLD_TABLES, LONG, OPENING, SILVER_GAME, schema
 from gamelake.sources.csv_files import publish_csv, read_csv_file, read_header, write_csv
-from gamelake.sources.files import Files
+from gamelake.sources.tables import has_parquet_data
 
 SILVER_CSV = schema(schema(game_rank=LONG), SILVER_GAME)
 
@@ -24,24 +25,20 @@ def export_gold(spark: SparkSession, layout: Layout) -> list[str]:
 
     A table without Parquet data is skipped. One player's files have no ``username`` column.
     """
-    files = Files(spark, layout.root)
-    exported = []
-    for table in GOLD_TABLES:
-        if not files.exists(layout.gold(table)):
-            continue
-        rows = read_gold(spark, layout, table)
-        if not any(name.endswith(".parquet") for name in rows.inputFiles()):
-            continue
-        ordered = rows.orderBy("username", *presentation_order(table))
+
+    def export(table: str) -> None:
+        ordered = read_gold(spark, layout, table).orderBy("username", *presentation_order(table))
         publish_csv(ordered.select(*_exported_schema(layout, table).names), layout.export(table))
-        exported.append(table)
-    return exported
+
+    stored = [table for table in GOLD_TABLES if has_parquet_data(spark, layout.gold(table))]
+    concurrently(spark, (partial(export, table) for table in stored))
+    return stored
 
 
 def presentation_order(table: str) -> list[Column | str]:
     """How a player's rows of a gold table are shown. The order is total, so exports repeat."""
     return {
-        "summary": [*descending(["time_class", "win_loss", "game_count"]), "eco", "family", "opening"],
+        "summary": [*descending(["time_class", "win_loss", "game_count"]), *OPENING.names],
         "kpis": ["time_class"],
         "top_openings": ["time_class", "color_played", F.desc("total_games"), "opening"],
     }[table]
@@ -70,7 +67,8 @@ def export_totals(spark: SparkSession, layout: Layout, tables: Sequence[str]) ->
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum(wins).alias("win_total"))
         )
 
-    return reduce(DataFrame.unionByName, map(totals, tables))
+    per_file = concurrently(spark, (partial(totals, table) for table in tables))
+    return reduce(DataFrame.unionByName, per_file)
 
 
 def export_silver(games: DataFrame, arrival_order: Sequence[str], folder: str) -> None:

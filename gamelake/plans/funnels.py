@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.operators.prefix import match_prefix, prefix_tree
@@ -26,16 +26,16 @@ def label_days(events: DataFrame, funnels: Mapping[str, Sequence[str]] = FUNNELS
     Events beyond the longest funnel cannot change a label, so they are counted but not gathered.
     """
     entries = [
-        F.struct(F.lit(label).alias("label"), F.lit(list(steps)).alias("tokens"))
+        F.struct(F.lit(label).alias("label"), _as_tokens(F.lit(list(steps))).alias("tokens"))
         for label, steps in funnels.items()
     ]
-    tree = prefix_tree(events.sparkSession.range(1).select(F.inline(F.array(*entries))))
+    tree = prefix_tree(events.sparkSession.sql("SELECT 1").select(F.inline(F.array(*entries))))
 
     complete = events.dropna(subset=["user_id", "ts", "event_type"])
     complete = complete.withColumn("day", F.col("ts").cast("date"))
     in_sequence = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER)))["event_type"]
     first_events = top_rows(complete, VISIT_KEY, EVENT_ORDER, tree.depth)
-    days = first_events.groupBy(*VISIT_KEY).agg(in_sequence.alias("types"))
+    days = first_events.groupBy(*VISIT_KEY).agg(_as_tokens(in_sequence).alias("types"))
     sizes = complete.groupBy(*VISIT_KEY).agg(F.count("ts").alias("event_count"))
     return match_prefix(days.join(sizes, VISIT_KEY), "types", tree).select(
         *VISIT_KEY,
@@ -43,3 +43,8 @@ def label_days(events: DataFrame, funnels: Mapping[str, Sequence[str]] = FUNNELS
         "entry.label",
         F.zeroifnull("entry.length").alias("matched_events"),
     )
+
+
+def _as_tokens(types: Column) -> Column:
+    """Event types may be empty or hold spaces, which tokens may not."""
+    return F.transform(types, lambda name: F.concat(F.lit("#"), F.hex(name)))

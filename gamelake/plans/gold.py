@@ -1,11 +1,13 @@
 """The three dashboard tables, built from the stored silver table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.results import game_count, outcome_counts
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.ranking import top_rows
 from gamelake.plans.kpis import LAST_N, kpis
 from gamelake.plans.layout import Layout
@@ -49,11 +51,11 @@ def build_gold(
     games = read_silver(spark, layout.silver, time_classes)
     builders = {
         "summary": summary,
-        "kpis": lambda rows: kpis(rows, last_n),
+        "kpis": partial(kpis, last_n=last_n),
         "top_openings": top_openings,
     }
-    for table in tables:
-        write_parquet(builders[table](games), layout.gold(table))
+    writes = (partial(write_parquet, builders[name](games), layout.gold(name)) for name in tables)
+    concurrently(spark, writes)
 
 
 def read_gold(spark: SparkSession, layout: Layout, table: str) -> DataFrame:

@@ -94,7 +94,7 @@ def ingest(plan: DataFrame, responses: DataFrame, layout: Layout) -> DataFrame:
     )
 
     # A run that stopped between landing and logging has left archives that the log lacks.
-    zone = LandingZone(spark, layout.landing)
+    zone = LandingZone(spark, layout.landing, layout.buckets)
     chosen = zone.missing(outcomes.where(F.col("game_count") > 0)).select("response_id")
     zone.append(
         lookup(answers, chosen, ["response_id"], "left_semi").select(

@@ -4,17 +4,21 @@ import re
 from dataclasses import dataclass
 from urllib.parse import quote
 
+from gamelake.sources.tables import DEFAULT_BUCKETS
+
 
 @dataclass(frozen=True)
 class Layout:
     """The folders below ``root``.
 
     With a ``player``, tables and exports are named after them, so that a run for one player can
-    neither change nor export anybody else's. The bronze layer is shared by all runs.
+    neither change nor export anybody else's. The bronze layer is shared by all runs. ``buckets``
+    is how many parts a bucketed table gets when it is created.
     """
 
     root: str
     player: str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def landing(self) -> str:
@@ -35,6 +39,14 @@ class Layout:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{self._name(table)}"
 
+    def maintained(self, table: str) -> str:
+        """A table that is updated in part, as opposed to being rebuilt by every run."""
+        return f"{self.root}/maintained/{self._name(table)}"
+
+    def stream(self, job: str) -> str:
+        """The checkpoint and the output of a streaming job."""
+        return f"{self.root}/streams/{self._name(job)}"
+
     def export(self, table: str) -> str:
         return f"{self.root}/export/{self._name(table)}.csv"
 

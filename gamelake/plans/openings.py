@@ -14,8 +14,7 @@ from gamelake.functions.results import (
 from gamelake.functions.times import month_of
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.operators.prefix import PrefixTree
-from gamelake.plans.book import path_of
+from gamelake.operators.prefix import PrefixTree, first_tokens, path_of
 from gamelake.plans.silver import distinct_games
 
 STANDARD_RULES = "chess"
@@ -35,7 +34,7 @@ def explorer(games: DataFrame, min_games: int = 5) -> DataFrame:
         .where(F.size("book_moves") > 0)
         .withColumn("line", path_of(F.col("book_moves")))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("book_moves"))))
-        .groupBy(_first_moves(F.col("line"), depth).alias("path"), depth)
+        .groupBy(first_tokens(F.col("line"), depth).alias("path"), depth)
         .agg(
             game_count(),
             *(F.count_if(F.col("outcome") == side).alias(name) for name, side in outcomes.items()),
@@ -44,7 +43,7 @@ def explorer(games: DataFrame, min_games: int = 5) -> DataFrame:
         .where(F.col("game_count") >= min_games)
     )
     parents = positions.select("path", "game_count").toDF("parent", "parent_games")
-    moves = positions.where(depth > 0).withColumn("parent", _first_moves(F.col("path"), depth - 1))
+    moves = positions.where(depth > 0).withColumn("parent", first_tokens(F.col("path"), depth - 1))
     return lookup(moves, parents, ["parent"]).select(
         "path",
         depth,
@@ -192,10 +191,6 @@ def _standard(games: DataFrame) -> DataFrame:
     return games.where(F.col("rules") == STANDARD_RULES)
 
 
-def _first_moves(path: Column, count: Column) -> Column:
-    return F.call_function("substring_index", path, F.lit(" "), count)
-
-
 def _share_of_games(*keys: str) -> Column:
     """For rows that are aggregated to one per name in the book, which bounds the window."""
     return F.col("game_count") / F.sum("game_count").over(Window.partitionBy(*keys))

@@ -7,13 +7,13 @@ from gamelake.functions import pgn
 from gamelake.functions.boards import positions
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.plans.book import named_entries
+from gamelake.plans.book import named_lines
 from gamelake.schemas import OPENING
 
 
 def book_positions(lines: DataFrame) -> DataFrame:
     """Each ``position`` in which book lines end, with the ``line`` latest in the file."""
-    played = checkpointed(named_entries(lines).withColumn("positions", positions(F.col("tokens"))))
+    played = checkpointed(named_lines(lines).withColumn("positions", positions(F.col("tokens"))))
     return (
         played.where(F.size("positions") == F.size("tokens"))
         .groupBy(F.element_at("positions", -1).alias("position"))

@@ -13,7 +13,7 @@ from gamelake.functions.results import game_count
 from gamelake.functions.times import month_of
 from gamelake.operators.joins import Lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.plans.book import path_of
+from gamelake.operators.prefix import first_tokens, path_of
 from gamelake.plans.openings import STANDARD_RULES
 from gamelake.plans.quality import TIME_CLASSES
 from gamelake.plans.silver import distinct_games
@@ -110,8 +110,7 @@ def predict_moves(raw: DataFrame, plies: int, cut_off: datetime.date) -> DataFra
     )
 
     def context(length: Column) -> Column:
-        last_moves = F.call_function("substring_index", F.col("past"), F.lit(" "), -length)
-        return F.concat_ws(":", length, last_moves).alias("context")
+        return F.concat_ws(":", length, first_tokens("past", -length)).alias("context")
 
     length = F.col("length")
     replies = checkpointed(

@@ -11,7 +11,7 @@ from gamelake.functions.results import game_count
 from gamelake.operators.intervals import overlap_counts
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.plans.book import path_of
+from gamelake.operators.prefix import path_of
 from gamelake.plans.gold import read_gold
 from gamelake.plans.layout import Layout
 from gamelake.plans.players import live_games

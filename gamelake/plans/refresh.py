@@ -11,6 +11,7 @@ from gamelake.operators.lineage import checkpointed
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.book import with_opening
 from gamelake.plans.kpis import LAST_N, kpis
+from gamelake.plans.layout import Layout
 from gamelake.plans.refetch import affected_players, current_rows_of_affected, latest_fetches
 from gamelake.plans.silver import clean_games, silver_games
 from gamelake.schemas import (
@@ -19,6 +20,7 @@ from gamelake.schemas import (
     INSTANT,
     INT,
     KPI_ORDER,
+    KPIS,
     OPENING,
     RATING_KEY,
     SILVER,
@@ -34,9 +36,15 @@ SUMMARY_LEDGER = schema(
 )
 
 
-def maintained_silver(spark: SparkSession, root: str) -> VersionedTable:
+def maintained_silver(spark: SparkSession, layout: Layout) -> VersionedTable:
     """A silver table that can be updated player by player."""
-    return VersionedTable(spark, root, SILVER, partition_by=["time_class"])
+    path = layout.maintained("games")
+    return VersionedTable(spark, path, SILVER, partition_by=["time_class"], buckets=layout.buckets)
+
+
+def maintained_kpis(spark: SparkSession, layout: Layout) -> VersionedTable:
+    """A KPI table that can be updated player by player."""
+    return VersionedTable(spark, layout.maintained("kpis"), KPIS, buckets=layout.buckets)
 
 
 def replace_players(table: VersionedTable, players: DataFrame, rows: DataFrame) -> None:
@@ -106,8 +114,14 @@ class MaintainedSummary:
     commit, no fetch can be applied twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, SUMMARY_LEDGER, partition_by=["grain"])
+    def __init__(self, spark: SparkSession, layout: Layout):
+        self._table = VersionedTable(
+            spark,
+            layout.maintained("summary"),
+            SUMMARY_LEDGER,
+            partition_by=["grain"],
+            buckets=layout.buckets,
+        )
 
     def read(self) -> DataFrame:
         return _at_grain(self._table.read(), "player").select(*SUMMARY.names)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.functions.addresses import ARCHIVE_FILE_NAME
+from gamelake.functions.addresses import archive_path
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.joins import lookup
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.book import opening_book
@@ -13,12 +14,18 @@ from gamelake.plans.gold import build_gold
 from gamelake.plans.ingest import WHOLE_HISTORY, fetch_plan, ingest, staged_archives
 from gamelake.plans.layout import Layout
 from gamelake.plans.silver import silver_games, write_silver
-from gamelake.schemas import ARCHIVE_KEY, GAME
+from gamelake.schemas import GAME
 from gamelake.settings import Settings
 from gamelake.sources.book_csv import read_lines, scan_book
 from gamelake.sources.landing import LandingZone
 from gamelake.sources.raw_folder import read_raw_folder
-from gamelake.sources.tables import read_input, read_parquet, write_parquet
+from gamelake.sources.tables import (
+    buckets_for_input,
+    read_input,
+    read_input_for_parsing,
+    read_parquet,
+    write_parquet,
+)
 
 # Where a game came from. Sorting by these columns gives a player's games in order of arrival.
 PROVENANCE = ["path", "source", "position"]
@@ -30,25 +37,25 @@ def run_all(spark: SparkSession, settings: Settings) -> Layout:
     Failed archives go to the ingest log and unreadable files to the quarantine; neither stops the
     run. Returns where everything lies.
     """
-    layout = Layout(settings.lake_dir, settings.username)
-    tracked = _tracked_players(spark, settings)
-    files = _archive_files(spark, settings)
+    buckets = buckets_for_input(spark, settings.data_dir, "raw_games")
+    layout = Layout(settings.lake_dir, settings.username, buckets)
+    tracked, files = _tracked_players(spark, settings), _archive_files(spark, settings)
     raw, listing, responses = (
         _own_rows(read_input(spark, settings.data_dir, name), settings.username)
         for name in ("raw_games", "archive_listing", "archive_responses")
     )
 
-    ingest(fetch_plan(tracked, listing, staged_archives(files, raw), settings.now), responses, layout)
-    write_parquet(unreadable_files(files), layout.quarantine("unreadable_files"))
-
-    landed = _own_rows(LandingZone(spark, layout.landing).games(), settings.username)
-    archive_path = F.format_string(f"%s/%04d/%02d/{ARCHIVE_FILE_NAME}", *ARCHIVE_KEY)
-    games = (
-        _from_source(raw, "table", archive_path, "row_id")
-        .union(_from_source(staged_games(files), "file", F.col("path"), "position"))
-        .union(_from_source(landed, "landing", archive_path, "position"))
+    plan = fetch_plan(tracked, listing, staged_archives(files, raw), settings.now)
+    book, _, _ = concurrently(
+        spark,
+        [
+            lambda: opening_book(_book_lines(spark, settings, layout)),
+            lambda: ingest(plan, responses, layout),
+            lambda: write_parquet(unreadable_files(files), layout.quarantine("unreadable_files")),
+        ],
     )
-    book = opening_book(_book_lines(spark, settings, layout))
+
+    games = _all_games(spark, settings, files, LandingZone(spark, layout.landing))
     silver = silver_games(games, book, PROVENANCE, settings.ignore_case)
     players = tracked.select("username").distinct()
     write_silver(lookup(silver, players, ["username"], "inner", PROVENANCE), layout.silver)
@@ -101,11 +108,23 @@ def _book_lines(spark: SparkSession, settings: Settings, layout: Layout) -> Data
     return scan.records
 
 
-def _from_source(games: DataFrame, source: str, path: Column, position: str) -> DataFrame:
-    return games.select(
-        path.alias("path"),
-        F.lit(source).alias("source"),
-        F.col(position).cast("long").alias("position"),
-        "username",
-        *GAME.names,
+def _all_games(
+    spark: SparkSession, settings: Settings, files: DataFrame, zone: LandingZone
+) -> DataFrame:
+    """The games of the loaded table, the raw files and the landed archives, with ``PROVENANCE``."""
+
+    def from_source(games: DataFrame, source: str, path: Column, position: str) -> DataFrame:
+        return _own_rows(games, settings.username).select(
+            path.alias("path"),
+            F.lit(source).alias("source"),
+            F.col(position).cast("long").alias("position"),
+            "username",
+            *GAME.names,
+        )
+
+    loaded = read_input_for_parsing(spark, settings.data_dir, "raw_games")
+    return (
+        from_source(loaded, "table", archive_path(), "row_id")
+        .union(from_source(staged_games(files), "file", F.col("path"), "position"))
+        .union(from_source(zone.games(), "landing", archive_path(), "position"))
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.joins import lookup
 from gamelake.operators.ordered import Frame, in_order, least
 from gamelake.operators.prefix import PrefixTree
 from gamelake.operators.ranking import descending, top_rows
+from gamelake.plans.layout import Layout
 from gamelake.plans.refetch import affected_players
 from gamelake.plans.refresh import replace_players
 from gamelake.plans.silver import COPY_ORDER, clean_games, silver_games
@@ -26,29 +28,39 @@ RATING_HISTORY = schema(
 )
 
 
-def keyed_silver(spark: SparkSession, root: str) -> VersionedTable:
+def keyed_silver(spark: SparkSession, layout: Layout) -> VersionedTable:
     """The keyed table. ``action`` says what merges did to a key: kept, updated or inserted."""
-    return VersionedTable(spark, root, KEYED_SILVER)
+    path = layout.maintained("keyed_games")
+    return VersionedTable(spark, path, KEYED_SILVER, buckets=layout.buckets)
 
 
-def load_games(table: VersionedTable, raw: DataFrame, book: PrefixTree, quarantine: str) -> None:
+def rating_history(spark: SparkSession, layout: Layout) -> VersionedTable:
+    """The table of ``rating_periods``."""
+    path = layout.maintained("rating_history")
+    return VersionedTable(spark, path, RATING_HISTORY, buckets=layout.buckets)
+
+
+def load_games(raw: DataFrame, book: PrefixTree, layout: Layout) -> None:
     """Start the keyed table from the latest copy of each game. Rows without id are set aside."""
-    table.overwrite(_keyed_games(raw, book, quarantine).withColumn("action", F.lit("kept")))
+    table = keyed_silver(raw.sparkSession, layout)
+    games = _keyed_games(raw, book).withColumn("action", F.lit("kept"))
+    quarantine = layout.quarantine("loaded_without_id")
+    concurrently(
+        raw.sparkSession,
+        [lambda: table.overwrite(games), lambda: write_parquet(_without_id(raw), quarantine)],
+    )
 
 
 def merge_games(
-    table: VersionedTable,
-    refetched: DataFrame,
-    book: PrefixTree,
-    quarantine: str,
-    batch_id: int | None = None,
+    refetched: DataFrame, book: PrefixTree, layout: Layout, batch_id: int | None = None
 ) -> None:
     """Insert new games and replace known ones whole. Nothing is deleted.
 
     A merged row always replaces a loaded one, and another merged row only if it is the later
-    copy. So the outcome does not depend on how rows are ordered, batched or repeated.
+    copy. So the outcome does not depend on how rows are ordered, batched or repeated. Rows without
+    id are set aside; those of a stream's batches are kept apart by ``batch_id``.
     """
-    incoming = _packed(_keyed_games(refetched, book, quarantine), "new")
+    incoming = _packed(_keyed_games(refetched, book), "new")
     old, new, action = F.col("old"), F.col("new"), F.col("action")
     is_later = _copy_rank(new) > _copy_rank(old)
     replaces = new.isNotNull() & (old.isNull() | (action == "kept") | is_later)
@@ -65,7 +77,17 @@ def merge_games(
             .select("game.*", "action")
         )
 
-    table.update(refetched, merged, batch_id)
+    table = keyed_silver(refetched.sparkSession, layout)
+    quarantine = layout.quarantine("merged_without_id")
+    if batch_id is not None:
+        quarantine = f"{layout.quarantine('streamed_without_id')}/batch={batch_id}"
+    concurrently(
+        refetched.sparkSession,
+        [
+            lambda: table.update(refetched, merged, batch_id),
+            lambda: write_parquet(_without_id(refetched), quarantine),
+        ],
+    )
 
 
 def rating_periods(games: DataFrame) -> DataFrame:
@@ -93,7 +115,7 @@ def rating_periods(games: DataFrame) -> DataFrame:
 
 
 def load_rating_history(table: VersionedTable, raw: DataFrame) -> None:
-    """Start a table of ``RATING_HISTORY`` from the latest copy of each game."""
+    """Start the rating history from the latest copy of each game."""
     table.overwrite(rating_periods(_latest_copies(clean_games(raw), COPY_ORDER)))
 
 
@@ -108,8 +130,11 @@ def merge_rating_history(table: VersionedTable, raw: DataFrame, refetched: DataF
     replace_players(table, players, rating_periods(games))
 
 
-def _keyed_games(raw: DataFrame, book: PrefixTree, quarantine: str) -> DataFrame:
-    write_parquet(raw.where(F.col("uuid").isNull()), quarantine)
+def _without_id(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("uuid").isNull())
+
+
+def _keyed_games(raw: DataFrame, book: PrefixTree) -> DataFrame:
     return _latest_copies(silver_games(raw, book, keep=COPY_ORDER), COPY_ORDER)
 
 

@@ -1,7 +1,7 @@
-"""Ready-made jobs over a folder of input tables.
+"""Ready-made jobs over a folder of input tables, one package per area.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. A job that stores
-tables does so in a new folder below ``spark.checkpoint.dir`` and returns them read back; to choose
-the place yourself, call the function from ``gamelake.plans`` or ``gamelake.streaming`` it is made
-of. The ``sql`` folder states most results a second time, in plain SQL.
+Every public function of an area takes ``(spark, data_dir)`` and returns a DataFrame. A job that
+stores tables does so in a new folder below ``spark.checkpoint.dir`` and returns them read back; to
+choose the place yourself, call the function from ``gamelake.plans`` or ``gamelake.streaming`` that
+it is made of. Beside most jobs lies a ``.sql`` file that states the same result in plain SQL.
 """

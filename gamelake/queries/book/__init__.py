@@ -13,19 +13,14 @@ from gamelake.sources.tables import read_input, write_parquet
 def openings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's CSV edition as typed records in file order; malformed lines are quarantined."""
     scan = scan_book(read_input(spark, data_dir, "opening_csv"))
-    write_parquet(scan.malformed, inputs.new_lake(spark).quarantine("book_lines"))
+    write_parquet(scan.malformed, inputs.new_lake(spark, data_dir).quarantine("book_lines"))
     return scan.records
 
 
 def opening_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book with one entry per move path, and the depth of its tree."""
     lines = inputs.book_lines(spark, data_dir)
-    return book.dictionary(lines).select(
-        book.path_of(F.col("tokens")).alias("path"),
-        F.size("tokens").alias("ply_count"),
-        *["ord", "eco", "family", "name", "line_count"],
-        F.lit(book.max_depth(lines)).alias("max_depth"),
-    )
+    return book.dictionary(lines).withColumn("max_depth", F.lit(book.max_depth(lines)))
 
 
 def opening_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

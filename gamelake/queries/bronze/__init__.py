@@ -38,13 +38,14 @@ def ingest_archives(
     """Land the archives that are due as JSON, and say of each whether it landed or failed."""
     plan = archive_fetch_plan(spark, data_dir, now)
     responses = read_input(spark, data_dir, "archive_responses")
-    return ingest.ingest(plan, responses, inputs.new_lake(spark))
+    return ingest.ingest(plan, responses, inputs.new_lake(spark, data_dir))
 
 
 def bronze_scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in all readable staged files, numbered in each player's order of arrival."""
     files = read_input(spark, data_dir, "archive_files")
-    games = bronze.ranked_games(files, inputs.new_lake(spark).quarantine("unreadable_files"))
+    quarantine = inputs.new_lake(spark, data_dir).quarantine("unreadable_files")
+    games = bronze.ranked_games(files, quarantine)
     place = ["path", "position", "username", "game_rank"]
     sides = [
         F.col(side)[member].alias(f"{side}_{member}")
@@ -56,7 +57,8 @@ def bronze_scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_reland(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all raw games as JSON, replace the archives fetched again, and read the folder back."""
-    zone = LandingZone(spark, inputs.new_lake(spark).landing)
+    layout = inputs.new_lake(spark, data_dir)
+    zone = LandingZone(spark, layout.landing, layout.buckets)
     refetch.land_games(inputs.raw_games(spark, data_dir), zone)
     refetch.land_refetched(inputs.refetched_games(spark, data_dir), zone)
     return zone.games().select(*ARCHIVE_KEY, "position", "uuid", "pgn", "refetched")

@@ -15,7 +15,7 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly, three-month and all-time active players, from one stored sketch per month."""
     games = silver.distinct_games(inputs.raw_games(spark, data_dir))
-    path = inputs.new_lake(spark).gold("player_sketches")
+    path = inputs.new_lake(spark, data_dir).gold("player_sketches")
     return estimates.active_players(store(estimates.monthly_player_sketches(games), path))
 
 

@@ -1,11 +1,12 @@
 """Whole runs, and the files that they leave."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.results import game_count, outcome_counts
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.lineage import checkpointed, work_folder
 from gamelake.plans import export, gold, run, silver
 from gamelake.queries import inputs
@@ -23,7 +24,7 @@ def archives_to_exports(
     """The whole run, from staging missing archives to the exports; returns the exported KPIs."""
     settings = Settings(
         data_dir=data_dir,
-        lake_dir=inputs.new_lake(spark).root,
+        lake_dir=inputs.new_lake(spark, data_dir).root,
         now=AS_OF,
         username=username,
         all_archives=all_archives,
@@ -36,7 +37,7 @@ def single_player_run(
 ) -> DataFrame:
     """Silver, gold and exports for one player; returns their summary file, line by line."""
     raw, book = inputs.raw_games(spark, data_dir), inputs.book(spark, data_dir)
-    layout = run.run_player(raw, book, inputs.new_lake(spark).root, username)
+    layout = run.run_player(raw, book, inputs.new_lake(spark, data_dir).root, username)
     return with_line_numbers(export.read_export(spark, layout, "summary"))
 
 
@@ -81,4 +82,5 @@ def parquet_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(game_count(), *outcome_counts(("win",)), F.lit(refused).alias("refused"))
         )
 
-    return reduce(DataFrame.union, map(after_writing, WriteMode))
+    outcomes = concurrently(spark, (partial(after_writing, mode) for mode in WriteMode))
+    return reduce(DataFrame.union, outcomes)

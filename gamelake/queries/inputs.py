@@ -7,7 +7,7 @@ from gamelake.operators.prefix import PrefixTree
 from gamelake.plans import silver
 from gamelake.plans.book import opening_book
 from gamelake.plans.layout import Layout
-from gamelake.sources.tables import read_input, read_input_for_parsing
+from gamelake.sources.tables import buckets_for_input, read_input, read_input_for_parsing
 
 
 def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,35 +21,43 @@ def raw_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetched_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later fetches of some archives."""
     return read_input(spark, data_dir, "refetched_games")
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the opening book in use."""
     return read_input(spark, data_dir, "opening_lines")
 
 
 def book(spark: SparkSession, data_dir: str) -> PrefixTree:
+    """The opening book in use, prepared for classifying games."""
     return opening_book(book_lines(spark, data_dir))
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw game, cleaned and classified."""
     return silver.silver_games(raw_texts(spark, data_dir), book(spark, data_dir))
 
 
 def classified_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's games once, with their openings."""
     return silver.player_games(raw_texts(spark, data_dir), book(spark, data_dir))
 
 
 def classified_distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game once, with its opening."""
     return silver.distinct_games(raw_texts(spark, data_dir), book(spark, data_dir))
 
 
-def new_lake(spark: SparkSession) -> Layout:
-    return Layout(work_folder(spark, "lake"))
+def new_lake(spark: SparkSession, data_dir: str) -> Layout:
+    """An unused place for a job's tables, laid out for the size of the input."""
+    buckets = buckets_for_input(spark, data_dir, "raw_games")
+    return Layout(work_folder(spark, "lake"), buckets=buckets)
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Layout:
     """A new lake in which the silver table has been built."""
-    layout = new_lake(spark)
+    layout = new_lake(spark, data_dir)
     silver.write_silver(silver_rows(spark, data_dir), layout.silver)
     return layout

@@ -9,25 +9,22 @@ from gamelake.plans import refetch, refresh, silver, upsert
 from gamelake.plans.book import opening_book
 from gamelake.queries import inputs
 from gamelake.queries.book import openings_csv_scan
-from gamelake.schemas import KPI_VALUES, KPIS, RATING_KEY, SILVER, SUMMARY_KEY
-from gamelake.sources.versioned import VersionedTable
+from gamelake.schemas import KPI_VALUES, RATING_KEY, SILVER, SUMMARY_KEY
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table keyed by player and game id, after the refetched games were merged in."""
-    layout, book = inputs.new_lake(spark), inputs.book(spark, data_dir)
-    raw, refetched = inputs.raw_texts(spark, data_dir), inputs.refetched_games(spark, data_dir)
-    table = upsert.keyed_silver(spark, layout.silver)
-    upsert.load_games(table, raw, book, layout.quarantine("loaded_without_id"))
-    upsert.merge_games(table, refetched, book, layout.quarantine("merged_without_id"))
-    return table.read().select(*SILVER.names, "action")
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    upsert.load_games(inputs.raw_texts(spark, data_dir), book, layout)
+    upsert.merge_games(inputs.refetched_games(spark, data_dir), book, layout)
+    return upsert.keyed_silver(spark, layout).read().select(*SILVER.names, "action")
 
 
 def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver for refetched players only; returns totals per player and time class."""
     raw, refetched = inputs.raw_texts(spark, data_dir), inputs.refetched_games(spark, data_dir)
     book = inputs.book(spark, data_dir)
-    table = refresh.maintained_silver(spark, inputs.new_lake(spark).silver)
+    table = refresh.maintained_silver(spark, inputs.new_lake(spark, data_dir))
     table.overwrite(silver.silver_games(raw, book))
     refresh.refresh_silver(table, inputs.raw_games(spark, data_dir), refetched, book)
 
@@ -44,7 +41,7 @@ def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after swapping in the refetched archives, with each count's change."""
     book = inputs.book(spark, data_dir)
-    summary = refresh.MaintainedSummary(spark, inputs.new_lake(spark).gold("summary"))
+    summary = refresh.MaintainedSummary(spark, inputs.new_lake(spark, data_dir))
     summary.rebuild(inputs.raw_texts(spark, data_dir), book)
     before = summary.read().withColumnRenamed("game_count", "before")
     summary.apply(inputs.refetched_games(spark, data_dir), book)
@@ -58,7 +55,7 @@ def gold_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored KPIs after recomputing the refetched players, and which rows that changed."""
     raw = inputs.raw_games(spark, data_dir)
     values = F.struct(*KPI_VALUES.names)
-    table = VersionedTable(spark, inputs.new_lake(spark).gold("kpis"), KPIS)
+    table = refresh.maintained_kpis(spark, inputs.new_lake(spark, data_dir))
     table.overwrite(refresh.kpis_of_raw(raw))
     before = table.read().select(*RATING_KEY, values.alias("before"))
     refresh.refresh_kpis(table, raw, inputs.refetched_games(spark, data_dir))
@@ -69,8 +66,8 @@ def gold_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's ratings as periods of validity, repaired for late and corrected games."""
-    raw, path = inputs.raw_games(spark, data_dir), inputs.new_lake(spark).gold("rating_history")
-    table = VersionedTable(spark, path, upsert.RATING_HISTORY)
+    raw = inputs.raw_games(spark, data_dir)
+    table = upsert.rating_history(spark, inputs.new_lake(spark, data_dir))
     upsert.load_rating_history(table, raw)
     upsert.merge_rating_history(table, raw, inputs.refetched_games(spark, data_dir))
     return table.read()
@@ -78,7 +75,7 @@ def rating_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the book's CSV edition to the stored silver table; returns the games it renames."""
-    table = refresh.maintained_silver(spark, inputs.new_lake(spark).silver)
+    table = refresh.maintained_silver(spark, inputs.new_lake(spark, data_dir))
     table.overwrite(inputs.silver_rows(spark, data_dir))
     new_book = opening_book(openings_csv_scan(spark, data_dir))
     return refresh.reclassify(table, inputs.raw_texts(spark, data_dir), new_book)

@@ -19,7 +19,7 @@ def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver games exported as CSV behind each player's arrival index, read back."""
     arrival = [*ARCHIVE_MONTH, "row_id"]
     raw, book = inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir)
-    folder = inputs.new_lake(spark).silver_csv
+    folder = inputs.new_lake(spark, data_dir).silver_csv
     export.export_silver(checkpointed(silver.silver_games(raw, book, arrival)), arrival, folder)
     return read_csv_folder(spark, folder, export.SILVER_CSV)
 

@@ -1,8 +1,8 @@
 """The jobs' results stated in plain SQL, which the tests hold the Spark code against.
 
-``sql/<job>.sql`` is a DuckDB query over the input tables. It may select from the other files by
-their names, including the shared steps in ``sql/steps``. A step that reads ``$source`` is applied
-to a table by writing ``<step>__<table>``.
+``<area>/<job>.sql`` is a DuckDB query over the input tables. It may select from the other files by
+their names, including the steps in ``shared_sql``. A step that reads ``$source`` is applied to a
+table by writing ``<step>__<table>``.
 """
 
 import re
@@ -10,13 +10,13 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-SQL_FOLDER = Path(__file__).parent / "sql"
+FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def statement_names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
+    return sorted(name for name, path in FILES.items() if path.parent.name != "shared_sql")
 
 
 def statement(name: str) -> str:
@@ -33,5 +33,4 @@ def statement(name: str) -> str:
 @cache
 def _text(name: str) -> str | None:
     step, _, source = name.partition("__")
-    path = next(SQL_FOLDER.rglob(f"{step}.sql"), None)
-    return path and path.read_text("utf-8").replace("$source", source)
+    return FILES[step].read_text("utf-8").replace("$source", source) if step in FILES else None

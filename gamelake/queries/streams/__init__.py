@@ -15,52 +15,53 @@ from gamelake.streaming import feeds, gold, mirrors, silver
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows made from staged files as they arrive, each file exactly once."""
-    job = partial(silver.append_staged_games, book=inputs.book(spark, data_dir))
-    return _replayed(read_input(spark, data_dir, "archive_files"), job, feeds.mixed_batches("path"))
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    job = partial(silver.append_staged_games, book=book, layout=layout)
+    return _replayed(read_input(spark, data_dir, "archive_files"), job, feeds.even_batches("path"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed silver table after refetched games were merged in, repeated and out of order."""
-    layout, book = inputs.new_lake(spark), inputs.book(spark, data_dir)
-    raw = inputs.raw_texts(spark, data_dir)
-    table = upsert.keyed_silver(spark, layout.silver)
-    upsert.load_games(table, raw, book, layout.quarantine("loaded_without_id"))
-    job = partial(silver.merge_refetched_games, book=book, table=table)
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    upsert.load_games(inputs.raw_texts(spark, data_dir), book, layout)
+    job = partial(silver.merge_refetched_games, book=book, layout=layout)
     return _replayed(inputs.refetched_games(spark, data_dir), job).select(*SILVER.names)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening summary, kept current while games stream in."""
-    job = partial(gold.keep_summary, book=inputs.book(spark, data_dir))
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    job = partial(gold.keep_summary, book=book, layout=layout)
     return _replayed(inputs.raw_texts(spark, data_dir), job)
 
 
 def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs, kept current while games stream in out of order."""
-    return _replayed(inputs.raw_games(spark, data_dir), gold.keep_kpis)
+    job = partial(gold.keep_kpis, layout=inputs.new_lake(spark, data_dir))
+    return _replayed(inputs.raw_games(spark, data_dir), job)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and active players per day of play, with late arrivals counted and shown."""
-    return _replayed(inputs.raw_games(spark, data_dir), gold.keep_daily_activity)
+    job = partial(gold.keep_daily_activity, layout=inputs.new_lake(spark, data_dir))
+    return _replayed(inputs.raw_games(spark, data_dir), job)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players' sittings, extended and joined as late games arrive."""
-    return _replayed(inputs.raw_games(spark, data_dir), gold.keep_sessions)
+    job = partial(gold.keep_sessions, layout=inputs.new_lake(spark, data_dir))
+    return _replayed(inputs.raw_games(spark, data_dir), job)
 
 
 def stream_mirror_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two owners' copies of a game paired as they are fetched, and whether they agree."""
-    raw = inputs.raw_games(spark, data_dir)
-    return _replayed(
-        raw.drop("pgn"), mirrors.match_mirrors, feeds.chronological_batches(raw, "fetched_at")
-    )
+    raw = inputs.raw_games(spark, data_dir).drop("pgn")
+    job = partial(mirrors.match_mirrors, layout=inputs.new_lake(spark, data_dir))
+    return _replayed(raw, job, feeds.chronological_batches(raw, "fetched_at"))
 
 
 def _replayed(
-    rows: DataFrame, job: Callable[..., DataFrame], batch: Column | None = None
+    rows: DataFrame, job: Callable[[DataFrame], DataFrame], batch: Column | None = None
 ) -> DataFrame:
-    folder = work_folder(rows.sparkSession, "stream")
-    batch = feeds.mixed_batches("row_id") if batch is None else batch
-    return feeds.replay(rows, batch, folder, partial(job, root=f"{folder}/job"))
+    batch = feeds.even_batches("row_id") if batch is None else batch
+    return feeds.replay(rows, batch, work_folder(rows.sparkSession, "replay"), job)

@@ -44,6 +44,13 @@ class Files:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
 
+    def walk(self, folder: str) -> Iterator[str]:
+        """The names of all files below a folder, listed only as far as they are asked for."""
+        if self.exists(folder):
+            found = self._fs.listFiles(self._path(folder), True)
+            while found.hasNext():
+                yield found.next().getPath().getName()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

@@ -24,6 +24,7 @@ from gamelake.schemas import (
     schema,
 )
 from gamelake.sources.files import Files
+from gamelake.sources.tables import DEFAULT_BUCKETS
 
 LINE_HEAD = schema(ARCHIVE, position=LONG, fetched_at=INSTANT, refetched=BOOLEAN)
 FOLDER_KEY = [*ARCHIVE_MONTH, "player_bucket"]
@@ -35,16 +36,15 @@ class LandingZone:
 
     Lines to land have the columns of ``LINE_HEAD`` and ``game``, a struct or map of the game's
     members. ``position`` is the game's place in its archive, from 0. The number of ``buckets`` is
-    fixed when the zone is created; it defaults to the number of cores.
+    fixed when the zone is created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
         self._root = root
         files, layout = Files(spark, root), f"{root}/_layout.json"
         if not files.exists(layout):
-            chosen = buckets or spark.sparkContext.defaultParallelism
-            files.write_text(layout, json.dumps({"buckets": chosen}))
+            files.write_text(layout, json.dumps({"buckets": buckets}))
         self._buckets = json.loads(files.read_text(layout))["buckets"]
 
     def games(self) -> DataFrame:

@@ -15,6 +15,11 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 # Below this many compressed bytes per task, starting the task costs more than parsing its text.
 PARSE_TASK_BYTES = 1 << 19
 
+# Tables that are updated in part are bucketed by player, one bucket for this much input.
+BUCKET_INPUT_BYTES = 256 << 20
+MOST_BUCKETS = 4096
+DEFAULT_BUCKETS = 64
+
 
 class WriteMode(StrEnum):
     """What a write does to a table that exists already."""
@@ -35,19 +40,28 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_input_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_input``, dealt out over the cores if the table is too small to split by itself."""
-    rows = read_input(spark, data_dir, name)
-    size = Files(spark, data_dir).size(input_path(data_dir, name))
+    rows, size = read_input(spark, data_dir, name), _input_bytes(spark, data_dir, name)
     tasks = min(spark.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
     if tasks <= 1 + size // SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(tasks, rows.columns[0])
 
 
+def buckets_for_input(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number of buckets that suits the tables made from an input of this size."""
+    return min(1 + _input_bytes(spark, data_dir, name) // BUCKET_INPUT_BYTES, MOST_BUCKETS)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table with the columns of ``schema`` in order, partition columns included."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def has_parquet_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet file anywhere below ``path``."""
+    return any(name.endswith(".parquet") for name in Files(spark, path).walk(path))
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -90,3 +104,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields]
     return spark.range(0).where(F.lit(False)).select(*columns)
+
+
+def _input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Files(spark, data_dir).size(input_path(data_dir, name))

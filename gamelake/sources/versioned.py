@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamelake.sources.files import Files
-from gamelake.sources.tables import WriteMode, empty_table, write_parquet
+from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, empty_table, write_parquet
 
 BUCKET = "bucket"
 
@@ -23,7 +23,7 @@ BUCKET = "bucket"
 class VersionedTable:
     """Rows of ``schema`` below ``root``, bucketed by a hash of the column ``bucket_by``.
 
-    The number of ``buckets`` is fixed by the first write; it defaults to the number of cores.
+    The number of ``buckets`` is fixed by the first write.
     """
 
     def __init__(
@@ -34,14 +34,14 @@ class VersionedTable:
         *,
         bucket_by: str = "username",
         partition_by: Sequence[str] = (),
-        buckets: int | None = None,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self._spark = spark
         self._root = root
         self._schema = schema
         self._bucket_by = bucket_by
         self._partition_by = partition_by
-        self._new_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._new_buckets = buckets
         self._files = Files(spark, root)
 
     def read(self) -> DataFrame:

@@ -28,8 +28,10 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def within_range_of(history: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
-    """The stored rows whose ``column`` lies in the time that a batch covers, give or take a margin.
+def within_range_of(
+    history: DataFrame, batch: DataFrame, column: str, margin_days: int = 0
+) -> DataFrame:
+    """The stored rows whose ``column`` lies in the time that a batch covers, plus a margin.
 
     The bounds become literals, so the scan skips the files of other times by their statistics.
     """
@@ -62,13 +64,14 @@ def replay(
     return job(stream) if table is None else table
 
 
-def mixed_batches(key: str, batches: int = REPLAY_BATCHES) -> Column:
-    """Batch numbers for ``replay`` that bear no relation to time, so most rows arrive late."""
+def even_batches(key: str, batches: int = REPLAY_BATCHES) -> Column:
+    """Batch numbers for ``replay`` that give batches of even size, with no regard to time."""
     return F.pmod(F.xxhash64(key), F.lit(batches))
 
 
 def chronological_batches(rows: DataFrame, instant: str, batches: int = REPLAY_BATCHES) -> Column:
     """Batch numbers for ``replay`` that cut the time covered by ``instant`` into equal spans."""
-    first = rows.agg(F.min(instant)).scalar()
-    span = rows.agg(seconds_between(F.min(instant), F.max(instant)) + 1).scalar()
-    return F.floor(seconds_between(first, F.col(instant)) * batches / span)
+    span = seconds_between(F.min(instant), F.max(instant)) + 1
+    first, seconds = rows.agg(F.min(instant).cast("string"), span).first()
+    elapsed = seconds_between(F.lit(first).cast("timestamp_ntz"), F.col(instant))
+    return F.floor(elapsed * batches / (seconds or 1))

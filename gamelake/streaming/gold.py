@@ -2,14 +2,15 @@
 
 Archives can be months late, so no watermark could ever close a group. The state is therefore the
 result table itself rather than a state store: each batch is reduced, merged into the buckets that
-it touches, and committed together with its id. Each job keeps table and checkpoint below ``root``
-and returns the table as it is once all that has arrived is in.
+it touches, and committed together with its id. Each job returns its table as it is once all that
+has arrived is in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions.times import days, from_epoch_seconds
+from gamelake.operators.concurrent import concurrently
 from gamelake.operators.intervals import with_sessions
 from gamelake.operators.joins import Lookup
 from gamelake.operators.lineage import checkpointed
@@ -17,6 +18,7 @@ from gamelake.operators.ordered import in_order
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.gold import summary
 from gamelake.plans.kpis import KPIS_WITH_STATE, LAST_N, kpi_states, merge_states, with_kpis
+from gamelake.plans.layout import Layout
 from gamelake.plans.players import SESSION_GAP_SECONDS, live_games
 from gamelake.plans.refresh import add_summaries
 from gamelake.plans.silver import clean_games, silver_games, with_game_facts
@@ -45,9 +47,10 @@ SESSIONS = schema(
 )
 
 
-def keep_summary(raw: DataFrame, book: PrefixTree, root: str) -> DataFrame:
+def keep_summary(raw: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:
     """The opening summary of all games so far."""
-    table = VersionedTable(raw.sparkSession, f"{root}/table", SUMMARY)
+    root = layout.stream("summary")
+    table = VersionedTable(raw.sparkSession, f"{root}/table", SUMMARY, buckets=layout.buckets)
 
     def add(games: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(summary(games))
@@ -57,9 +60,10 @@ def keep_summary(raw: DataFrame, book: PrefixTree, root: str) -> DataFrame:
     return table.read()
 
 
-def keep_kpis(raw: DataFrame, root: str, last_n: int = LAST_N) -> DataFrame:
+def keep_kpis(raw: DataFrame, layout: Layout, last_n: int = LAST_N) -> DataFrame:
     """The KPIs of all games so far. The last n are the latest played, not the latest to arrive."""
-    table = VersionedTable(raw.sparkSession, f"{root}/table", KPIS_WITH_STATE)
+    spark, root = raw.sparkSession, layout.stream("kpis")
+    table = VersionedTable(spark, f"{root}/table", KPIS_WITH_STATE, buckets=layout.buckets)
 
     def add(games: DataFrame, batch_id: int) -> None:
         games = checkpointed(games)
@@ -74,13 +78,16 @@ def keep_kpis(raw: DataFrame, root: str, last_n: int = LAST_N) -> DataFrame:
     return table.read().select(*KPIS.names)
 
 
-def keep_sessions(raw: DataFrame, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def keep_sessions(
+    raw: DataFrame, layout: Layout, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
     """Every player's sittings so far.
 
     A new game is a sitting of its own until it is merged with its player's stored ones, which is
     how a late game comes to extend one or join two.
     """
-    table = VersionedTable(raw.sparkSession, f"{root}/table", SESSIONS)
+    root = layout.stream("sessions")
+    table = VersionedTable(raw.sparkSession, f"{root}/table", SESSIONS, buckets=layout.buckets)
     span = {"session_start": "start", "session_end": "end"}
 
     def add(games: DataFrame, batch_id: int) -> None:
@@ -108,29 +115,42 @@ def keep_sessions(raw: DataFrame, root: str, gap_seconds: int = SESSION_GAP_SECO
     return table.read()
 
 
-def keep_daily_activity(raw: DataFrame, root: str) -> DataFrame:
+def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
     """Rows, games, players and late rows per day on which games ended, and time class.
 
     Counts of different games and players cannot be added up, so a few facts of every row are kept
     and the days that a batch touches are counted again. Rows without a usable end time go to the
     quarantine.
     """
-    spark = raw.sparkSession
-    table = VersionedTable(spark, f"{root}/table", DAILY_ACTIVITY, bucket_by="day")
+    spark, root = raw.sparkSession, layout.stream("daily_activity")
+    # A few rows per day need no more than one bucket.
+    table = VersionedTable(spark, f"{root}/table", DAILY_ACTIVITY, bucket_by="day", buckets=1)
+    quarantine = layout.quarantine("streamed_without_end")
     ended_at = from_epoch_seconds(F.col("end_time"))
     is_late = F.col("fetched_at") - ended_at > days(LATE_AFTER_DAYS)
 
-    def add(rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows.where(ended_at.isNull()), f"{root}/quarantine/batch={batch_id}")
-        facts = with_game_facts(rows.where(ended_at.isNotNull())).select(
+    def recount(rows: DataFrame, batch_id: int) -> None:
+        facts = with_game_facts(rows).select(
             ended_at.cast("date").alias("day"), *RATING_KEY, "game_id", is_late.alias("is_late")
         )
         facts = store(facts.sortWithinPartitions("day"), f"{root}/facts/batch={batch_id}")
         # The calendar bounds this table: the years 1 to 9999 have under four million days.
         touched = F.broadcast(facts.select("day").distinct())
-        history = read_parquet(spark, f"{root}/facts", facts.schema)
-        recounted = _daily_activity(within_range_of(history, facts, "day").join(touched, "day", "semi"))
-        table.update(facts, lambda stored: stored.join(touched, "day", "anti").union(recounted), batch_id)
+        history = within_range_of(read_parquet(spark, f"{root}/facts", facts.schema), facts, "day")
+        recounted = _daily_activity(history.join(touched, "day", "left_semi"))
+        table.update(
+            facts, lambda stored: stored.join(touched, "day", "left_anti").union(recounted), batch_id
+        )
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        timed, untimed = rows.where(ended_at.isNotNull()), rows.where(ended_at.isNull())
+        concurrently(
+            spark,
+            [
+                lambda: recount(timed, batch_id),
+                lambda: write_parquet(untimed, f"{quarantine}/batch={batch_id}"),
+            ],
+        )
 
     drain(raw, f"{root}/checkpoint", add)
     return table.read()

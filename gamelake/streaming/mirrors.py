@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gamelake.functions.times import days
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
+from gamelake.plans.layout import Layout
 from gamelake.schemas import BOOLEAN, LONG, TEXT, schema
 from gamelake.sources.files import Files
 from gamelake.sources.tables import read_parquet, store, write_parquet
@@ -17,14 +18,14 @@ MIRROR_PAIRS = schema(
 )
 
 
-def match_mirrors(raw: DataFrame, root: str) -> DataFrame:
+def match_mirrors(raw: DataFrame, layout: Layout) -> DataFrame:
     """Append each pair of copies that different owners fetched within a week, and return all.
 
     A pair ``agrees`` if both copies give both sides the same rating and result. A batch meets only
     the stored copies from its own time, so it may be of any age. It writes to folders named after
     its id, so running it again replaces what it wrote before.
     """
-    spark = raw.sparkSession
+    spark, root = raw.sparkSession, layout.stream("mirrors")
     Files(spark, root).make_folder(f"{root}/pairs")
     facts = (
         F.col(side)[member].alias(f"{side}_{member}")

@@ -1,33 +1,34 @@
-"""Streams into the silver layer. Each job keeps its checkpoint below ``root``."""
+"""Streams into the silver layer. A job works through what has arrived, stops, and can be rerun."""
 
 from pyspark.sql import DataFrame
 
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.bronze import staged_games, unreadable_files
+from gamelake.plans.layout import Layout
 from gamelake.plans.silver import silver_games
-from gamelake.plans.upsert import merge_games
+from gamelake.plans.upsert import keyed_silver, merge_games
 from gamelake.sources.tables import read_parquet
-from gamelake.sources.versioned import VersionedTable
 from gamelake.streaming.feeds import drain
 
 
-def append_staged_games(files: DataFrame, book: PrefixTree, root: str) -> DataFrame:
+def append_staged_games(files: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:
     """Append the games of newly arrived files to a silver table, and return that table.
 
     Unreadable files are appended to a quarantine. Both are file sinks, whose commit logs make
     sure that every file counts exactly once.
     """
+    root = layout.stream("staged_games")
     games = silver_games(staged_games(files), book, keep=["path", "position"])
-    writers = {
-        "games": games.writeStream.partitionBy("time_class"),
-        "quarantine": unreadable_files(files).writeStream,
+    sinks = {
+        "games": (games.writeStream.partitionBy("time_class"), f"{root}/games"),
+        "quarantine": (unreadable_files(files).writeStream, layout.quarantine("streamed_files")),
     }
     queries = [
         writer.format("parquet")
         .options(compression="snappy", checkpointLocation=f"{root}/checkpoint/{name}")
         .trigger(availableNow=True)
-        .start(f"{root}/{name}")
-        for name, writer in writers.items()
+        .start(path)
+        for name, (writer, path) in sinks.items()
     ]
     try:
         for query in queries:
@@ -38,13 +39,11 @@ def append_staged_games(files: DataFrame, book: PrefixTree, root: str) -> DataFr
     return read_parquet(files.sparkSession, f"{root}/games", games.schema)
 
 
-def merge_refetched_games(
-    refetched: DataFrame, book: PrefixTree, table: VersionedTable, root: str
-) -> DataFrame:
-    """Merge newly arrived games into the keyed silver ``table``, and return it."""
+def merge_refetched_games(refetched: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:
+    """Merge newly arrived games into the keyed silver table, and return it."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_games(table, batch, book, f"{root}/quarantine/batch={batch_id}", batch_id)
+        merge_games(batch, book, layout, batch_id)
 
-    drain(refetched, f"{root}/checkpoint", merge)
-    return table.read()
+    drain(refetched, f"{layout.stream('refetched_games')}/checkpoint", merge)
+    return keyed_silver(refetched.sparkSession, layout).read()

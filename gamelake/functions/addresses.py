@@ -9,8 +9,10 @@ from gamelake.schemas import ARCHIVE_KEY
 ARCHIVE_FILE_NAME = "games.json"
 
 # An address ends in <year>/<month>; a staged month lies at <username>/<YYYY>/<MM>/games.json.
+# Older raw folders have one file per year instead.
 ADDRESS_MONTH = r"(?:\A|/)([0-9]+)/([0-9]+)/*\z"
 STAGED_MONTH = r"\A[^/]*/([0-9]{4})/([0-9]{2})/games\.json\z"
+YEAR_FILE = r"\A[^/]*/[0-9]{4}/games\.json\z"
 
 
 def address_month(url: Column) -> Column:
@@ -38,6 +40,11 @@ def is_archive_file(path: Column) -> Column:
     return F.substring_index(path, "/", -1) == ARCHIVE_FILE_NAME
 
 
+def is_year_file(path: Column) -> Column:
+    """Whether an archive file lies directly in a year's folder."""
+    return path.rlike(YEAR_FILE)
+
+
 def path_owner(path: Column) -> Column:
     """The player whose folder holds the file; a name made of digits stays text."""
     return F.substring_index(path, "/", 1)

@@ -36,6 +36,11 @@ def book_line_moves(pgn: Column) -> Column:
     return _tokens(F.regexp_replace(pgn, BOOK_MOVE_NUMBER, ""))
 
 
+def side_to_move(plies_played: Column) -> Column:
+    """``white`` or ``black``."""
+    return F.when(plies_played.bitwiseAND(1) == 0, "white").otherwise("black")
+
+
 def eco_tag(pgn: Column) -> Column:
     """The opening code that the site wrote into the game, or null."""
     return _first_group(pgn, ECO_TAG)

@@ -11,6 +11,8 @@ BROADCAST_SETTING = "spark.gamelake.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_SETTING = "spark.gamelake.hotKeyRows"
 HOT_KEY_ROWS = 100_000
+# Seeing this many of a key's rows tells its size to within a few percent.
+HOT_KEY_WITNESSES = 1000
 # A key that is not among this many largest holds less than a thousandth of the rows.
 MOST_HOT_KEYS = 1000
 WORD_BYTES = 8
@@ -107,7 +109,9 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> tuple[int, ...]:
+    """The keys worth spreading. They only steer the plan, so an estimate is enough."""
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-    return tuple(key.key_hash for key in largest)
+    share = min(1.0, HOT_KEY_WITNESSES / limit)
+    keys = rows.select(F.xxhash64(*on).alias("key_hash")).sample(share, seed=1)
+    sizes = keys.groupBy("key_hash").count().where(F.col("count") > limit * share)
+    return tuple(key.key_hash for key in sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS))

@@ -5,12 +5,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.functions.addresses import is_archive_file, path_owner
+from gamelake.functions.addresses import (
+    archive_month_columns,
+    is_archive_file,
+    is_year_file,
+    path_owner,
+)
 from gamelake.functions.archives import ALL_MEMBERS, file_games, json_type, typed_game, typed_member
 from gamelake.functions.results import game_count
+from gamelake.functions.times import from_epoch_seconds
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, in_order, total
+from gamelake.schemas import ARCHIVE_KEY
 from gamelake.sources.tables import write_parquet
 
 
@@ -68,6 +75,21 @@ def ranked_games(files: DataFrame, quarantine: str) -> DataFrame:
     return games.withColumn("game_rank", rank).drop("earlier_games")
 
 
+def year_file_months(files: DataFrame, staged: DataFrame) -> DataFrame:
+    """The months in which the games of each year file ended; null for those without an end time.
+
+    Such a file stages no month. If its month ``is_staged`` as well, its games count twice.
+    """
+    ended_at = from_epoch_seconds(F.col("end_time"))
+    return (
+        staged_games(files.where(is_year_file(F.col("path"))))
+        .groupBy("path", "username", *archive_month_columns(ended_at))
+        .agg(game_count())
+        .join(staged.withColumn("is_staged", F.lit(True)), ARCHIVE_KEY, "left")
+        .select("path", *ARCHIVE_KEY, "game_count", F.isnotnull("is_staged").alias("is_staged"))
+    )
+
+
 def schema_profile(files: DataFrame) -> DataFrame:
     """How often and since when each member occurs with each JSON type, at any depth.
 

@@ -1,9 +1,10 @@
 """How players use their time, from the clock comments in raw games."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions.clocks import base_tenths, increment_tenths, reading_tenths, readings
+from gamelake.functions.pgn import side_to_move
 from gamelake.functions.results import game_count
 from gamelake.plans.silver import player_games, with_owner_view
 from gamelake.schemas import RATING_KEY
@@ -27,7 +28,7 @@ def move_clocks(raw: DataFrame) -> DataFrame:
         .select(
             "row_id",
             (index + 1).alias("ply"),
-            _side(index).alias("side"),
+            side_to_move(index).alias("side"),
             "clock_tenths",
             spent.alias("spent_tenths"),
         )
@@ -36,7 +37,7 @@ def move_clocks(raw: DataFrame) -> DataFrame:
 
 def time_trouble(raw: DataFrame) -> DataFrame:
     """Each player's results by how low their own clock ran: below a tenth, below half, or neither."""
-    own = F.filter("readings", lambda _, index: _side(index) == F.col("color_played"))
+    own = F.filter("readings", lambda _, index: side_to_move(index) == F.col("color_played"))
     own_clock = with_owner_view(_with_clock(raw), ignore_case=True).withColumn(
         "own", F.transform(own, reading_tenths)
     )
@@ -67,7 +68,3 @@ def _with_clock(raw: DataFrame) -> DataFrame:
             "increment": increment_tenths(control),
         }
     )
-
-
-def _side(index: Column) -> Column:
-    return F.when(index.bitwiseAND(1) == 0, "white").otherwise("black")

@@ -103,6 +103,8 @@ def frequent_sequences(raw: DataFrame) -> DataFrame:
         .select("*", starts)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("start").alias("occurrences"))
+        # Without a key, a task that has no rows would hand on an empty sketch, which Spark cannot.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("occurrences").alias("occurrences"))
         .select("occurrences", F.inline(top))
         .where(F.col("count") * FREQUENT_ONE_IN >= F.col("occurrences"))

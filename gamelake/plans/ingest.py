@@ -2,8 +2,9 @@
 
 import datetime
 from functools import reduce
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamelake.functions.addresses import (
@@ -23,7 +24,6 @@ from gamelake.sources.tables import empty_table, read_parquet
 
 # Only this exact setting asks for a player's whole history.
 WHOLE_HISTORY = "True"
-HTTP_OK = 200
 INGEST_LOG = schema(ARCHIVE, outcome=TEXT, response_id=LONG, game_count=LONG)
 
 
@@ -83,7 +83,7 @@ def ingest(plan: DataFrame, responses: DataFrame, layout: Layout) -> DataFrame:
     landed_before = read_ingest_log(spark, layout).where(F.col("outcome") == "landed")
     wanted = plan.where(F.col("action") == "fetch").join(landed_before, ARCHIVE_KEY, "left_anti")
 
-    answers = responses.where(F.col("status") == HTTP_OK).select(
+    answers = responses.where(F.col("status") == HTTPStatus.OK.value).select(
         "*", *archive_month_columns(address_month(F.col("url")))
     )
     outcome = F.when(F.col("response_id").isNull(), "failed").otherwise("landed")
@@ -115,6 +115,31 @@ def read_ingest_log(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_parquet(spark, layout.ingest_log, INGEST_LOG)
 
 
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """Each day's requests by how they ended, with the games that they brought and their share."""
+    status = F.col("status")
+    is_ok = status == HTTPStatus.OK.value
+    outcome = (
+        F.when(F.col("games").isNotNull(), "usable")
+        .when(is_ok, "broken_body")
+        .when(status.isNull(), "timed_out")
+        .when(status == HTTPStatus.NOT_FOUND.value, "not_found")
+        .when(status == HTTPStatus.TOO_MANY_REQUESTS.value, "throttled")
+        .otherwise("other_error")
+    )
+    all_requests = F.sum("request_count").over(Window.partitionBy("day"))
+    return (
+        responses.withColumn("games", F.when(is_ok, F.array_size(response_games(F.col("body")))))
+        .groupBy(F.col("fetched_at").cast("date").alias("day"), outcome.alias("outcome"))
+        .agg(
+            F.count("response_id").alias("request_count"),
+            F.count_distinct("username").alias("player_count"),
+            F.zeroifnull(F.sum("games")).alias("game_count"),
+        )
+        .withColumn("share_of_day", F.col("request_count") / all_requests)
+    )
+
+
 def _latest_usable(answers: DataFrame) -> DataFrame:
     sized = answers.withColumn("game_count", F.array_size(response_games(F.col("body"))))
     answer = F.struct("fetched_at", "response_id", F.col("game_count").cast("long").alias("games"))

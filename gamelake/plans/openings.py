@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelake.functions import pgn
+from gamelake.functions.pgn import eco_tag, side_to_move
 from gamelake.functions.results import (
     expected_score,
     game_count,
@@ -57,7 +57,8 @@ def explorer(games: DataFrame, min_games: int = 5) -> DataFrame:
 def book_gaps(games: DataFrame, min_games: int = 3) -> DataFrame:
     """The moves with which at least ``min_games`` classified distinct games leave the book."""
     depth = F.col("node_depth")
-    mover = F.when(depth.bitwiseAND(1) == 0, F.col("white_name")).otherwise(F.col("black_name"))
+    is_whites_turn = side_to_move(depth) == "white"
+    mover = F.when(is_whites_turn, F.col("white_name")).otherwise(F.col("black_name"))
     return (
         _standard(games)
         .where(F.size("book_moves") > depth)
@@ -71,6 +72,26 @@ def book_gaps(games: DataFrame, min_games: int = 3) -> DataFrame:
     )
 
 
+def book_exits(games: DataFrame) -> DataFrame:
+    """How a player scores by who first plays a move that the book does not know.
+
+    ``games`` are classified player games. ``left_by`` is ``player``, ``opponent``, or ``nobody``
+    for a game that ends inside the book.
+    """
+    depth = F.col("node_depth")
+    left_by = (
+        F.when(F.size("book_moves") == depth, "nobody")
+        .when(side_to_move(depth) == F.col("color_played"), "player")
+        .otherwise("opponent")
+    )
+    return (
+        _standard(games)
+        .where(F.size("book_moves") > 0)
+        .groupBy("username", "color_played", left_by.alias("left_by"))
+        .agg(game_count(), F.avg(depth).alias("mean_book_plies"), F.avg("score").alias("mean_score"))
+    )
+
+
 def tag_agreement(raw: DataFrame, book: PrefixTree) -> DataFrame:
     """How often each opening code in the site's tag meets each code from the book."""
     tag, ours = F.col("tag_eco"), F.col("book_eco")
@@ -83,7 +104,7 @@ def tag_agreement(raw: DataFrame, book: PrefixTree) -> DataFrame:
         .otherwise("different")
     )
     return (
-        distinct_games(raw.withColumn("tag_eco", pgn.eco_tag(F.col("pgn"))), book)
+        distinct_games(raw.withColumn("tag_eco", eco_tag(F.col("pgn"))), book)
         .groupBy(tag, F.col("eco").alias("book_eco"))
         .agg(game_count())
         .select(tag, ours, verdict.alias("verdict"), "game_count")

@@ -12,6 +12,7 @@ from gamelake.operators.ordered import Frame, greatest, in_order, row_count, tot
 from gamelake.schemas import GAME_ORDER, RATING_KEY
 
 SESSION_GAP_SECONDS = 1800
+SECONDS_PER_HOUR = 3600
 
 
 def live_games(games: DataFrame) -> DataFrame:
@@ -40,6 +41,36 @@ def daily_ratings(games: DataFrame) -> DataFrame:
     )
 
 
+def year_reviews(games: DataFrame) -> DataFrame:
+    """Results, ratings, hours played and the most played family per player, time class and year.
+
+    ``games`` must be classified. Ratings below 1 and negative durations are passed over.
+    """
+    rated = F.when(F.col("user_rating") >= 1, F.struct("date", "game_id", "user_rating"))
+    per_family = (
+        games.where(F.col("year").isNotNull())
+        .groupBy(*RATING_KEY, "year", "family")
+        .agg(
+            game_count(),
+            *outcome_counts(),
+            F.min(rated).alias("first"),
+            F.max(rated).alias("last"),
+            F.max(rated["user_rating"]).alias("peak"),
+            F.sum(F.greatest("duration", F.lit(0.0))).alias("seconds"),
+        )
+    )
+    counts = [column for column in per_family.columns if column.endswith("_count")]
+    by_games = F.when(F.col("family").isNotNull(), F.struct(-F.col("game_count"), "family"))
+    return per_family.groupBy(*RATING_KEY, "year").agg(
+        *(F.sum(count).alias(count) for count in counts),
+        F.min("first")["user_rating"].alias("first_rating"),
+        F.max("last")["user_rating"].alias("last_rating"),
+        F.max("peak").alias("peak_rating"),
+        (F.sum("seconds") / SECONDS_PER_HOUR).alias("hours_played"),
+        F.min(by_games)["family"].alias("main_family"),
+    )
+
+
 def result_streaks(games: DataFrame) -> DataFrame:
     """The longest winning and losing streaks per player and time class, and the current streak."""
     outcome, length = F.col("win_loss"), F.col("length")

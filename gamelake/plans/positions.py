@@ -15,7 +15,7 @@ def book_positions(lines: DataFrame) -> DataFrame:
     """Each ``position`` in which book lines end, with the ``line`` latest in the file."""
     played = checkpointed(named_lines(lines).withColumn("positions", positions(F.col("tokens"))))
     return (
-        played.where(F.size("positions") == F.size("tokens"))
+        played.where((F.size("tokens") > 0) & (F.size("positions") == F.size("tokens")))
         .groupBy(F.element_at("positions", -1).alias("position"))
         .agg(F.max(F.struct("ord", "tokens", *OPENING.names)).alias("line"))
     )

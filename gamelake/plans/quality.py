@@ -17,7 +17,7 @@ from gamelake.plans.layout import Layout
 from gamelake.plans.players import live_games
 from gamelake.plans.refetch import pgn_digest
 from gamelake.plans.silver import COPY_ORDER, distinct_games, read_silver, with_game_facts
-from gamelake.schemas import SIDE
+from gamelake.schemas import ARCHIVE_KEY, ARCHIVE_MONTH, SIDE
 from gamelake.sources.tables import store
 
 TIME_CLASSES = ["bullet", "blitz", "rapid", "daily"]
@@ -91,6 +91,33 @@ def copy_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_archives(raw: DataFrame) -> DataFrame:
+    """Loaded archives that lack games which their owner played, by other owners' archives.
+
+    A game is missing if none of the player's archives holds it, and it is missed in the earliest
+    month in which anybody else's does. The case of names does not matter.
+    """
+    owner = F.lower("username")
+    names = F.array_distinct(F.array(owner, *(F.lower(f"{side}.username") for side in SIDES)))
+    missing = (
+        raw.where(F.col("uuid").isNotNull())
+        .withColumn("name", F.explode(names))
+        .groupBy("name", "uuid")
+        .agg(
+            F.bool_or(F.col("name") == owner).alias("is_held"),
+            F.min(F.struct(*ARCHIVE_MONTH)).alias("month"),
+        )
+        .where(~F.col("is_held"))
+        .select("name", "month.*", "uuid")
+        .groupBy("name", *ARCHIVE_MONTH)
+        .agg(F.count("uuid").alias("missing_count"), F.min("uuid").alias("first_missing_id"))
+    )
+    archives = raw.groupBy(*ARCHIVE_KEY).agg(game_count()).withColumn("name", owner)
+    return archives.join(missing, ["name", *ARCHIVE_MONTH]).select(
+        *ARCHIVE_KEY, "game_count", "missing_count", "first_missing_id"
+    )
+
+
 def replayed_games(raw: DataFrame, min_plies: int = SHORTEST_REPLAY) -> DataFrame:
     """Whole move lists that several different games share, a sign of arranged results."""
     with_moves = raw.withColumn("tokens", pgn.moves(F.col("pgn"))).withColumns(

@@ -1,5 +1,7 @@
 """The silver table with one row per player and game id, and the rating history made from it."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def merge_games(
 
     A merged row always replaces a loaded one, and another merged row only if it is the later
     copy. So the outcome does not depend on how rows are ordered, batched or repeated. Rows without
-    id are set aside; those of a stream's batches are kept apart by ``batch_id``.
+    id are set aside, in a folder for each merge. A stream's ``batch_id`` is merged only once.
     """
     incoming = _packed(_keyed_games(refetched, book), "new")
     old, new, action = F.col("old"), F.col("new"), F.col("action")
@@ -78,9 +80,8 @@ def merge_games(
         )
 
     table = keyed_silver(refetched.sparkSession, layout)
-    quarantine = layout.quarantine("merged_without_id")
-    if batch_id is not None:
-        quarantine = f"{layout.quarantine('streamed_without_id')}/batch={batch_id}"
+    merge_name = f"run-{uuid4().hex}" if batch_id is None else f"batch-{batch_id}"
+    quarantine = f"{layout.quarantine('merged_without_id')}/merge={merge_name}"
     concurrently(
         refetched.sparkSession,
         [

@@ -41,6 +41,11 @@ def ingest_archives(
     return ingest.ingest(plan, responses, inputs.new_lake(spark, data_dir))
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's requests to the site ended, to notice throttling, outages and cut answers."""
+    return ingest.request_outcomes(read_input(spark, data_dir, "archive_responses"))
+
+
 def bronze_scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in all readable staged files, numbered in each player's order of arrival."""
     files = read_input(spark, data_dir, "archive_files")
@@ -69,6 +74,13 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.file_audit(read_input(spark, data_dir, "archive_files"))
 
 
+def year_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months the raw files without a month folder hold, and whether those are staged too."""
+    files = read_input(spark, data_dir, "archive_files")
+    staged = ingest.staged_archives(files, inputs.raw_games(spark, data_dir))
+    return bronze.year_file_months(files, staged)
+
+
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types that staged games really have, to notice a change of format."""
     return bronze.schema_profile(read_input(spark, data_dir, "archive_files"))

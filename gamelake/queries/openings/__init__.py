@@ -16,6 +16,11 @@ def opening_book_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.book_gaps(inputs.classified_distinct_games(spark, data_dir))
 
 
+def book_exit_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a player or their opponent leaves the book first, and how the player then scores."""
+    return openings.book_exits(inputs.classified_player_games(spark, data_dir))
+
+
 def opening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's results at every level from family to code to opening, for drilling down."""
     return openings.hierarchy(inputs.silver_rows(spark, data_dir))

@@ -11,6 +11,11 @@ def rating_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.daily_ratings(_games(spark, data_dir))
 
 
+def player_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's year per time class: results, ratings, hours played and main opening family."""
+    return players.year_reviews(inputs.classified_player_games(spark, data_dir))
+
+
 def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest winning and losing streaks, and the streak that they are on."""
     return players.result_streaks(_games(spark, data_dir))

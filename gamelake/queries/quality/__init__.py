@@ -20,6 +20,11 @@ def game_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.copy_conflicts(inputs.raw_games(spark, data_dir))
 
 
+def incomplete_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives worth fetching again, because opponents' archives hold games that they lack."""
+    return quality.incomplete_archives(inputs.raw_games(spark, data_dir))
+
+
 def eco_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's own opening codes against the book's, to judge the classification by."""
     return openings.tag_agreement(inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir))

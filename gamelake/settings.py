@@ -39,6 +39,14 @@ class Settings:
     ignore_case: bool = False
     silver_csv: bool = False
 
+    def __post_init__(self) -> None:
+        # In a settings file "False" in quotes is text, and would count as true.
+        for name in ("all_archives", "ignore_case", "silver_csv"):
+            if not isinstance(getattr(self, name), bool):
+                raise ValueError(f"{name} must be true or false, without quotes")
+        if isinstance(self.time_classes, str):
+            raise ValueError("time_classes must be a list")
+
 
 def load_settings(config_file: str | None, **overrides) -> Settings:
     """Settings from a TOML file; every override that is not None wins over the file."""
@@ -47,9 +55,10 @@ def load_settings(config_file: str | None, **overrides) -> Settings:
     given = {name: value for name, value in overrides.items() if value is not None}
     values = clock | configured | given
 
-    known = {field.name: field.default is MISSING for field in fields(Settings)}
-    if unknown := [name for name in values if name not in known]:
-        raise ValueError(f"unknown settings: {', '.join(unknown)}")
-    if missing := [name for name, is_required in known.items() if is_required and name not in values]:
-        raise ValueError(f"missing settings: {', '.join(missing)}")
+    known = {field.name for field in fields(Settings)}
+    required = {field.name for field in fields(Settings) if field.default is MISSING}
+    if unknown := values.keys() - known:
+        raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+    if missing := required - values.keys():
+        raise ValueError(f"missing settings: {', '.join(sorted(missing))}")
     return Settings(**values)

@@ -5,10 +5,13 @@ import pytest
 
 from gamelake.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from gamelake.plans.book import opening_book
+from gamelake.plans.layout import Layout
 from gamelake.session import session_builder
 from tests.support.awkward import awkward_tables
 from tests.support.games import BOOK, frame, write_inputs
 
+pytest.register_assert_rewrite("tests.support.compare")
+
 # With these, a few hundred rows take the paths that otherwise only huge tables take.
 AS_IF_HUGE = {
     BROADCAST_SETTING: "0",
@@ -23,26 +26,30 @@ def spark():
     """A session in a time zone with daylight saving, which no result may depend on."""
     session = (
         session_builder("gamelake-tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def as_if_huge(spark):
+@pytest.fixture(scope="session")
+def huge_spark(spark):
     """Nothing fits a broadcast, most keys are hot, and ordered groups span several slices."""
+    session = spark.newSession()
     for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_HUGE:
-        spark.conf.unset(name)
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "huge_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +75,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def book(spark):
     return opening_book(frame(spark, "opening_lines", BOOK))
+
+
+@pytest.fixture
+def layout(tmp_path):
+    return Layout(str(tmp_path / "lake"), buckets=4)

@@ -1,11 +1,18 @@
 """Comparing results as bags of rows."""
 
+import contextlib
+import io
 import math
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamelake.queries.statements import statement
 
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
@@ -16,6 +23,34 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@cache
+def stated(data_dir: str, job: str) -> list[dict]:
+    """The rows that a job's SQL statement gives."""
+    return sql_result(data_dir, statement(job)).to_pylist()
+
+
+def evaluated(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string"
+) -> list:
+    """What a column function makes of each value."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {kind}")
+    results = records(rows.select("place", function(F.col("value")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["place"])]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries."""
     return rows.toArrow().to_pylist()

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,6 +79,12 @@ def address(username: str, month: str) -> str:
     return f"https://site.example/player/{username}/games/{month}"
 
 
+def response(number: int, username: str, month: str, body: str | list[dict], status=200) -> dict:
+    text = body if isinstance(body, str) else json.dumps({"games": body}, ensure_ascii=False)
+    asked = {"response_id": number, "username": username, "url": address(username, month)}
+    return asked | {"fetched_at": FETCHED, "status": status, "body": text}
+
+
 def frame(spark: SparkSession, schema: str | StructType, rows: list[dict]) -> DataFrame:
     """Rows as a DataFrame with a given schema, or with that of the input table of that name."""
     schema = INPUT_TABLES[schema] if isinstance(schema, str) else schema
@@ -93,6 +100,17 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: list[dict]) -> str:
+    """Write rows of ``archive_file`` as a real folder tree, and return its path."""
+    for file in files:
+        path, written = folder / file["path"], file["modified_at"].replace(tzinfo=datetime.UTC)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["body"], "utf-8")
+        os.utime(path, (written.timestamp(), written.timestamp()))
+    return str(folder)
+
+
 def file_states(folder: Path | str) -> dict[Path, int]:
-    """When each file below ``folder`` was last written."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    """When each file below ``folder`` was last written, but for Spark's empty success markers."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: path.stat().st_mtime_ns for path in files if "_SUCCESS" not in path.name}

@@ -55,12 +55,14 @@ def _positions(games: pa.Array) -> pa.Array:
         texts[now, :64], texts[now, 64] = letters[boards], ord("bw"[ply % 2])
         ply += 1
 
-    reached = pa.array(texts[texts[:, 64] > 0].view("S65").ravel(), pa.string())
+    texts = texts[texts[:, 64] > 0]
+    offsets = np.arange(0, texts.size + 1, 65, np.int32)
+    reached = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(texts))
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), reached)
 
 
 def _parse(token: str) -> tuple[int, ...]:
-    """Piece, source file, source rank, target, arriving piece, and the rook's squares if castling."""
+    """Piece, source file and rank, target, arriving piece, and the rook's squares if castling."""
     token = token.rstrip("+#!?")
     if castling := CASTLING.get(token.replace("0", "O")):
         return KING, ANY, ANY, castling[0], KING, *castling[1:]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from gamelake.functions.boards import START, positions
 from tests.support.compare import evaluated
@@ -49,3 +50,9 @@ def test_special_moves(played, game, squares, expected):
 
 def test_play_ends_at_the_first_token_that_is_no_move(played):
     assert [len(played[game]) for game in ("side line", "no moves", None)] == [1, 0, 0]
+
+
+def test_a_full_batch_of_games(spark):
+    there_and_back = F.split(F.lit(" ".join([GAMES["there and back"]] * 10)), " ")
+    games = spark.range(10_000, numPartitions=1).withColumn("positions", positions(there_and_back))
+    assert games.where(F.get("positions", 39) == START + "w").count() == 10_000

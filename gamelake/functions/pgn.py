@@ -1,39 +1,56 @@
 """Moves, tags and times out of PGN text."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The parts of a PGN that are not moves. (?U) makes digits and white space Unicode's.
 BRACKETED = r"\[[^\]]*\]"
 COMMENT = r"\{[^}\n]*\}"
-TEXT_THEN_RESULT = r"(?Us)\A(.*)(?:1-0|0-1|1/2-1/2|\*)\s*\z"
+RESULT = r"(?:1-0|0-1|1/2-1/2|\*)"
+FINAL_RESULT = rf"(?U){RESULT}\s*\z"
 MOVE_NUMBER = r"(?U)\d+\.(?:\.\.)?"
 BOOK_MOVE_NUMBER = r"(?U)\d+\."
 WHITE_SPACE = r"(?U)\s+"
 
+# The regular layout: tags, then moves with only a clock and a number between them, then a result.
+# Java tests a class that is one range or one list several times faster than a mixed one.
+HEADER = r"\A(?:\[[^\]]*\]\s*)*+"
+CLOCK_OR_NUMBER = r" (?:\{\[%clk [.-:]*\]\} (?:[0-9]+\.(?:\.\.)? )?|[0-9]+\. )"
+BARE_MOVES = rf"\A((?: [{ascii_letters}][{ascii_letters}{digits}+#=-]*)++) {RESULT}\n?\z"
+
 # The forms of tags and tag values that count; any other is passed over.
 ECO_TAG = r'(?U)\[ECO\s+"([A-E][0-9]{2})"\]'
 DAY_VALUE = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}"
 TIME_VALUE = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-TAG_LINE = r'(?md)\[(?<=^.)(\w+ +"[^"\n]*)"\]\r?$'
+TAG_LINE = r'\A\[\w+ +"[^"]*"\]\r?\z'
 
 
-def moves(pgn: Column, limit: int | None = None) -> Column:
-    """A game's move tokens, or the first ``limit`` of them; null for a null or empty text.
+def move_path(pgn: Column) -> Column:
+    """A game's move tokens joined by single spaces; null for a null or empty text.
 
-    Side lines and annotation marks stay in the tokens. Brackets go before comments, because a
-    bracket may span lines and a comment may not.
+    Side lines and annotation marks stay in the tokens. Nearly all games have the regular layout,
+    which takes half the work to clean. The outcome is the same either way.
     """
-    text = F.regexp_replace(F.nullif(pgn, F.lit("")), BRACKETED, "")
-    text = F.regexp_replace(text, COMMENT, "")
-    # Anchored at the start, the pattern is tried once instead of at every character.
-    text = F.regexp_replace(text, TEXT_THEN_RESULT, "$1")
-    return _tokens(F.regexp_replace(text, MOVE_NUMBER, ""), limit)
+    return F.trim(F.coalesce(_regular_moves(pgn), _any_moves(pgn)))
+
+
+def moves(pgn: Column, limit: int | None = None) -> Column:
+    """The tokens of ``move_path`` as an array, or the first ``limit`` of them."""
+    path = move_path(pgn)
+    return _tokens(path if limit is None else F.substring_index(path, " ", limit))
+
+
+def ply_count(path: Column) -> Column:
+    """The number of tokens in a ``move_path``."""
+    spaces = F.octet_length(path) - F.octet_length(F.replace(path, F.lit(" ")))
+    return spaces + (path != "").cast("int")
 
 
 def book_line_moves(pgn: Column) -> Column:
     """The move tokens of a book line. Books number only White's moves: ``1...`` leaves ``..``."""
-    return _tokens(F.regexp_replace(pgn, BOOK_MOVE_NUMBER, ""))
+    return _tokens(F.regexp_replace(F.regexp_replace(pgn, BOOK_MOVE_NUMBER, ""), WHITE_SPACE, " "))
 
 
 def side_to_move(plies_played: Column) -> Column:
@@ -68,21 +85,32 @@ def ended_at(pgn: Column) -> Column:
 
 def tags(pgn: Column) -> Column:
     """Every line that is wholly one tag, as ``(tag_name, tag_value)`` in order of appearance."""
-    return F.transform(
-        F.regexp_extract_all(pgn, F.lit(TAG_LINE), 1),
-        lambda tag: F.struct(
-            F.substring_index(tag, " ", 1).alias("tag_name"),
-            F.substring_index(tag, '"', -1).alias("tag_value"),
-        ),
-    )
+
+    def tag(line: Column) -> Column:
+        name = F.substr(F.substring_index(line, " ", 1), F.lit(2))
+        value = F.substring_index(F.substring_index(line, '"', 2), '"', -1)
+        return F.struct(name.alias("tag_name"), value.alias("tag_value"))
+
+    return F.transform(F.filter(F.split(pgn, "\n"), lambda line: line.rlike(TAG_LINE)), tag)
 
 
 def _first_group(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def _tokens(text: Column, limit: int | None = None) -> Column:
-    if limit is None:
-        return F.array_remove(F.split(text, WHITE_SPACE), "")
-    # Two more pieces make room for an empty one in front and for the unsplit remainder.
-    return F.slice(F.array_remove(F.split(text, WHITE_SPACE, limit + 2), ""), 1, limit)
+def _regular_moves(pgn: Column) -> Column:
+    """Null unless the whole text has the regular layout."""
+    text = F.regexp_replace(F.regexp_replace(pgn, HEADER, " "), CLOCK_OR_NUMBER, " ")
+    return F.get(F.regexp_extract_all(text, F.lit(BARE_MOVES), 1), 0)
+
+
+def _any_moves(pgn: Column) -> Column:
+    text = F.when(pgn != "", pgn)
+    # Brackets go before comments, because a bracket may span lines and a comment may not.
+    for pattern in (BRACKETED, COMMENT, FINAL_RESULT, MOVE_NUMBER):
+        text = F.regexp_replace(text, pattern, "")
+    return F.regexp_replace(text, WHITE_SPACE, " ")
+
+
+def _tokens(path: Column) -> Column:
+    return F.array_remove(F.split(path, " "), "")

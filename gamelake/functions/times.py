@@ -8,10 +8,14 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
+def epoch() -> Column:
+    """The instant from which epoch seconds are counted."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """UTC wall-clock time; null outside the years 1 to 9999, as for values in milliseconds."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return plus_seconds(epoch, F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+    return plus_seconds(epoch(), F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def plus_seconds(instant: Column, seconds: Column) -> Column:

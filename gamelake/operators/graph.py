@@ -1,18 +1,25 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Edges have the columns ``source``, ``target`` and, where it matters, ``weight``. Vertex names are
-never null. Values travel to the edges through a ``Lookup`` and are aggregated before the shuffle
-on their way back, so a vertex that touches a third of all edges slows no task down.
+text and never null. Values travel to the edges through a ``Lookup`` and are aggregated before the
+shuffle on their way back, so a vertex that touches a third of all edges slows no task down.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.operators.joins import Lookup, lookup
 from gamelake.operators.lineage import checkpointed, fold, written
 
+# A task holds this many Arrow batches of edges at a time: a million edges, by Spark's default.
+BATCHES_AT_ONCE = 100
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
@@ -35,50 +42,43 @@ def at_both_ends(edges: DataFrame, vertices: DataFrame, value: str, way: Lookup)
     return edges
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``vertex`` with its ``component``, the least vertex that it is connected to.
+def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """A ``label`` per ``vertex`` that exactly the connected ones share. ``edges`` are stored.
 
     Randomised contraction (Bögeholz et al., "In-database connected component analysis", 2020):
-    every vertex merges into the neighbour with the least hash, until no edge is left. The graph
-    shrinks by a constant factor each time, so even a long chain takes few passes.
+    every vertex merges into the one with the least hash within its reach, until no edge is left.
+    The graph shrinks by a constant factor each time, so even a long chain takes few passes.
     """
-    edges = written(both_directions(edges.select("source", "target")))
+    edges, ends = edges.select("source", "target"), ["source_label", "target_label"]
     merges = []
-    way = None
     for seed in count():
-        drawn = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in edges.columns]
         merge = written(
-            edges.groupBy(F.col("source").alias("vertex")).agg(
-                F.min(F.least(*drawn))["name"].alias("label")
-            )
+            _least_within_reach(edges, seed, batches_at_once)
+            .groupBy("vertex")
+            .agg(F.min(F.struct("lot", "name"))["name"].alias("label"))
         )
-        if not (way and way.broadcast):
-            way = vertex_lookup(edges, merge)
-        merges.append((merge, way))
+        merges.append(merge)
         edges = written(
-            at_both_ends(edges, merge, "label", way)
-            .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
+            at_both_ends(edges, merge, "label", vertex_lookup(both_directions(edges), merge))
+            .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
             .where(F.col("source") != F.col("target"))
             .distinct()
         )
         if edges.isEmpty():
             break
 
-    labels, way = merges.pop()
-    for merge, earlier_way in reversed(merges):
-        later = labels.toDF("label", "later_label")
-        way = way if way.broadcast else Lookup.choose(merge, later, ["label"])
-        merged = way.join(merge, later, ["label"])
-        labels = merged.select("vertex", F.coalesce("later_label", "label").alias("label"))
-        way = earlier_way
-    return named_by_least_member(labels, "component")
+    labels = merges.pop()
+    for merge in reversed(merges):
+        merged = lookup(merge, labels.toDF("label", "later_label"), ["label"])
+        labels = written(merged.select("vertex", F.coalesce("later_label", "label").alias("label")))
+    return labels
 
 
-def named_by_least_member(labels: DataFrame, name: str) -> DataFrame:
-    """Replace each ``label`` by the least ``vertex`` that has it, and add its ``member_count``."""
+def named_by_least_member(labels: DataFrame, name: str, *totals: Column) -> DataFrame:
+    """Replace each ``label`` by its least ``vertex``, its ``member_count`` and any ``totals``."""
     labels = checkpointed(labels)
     groups = labels.groupBy("label").agg(
-        F.min("vertex").alias(name), F.count("vertex").alias("member_count")
+        F.min("vertex").alias(name), F.count("vertex").alias("member_count"), *totals
     )
     return lookup(labels, groups, ["label"]).drop("label")
 
@@ -130,11 +130,8 @@ def communities(edges: DataFrame, passes: int) -> DataFrame:
     strongest = F.min(F.struct(-F.col("weight"), "target"))["target"].alias("target")
     vertices = checkpointed(edges.groupBy("source").agg(strongest, F.sum("weight").alias("degree")))
     total_degree = vertices.agg(F.sum("degree")).first()[0] or 1
-    labels = written(
-        connected_components(vertices)
-        .select("vertex", F.col("component").alias("label"))
-        .join(vertices.select(F.col("source").alias("vertex"), "degree"), "vertex")
-    )
+    degrees = vertices.select(F.col("source").alias("vertex"), "degree")
+    labels = written(connected_components(vertices).join(degrees, "vertex"))
     way = vertex_lookup(edges, labels)
     ties, quality = _ties_and_modularity(edges, labels, way, total_degree)
     for turn in range(passes):
@@ -146,14 +143,40 @@ def communities(edges: DataFrame, passes: int) -> DataFrame:
     return labels.drop("degree")
 
 
+def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """Per ``vertex`` and portion of the edges, the connected ``name`` with the least ``lot``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batched(batches, batches_at_once):
+            ends = pa.chunked_array([batch[end] for end in (0, 1) for batch in portion])
+            ends = pa.Table.from_struct_array(ends)
+            vertices = ends.group_by(ends.column_names, use_threads=False).aggregate([])
+            vertices = vertices.sort_by("lot")
+            pairs = pc.index_in(ends["name"], vertices["name"]).to_numpy().reshape(2, -1)
+            root = np.arange(len(vertices))
+            while pairs.size:
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                pairs = root[pairs[:, root[pairs[0]] != root[pairs[1]]]]
+            yield from vertices.take(root).append_column("vertex", vertices["name"]).to_batches()
+
+    drawn = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")).alias(end)
+        for end in ("source", "target")
+    ]
+    return edges.select(*drawn).mapInArrow(search, "lot long, name string, vertex string")
+
+
 def _ties_and_modularity(
     edges: DataFrame, labels: DataFrame, way: Lookup, total_degree: int
 ) -> tuple[DataFrame, float]:
     """Each vertex's weight to its own and every neighbouring group, and the grouping's quality."""
     to_itself = labels.select("vertex", "vertex", F.lit(0))
     members = labels.select("vertex", F.struct("label", "degree").alias("member"))
+    with_loops = edges.select("source", "target", "weight").union(to_itself)
     weights = (
-        at_both_ends(edges.select("source", "target", "weight").union(to_itself), members, "member", way)
+        at_both_ends(with_loops, members, "member", way)
         .groupBy(
             "source",
             F.col("source_member.degree").alias("degree"),

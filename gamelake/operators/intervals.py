@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions.times import plus_seconds
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, Measure, OrderedGroups, greatest, in_order, total
 
 # The order of events at one instant: intervals end, intervals begin, and then stock is taken.
@@ -34,7 +35,7 @@ def with_sessions(
 def overlap_counts(
     intervals: DataFrame, keys: Sequence[str], identity: str, start: str, end: str
 ) -> DataFrame:
-    """Per non-empty, half-open interval its ``overlap_count`` and ``running_at_start`` in its group.
+    """Each non-empty, half-open interval's ``overlap_count`` and ``running_at_start``, per group.
 
     The intervals that overlap one are those begun before its end, less those over by its start.
     Both numbers come from running counts along the time line.
@@ -44,12 +45,13 @@ def overlap_counts(
         for instant, kind in [(end, _END), (start, _START), (start, _AFTER_STARTS)]
     ]
     kind = F.col("kind")
-    timeline = intervals.select(*keys, identity, F.inline(F.array(*events)))
+    stored = checkpointed(intervals.select(*keys, identity, start, end))
+    timeline = stored.select(*keys, identity, F.inline(F.array(*events)))
     counted = in_order(timeline, keys, ["instant", "kind", identity]).running(
         begun=total(kind == _START), over=total(kind == _END)
     )
 
-    def at(event: int, column: str):
+    def at(event: int, column: str) -> Column:
         return F.max(F.when(kind == event, F.col(column)))
 
     return (

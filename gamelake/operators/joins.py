@@ -91,6 +91,10 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -110,7 +114,7 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> tuple[int, ...]:
     """The keys worth spreading. They only steer the plan, so an estimate is enough."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows)
     share = min(1.0, HOT_KEY_WITNESSES / limit)
     keys = rows.select(F.xxhash64(*on).alias("key_hash")).sample(share, seed=1)
     sizes = keys.groupBy("key_hash").count().where(F.col("count") > limit * share)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, in_order, total
 
 
@@ -14,7 +15,7 @@ def medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -
     Spark's own median gathers all distinct values of a group in one task. Here running counts
     find the one or two values in the middle.
     """
-    counted = in_order(histogram, keys, [value]).running(
+    counted = in_order(checkpointed(histogram), keys, [value]).running(
         up_to=total(F.col(count)), size=total(F.col(count), Frame.WHOLE_GROUP)
     )
     doubled, size = 2 * F.col("up_to"), F.col("size")

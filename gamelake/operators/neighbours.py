@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import with_index
 from gamelake.operators.ranking import top_rows
 
@@ -28,7 +29,7 @@ def nearest_neighbours(
     blocks = max(1, size // max(block_points, count + 1))
     sorting = F.explode(F.sequence(F.lit(1), F.lit(sortings if blocks > 1 else 1))).alias("sorting")
     signed = points.select("id", "vector", sorting).withColumn("signature", _signature())
-    placed = with_index(signed, ["sorting"], ["signature", "id"], "place", first=0)
+    placed = with_index(checkpointed(signed), ["sorting"], ["signature", "id"], "place", first=0)
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
@@ -43,8 +44,9 @@ def nearest_neighbours(
             {"id": ids[own], "neighbour": ids[others], "similarity": similarity[own, others]}
         )
 
+    block_number = F.floor(F.col("place") * blocks / size)
     found = (
-        placed.select("id", "vector", "sorting", F.floor(F.col("place") * blocks / size).alias("block"))
+        placed.select("id", "vector", "sorting", block_number.alias("block"))
         .groupBy("sorting", "block")
         .applyInPandas(search, "id string, neighbour string, similarity double")
         .groupBy("id", "neighbour")

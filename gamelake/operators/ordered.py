@@ -1,10 +1,12 @@
 """Window functions for groups that are too large for one task.
 
-A plain window sorts each group in a single task. Here the rows are range-partitioned by group and
-order into slices of even size, however the keys are distributed. Every slice runs the window on
-its own rows and combines the outcome with what the group's other slices add up to.
+A plain window sorts each group in a single task. Here large groups are cut into slices of about
+equal size, while small ones stay whole. Every slice runs the window on its own rows and combines
+the outcome with what the group's other slices add up to. The rows are shuffled once, as for a plain
+window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -12,11 +14,17 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelake.operators.joins import null_safe_join
-from gamelake.operators.lineage import checkpointed
+from gamelake.operators.joins import hot_key_rows, null_safe_join, shuffle_partitions
 
+# Slices go to tasks by their hash, so each should get several. A barely hot group has a few.
+CUTS_PER_PARTITION = 8
+CUTS_PER_HOT_KEY = 5
+# Cutting at every drawn row would give slices of very different sizes.
+DRAWS_PER_CUT = 8
 TRAILING_BLOCK_ROWS = 10_000
 
+_PLACE = "_place_in_order"
+_CUTS = "_cuts"
 _SLICE = "_slice"
 _BLOCK = "_block"
 
@@ -61,12 +69,16 @@ def least(value: Column, frame: Frame = Frame.UP_TO_ROW) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices, ready for running measures. Made by ``in_order``."""
+    """Rows with the number of their slice, null in an uncut group. Made by ``in_order``."""
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
 
+    def gathered_by(self, *keys: str) -> "OrderedGroups":
+        """Let the one shuffle also bring together the uncut groups that share some of the keys."""
+        return replace(self, sliced=self.sliced.repartition(_SLICE, *keys))
+
     def running(self, **measures: Measure) -> "OrderedGroups":
         """Add a column per measure. A further call may build on these columns."""
         in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
@@ -78,7 +90,7 @@ class OrderedGroups:
                 for name, measure in measures.items()
             }
         )
-        # Only its first and last group can reach beyond a slice: two carries per slice at most.
+        # There are at most two slices for each cut.
         carries = F.broadcast(self._carries(measures))
         combined = {
             name: (F.coalesce if measure.frame is Frame.WHOLE_GROUP else measure.combine)(
@@ -94,7 +106,8 @@ class OrderedGroups:
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """What the other slices add, for each slice of each group that has several."""
-        subtotals = self.sliced.groupBy(_SLICE, *self.keys).agg(
+        cut = self.sliced.where(F.col(_SLICE).isNotNull())
+        subtotals = cut.groupBy(_SLICE, *self.keys).agg(
             *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -106,29 +119,32 @@ class OrderedGroups:
             .alias(_carry(name))
             for name, measure in measures.items()
         ]
-        is_split = (F.count(_SLICE).over(every_slice) > 1).alias("_is_split")
-        return (
-            subtotals.select(_SLICE, *self.keys, *carries, is_split)
-            .where("_is_split")
-            .drop("_is_split")
-        )
+        return subtotals.select(_SLICE, *self.keys, *carries)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Slice ``rows``, which should hold only the columns still needed. ``order`` must be total.
+    """Slice ``rows``. ``order`` must be total; it is ascending, with nulls first.
 
-    Range partitioning reads its input twice, first to sample it, so an input that is costly and
-    does not come out of a shuffle is best checkpointed beforehand.
+    The count, the cuts and the subtotals each take another look at a few columns of ``rows``, so
+    these should be stored or cheap.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    # The sampled boundaries differ from one evaluation to the next; storing the slices fixes them.
-    return OrderedGroups(checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+    size, hot_size = rows.count(), hot_key_rows(rows)
+    if size <= hot_size:
+        return OrderedGroups(rows.withColumn(_SLICE, F.lit(None).cast("int")), keys, order)
+
+    most_cuts = CUTS_PER_PARTITION * shuffle_partitions(rows)
+    slice_rows = max(size // most_cuts + 1, hot_size // CUTS_PER_HOT_KEY)
+    placed = rows.withColumn(_PLACE, F.struct(*order))
+    cuts = F.broadcast(_cuts(placed, keys, slice_rows, most_cuts))
+    number = F.when(F.col(_CUTS).isNotNull(), _cuts_passed()).alias(_SLICE)
+    sliced = null_safe_join(placed, cuts, keys, "left").select(*rows.columns, number)
+    return OrderedGroups(sliced, keys, order)
 
 
 def with_index(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:
-    """Number each group's rows without gaps, beginning with ``first``."""
+    """Number each group's rows ``in_order`` without gaps, beginning with ``first``."""
     numbered = in_order(rows, keys, order).running(**{name: row_count()}).rows()
     return numbered.withColumn(name, F.col(name) + (first - 1))
 
@@ -158,5 +174,37 @@ def with_trailing(
     )
 
 
+def _cuts(placed: DataFrame, keys: Sequence[str], slice_rows: int, most_cuts: int) -> DataFrame:
+    """The places at which each large group is cut, from rows that are drawn by lot.
+
+    The lot is a hash of the row, so every look and every retried task finds the same cuts. The
+    limit bounds their number even if far more rows are drawn than expected.
+    """
+    one_in = math.ceil(slice_rows / DRAWS_PER_CUT)
+    draws = slice_rows // one_in
+    lot = F.xxhash64(*keys, _PLACE)
+    drawn = F.sort_array(F.collect_list(_PLACE))
+    return (
+        placed.select(*keys, _PLACE)
+        .where(F.pmod(lot, F.lit(one_in)) == 0)
+        .orderBy(lot, *keys, _PLACE)
+        .limit(2 * draws * most_cuts)
+        .groupBy(*keys)
+        .agg(F.filter(drawn, lambda _, index: index % draws == draws - 1).alias(_CUTS))
+        .where(F.size(_CUTS) > 0)
+    )
+
+
+def _cuts_passed() -> Column:
+    """How many of its group's cuts a row has reached, by binary search."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(_CUTS, further - 1) <= F.col(_PLACE), further).otherwise(passed)
+
+    highest_bit = F.ceil(F.log2(F.size(_CUTS))).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+
+
 def _carry(name: str) -> str:
     return f"_carry_{name}"

@@ -89,7 +89,7 @@ class Backfill:
         return self._spark.read.schema(PROGRESS).json(self._progress)
 
     def report(self) -> DataFrame:
-        """Games, players and classified games per month; ``attempt`` is null if it is unfinished."""
+        """Games, players and classified games per month; ``attempt`` is null while unfinished."""
         sizes = self.games().groupBy(*ARCHIVE_MONTH).agg(
             game_count(),
             F.count_distinct("username").alias("player_count"),

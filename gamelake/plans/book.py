@@ -79,35 +79,28 @@ def fuzzy_openings(games: DataFrame, lines: DataFrame) -> DataFrame:
     are looked up likewise. All moves before the deviation lie in the book, so a game only tries
     the moves up to the one with which it leaves the book.
     """
-    long_lines = named_lines(lines).withColumn("length", F.array_size("tokens"))
-    variants = checkpointed(
-        _around_each_ply(long_lines, "tokens", F.col("length"))
-        .where(F.col("length") >= SHORTEST_FUZZY_LINE)
-        .select(
-            "around",
-            F.col("after").alias("line_after"),
-            F.struct("length", "ord", *OPENING.names).alias("line"),
-        )
-    )
-    # The games are stored because a book too large to broadcast makes the join read them twice.
-    exact = checkpointed(_matched(games.select("row_id", "pgn"), opening_book(lines)))
+    ply = F.col("ply")
+    exact = _matched(games.select("row_id", "pgn"), opening_book(lines))
     last_try = F.least(F.col("node_depth") + 1, F.array_size("book_moves"))
-    tries = lookup(
-        _around_each_ply(exact, "book_moves", last_try), variants, ["around"], spread_by=["row_id"]
-    )
+    # A line may end with the move that differs, or go on after it.
+    keys = F.array_distinct(F.array(_around_ply(up_to=ply), _around_ply(up_to=ply + 1)))
+    tries = _each_ply(exact, "book_moves", last_try).withColumn("around", F.explode(keys))
+    deviating = F.when(F.col("move") != F.col("line_move"), F.col("lines"))
 
-    def candidate(line: str, differing_ply: Column) -> Column:
-        length, *others = (F.col(line)[name].alias(name) for name in ["length", "ord", *OPENING.names])
+    def candidate(line: Column, differing_ply: Column) -> Column:
+        length, *others = (line[name].alias(name) for name in ["length", "ord", *OPENING.names])
         is_exact = differing_ply.isNull().alias("is_exact")
         return F.struct(length, is_exact, *others, differing_ply.alias("differing_ply"))
 
-    ply = F.col("ply")
-    fits = (ply <= F.array_size("book_moves")) & F.col("after").startswith(F.col("line_after"))
+    fits = F.col("after").startswith(F.col("line.after"))
     best = F.greatest(
-        candidate("entry", F.lit(None).cast("int")), F.when(fits, candidate("line", ply))
+        candidate(F.col("entry"), F.lit(None).cast("int")),
+        F.when(fits, candidate(F.col("line"), ply)),
     )
     return (
-        tries.where(fits | (ply == 1))
+        lookup(tries, checkpointed(_line_variants(lines)), ["around"], spread_by=["row_id"])
+        .withColumn("line", F.explode_outer(deviating))
+        .where(fits | (ply == 1))
         .groupBy("row_id")
         .agg(F.max(best).alias("best"))
         .select(
@@ -174,22 +167,32 @@ def _matched(games: DataFrame, book: PrefixTree) -> DataFrame:
     return match_prefix(with_moves.drop("pgn"), "book_moves", book)
 
 
-def _around_each_ply(rows: DataFrame, moves: str, last_ply: Column) -> DataFrame:
-    """A row per ``ply`` up to ``last_ply``, and at least one, with the moves ``after`` it.
+def _line_variants(lines: DataFrame) -> DataFrame:
+    """The long ``lines`` by the moves ``around`` a ply and their own ``line_move`` at it."""
+    long_lines = named_lines(lines).withColumn("length", F.array_size("tokens"))
+    around = _around_ply(up_to=F.col("ply") + 1).alias("around")
+    return (
+        _each_ply(long_lines, "tokens", F.col("length"))
+        .where(F.col("length") >= SHORTEST_FUZZY_LINE)
+        .groupBy(around, F.col("move").alias("line_move"))
+        .agg(F.collect_list(F.struct("length", "ord", *OPENING.names, "after")).alias("lines"))
+    )
+
 
-    ``around`` is what any fitting line shares with a game: the moves before the ply, and those
-    after it that even the shortest line has.
-    """
+def _each_ply(rows: DataFrame, moves: str, last_ply: Column) -> DataFrame:
+    """A row per ``ply`` up to ``last_ply``, and at least one: its ``move`` and those ``after``."""
     ply, path = F.col("ply"), F.col("path")
-    up_to_ply = F.length(first_tokens(path, ply))
-    shared_after = F.substr(first_tokens(path, F.lit(SHORTEST_FUZZY_LINE)), up_to_ply + 1)
+    after = F.concat(F.substr(path, F.length(first_tokens(path, ply)) + 1), F.lit(" "))
     return (
         rows.withColumn("path", path_of(moves))
         .withColumn("ply", F.explode(F.sequence(F.lit(1), F.greatest(last_ply, F.lit(1)))))
-        .withColumns(
-            {
-                "around": F.concat_ws(" ", ply, first_tokens(path, ply - 1), shared_after),
-                "after": F.concat(F.substr(path, up_to_ply + 1), F.lit(" ")),
-            }
-        )
+        .withColumns({"move": F.get(moves, ply - 1), "after": after})
     )
+
+
+def _around_ply(up_to: Column) -> Column:
+    """The moves before and after ``ply``, ``up_to`` another or as far as every long line goes."""
+    ply = F.col("ply")
+    later = F.greatest(up_to, F.lit(SHORTEST_FUZZY_LINE)) - ply
+    shared_after = F.trim(first_tokens("after", later + 1))
+    return F.concat_ws(" ", ply, first_tokens("path", ply - 1), shared_after)

@@ -12,19 +12,15 @@ from gamelake.schemas import RATING_KEY
 
 def move_clocks(raw: DataFrame) -> DataFrame:
     """One row per clock reading, with the time left and the time spent on that move."""
-    index = F.col("index")
-    earlier = F.when(index < 2, F.col("base")).otherwise(reading_tenths(F.col("previous")))
-    spent = F.when(F.col("base").isNotNull(), earlier + F.col("increment") - F.col("clock_tenths"))
+    index, base = F.col("index"), F.col("base")
+    earlier = F.coalesce(F.get("clocks", index - 2), base)
+    spent = F.when(base.isNotNull(), earlier + F.col("increment") - F.col("clock_tenths"))
     return (
         _with_clock(raw)
-        .select("*", F.posexplode_outer("readings").alias("index", "reading"))
+        .withColumn("clocks", F.transform("readings", reading_tenths))
+        # For a plain explode Spark adds a filter on the size, which would parse every game twice.
+        .select("*", F.posexplode_outer("clocks").alias("index", "clock_tenths"))
         .where(index.isNotNull())
-        .withColumns(
-            {
-                "clock_tenths": reading_tenths(F.col("reading")),
-                "previous": F.get("readings", index - 2),
-            }
-        )
         .select(
             "row_id",
             (index + 1).alias("ply"),
@@ -36,7 +32,7 @@ def move_clocks(raw: DataFrame) -> DataFrame:
 
 
 def time_trouble(raw: DataFrame) -> DataFrame:
-    """Each player's results by how low their own clock ran: below a tenth, below half, or neither."""
+    """Each player's results by how low their own clock ran: below a tenth, below half, or not."""
     own = F.filter("readings", lambda _, index: side_to_move(index) == F.col("color_played"))
     own_clock = with_owner_view(_with_clock(raw), ignore_case=True).withColumn(
         "own", F.transform(own, reading_tenths)
@@ -45,11 +41,11 @@ def time_trouble(raw: DataFrame) -> DataFrame:
     # The times spent on all moves add up to all the time received, less what was left at the end.
     spent = base + moves * F.col("increment") - F.try_element_at("own", F.lit(-1))
     per_game = own_clock.withColumns({"lowest": F.array_min("own"), "moves": moves, "spent": spent})
-    pressure = F.when(10 * lowest < base, "severe").when(2 * lowest < base, "some").otherwise("none")
+    pressure = F.when(10 * lowest < base, "severe").when(2 * lowest < base, "some")
     return (
         player_games(per_game)
         .where((base > 0) & lowest.isNotNull())
-        .groupBy(*RATING_KEY, pressure.alias("pressure"))
+        .groupBy(*RATING_KEY, pressure.otherwise("none").alias("pressure"))
         .agg(
             game_count(),
             F.count_if(F.col("victory_method") == "timeout").alias("timeout_count"),

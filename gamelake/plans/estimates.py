@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gamelake.functions import pgn
 from gamelake.functions.results import game_count
 from gamelake.functions.times import month_of
+from gamelake.operators.lineage import checkpointed
 from gamelake.plans.silver import clean_games, distinct_games
 
 # 2^15 registers: a standard error of 0.6 percent in at most 32 kB. Small sets take far less.
@@ -17,9 +18,8 @@ QUANTILE_ACCURACY = 1000
 
 SEQUENCE_LENGTH = 3
 FREQUENT_ONE_IN = 4000
-# A frequent-items sketch that tracks this many overcounts by at most one in 37,000 occurrences.
-TRACKED_SEQUENCES = 98_000
-SKETCH_MERGERS = 256
+# With many more counters than there can be frequent sequences, few fill up with rare ones.
+SEQUENCE_COUNTERS = 8 * FREQUENT_ONE_IN
 
 
 def opponents_and_openings(games: DataFrame) -> DataFrame:
@@ -64,12 +64,13 @@ def game_quantiles(raw: DataFrame) -> DataFrame:
     measures = {
         "rating": F.col("user_rating"),
         "duration": F.col("duration"),
-        "plies": F.array_size(pgn.moves(F.col("pgn"))),
+        "plies": pgn.ply_count(F.col("path")),
     }
     fractions = [percentile / 100 for percentile in PERCENTILES]
     return (
         clean_games(raw)
-        .select("time_class", *(value.cast("double").alias(name) for name, value in measures.items()))
+        .withColumn("path", pgn.move_path(F.col("pgn")))
+        .withColumns({name: value.cast("double") for name, value in measures.items()})
         .unpivot("time_class", list(measures), "measure", "value")
         .where(F.col("value") >= 0)
         .groupBy("time_class", "measure")
@@ -86,29 +87,28 @@ def game_quantiles(raw: DataFrame) -> DataFrame:
 def frequent_sequences(raw: DataFrame) -> DataFrame:
     """The three-move sequences that make up at least one in 4000 of those in distinct games.
 
-    Most sequences are rare, so counting them exactly would shuffle nearly every occurrence. Each
-    task fills a frequent-items sketch instead, and the sketches are merged in two levels.
+    Most sequences are rare, so counting them all would shuffle nearly every occurrence. A first
+    pass therefore lets them share a few counters (Park, Chen and Yu, 1995). A frequent sequence
+    fills its counter, and the second pass counts only the sequences of full counters, exactly.
     """
-    games = distinct_games(raw.withColumn("moves", pgn.moves(F.col("pgn"))))
-    starts = F.explode(F.sequence(F.lit(0), F.size("moves") - SEQUENCE_LENGTH)).alias("start")
-    moves = (F.get("moves", F.col("start") + offset) for offset in range(SEQUENCE_LENGTH))
-    tracked = F.lit(TRACKED_SEQUENCES)
-    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(" ", *moves), tracked)
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    # Twice as many as can truly be frequent leaves room for all that overcounting may add.
-    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * FREQUENT_ONE_IN))
+    games = distinct_games(raw.withColumn("path", pgn.move_path(F.col("pgn"))))
+    last_start = F.greatest(F.size("moves") - SEQUENCE_LENGTH, F.lit(0))
+    moves = [F.get("moves", F.col("start") + offset) for offset in range(SEQUENCE_LENGTH)]
+    occurrences = (
+        checkpointed(games.select("path"))
+        .select(F.split("path", " ").alias("moves"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .where(moves[-1].isNotNull())
+        .withColumn("counter", F.pmod(F.hash(*moves), F.lit(SEQUENCE_COUNTERS)))
+    )
+    counters = checkpointed(occurrences.groupBy("counter").count())
+    is_frequent = F.col("count") * FREQUENT_ONE_IN >= counters.agg(F.sum("count")).first()[0]
     return (
-        games.where(F.size("moves") >= SEQUENCE_LENGTH)
-        .select("moves", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("merger"))
-        .select("*", starts)
-        .groupBy("merger")
-        .agg(sketch.alias("sketch"), F.count("start").alias("occurrences"))
-        # Without a key, a task that has no rows would hand on an empty sketch, which Spark cannot.
-        .groupBy(F.lit("all"))
-        .agg(merged.alias("sketch"), F.sum("occurrences").alias("occurrences"))
-        .select("occurrences", F.inline(top))
-        .where(F.col("count") * FREQUENT_ONE_IN >= F.col("occurrences"))
-        .select(F.col("item").alias("move_sequence"), F.col("count").alias("count_estimate"))
+        occurrences.join(F.broadcast(counters.where(is_frequent)), "counter", "left_semi")
+        .groupBy(F.concat_ws(" ", *moves).alias("move_sequence"))
+        .count()
+        .where(is_frequent)
+        .withColumnRenamed("count", "count_estimate")
     )
 
 

@@ -76,7 +76,8 @@ def month_end_kpis(
     """The KPI table as it stood at the end of each month, from one pass over the dated games."""
     dated = checkpointed(games.select(*RATING_KEY, *KPI_ORDER))
     month = month_of(F.col("date"))
-    dated = dated.where(month <= last_month).withColumn("month", F.greatest(month, F.lit(first_month)))
+    dated = dated.where(month <= last_month)
+    dated = dated.withColumn("month", F.greatest(month, F.lit(first_month)))
 
     months = Window.partitionBy(*RATING_KEY).orderBy("month")
     # Every monthly state holds a game, so the last n games lie in the last n states.

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from gamelake.functions.results import expected_score, game_count
 from gamelake.functions.times import month_of
 from gamelake.operators import graph
-from gamelake.operators.joins import Lookup, lookup
 from gamelake.operators.lineage import checkpointed, fold, work_folder, written
-from gamelake.sources.tables import store
+from gamelake.sources.tables import read_parquet, store
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -27,16 +26,10 @@ K_TIMES_GAMES_CAP = 700
 def rating_pools(games: DataFrame) -> DataFrame:
     """Each player's pool: everyone linked to them by a chain of games, named by the least name."""
     links = checkpointed(_links(games))
-    members = graph.connected_components(links)
     own_games = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("games"))
-    members = checkpointed(members.join(own_games, "vertex", "left"))
-    pools = members.groupBy("component").agg(F.sum("games").alias("pool_games"))
-    return lookup(members, pools, ["component"]).select(
-        F.col("vertex").alias("player"),
-        F.col("component").alias("pool"),
-        F.col("member_count").alias("pool_size"),
-        "pool_games",
-    )
+    members = graph.connected_components(links).join(own_games, "vertex", "left")
+    pools = graph.named_by_least_member(members, "pool", F.sum("games").alias("pool_games"))
+    return pools.drop("games").withColumnsRenamed({"vertex": "player", "member_count": "pool_size"})
 
 
 def playing_circles(games: DataFrame, passes: int = CIRCLE_PASSES) -> DataFrame:
@@ -110,42 +103,53 @@ def replayed_ratings(games: DataFrame) -> DataFrame:
     """Elo ratings per player and time class, recomputed from the rated games month by month.
 
     All games of a month use the ratings from its beginning, so only the months follow each other.
+    A new rating is filed under the next month in which its player plays. So a month touches only
+    its own players, and the ratings that are filed under no month are the final ones.
     """
     spark = games.sparkSession
-    rated = games.where("rated").dropna(subset=["date", "time_class"])
-    pairs = _scored_pairs(rated.withColumn("month", F.unix_date(month_of(F.col("date")))), "time_class", "month")
-    in_class = {end: F.struct(F.col(end).alias("player"), "time_class") for end in ("source", "target")}
-    edges = store(
-        pairs.withColumns(in_class).drop("time_class"), work_folder(spark, "pairs"), ["month"]
-    )
+    pairs = checkpointed(_monthly_pairs(games))
     records = written(
-        edges.groupBy(F.col("source").alias("vertex")).agg(
-            F.sum("game_count").alias("game_count"),
-            F.count_distinct("month").alias("active_months"),
+        pairs.groupBy(F.col("source").alias("vertex")).agg(
+            F.sum("game_count").alias("game_count"), F.collect_set("month").alias("months")
         )
     )
-    way = graph.vertex_lookup(edges, records)
-    months = sorted(row.month for row in edges.select("month").distinct().collect())
-
-    def step(gains: DataFrame, month: int) -> DataFrame:
-        changes = _rating_changes(edges.where(F.col("month") == month), gains, way)
-        return gains.union(changes).groupBy("vertex").agg(F.sum("gain").alias("gain"))
-
-    start = records.select("vertex", F.lit(0.0).alias("gain"))
-    gains = fold(start, months, step, steps_per_write=2)
-    return records.join(gains, "vertex").select(
-        "vertex.*", (FIRST_RATING + F.col("gain")).alias("rating"), "game_count", "active_months"
-    )
+    months = sorted(row[0] for row in records.select(F.explode("months")).distinct().collect())
+    way = graph.vertex_lookup(pairs, records)
+    calendars = records.select(F.col("vertex").alias("source"), "months")
+    next_month = F.array_min(F.filter("months", lambda month: month > F.col("month")))
+    edges = way.join(pairs, calendars, ["source"]).withColumn("next_month", next_month)
+    edges = store(edges.drop("months"), work_folder(spark, "pairs"), ["month"])
+
+    ledger = work_folder(spark, "ratings")
+    first = F.array_min("months").alias("next_month"), F.lit(FIRST_RATING).alias("rating")
+    ratings = store(records.select("vertex", *first), ledger)
+    for month in months:
+        due = ratings.where(F.col("next_month") == month)
+        played = graph.at_both_ends(edges.where(F.col("month") == month), due, "rating", way)
+        _ratings_after(played).write.mode("append").parquet(ledger)
+        ratings = read_parquet(spark, ledger, ratings.schema)
+
+    active_months = F.array_size("months").cast("long").alias("active_months")
+    final = records.join(ratings.where(F.col("next_month").isNull()), "vertex")
+    return final.select("vertex.*", "rating", "game_count", active_months)
+
+
+def _monthly_pairs(games: DataFrame) -> DataFrame:
+    """The ``_scored_pairs`` of each ``month``'s rated games; an end is a player in a time class."""
+    rated = games.where("rated").dropna(subset=["date", "time_class"])
+    rated = rated.withColumn("month", F.unix_date(month_of(F.col("date"))))
+    in_class = {
+        end: F.struct(F.col(end).alias("player"), "time_class") for end in ("source", "target")
+    }
+    return _scored_pairs(rated, "time_class", "month").withColumns(in_class).drop("time_class")
 
 
-def _rating_changes(edges: DataFrame, gains: DataFrame, way: Lookup) -> DataFrame:
-    expected = F.col("game_count") * expected_score(F.col("source_gain"), F.col("target_gain"))
+def _ratings_after(played: DataFrame) -> DataFrame:
+    own = F.col("source_rating")
+    expected = F.col("game_count") * expected_score(own, F.col("target_rating"))
     k_factor = F.least(F.lit(K_FACTOR), K_TIMES_GAMES_CAP / F.sum("game_count"))
-    return (
-        graph.at_both_ends(edges, gains, "gain", way)
-        .groupBy("source")
-        .agg(k_factor * F.sum(F.col("points") - expected))
-    )
+    rating = F.max(own) + k_factor * F.sum(F.col("points") - expected)
+    return played.groupBy(F.col("source").alias("vertex"), "next_month").agg(rating.alias("rating"))
 
 
 def _between_two(games: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def book_exits(games: DataFrame) -> DataFrame:
         _standard(games)
         .where(F.size("book_moves") > 0)
         .groupBy("username", "color_played", left_by.alias("left_by"))
-        .agg(game_count(), F.avg(depth).alias("mean_book_plies"), F.avg("score").alias("mean_score"))
+        .agg(
+            game_count(), F.avg(depth).alias("mean_book_plies"), F.avg("score").alias("mean_score")
+        )
     )
 
 
@@ -130,7 +132,7 @@ def hierarchy(games: DataFrame) -> DataFrame:
 
 
 def trends(games: DataFrame) -> DataFrame:
-    """Each family's share of a month's classified distinct games, beside that of the month before."""
+    """Each family's share of a month's classified distinct games, and of the month before."""
     month = Window.partitionBy("month_start")
     shares = (
         games.where(F.col("date").isNotNull())

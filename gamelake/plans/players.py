@@ -75,7 +75,7 @@ def result_streaks(games: DataFrame) -> DataFrame:
     """The longest winning and losing streaks per player and time class, and the current streak."""
     outcome, length = F.col("win_loss"), F.col("length")
     outcomes = (*COUNTED_OUTCOMES, "other")
-    dated = games.where(F.col("date").isNotNull()).select(*RATING_KEY, *GAME_ORDER)
+    dated = checkpointed(games.where(F.col("date").isNotNull()).select(*RATING_KEY, *GAME_ORDER))
     counted = in_order(dated, RATING_KEY, GAME_ORDER).running(
         game_no=row_count(), **{f"not_{name}": total(outcome != name) for name in outcomes}
     )
@@ -84,7 +84,11 @@ def result_streaks(games: DataFrame) -> DataFrame:
     streaks = (
         counted.rows()
         .groupBy(*RATING_KEY, outcome, streak)
-        .agg(game_count().alias("length"), F.min("date").alias("start"), F.max("game_no").alias("end"))
+        .agg(
+            game_count().alias("length"),
+            F.min("date").alias("start"),
+            F.max("game_no").alias("end"),
+        )
     )
     longest = [
         F.max(F.when(outcome == name, length).otherwise(0)).alias(f"longest_{name}_streak")
@@ -101,7 +105,7 @@ def result_streaks(games: DataFrame) -> DataFrame:
 
 def play_sessions(games: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each player's sittings, with how often and how well they played on straight after a loss."""
-    narrow = live_games(games).select("username", "ended_at", *GAME_ORDER)
+    narrow = checkpointed(live_games(games).select("username", "ended_at", *GAME_ORDER))
     in_sessions = with_sessions(
         in_order(narrow, ["username"], GAME_ORDER),
         "date",
@@ -121,7 +125,7 @@ def play_sessions(games: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
 def head_to_head(games: DataFrame) -> DataFrame:
     """Each player's record against every opponent, ranked by how often they met."""
-    records = (
+    records = checkpointed(
         games.where(F.col("opponent").isNotNull())
         .groupBy("username", "opponent")
         .agg(
@@ -132,7 +136,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
             F.max(F.struct(*GAME_ORDER))["win_loss"].alias("last_result"),
         )
     )
-    return with_index(records, ["username"], [F.desc("game_count"), "opponent"], "rival_rank")
+    return with_index(records, ["username"], [-F.col("game_count"), "opponent"], "rival_rank")
 
 
 def opponent_form(games: DataFrame) -> DataFrame:

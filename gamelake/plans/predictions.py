@@ -112,10 +112,10 @@ def predict_moves(raw: DataFrame, plies: int, cut_off: datetime.date) -> DataFra
     def context(length: Column) -> Column:
         return F.concat_ws(":", length, first_tokens("past", -length)).alias("context")
 
-    length = F.col("length")
+    length, each_length = F.col("length"), F.explode(F.sequence(F.lit(0), F.lit(CONTEXT_MOVES)))
     replies = checkpointed(
         turns.where(F.col("day") < cut_off)
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(CONTEXT_MOVES))))
+        .withColumn("length", each_length)
         .groupBy(context(length), length, "move")
         .count()
         .where((F.col("count") > 1) | (length == 0))
@@ -130,7 +130,7 @@ def predict_moves(raw: DataFrame, plies: int, cut_off: datetime.date) -> DataFra
         F.lit(None).alias("predicted_move"),
         "past",
     )
-    every_context = guesses.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(CONTEXT_MOVES))))
+    every_context = guesses.withColumn("length", each_length)
     way = Lookup.choose(every_context.select(context(length)), replies, ["context"])
     for moves in range(CONTEXT_MOVES, -1, -1):
         answered = way.join(guesses.select("*", context(F.lit(moves))), replies, ["context"])

@@ -11,7 +11,6 @@ from gamelake.functions.results import game_count
 from gamelake.operators.intervals import overlap_counts
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.operators.prefix import path_of
 from gamelake.plans.gold import read_gold
 from gamelake.plans.layout import Layout
 from gamelake.plans.players import live_games
@@ -59,7 +58,8 @@ def with_faults(raw: DataFrame) -> DataFrame:
 def validate(raw: DataFrame, path: str) -> DataFrame:
     """Write each row once, to ``verdict=sound`` or ``verdict=quarantined``; return them stored."""
     verdict = F.when(F.size("faults") == 0, "sound").otherwise("quarantined")
-    return store(with_faults(raw).withColumn("verdict", verdict), path, ["verdict"], rebalance=False)
+    judged = with_faults(raw).withColumn("verdict", verdict)
+    return store(judged, path, ["verdict"], rebalance=False)
 
 
 def copy_conflicts(raw: DataFrame) -> DataFrame:
@@ -120,11 +120,9 @@ def incomplete_archives(raw: DataFrame) -> DataFrame:
 
 def replayed_games(raw: DataFrame, min_plies: int = SHORTEST_REPLAY) -> DataFrame:
     """Whole move lists that several different games share, a sign of arranged results."""
-    with_moves = raw.withColumn("tokens", pgn.moves(F.col("pgn"))).withColumns(
-        {"moves": path_of(F.col("tokens")), "ply_count": F.array_size("tokens")}
-    )
     games = checkpointed(
-        distinct_games(with_moves)
+        distinct_games(raw.withColumn("moves", pgn.move_path(F.col("pgn"))))
+        .withColumn("ply_count", pgn.ply_count(F.col("moves")))
         .where(F.col("ply_count") >= min_plies)
         .select("moves", "ply_count", "game_id", "date", "white_name", "black_name")
         .withColumn("moves_hash", F.xxhash64("moves"))

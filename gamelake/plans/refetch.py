@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gamelake.functions.results import game_count
 from gamelake.functions.times import first_of_month, seconds_between
 from gamelake.operators.joins import lookup
-from gamelake.operators.ordered import with_index
+from gamelake.operators.lineage import checkpointed
 from gamelake.schemas import ARCHIVE_KEY, GAME
 from gamelake.sources.landing import LandingZone
 
@@ -35,12 +35,13 @@ def current_rows_of_affected(raw: DataFrame, refetched: DataFrame) -> DataFrame:
 
 def land_games(raw: DataFrame, zone: LandingZone) -> None:
     """Land the rows of archives that ``zone`` does not hold yet."""
-    zone.append(_landing_lines(raw, refetched=False))
+    zone.append(_landing_lines(raw, refetched=False), order=["row_id"])
 
 
 def land_refetched(refetched: DataFrame, zone: LandingZone) -> None:
     """Replace or create archives by their latest fetch. Doing it twice changes nothing."""
-    zone.replace(_landing_lines(latest_fetches(refetched), refetched=True))
+    lines = _landing_lines(checkpointed(latest_fetches(refetched)), refetched=True)
+    zone.replace(lines, order=["row_id"])
 
 
 def changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
 
 
 def stale_archives(raw: DataFrame, refetched: DataFrame) -> DataFrame:
-    """Archives last fetched before their month was over, and whether a refetch has repaired that."""
+    """Archives last fetched before their month was over, and whether a refetch repaired that."""
     month_start = first_of_month(F.col("archive_year"), F.col("archive_month"))
     closed_at = F.add_months(month_start, 1).cast("timestamp_ntz")
     refetches = refetched.groupBy(*ARCHIVE_KEY).agg(F.max("fetched_at").alias("refetched_at"))
@@ -95,9 +96,4 @@ def _versions(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _landing_lines(rows: DataFrame, refetched: bool) -> DataFrame:
-    # Only the keys are put in order; the wide rows meet their positions in one even join.
-    keys = rows.select(*ARCHIVE_KEY, "row_id")
-    positions = with_index(keys, ARCHIVE_KEY, ["row_id"], "position", first=0)
-    return rows.join(positions.select("row_id", "position"), "row_id").withColumns(
-        {"refetched": F.lit(refetched), "game": F.struct(*GAME.names)}
-    )
+    return rows.withColumns({"refetched": F.lit(refetched), "game": F.struct(*GAME.names)})

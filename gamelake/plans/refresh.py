@@ -70,7 +70,7 @@ def kpis_of_raw(raw: DataFrame, last_n: int = LAST_N) -> DataFrame:
 def refresh_kpis(
     table: VersionedTable, raw: DataFrame, refetched: DataFrame, last_n: int = LAST_N
 ) -> None:
-    """Recompute refetched players' KPIs from all their games, since a removal lets older ones in."""
+    """Recompute refetched players' KPIs from all their games, as a removal lets older ones in."""
     fresh = kpis_of_raw(current_rows_of_affected(raw, refetched), last_n)
     replace_players(table, affected_players(refetched), fresh)
 

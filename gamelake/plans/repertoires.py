@@ -108,7 +108,8 @@ def recommendations(games: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
         .select("username", "known", F.explode(by_family).alias("family", "taste"))
     )
     first_new = F.explode(F.slice(F.array_except("shelf", "known"), 1, count)).alias("opening")
-    candidates = lookup(per_family, shelves, ["family"], "inner").select("username", "taste", first_new)
+    shelved = lookup(per_family, shelves, ["family"], "inner")
+    candidates = shelved.select("username", "taste", first_new)
     scored = lookup(candidates, catalogue, ["opening"]).withColumn(
         "affinity", F.col("taste") * F.col("share")
     )

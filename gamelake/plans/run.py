@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gamelake.functions.addresses import archive_path
 from gamelake.operators.concurrent import concurrently
-from gamelake.operators.joins import lookup
+from gamelake.operators.joins import Lookup
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.book import opening_book
 from gamelake.plans.bronze import staged_games, unreadable_files
@@ -58,7 +58,9 @@ def run_all(spark: SparkSession, settings: Settings) -> Layout:
     games = _all_games(spark, settings, files, LandingZone(spark, layout.landing))
     silver = silver_games(games, book, PROVENANCE, settings.ignore_case)
     players = tracked.select("username").distinct()
-    write_silver(lookup(silver, players, ["username"], "inner", PROVENANCE), layout.silver)
+    # Hot players are looked for among the raw games, so that no game is classified twice.
+    way = Lookup.choose(games, players, ["username"])
+    write_silver(way.join(silver, players, ["username"], "inner", PROVENANCE), layout.silver)
     if settings.silver_csv:
         stored = read_parquet(spark, layout.silver, silver.schema)
         export_silver(stored, PROVENANCE, layout.silver_csv)

@@ -112,7 +112,7 @@ def copy_counts(raw: DataFrame) -> DataFrame:
 
 def write_silver(games: DataFrame, path: str) -> None:
     """Replace the silver table whole, so that a vanished time class leaves nothing behind."""
-    write_parquet(games, path, partition_by=["time_class"])
+    write_parquet(games, path, partition_by=["time_class"], rebalance=False)
 
 
 def read_silver(

@@ -5,8 +5,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.functions.times import epoch
 from gamelake.operators.concurrent import concurrently
 from gamelake.operators.joins import lookup
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, in_order, least
 from gamelake.operators.prefix import PrefixTree
 from gamelake.operators.ranking import descending, top_rows
@@ -96,7 +98,7 @@ def rating_periods(games: DataFrame) -> DataFrame:
 
     Of games that began at the same instant, the one with the greatest id gives the rating.
     """
-    readings = (
+    readings = checkpointed(
         games.dropna(subset=["date", "user_rating"])
         .groupBy(*RATING_KEY, "date")
         .agg(F.max_by("user_rating", "game_id").alias("rating"))
@@ -104,7 +106,7 @@ def rating_periods(games: DataFrame) -> DataFrame:
     changes_next = F.col("following.rating") != F.col("rating")
     # Walking back in time, the least of what has been passed is what comes next.
     return (
-        in_order(readings, RATING_KEY, descending(["date"]))
+        in_order(readings, RATING_KEY, [epoch() - F.col("date")])
         .running(following=least(F.struct("date", "rating"), Frame.BEFORE_ROW))
         .running(valid_to=least(F.when(changes_next, F.col("following.date"))))
         .rows()

@@ -23,7 +23,7 @@ def archive_key_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_fetch_plan(
     spark: SparkSession, data_dir: str, now: datetime.datetime = AS_OF
 ) -> DataFrame:
-    """Whether each tracked player's listed archives are too old, staged already or to be fetched."""
+    """Whether each tracked player's listed archives are too old, staged or to be fetched."""
     tracked, listing, files = (
         read_input(spark, data_dir, name)
         for name in ("tracked_players", "archive_listing", "archive_files")

@@ -64,7 +64,8 @@ def parquet_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each write mode leaves of the silver table when refetched fast games go over it."""
     book = inputs.book(spark, data_dir)
     old = checkpointed(silver.silver_games(inputs.raw_texts(spark, data_dir), book))
-    fast = inputs.refetched_games(spark, data_dir).where(F.col("time_class").isin(FAST_TIME_CLASSES))
+    is_fast = F.col("time_class").isin(FAST_TIME_CLASSES)
+    fast = inputs.refetched_games(spark, data_dir).where(is_fast)
     new = checkpointed(silver.silver_games(fast, book))
 
     def after_writing(mode: WriteMode) -> DataFrame:

@@ -14,7 +14,9 @@ LAPSE_TRAINING = (datetime.date(2023, 1, 1), datetime.date(2024, 3, 1))
 LAPSE_SCORING = (datetime.date(2024, 6, 1), datetime.date(2024, 9, 1))
 
 
-def outcome_model(spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF) -> DataFrame:
+def outcome_model(
+    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+) -> DataFrame:
     """The chances of each outcome of the later games, from what is known before the first move."""
     games = silver.distinct_games(inputs.raw_games(spark, data_dir))
     return predictions.predict_outcomes(games, cut_off)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import with_index
 from gamelake.sources.files import Files
 
@@ -78,12 +79,12 @@ def read_header(spark: SparkSession, path: str) -> str:
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:
-    """Put ``line_no`` in front of rows that come straight from a file: their place in it, from 1."""
+    """Put ``line_no`` in front of rows straight from a file: their place in it, from 1."""
     placed = records.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_place"),
     )
-    numbered = with_index(placed, ["_file"], ["_split", "_place"], "line_no")
+    numbered = with_index(checkpointed(placed), ["_file"], ["_split", "_place"], "line_no")
     return numbered.select("line_no", *records.columns)

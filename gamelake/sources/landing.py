@@ -6,13 +6,14 @@ opening one folder, and replaced by rewriting that folder alone.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.functions.archives import ALL_MEMBERS, DECLARED_MEMBERS, typed_game
+from gamelake.functions.archives import DECLARED_MEMBERS, typed_game
 from gamelake.operators.joins import lookup
-from gamelake.operators.lineage import checkpointed
+from gamelake.operators.ordered import in_order, row_count
 from gamelake.schemas import (
     ARCHIVE,
     ARCHIVE_KEY,
@@ -21,13 +22,15 @@ from gamelake.schemas import (
     INSTANT,
     INT,
     LONG,
+    TEXT,
     schema,
 )
 from gamelake.sources.files import Files
-from gamelake.sources.tables import DEFAULT_BUCKETS
+from gamelake.sources.tables import DEFAULT_BUCKETS, empty_table
 
 LINE_HEAD = schema(ARCHIVE, position=LONG, fetched_at=INSTANT, refetched=BOOLEAN)
 FOLDER_KEY = [*ARCHIVE_MONTH, "player_bucket"]
+STORED_TEXT = schema(value=TEXT, **dict.fromkeys(FOLDER_KEY, INT))
 JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -35,21 +38,23 @@ class LandingZone:
     """The landed archives below ``root``.
 
     Lines to land have the columns of ``LINE_HEAD`` and ``game``, a struct or map of the game's
-    members. ``position`` is the game's place in its archive, from 0. The number of ``buckets`` is
-    fixed when the zone is created.
+    members. ``position`` is the game's place in its archive, from 0; lines that lack it are
+    numbered by the columns in ``order``, and should be stored or cheap. The number of ``buckets``
+    is fixed when the zone is created.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
         self._root = root
-        files, layout = Files(spark, root), f"{root}/_layout.json"
-        if not files.exists(layout):
-            files.write_text(layout, json.dumps({"buckets": buckets}))
-        self._buckets = json.loads(files.read_text(layout))["buckets"]
+        self._files = Files(spark, root)
+        layout = f"{root}/_layout.json"
+        if not self._files.exists(layout):
+            self._files.write_text(layout, json.dumps({"buckets": buckets}))
+        self._buckets = json.loads(self._files.read_text(layout))["buckets"]
 
     def games(self) -> DataFrame:
         """Every landed game: the columns of ``LINE_HEAD`` and the declared game members."""
-        return self._typed(self._read(DECLARED_MEMBERS))
+        return self._typed(self._read())
 
     def archive(self, username: str, year: int, month: int) -> DataFrame:
         """The ``games`` of one archive, read from its folder only."""
@@ -59,51 +64,69 @@ class LandingZone:
             & (F.col("player_bucket") == self._bucket(F.lit(username)))
             & (F.col("username") == username)
         )
-        return self._typed(self._read(DECLARED_MEMBERS).where(wanted))
+        return self._typed(self._read().where(wanted))
 
     def missing(self, archives: DataFrame) -> DataFrame:
         """Those rows of ``archives`` whose archive has no game here."""
-        present = self._in_folders_of(archives, DECLARED_MEMBERS).select(*ARCHIVE_KEY).distinct()
-        return archives.join(present, ARCHIVE_KEY, "left_anti")
+        present = self._read().where(self._in_folders_of(archives)).select(*ARCHIVE_KEY)
+        return archives.join(present.distinct(), ARCHIVE_KEY, "left_anti")
 
-    def append(self, lines: DataFrame) -> None:
+    def append(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
         """Land archives that are not here yet. No existing file is touched."""
-        self._write(lines, "append")
+        self._write(self._as_text(lines, order), "append")
 
-    def replace(self, lines: DataFrame) -> None:
-        """Make ``lines`` the whole content of their archives; all other archives stay."""
-        # As a map the new games line up with the kept ones, whatever members those have.
-        members = F.from_json(F.to_json("game", JSON_OPTIONS), ALL_MEMBERS).alias("game")
-        lines = checkpointed(lines.select(*LINE_HEAD.names, members))
+    def replace(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make ``lines`` the whole content of their archives; all other archives stay.
+
+        The other lines in those folders are copied as text, without being parsed or shuffled.
+        """
         archives = lines.select(*ARCHIVE_KEY).distinct()
-        neighbours = self._in_folders_of(archives, ALL_MEMBERS).select(*lines.columns)
-        kept = lookup(neighbours, archives, ARCHIVE_KEY, "left_anti", spread_by=["position"])
-        self._write(kept.unionByName(lines), "overwrite")
+        neighbours = self._read_text().where(self._in_folders_of(archives))
+        kept = lookup(neighbours, archives, ARCHIVE_KEY, "left_anti").drop("username")
+        self._write(kept.unionByName(self._as_text(lines, order)), "overwrite")
 
     def _bucket(self, username: Column) -> Column:
         return F.pmod(F.xxhash64(username), F.lit(self._buckets)).cast("int")
 
-    def _read(self, members) -> DataFrame:
-        declared = schema(LINE_HEAD, game=members, player_bucket=INT)
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("player_bucket", self._bucket(F.col("username")))
+
+    def _read(self) -> DataFrame:
+        declared = schema(LINE_HEAD, game=DECLARED_MEMBERS, player_bucket=INT)
         return self._spark.read.schema(declared).options(**JSON_OPTIONS).json(self._root)
 
-    def _in_folders_of(self, archives: DataFrame, members) -> DataFrame:
+    def _read_text(self) -> DataFrame:
+        """The lines as they are, with the ``username`` that each begins with."""
+        # Before the first folder exists, Spark would look for the folder columns in the text.
+        if any(name.startswith(FOLDER_KEY[0]) for name in self._files.names(self._root)):
+            lines = self._spark.read.schema(STORED_TEXT).text(self._root)
+        else:
+            lines = empty_table(self._spark, STORED_TEXT)
+        first_member = F.concat(F.substring_index("value", ',"position":', 1), F.lit("}"))
+        return lines.withColumn("username", F.get_json_object(first_member, "$.username"))
+
+    def _in_folders_of(self, archives: DataFrame) -> Column:
         folder = F.concat_ws("/", *FOLDER_KEY)
-        bucketed = archives.withColumn("player_bucket", self._bucket(F.col("username")))
         # At most one name per month and bucket.
-        touched = [row[0] for row in bucketed.select(folder).distinct().collect()]
-        return self._read(members).where(folder.isin(touched))
-
-    def _write(self, lines: DataFrame, mode: str) -> None:
-        bucket = self._bucket(F.col("username")).alias("player_bucket")
-        (
-            lines.select(*LINE_HEAD.names, "game", bucket)
-            .hint("rebalance", *FOLDER_KEY)
-            .write.mode(mode)
-            .options(**JSON_OPTIONS, partitionOverwriteMode="dynamic")
-            .partitionBy(*FOLDER_KEY)
-            .json(self._root)
-        )
+        touched = self._bucketed(archives).select(folder).distinct().collect()
+        return folder.isin([row[0] for row in touched])
+
+    def _as_text(self, lines: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The lines as JSON, after one shuffle that keeps files few and still splits huge ones."""
+        lines = self._bucketed(lines)
+        if order:
+            archives = in_order(lines, [*FOLDER_KEY, "username"], order).gathered_by(*FOLDER_KEY)
+            numbered = archives.running(number=row_count()).rows()
+            lines = numbered.withColumn("position", F.col("number") - 1)
+        else:
+            lines = lines.hint("rebalance", *FOLDER_KEY)
+        members = [name for name in LINE_HEAD.names if name not in FOLDER_KEY]
+        text = F.to_json(F.struct(*members, "game"), JSON_OPTIONS)
+        return lines.select(text.alias("value"), *FOLDER_KEY)
+
+    def _write(self, texts: DataFrame, mode: str) -> None:
+        writer = texts.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*FOLDER_KEY).text(self._root)
 
     @staticmethod
     def _typed(lines: DataFrame) -> DataFrame:

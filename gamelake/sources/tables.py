@@ -17,6 +17,8 @@ PARSE_TASK_BYTES = 1 << 19
 
 # Tables that are updated in part are bucketed by player, one bucket for this much input.
 BUCKET_INPUT_BYTES = 256 << 20
+# A smaller table still gets a bucket per core, down to this much input for each.
+SMALLEST_BUCKET_INPUT_BYTES = 16 << 20
 MOST_BUCKETS = 4096
 DEFAULT_BUCKETS = 64
 
@@ -49,7 +51,9 @@ def read_input_for_parsing(spark: SparkSession, data_dir: str, name: str) -> Dat
 
 def buckets_for_input(spark: SparkSession, data_dir: str, name: str) -> int:
     """A number of buckets that suits the tables made from an input of this size."""
-    return min(1 + _input_bytes(spark, data_dir, name) // BUCKET_INPUT_BYTES, MOST_BUCKETS)
+    size = _input_bytes(spark, data_dir, name)
+    per_core = min(1 + size // SMALLEST_BUCKET_INPUT_BYTES, spark.sparkContext.defaultParallelism)
+    return min(max(per_core, size // BUCKET_INPUT_BYTES), MOST_BUCKETS)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

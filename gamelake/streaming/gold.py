@@ -9,6 +9,7 @@ has arrived is in.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.functions.results import game_count, outcome_counts
 from gamelake.functions.times import days, from_epoch_seconds
 from gamelake.operators.concurrent import concurrently
 from gamelake.operators.intervals import with_sessions
@@ -91,9 +92,11 @@ def keep_sessions(
     span = {"session_start": "start", "session_end": "end"}
 
     def add(games: DataFrame, batch_id: int) -> None:
-        is_win = (F.col("win_loss") == "win").cast("long")
+        # Copies of one game cannot be told apart by their order, so they become one piece.
         arrived = checkpointed(
-            live_games(games).select("username", "date", "ended_at", F.lit(1), is_win)
+            live_games(games)
+            .groupBy("username", "date", "ended_at")
+            .agg(game_count(), *outcome_counts(("win",)))
         )
         players = arrived.select("username").distinct()
 
@@ -139,7 +142,9 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
         history = within_range_of(read_parquet(spark, f"{root}/facts", facts.schema), facts, "day")
         recounted = _daily_activity(history.join(touched, "day", "left_semi"))
         table.update(
-            facts, lambda stored: stored.join(touched, "day", "left_anti").union(recounted), batch_id
+            facts,
+            lambda stored: stored.join(touched, "day", "left_anti").union(recounted),
+            batch_id,
         )
 
     def add(rows: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,13 @@
 """Hand-worked cases. The texts are made up for the tests, many of them corrupted on purpose."""
 
+import random
 from datetime import datetime
 
 from gamelake.functions import clocks, pgn
-from tests.support.compare import evaluated
+from gamelake.queries.parsing import pgn_moves
+from gamelake.queries.statements import statement
+from tests.support.compare import assert_same_rows, evaluated, sql_result
+from tests.support.games import BOOK, raw_game, write_inputs
 
 
 def check(spark, function, cases: dict) -> None:
@@ -31,6 +35,29 @@ def test_moves(spark):
     )
 
 
+def test_texts_near_the_regular_layout_are_read_by_the_general_rules(spark, tmp_path):
+    regular = [
+        '[A "x"]\n\n1. e4 {[%clk 0:09:59]} 1... O-O+ {[%clk 0:09:58.1]} 2. a8=Q# 1-0\n',
+        "1. e4 e5 12. Nf3 1/2-1/2",
+    ]
+    slips = [*"[]{}.* \n\r\t\xa01٢a", "", "..", "1-0", " 3. ", " {[%clk 0:00:01]} ", "[x]", "{y}"]
+    chance = random.Random(7)
+    games = []
+    for number in range(5000):
+        text = chance.choice(regular)
+        for _ in range(chance.randint(0, 3)):
+            place = chance.randint(0, len(text))
+            text = text[:place] + chance.choice(slips) + text[place + chance.randint(0, 2) :]
+        games.append(raw_game(number, pgn=text))
+
+    data_dir = write_inputs(tmp_path, raw_games=games, opening_lines=BOOK)
+    assert_same_rows(pgn_moves(spark, data_dir), sql_result(data_dir, statement("pgn_moves")))
+
+
+def test_plies_are_counted_in_the_path(spark):
+    check(spark, pgn.ply_count, {"e4 ♞f6 e5": 3, "e4": 1, "": 0, None: None})
+
+
 def test_a_limit_keeps_the_first_moves(spark):
     cases = {" 1. a b 2. c d e": ["a", "b"], "a b": ["a", "b"], "1. a 1-0": ["a"], " ": []}
     check(spark, lambda text: pgn.moves(text, limit=2), cases)
@@ -71,7 +98,12 @@ def test_start_needs_two_exact_tags_and_a_possible_time(spark):
 
 
 def test_eco_tag(spark):
-    cases = {'[ECO "b10"][ECO\n"B11"]': "B11", '[ECO "F00"]': None, '[ECOUrl "A00"]': None, "": None}
+    cases = {
+        '[ECO "b10"][ECO\n"B11"]': "B11",
+        '[ECO "F00"]': None,
+        '[ECOUrl "A00"]': None,
+        "": None,
+    }
     check(spark, pgn.eco_tag, cases)
 
 

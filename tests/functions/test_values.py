@@ -14,7 +14,13 @@ def test_only_known_result_codes_count(spark):
 
 
 def test_a_game_has_a_winner_only_if_one_side_claims_it(spark):
-    sides = [["win", None], ["resigned", "win"], ["win", "win"], ["agreed", "50move"], ["agreed", ""]]
+    sides = [
+        ["win", None],
+        ["resigned", "win"],
+        ["win", "win"],
+        ["agreed", "50move"],
+        ["agreed", ""],
+    ]
     outcomes = evaluated(spark, lambda s: results.game_outcome(s[0], s[1]), sides, "array<string>")
     assert outcomes == ["white", "black", "other", "draw", "other"]
 
@@ -45,7 +51,8 @@ def test_a_file_is_readable_only_as_one_array_of_objects(spark):
     broken = ["", "null", "{}", "[1]", "[{}, null]", "[{}] x", "[{}][]", '[{"a": 1', "[{'a': 1}]"]
     sizes = evaluated(spark, lambda body: F.array_size(archives.file_games(body)), broken)
     assert sizes == [None] * len(broken)
-    sizes = evaluated(spark, lambda body: F.array_size(archives.file_games(body)), ["[]", " [{}]\n"])
+    bodies = ["[]", " [{}]\n"]
+    sizes = evaluated(spark, lambda body: F.array_size(archives.file_games(body)), bodies)
     assert sizes == [0, 1]
 
 
@@ -56,7 +63,12 @@ def test_an_answer_without_games_is_an_empty_month(spark):
 
 
 def test_a_value_of_the_wrong_type_nulls_only_itself(spark):
-    body = '[{"uuid": 7, "rules": "\\u00e9", "white": {"rating": "high", "result": "win"}, "black": 1}]'
-    [game] = evaluated(spark, lambda b: F.struct(*archives.typed_game(archives.file_games(b)[0])), [body])
+    body = (
+        '[{"uuid": 7, "rules": "\\u00e9",'
+        ' "white": {"rating": "high", "result": "win"}, "black": 1}]'
+    )
+    [game] = evaluated(
+        spark, lambda text: F.struct(*archives.typed_game(archives.file_games(text)[0])), [body]
+    )
     assert (game["uuid"], game["rules"], game["black"]) == (None, "é", None)
     assert game["white"] == {"username": None, "rating": None, "result": "win"}

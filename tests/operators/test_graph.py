@@ -10,12 +10,15 @@ from tests.support.compare import records, tuples
 EDGES = "source string, target string, weight long"
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(either_spark):
     chain = [f"c{number:03}" for number in range(300)]
     edges = [*pairwise(chain), *(("hub", f"s{number}") for number in range(50)), ("y", "x")]
-    found = graph.connected_components(spark.createDataFrame(edges, "source string, target string"))
+    scattered = either_spark.createDataFrame(edges, "source string, target string").repartition(
+        16, "target"
+    )
+    found = graph.named_by_least_member(graph.connected_components(scattered), "least")
     assert found.count() == 353
-    assert set(tuples(found, "component", "member_count")) == {("c000", 300), ("hub", 51), ("x", 2)}
+    assert set(tuples(found, "least", "member_count")) == {("c000", 300), ("hub", 51), ("x", 2)}
 
 
 def test_page_rank_equals_repeated_matrix_products(spark):

@@ -21,7 +21,8 @@ def intervals():
 
 
 def test_overlap_counts_equal_a_comparison_of_all_pairs(huge_spark, intervals):
-    counts = overlap_counts(huge_spark.createDataFrame(intervals, SCHEMA), ["key"], "id", "start", "end")
+    rows = huge_spark.createDataFrame(intervals, SCHEMA)
+    counts = overlap_counts(rows, ["key"], "id", "start", "end")
     assert tuples(counts, "id", "overlap_count", "running_at_start") == [
         (
             number,

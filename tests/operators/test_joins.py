@@ -12,7 +12,8 @@ def skewed(spark):
 
 
 def table(spark):
-    return spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (None, "d")], "key long, name string")
+    named = [(0, "a"), (0, "b"), (7, "c"), (None, "d")]
+    return spark.createDataFrame(named, "key long, name string")
 
 
 def test_null_keys_match_each_other(spark):

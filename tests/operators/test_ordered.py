@@ -51,7 +51,7 @@ def test_a_huge_group_is_numbered_by_several_tasks(rows):
     numbered = with_index(rows, ["key"], ORDER, "place", first=0)
     expected = rows.withColumn("place", F.row_number().over(plain_window()).cast("long") - 1)
     assert_same_rows(numbered, expected)
-    assert largest_partition_share(in_order(rows, ["key"], ORDER).sliced) < 0.4
+    assert largest_partition_share(numbered.where("place >= 0")) < 0.4
 
 
 def test_trailing_aggregates_reach_across_blocks(rows):
@@ -63,13 +63,15 @@ def test_trailing_aggregates_reach_across_blocks(rows):
 
 def test_top_rows_are_cut_before_the_shuffle(rows):
     top = top_rows(rows, ["key"], descending(ORDER), 2, "rank")
-    from_end = F.count("id").over(Window.partitionBy("key")) - F.row_number().over(plain_window()) + 1
+    size = F.count("id").over(Window.partitionBy("key"))
+    from_end = size - F.row_number().over(plain_window()) + 1
     assert_same_rows(top, rows.withColumn("rank", from_end.cast("int")).where("rank <= 2"))
     assert "Partial" in plan_of(top)
 
 
 def test_medians_are_exact(huge_spark, values):
-    samples = [(key, float(number // 7)) for key, _, number, _ in values] + [("pair", 1.0), ("pair", 4.0)]
+    samples = [(key, float(number // 7)) for key, _, number, _ in values]
+    samples += [("pair", 1.0), ("pair", 4.0)]
     histogram = [(*sample, count) for sample, count in Counter(samples).items()]
     found = medians(
         huge_spark.createDataFrame(histogram, "key string, value double, count long"),

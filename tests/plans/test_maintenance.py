@@ -45,7 +45,8 @@ def test_merging_is_safe_against_repeats_and_older_versions(spark, book, layout)
     upsert.load_games(raw(spark, LOADED), book, layout)
     for rows in (REFETCHED, [*REFETCHED, raw_game(6, uuid=None)], [raw_game(1)]):
         upsert.merge_games(raw(spark, rows), book, layout)
-    assert tuples(upsert.keyed_silver(spark, layout).read(), "game_id", "user_rating", "action") == [
+    merged = upsert.keyed_silver(spark, layout).read()
+    assert tuples(merged, "game_id", "user_rating", "action") == [
         ("game-1", 1600, "updated"),
         ("game-2", 1500, "kept"),
         ("game-3", 1500, "kept"),
@@ -81,7 +82,8 @@ def test_no_fetch_enters_the_summary_twice_or_after_a_later_one(spark, book, lay
 
 
 def test_a_new_book_changes_only_the_opening_columns(spark, book, layout):
-    games, table = raw(spark, [*LOADED, raw_game(8, pgn="1. d4 d5")]), refresh.maintained_silver(spark, layout)
+    games = raw(spark, [*LOADED, raw_game(8, pgn="1. d4 d5")])
+    table = refresh.maintained_silver(spark, layout)
     table.overwrite(silver.silver_games(games, book))
     new_book = opening_book(frame(spark, "opening_lines", BOOK[:5]))
     changed = refresh.reclassify(table, games, new_book)
@@ -93,7 +95,8 @@ def test_a_new_book_changes_only_the_opening_columns(spark, book, layout):
 
 
 def test_a_late_game_splits_a_rating_period(spark, layout):
-    loaded, late = raw(spark, [raw_game(1), raw_game(3)]), raw(spark, [raw_game(2, white=side("ann", 9))])
+    loaded = raw(spark, [raw_game(1), raw_game(3)])
+    late = raw(spark, [raw_game(2, white=side("ann", 9))])
     table = upsert.rating_history(spark, layout)
     upsert.load_rating_history(table, loaded)
     assert table.read().count() == 1
@@ -106,7 +109,8 @@ def test_a_late_game_splits_a_rating_period(spark, layout):
 def test_validation_writes_every_row_once_and_unchanged(spark, tmp_path):
     games = raw(spark, [*LOADED, raw_game(5, uuid="game-1", time_class="", black=None)])
     stored = quality.validate(games, str(tmp_path / "validated"))
-    assert_same_rows(stored.select("row_id", "time_class", "pgn"), games.select("row_id", "time_class", "pgn"))
+    columns = ["row_id", "time_class", "pgn"]
+    assert_same_rows(stored.select(*columns), games.select(*columns))
     assert tuples(stored.where("verdict = 'quarantined'"), "row_id", "faults") == [
         (1, ["repeated"]),
         (4, ["no_id"]),

@@ -68,7 +68,8 @@ def test_a_second_run_lands_nothing_and_exports_the_same(spark, settings):
 
     run_all(spark, settings)
     assert (file_states(layout.landing), exported(layout.export("kpis"))) == (landed, first)
-    assert tuples(ingest.read_ingest_log(spark, layout), "archive_month", "outcome", "game_count") == [
+    log = ingest.read_ingest_log(spark, layout)
+    assert tuples(log, "archive_month", "outcome", "game_count") == [
         (5, "landed", 2),
         (6, "landed", 0),
         *[(7, "failed", None)] * 2,
@@ -79,7 +80,8 @@ def test_a_second_run_lands_nothing_and_exports_the_same(spark, settings):
 
 def test_a_run_that_stopped_before_its_log_does_not_land_twice(spark, data_dir, layout):
     plan = spark.createDataFrame(
-        [("ann", 2024, 5, "fetch")], "username string, archive_year int, archive_month int, action string"
+        [("ann", 2024, 5, "fetch")],
+        "username string, archive_year int, archive_month int, action string",
     )
     responses = spark.read.parquet(f"{data_dir}/archive_responses.parquet")
 
@@ -117,7 +119,8 @@ def test_one_players_run_leaves_the_others_alone(spark, settings, tmp_path):
             "game_count": "5",
         }
     ]
-    arrivals = [row for part in sorted(Path(own.silver_csv).glob("*.csv")) for row in exported(part)]
+    parts = sorted(Path(own.silver_csv).glob("*.csv"))
+    arrivals = [row for part in parts for row in exported(part)]
     assert sorted((row["game_rank"], row["game_id"]) for row in arrivals) == [
         (str(rank), f"game-{number}") for rank, number in enumerate([5, 1, 4, 7, 7])
     ]

@@ -17,9 +17,17 @@ def games_with(spark, *moves: str | None):
 
 def test_the_longest_complete_line_names_a_game(spark, book):
     games = games_with(
-        spark, "1. e4 c5 2. f4 Nc6", "1. e4 e5 2. d4", "1. e4 e5 2. Nf3+", "1. d4", "1. h4", "", None
+        spark,
+        "1. e4 c5 2. f4 Nc6",
+        "1. e4 e5 2. d4",
+        "1. e4 e5 2. Nf3+",
+        "1. d4",
+        "1. h4",
+        "",
+        None,
     )
-    assert [row[1:] for row in tuples(with_opening(games, book), "row_id", "opening", "node_depth")] == [
+    named = tuples(with_opening(games, book), "row_id", "opening", "node_depth")
+    assert [row[1:] for row in named] == [
         ("Sicilian", 3),
         ("Open Game: Renamed", 2),
         ("Open Game: Renamed", 2),
@@ -77,30 +85,37 @@ def test_silver_is_built_in_the_jvm_without_a_shuffle(spark, book):
 def test_a_rebuild_leaves_no_stale_time_class(spark, book, layout):
     for classes in (["blitz", "daily"], ["10", "", None]):
         rows = [raw_game(n, "007", time_class=name) for n, name in enumerate(classes)]
-        silver.write_silver(silver.silver_games(frame(spark, "raw_games", rows), book), layout.silver)
+        games = silver.silver_games(frame(spark, "raw_games", rows), book)
+        silver.write_silver(games, layout.silver)
     stored = silver.read_silver(spark, layout.silver)
     assert tuples(stored, "username", "time_class") == [("007", None), ("007", None), ("007", "10")]
     assert len(list(Path(layout.silver).glob("time_class=*"))) == 2
 
 
 def test_chosen_time_classes_restrict_all_gold_tables(spark, book, layout):
-    rows = [raw_game(n, time_class=name) for n, name in enumerate(["blitz", "Blitz", "daily", None])]
+    names = ["blitz", "Blitz", "daily", None]
+    rows = [raw_game(n, time_class=name) for n, name in enumerate(names)]
     silver.write_silver(silver.silver_games(frame(spark, "raw_games", rows), book), layout.silver)
     assert "PartitionFilters: [isnotnull(time_class" in plan_of(
         silver.read_silver(spark, layout.silver, ["blitz"])
     )
     for choice, count in [(["blitz"], 1), ([], 4)]:
         gold.build_gold(spark, layout, time_classes=choice)
-        tables = (gold.read_gold(spark, layout, name) for name in ("summary", "kpis", "top_openings"))
+        tables = (
+            gold.read_gold(spark, layout, name) for name in ("summary", "kpis", "top_openings")
+        )
         assert [table.count() for table in tables] == [count] * 3
 
 
-@pytest.mark.parametrize(("last_n", "change", "pct"), [(20, None, 50.0), (3, 15, 33.33), (1, 0, 0.0)])
+@pytest.mark.parametrize(
+    ("last_n", "change", "pct"), [(20, None, 50.0), (3, 15, 33.33), (1, 0, 0.0)]
+)
 def test_kpis_look_at_the_last_n_games(spark, last_n, change, pct):
     played = [(10, "win"), (30, "abandoned"), (25, "agreed")]
     rows = [raw_game(n, white=side("ann", *game)) for n, game in enumerate(played)]
     undated = raw_game(9, white=side("ann", None), pgn=None)
-    [row] = records(kpis.kpis(silver.clean_games(frame(spark, "raw_games", [*rows, undated])), last_n))
+    games = silver.clean_games(frame(spark, "raw_games", [*rows, undated]))
+    [row] = records(kpis.kpis(games, last_n))
     assert (row["current_rating"], row["win_count"], row["win_pct"]) == (25, 2, 50.0)
     assert (row["rating_change_last_n"], row["win_pct_last_n"]) == (change, pct)
 
@@ -119,7 +134,11 @@ def test_top_openings_put_null_first_on_ties_and_skip_draws(spark):
 
 
 def test_the_latest_copy_counts_whole(spark):
-    copies = [raw_game(1, uuid="x"), raw_game(2, "bob", uuid="x", black=None), raw_game(3, uuid="x")]
+    copies = [
+        raw_game(1, uuid="x"),
+        raw_game(2, "bob", uuid="x", black=None),
+        raw_game(3, uuid="x"),
+    ]
     copies[2]["fetched_at"] = NOON
     raw = frame(spark, "raw_games", [*copies, raw_game(4, uuid=None), raw_game(5, uuid=None)])
     assert tuples(silver.distinct_games(raw), "row_id", "black_name") == [(2, None)]

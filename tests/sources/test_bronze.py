@@ -28,7 +28,8 @@ def test_games_are_ranked_by_path_and_position(spark, tmp_path):
         ("007", 3, "game-2"),
         ("zoë b%20", 0, "game-3"),
     ]
-    assert tuples(spark.read.parquet(str(tmp_path / "bad")), "path") == [("ann/2024/03/games.json",)]
+    quarantined = spark.read.parquet(str(tmp_path / "bad"))
+    assert tuples(quarantined, "path") == [("ann/2024/03/games.json",)]
 
 
 def test_a_real_folder_tree_reads_like_the_table(spark, tmp_path):
@@ -45,7 +46,8 @@ def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
 
     for _ in range(2):
         refetch.land_refetched(frame(spark, "raw_games", [raw_game(9, pgn="")] * 2), zone)
-        assert tuples(zone.games(), "username", "archive_month", "position", "uuid", "refetched") == [
+        columns = ["username", "archive_month", "position", "uuid", "refetched"]
+        assert tuples(zone.games(), *columns) == [
             ("ann", 3, 0, "game-9", True),
             ("ann", 4, 0, "game-4", False),
             ("bob", 3, 0, "game-3", False),
@@ -54,6 +56,15 @@ def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
     assert any("♞" in file.read_text("utf-8") for file in Path(layout.landing).rglob("part-*"))
 
 
+def test_a_name_that_looks_like_json_is_replaced_like_any_other(either_spark, layout):
+    zone = LandingZone(either_spark, layout.landing, buckets=1)
+    names = ['a,"position":1}\\', "a,", "007", "null", ""]
+    for first in (0, 10):
+        games = [raw_game(first + number, name) for number, name in enumerate(names)]
+        refetch.land_refetched(frame(either_spark, "raw_games", games), zone)
+    assert tuples(zone.games(), "uuid", "username") == [(g["uuid"], g["username"]) for g in games]
+
+
 def test_one_archive_is_read_from_its_own_folder(spark, layout):
     zone = LandingZone(spark, layout.landing, layout.buckets)
     refetch.land_games(frame(spark, "raw_games", [raw_game(n, f"p{n}") for n in range(9)]), zone)

@@ -26,7 +26,8 @@ def test_a_folder_keeps_every_character(spark, tmp_path, header, single_file):
     rows, folder = notes(spark, PLAIN + BROKEN_LINES), tmp_path / "notes"
     csv_files.write_csv(notes(spark, ["earlier"] * 30), str(folder))
     csv_files.write_csv(rows, str(folder), header=header, single_file=single_file)
-    assert tuples(csv_files.read_csv_folder(spark, str(folder), NOTES, header=header)) == tuples(rows)
+    read_back = csv_files.read_csv_folder(spark, str(folder), NOTES, header=header)
+    assert tuples(read_back) == tuples(rows)
     assert (len(list(folder.glob("*.csv"))) == 1) == single_file
 
 
@@ -60,7 +61,10 @@ def test_the_book_file_with_malformed_lines(spark, tmp_path):
     lines = ["eco,family,name,pgn", 'B20, A ,"B, ""C""",1. e4 ', "", "a,b,c,d,e", 'a,"b', '"",x\\']
     (tmp_path / "book.csv").write_text("\n".join(lines))
     scan = scan_book(read_lines(spark, str(tmp_path / "book.csv")))
-    assert tuples(scan.records) == [(2, "B20", " A ", 'B, "C"', "1. e4 "), (6, None, "x\\", None, None)]
+    assert tuples(scan.records) == [
+        (2, "B20", " A ", 'B, "C"', "1. e4 "),
+        (6, None, "x\\", None, None),
+    ]
     assert tuples(scan.malformed) == [(4, lines[3]), (5, lines[4])]
 
 

@@ -12,7 +12,8 @@ from tests.support.games import address, archive_file, game_object, pgn_text, ra
 
 OWNERS = ["quorvexbot"] * 4 + ["quorvexbot2", "007", "ann", "Ann", "zoë", ' a,"b" ', "𝒜", "ｚ"]
 VISITORS = ["kim", "KIM", "lee", " lee", "", None]
-RESULTS = ["win"] * 5 + ["resigned", "timeout", "checkmated", "agreed", "WIN", "abandoned", "", None]
+RESULTS = ["win"] * 5 + ["resigned", "timeout", "checkmated", "agreed"]
+RESULTS += ["WIN", "abandoned", "", None]
 RATINGS = [1500] * 4 + [1499, 1510, 1725, 900, 4001, 0, -5, None]
 TIME_CLASSES = ["blitz"] * 6 + ["bullet", "daily", "Blitz", "10", "a/b=c ", "", None]
 TIME_CONTROLS = ["180", "180+2", "60", "0", "1/86400", "180+", "1234567", "180\n", "-", None]
@@ -166,11 +167,14 @@ def _objects(chance: random.Random) -> list[dict]:
 
 
 def _archives(chance: random.Random) -> tuple[list[dict], ...]:
-    broken = ["", "[]", "null", "[1]", "[{}, null]", "[{}] x", "[{}][]", '[{"uuid": "a"', "[{'a': 1}]"]
-    answers = ["{}", '{"games": []}', '{"games": null}', '{"games": [1]}', '{"games": [{', "[]", None]
+    broken = ["", "[]", "null", "[1]", "[{}, null]"]
+    broken += ["[{}] x", "[{}][]", '[{"uuid": "a"', "[{'a': 1}]"]
+    answers = ["{}", '{"games": []}']
+    answers += ['{"games": null}', '{"games": [1]}', '{"games": [{', "[]", None]
     months = ["2023/12", "2024/01", "2024/02", "2024/5/", "2024/06", "2024/07//", "02024/008"]
     invalid = ["2024/13", "0/1", "2024/06?page=2", "archives", "99999999999/1", "2024/06\n"]
-    places = ["2024/06/games.json", "2024/games.json", "2024/5/games.json", "2024/07/games.json.tmp"]
+    places = ["2024/06/games.json", "2024/games.json", "2024/5/games.json"]
+    places += ["2024/07/games.json.tmp"]
     files, responses, listing = [archive_file("games.json", _objects(chance))], [], []
     for owner in dict.fromkeys(OWNERS):
         for place in chance.sample(places, 3):
@@ -226,7 +230,8 @@ def _book_file() -> list[dict]:
         '#A00,5" wide,"""",1. h4 h5',
         "B10,Alder Gambit,Alder Gambit,1. e4",
     ]
-    return [{"line_no": 3 * number + 5, "line_text": line} for number, line in enumerate(lines)][::-1]
+    numbered = [{"line_no": 3 * number + 5, "line_text": line} for number, line in enumerate(lines)]
+    return numbered[::-1]
 
 
 def _events(chance: random.Random) -> list[dict]:

@@ -33,12 +33,15 @@ def profiles(player_games):
     return counts.div(counts.sum(axis=1), axis=0)
 
 
-def test_outcomes_are_predicted_better_than_by_their_shares(spark, large_sample_dir, distinct_games):
+def test_outcomes_are_predicted_better_than_by_their_shares(
+    spark, large_sample_dir, distinct_games
+):
     used = distinct_games.query("outcome != 'other' and white_rating >= 1 and black_rating >= 1")
     shares = used[used["date"] < CUT_OFF]["outcome"].value_counts(normalize=True)
 
     rows = records(models.outcome_model(spark, large_sample_dir))
-    assert sorted(row["game_id"] for row in rows) == sorted(used[used["date"] >= CUT_OFF]["game_id"])
+    later_ids = used[used["date"] >= CUT_OFF]["game_id"]
+    assert sorted(row["game_id"] for row in rows) == sorted(later_ids)
     assert all(row["p_white"] + row["p_draw"] + row["p_black"] == pytest.approx(1) for row in rows)
     loss = -sum(math.log(row[f"p_{row['outcome']}"]) for row in rows)
     assert loss <= 0.97 * -sum(math.log(shares[row["outcome"]]) for row in rows)
@@ -53,7 +56,8 @@ def test_later_results_do_not_reach_the_outcome_model(spark, sample_dir):
 
 
 def test_moves_are_predicted_better_than_by_their_ply(spark, large_sample_dir, distinct_games):
-    moves = {row["row_id"]: row["book_moves"] or [] for row in stated(large_sample_dir, "pgn_moves")}
+    parsed = stated(large_sample_dir, "pgn_moves")
+    moves = {row["row_id"]: row["book_moves"] or [] for row in parsed}
     seen, later = defaultdict(Counter), []
     for game in distinct_games.dropna(subset="date").query("rules == 'chess'").itertuples():
         for ply, move in enumerate(moves[game.row_id], start=1):
@@ -72,7 +76,9 @@ def test_moves_are_predicted_better_than_by_their_ply(spark, large_sample_dir, d
 
 def test_players_who_lapse_get_higher_risks(spark, large_sample_dir, player_games):
     dated = player_games.dropna(subset="date")
-    active = Counter((game.username, 12 * game.date.year + game.date.month) for game in dated.itertuples())
+    active = Counter(
+        (game.username, 12 * game.date.year + game.date.month) for game in dated.itertuples()
+    )
 
     rows = pd.DataFrame(records(models.player_lapse_model(spark, large_sample_dir)))
     assert len(rows) == sum(6 <= month - 12 * 2024 <= 9 for _, month in active)
@@ -80,7 +86,8 @@ def test_players_who_lapse_get_higher_risks(spark, large_sample_dir, player_game
         month = 12 * row.month_start.year + row.month_start.month
         assert row.game_count == active[row.username, month]
         assert row.lapsed != any((row.username, month + n) in active for n in (1, 2, 3))
-    differences = np.subtract.outer(*(rows["risk"][mask].values for mask in (rows.lapsed, ~rows.lapsed)))
+    risks = (rows["risk"][mask].values for mask in (rows.lapsed, ~rows.lapsed))
+    differences = np.subtract.outer(*risks)
     assert (np.sign(differences).mean() + 1) / 2 >= 0.62
 
 
@@ -123,7 +130,8 @@ def test_recommendations_are_new_and_get_played(spark, large_sample_dir, player_
     rows = records(models.opening_recommendations(spark, large_sample_dir))
     assert Counter(row["username"] for row in rows) == dict.fromkeys(known.index, 5)
     assert not any(row["opening"] in known[row["username"]] for row in rows)
-    assert sum(row["opening"] in later.get(row["username"], ()) for row in rows) >= 0.9 * popular_hits
+    hits = sum(row["opening"] in later.get(row["username"], ()) for row in rows)
+    assert hits >= 0.9 * popular_hits
 
 
 def test_circles_beat_joining_everyone_to_their_main_opponent(spark, sample_dir):
@@ -142,7 +150,8 @@ def test_circles_beat_joining_everyone_to_their_main_opponent(spark, sample_dir)
         sizes = Counter()
         for name, circle in circles.items():
             sizes[circle] += opponents[name].total() / total
-        return sum(inside(circles, name) for name in circles) / total - sum(s**2 for s in sizes.values())
+        inside_share = sum(inside(circles, name) for name in circles) / total
+        return inside_share - sum(size**2 for size in sizes.values())
 
     simple = {name: name for name in opponents}
     for name, games in opponents.items():

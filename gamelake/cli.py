@@ -2,50 +2,111 @@
 
 import argparse
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
+from gamelake.plans.backfill import Backfill
+from gamelake.plans.layout import Layout
 from gamelake.plans.run import run_all
+from gamelake.queries import inputs
 from gamelake.queries.catalogue import jobs
-from gamelake.schemas import GOLD_TABLES
+from gamelake.schemas import GOLD_TABLES, RAW_GAMES
 from gamelake.session import session_builder
 from gamelake.settings import load_settings
-from gamelake.sources.tables import WriteMode, write_parquet
+from gamelake.sources.raw_folder import stream_raw_folder
+from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, write_parquet
+from gamelake.streaming import feeds, gold, mirrors, silver
+
+CLASSIFYING_STREAMS = {
+    "staged_games": silver.append_staged_games,
+    "refetched_games": silver.merge_refetched_games,
+    "summary": gold.keep_summary,
+}
+OTHER_STREAMS = {
+    "kpis": gold.keep_kpis,
+    "sessions": gold.keep_sessions,
+    "daily_activity": gold.keep_daily_activity,
+    "mirrors": mirrors.match_mirrors,
+}
+FOLDER_OPTIONS = {
+    "--data-dir": "folder of the input tables",
+    "--lake-dir": "folder that receives all layers and exports",
+    "--feed": "folder that Parquet files of raw games arrive in; for staged_games, the raw folder",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = vars(parser.parse_args(argv))
-    command = options.pop("command")
-    if command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {job.__doc__.splitlines()[0]}")
-    elif command == "job":
-        _run_job(**options)
+    options = vars(_parser().parse_args(argv))
+    options.pop("command")(**options)
+
+
+def _run(config: str | None, **overrides) -> None:
+    """Stage archives, build silver and gold, and export the CSV files."""
+    try:
+        settings = load_settings(config, **overrides)
+    except (OSError, ValueError) as error:
+        raise SystemExit(f"gamelake: {error}") from error
+    layout = run_all(_session(), settings)
+    print("\n".join(layout.export(table) for table in GOLD_TABLES))
+
+
+def _backfill(data_dir: str, lake_dir: str) -> None:
+    """Load the raw games into silver month by month, going on from where the last try stopped."""
+    spark = _session()
+    backfill = Backfill(spark, Layout(lake_dir).backfill)
+    loaded = backfill.run(inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir))
+    print(f"{loaded} months loaded, {backfill.progress().count()} finished in all")
+
+
+def _stream(name: str, feed: str, data_dir: str, lake_dir: str, buckets: int) -> None:
+    """Bring a table up to date with what has arrived in a folder since the last time."""
+    spark, layout = _session(), Layout(lake_dir, buckets=buckets)
+    if name == "staged_games":
+        arriving = stream_raw_folder(spark, feed)
+    else:
+        arriving = feeds.read_feed(spark, feed, RAW_GAMES)
+    if name in CLASSIFYING_STREAMS:
+        table = CLASSIFYING_STREAMS[name](arriving, inputs.book(spark, data_dir), layout)
     else:
-        try:
-            settings = load_settings(options.pop("config"), **options)
-        except (OSError, ValueError) as error:
-            parser.error(str(error))
-        layout = run_all(session_builder().getOrCreate(), settings)
-        print("\n".join(layout.export(table) for table in GOLD_TABLES))
+        table = OTHER_STREAMS[name](arriving, layout)
+    print(f"{name} has {table.count()} rows")
 
 
-def _run_job(name: str, data_dir: str, output: str | None) -> None:
-    result = jobs()[name](session_builder().getOrCreate(), data_dir)
+def _job(name: str, data_dir: str, output: str | None) -> None:
+    """Run one ready-made job."""
+    result = jobs()[name](_session(), data_dir)
     if output:
         write_parquet(result, output, mode=WriteMode.FAIL_IF_EXISTS)
     else:
         result.show()
 
 
+def _list() -> None:
+    """Show the ready-made jobs."""
+    for name, job in jobs().items():
+        print(f"{name:28} {job.__doc__.splitlines()[0]}")
+
+
+def _session() -> SparkSession:
+    return session_builder().getOrCreate()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gamelake", description="Chess game archives on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="stage archives, build silver and gold, and export CSVs")
+    def add_command(name: str, command: Callable, *folders: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        for option in folders:
+            added.add_argument(option, required=True, help=FOLDER_OPTIONS[option])
+        return added
+
+    run = add_command("run", _run)
     run.add_argument("--config", help="TOML file of settings, which the other options override")
-    run.add_argument("--data-dir", help="folder of the input tables")
-    run.add_argument("--lake-dir", help="folder that receives all layers and exports")
+    for option in ("--data-dir", "--lake-dir"):
+        run.add_argument(option, help=FOLDER_OPTIONS[option])
     run.add_argument("--username", help="run for this player alone")
     run.add_argument(
         "--all-archives", action="store_true", default=None, help="fetch beyond the last year"
@@ -54,10 +115,17 @@ def _parser() -> argparse.ArgumentParser:
         "--now", type=datetime.datetime.fromisoformat, help="UTC time at which the last year ends"
     )
 
-    job = commands.add_parser("job", help="run one ready-made job")
+    add_command("backfill", _backfill, "--data-dir", "--lake-dir")
+
+    stream = add_command("stream", _stream, "--feed", "--data-dir", "--lake-dir")
+    stream.add_argument("name", choices=[*CLASSIFYING_STREAMS, *OTHER_STREAMS])
+    stream.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of the table, if it is new"
+    )
+
+    job = add_command("job", _job, "--data-dir")
     job.add_argument("name", choices=jobs(), metavar="name", help="as shown by the list command")
-    job.add_argument("--data-dir", required=True, help="folder of the input tables")
     job.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
 
-    commands.add_parser("list", help="show the ready-made jobs")
+    add_command("list", _list)
     return parser

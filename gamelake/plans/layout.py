@@ -36,6 +36,10 @@ class Layout:
     def silver_csv(self) -> str:
         return f"{self.root}/silver/{self._name('games.csv')}"
 
+    @property
+    def backfill(self) -> str:
+        return f"{self.root}/silver/{self._name('backfill')}"
+
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{self._name(table)}"
 

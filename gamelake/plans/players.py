@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelake.functions.results import COUNTED_OUTCOMES, game_count, outcome_counts
-from gamelake.functions.times import seconds_between
+from gamelake.functions.results import (
+    COUNTED_OUTCOMES,
+    game_count,
+    is_plausible_rating,
+    outcome_counts,
+)
+from gamelake.functions.times import month_of, seconds_between
 from gamelake.operators.intervals import with_sessions
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, greatest, in_order, row_count, total, with_index
+from gamelake.operators.ranking import top_rows
 from gamelake.schemas import GAME_ORDER, RATING_KEY
 
 SESSION_GAP_SECONDS = 1800
 SECONDS_PER_HOUR = 3600
+BEST_WIN_COUNT = 3
 
 
 def live_games(games: DataFrame) -> DataFrame:
@@ -71,6 +78,33 @@ def year_reviews(games: DataFrame) -> DataFrame:
     )
 
 
+def cohorts(games: DataFrame) -> DataFrame:
+    """Players grouped by the month of their first game, and how many play in each later month."""
+    # Both windows have at most one row per calendar month.
+    first_month = F.min("month").over(Window.partitionBy("username"))
+    cohort_size = F.max("player_count").over(Window.partitionBy("first_month"))
+    months_later = F.months_between("month", "first_month").cast("int")
+    return (
+        games.where(F.col("date").isNotNull())
+        .groupBy("username", month_of(F.col("date")).alias("month"))
+        .agg(game_count())
+        .withColumn("first_month", first_month)
+        .groupBy("first_month", months_later.alias("months_later"))
+        .agg(F.count("username").alias("player_count"), F.sum("game_count").alias("game_count"))
+        .withColumn("retention", F.col("player_count") / cohort_size)
+    )
+
+
+def best_wins(games: DataFrame, count: int = BEST_WIN_COUNT) -> DataFrame:
+    """The rated wins over the highest rated opponents per player and time class."""
+    is_rated_win = (F.col("win_loss") == "win") & F.col("rated")
+    wins = games.where(is_rated_win & is_plausible_rating(F.col("opponent_rating")))
+    order = [F.desc("opponent_rating"), F.asc_nulls_last("date"), "row_id"]
+    return top_rows(wins, RATING_KEY, order, count, "win_rank").select(
+        *RATING_KEY, "win_rank", "game_id", "date", "opponent", "opponent_rating", "user_rating"
+    )
+
+
 def result_streaks(games: DataFrame) -> DataFrame:
     """The longest winning and losing streaks per player and time class, and the current streak."""
     outcome, length = F.col("win_loss"), F.col("length")

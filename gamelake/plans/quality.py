@@ -11,10 +11,12 @@ from gamelake.functions.results import game_count
 from gamelake.operators.intervals import overlap_counts
 from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
+from gamelake.plans.bronze import unreadable_files
 from gamelake.plans.gold import read_gold
+from gamelake.plans.ingest import staged_archives
 from gamelake.plans.layout import Layout
 from gamelake.plans.players import live_games
-from gamelake.plans.refetch import pgn_digest
+from gamelake.plans.refetch import closing_time, pgn_digest, stale_archives
 from gamelake.plans.silver import COPY_ORDER, distinct_games, read_silver, with_game_facts
 from gamelake.schemas import ARCHIVE_KEY, ARCHIVE_MONTH, SIDE
 from gamelake.sources.tables import store
@@ -118,6 +120,33 @@ def incomplete_archives(raw: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(
+    tracked: DataFrame, files: DataFrame, raw: DataFrame, refetched: DataFrame
+) -> DataFrame:
+    """Tracked players' archives that count as staged but cannot be trusted, with the ``reasons``.
+
+    Ingest never looks at a staged archive again, so these stay wrong until they are refetched. One
+    that was refetched after its month had ended is as good as the site has it, and is left out.
+    """
+    doubted = {
+        "fetched_early": stale_archives(raw, refetched),
+        "lacks_games": incomplete_archives(raw),
+        "unreadable": staged_archives(unreadable_files(files)).dropna(),
+    }
+    doubts = (
+        archives.select(*ARCHIVE_KEY, F.lit(reason).alias("reason"))
+        for reason, archives in doubted.items()
+    )
+    settled = refetched.where(F.col("fetched_at") >= closing_time()).select(*ARCHIVE_KEY).distinct()
+    return (
+        reduce(DataFrame.union, doubts)
+        .groupBy(*ARCHIVE_KEY)
+        .agg(F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"))
+        .join(settled, ARCHIVE_KEY, "left_anti")
+        .join(tracked.select("username").distinct(), "username")
+    )
+
+
 def replayed_games(raw: DataFrame, min_plies: int = SHORTEST_REPLAY) -> DataFrame:
     """Whole move lists that several different games share, a sign of arranged results."""
     games = checkpointed(

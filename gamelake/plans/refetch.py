@@ -67,8 +67,7 @@ def changes(raw: DataFrame, refetched: DataFrame) -> DataFrame:
 
 def stale_archives(raw: DataFrame, refetched: DataFrame) -> DataFrame:
     """Archives last fetched before their month was over, and whether a refetch repaired that."""
-    month_start = first_of_month(F.col("archive_year"), F.col("archive_month"))
-    closed_at = F.add_months(month_start, 1).cast("timestamp_ntz")
+    closed_at = closing_time()
     refetches = refetched.groupBy(*ARCHIVE_KEY).agg(F.max("fetched_at").alias("refetched_at"))
     return (
         raw.groupBy(*ARCHIVE_KEY)
@@ -81,6 +80,12 @@ def stale_archives(raw: DataFrame, refetched: DataFrame) -> DataFrame:
     )
 
 
+def closing_time() -> Column:
+    """The first instant after the month of a row's archive."""
+    month_start = first_of_month(F.col("archive_year"), F.col("archive_month"))
+    return F.add_months(month_start, 1).cast("timestamp_ntz")
+
+
 def pgn_digest() -> Column:
     """Stands in for ``pgn`` in comparisons, so that kilobytes of text stay out of the shuffle."""
     return F.sha2("pgn", 256)

@@ -94,7 +94,7 @@ def _tracked_players(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def _archive_files(spark: SparkSession, settings: Settings) -> DataFrame:
     if settings.raw_dir:
-        files = read_raw_folder(spark, settings.raw_dir)
+        files = read_raw_folder(spark, settings.raw_dir, settings.username)
     else:
         files = read_input(spark, settings.data_dir, "archive_files")
     if settings.username is None:

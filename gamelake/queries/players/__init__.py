@@ -16,6 +16,16 @@ def player_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.year_reviews(inputs.classified_player_games(spark, data_dir))
 
 
+def player_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the players who began in a month still play in each later month."""
+    return players.cohorts(_games(spark, data_dir))
+
+
+def best_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's three rated wins over the strongest opponents, per time class."""
+    return players.best_wins(_games(spark, data_dir))
+
+
 def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's longest winning and losing streaks, and the streak that they are on."""
     return players.result_streaks(_games(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gamelake.operators.lineage import work_folder
 from gamelake.plans import gold, openings, quality, silver
 from gamelake.queries import inputs
+from gamelake.sources.tables import read_input
 
 
 def raw_game_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,12 @@ def incomplete_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.incomplete_archives(inputs.raw_games(spark, data_dir))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged archives to fetch again: fetched too early, lacking games or unreadable."""
+    tables = ("tracked_players", "archive_files", "raw_games", "refetched_games")
+    return quality.refetch_plan(*(read_input(spark, data_dir, name) for name in tables))
+
+
 def eco_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's own opening codes against the book's, to judge the classification by."""
     return openings.tag_agreement(inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir))

@@ -3,23 +3,31 @@
 That is the shape of the ``archive_files`` table, so every bronze job accepts either.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.schemas import ARCHIVE_FILES
 from gamelake.sources.files import Files
+from gamelake.sources.tables import empty_table
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # By default a file stream ignores files a week older than the newest that it has seen.
 ANY_FILE_AGE = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
+WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
-def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root``, with paths relative to it.
+def read_raw_folder(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
+    """All files below ``root``, or only those in a ``player``'s folder, with relative paths.
 
     Spark does not list files without any bytes, nor names that begin with ``_`` or ``.``.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_archive_files(found, root)
+    folder = root if player is None else f"{root}/{player}"
+    if player is not None and not Files(spark, root).exists(folder):
+        return empty_table(spark, ARCHIVE_FILES)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return _as_archive_files(reader.load(WILDCARD.sub(r"\\\g<0>", folder)), root)
 
 
 def stream_raw_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -167,3 +167,24 @@ def test_a_job_by_name(spark, data_dir, tmp_path, capsys):
     assert "gold_kpis" in capsys.readouterr().out
     cli.main(["job", "pgn_eco_tag", "--data-dir", data_dir, "--output", str(tmp_path / "tags")])
     assert spark.read.parquet(str(tmp_path / "tags")).count() == 3
+
+
+def test_the_backfill_command_loads_each_month_once(spark, data_dir, tmp_path, capsys):
+    for _ in range(2):
+        cli.main(["backfill", "--data-dir", data_dir, "--lake-dir", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [
+        "1 months loaded, 1 finished in all",
+        "0 months loaded, 1 finished in all",
+    ]
+
+
+def test_the_stream_command_reads_raw_folders_and_feeds(spark, data_dir, tmp_path, capsys):
+    feeds = {"staged_games": tmp_path / "raw", "daily_activity": tmp_path / "feed"}
+    games.write_files(feeds["staged_games"], FILES)
+    arrived = games.frame(spark, "raw_games", [raw_game(1), raw_game(2, time_class="rapid")])
+    arrived.write.parquet(str(feeds["daily_activity"]))
+
+    folders = ["--data-dir", data_dir, "--lake-dir", str(tmp_path / "lake")]
+    for name, feed in feeds.items():
+        cli.main(["stream", name, "--feed", str(feed), *folders])
+    assert capsys.readouterr().out == "staged_games has 1 rows\ndaily_activity has 2 rows\n"

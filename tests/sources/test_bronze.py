@@ -37,6 +37,14 @@ def test_a_real_folder_tree_reads_like_the_table(spark, tmp_path):
     assert_same_rows(found, frame(spark, "archive_files", FILES))
 
 
+def test_one_players_files_are_read_without_listing_the_others(spark, tmp_path):
+    own = archive_file("a*[n]/2024/03/games.json", "[]")
+    root = write_files(tmp_path / "raw", [*FILES, own])
+    assert tuples(read_raw_folder(spark, root, "a*[n]"), "path") == [(own["path"],)]
+    assert len(read_raw_folder(spark, root, "007").inputFiles()) == 3
+    assert read_raw_folder(spark, root, "nobody").isEmpty()
+
+
 def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
     zone = LandingZone(spark, layout.landing, buckets=1)
     first = [raw_game(1), raw_game(2), raw_game(3, "bob", pgn="♞"), raw_game(4, archive_month=4)]

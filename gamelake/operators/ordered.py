@@ -69,7 +69,10 @@ def least(value: Column, frame: Frame = Frame.UP_TO_ROW) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows with the number of their slice, null in an uncut group. Made by ``in_order``."""
+    """Rows that are ready for running measures. Made by ``in_order``.
+
+    If any group may be cut, each row has the number of its slice, which is null in an uncut group.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -77,11 +80,11 @@ class OrderedGroups:
 
     def gathered_by(self, *keys: str) -> "OrderedGroups":
         """Let the one shuffle also bring together the uncut groups that share some of the keys."""
-        return replace(self, sliced=self.sliced.repartition(_SLICE, *keys))
+        return replace(self, sliced=self.sliced.repartition(*self._slice_key, *keys))
 
     def running(self, **measures: Measure) -> "OrderedGroups":
         """Add a column per measure. A further call may build on these columns."""
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+        in_slice = Window.partitionBy(*self._slice_key, *self.keys).orderBy(*self.order)
         rows = self.sliced.withColumns(
             {
                 name: measure.aggregate(measure.value).over(
@@ -90,6 +93,9 @@ class OrderedGroups:
                 for name, measure in measures.items()
             }
         )
+        if not self._slice_key:
+            return replace(self, sliced=rows)
+
         # There are at most two slices for each cut.
         carries = F.broadcast(self._carries(measures))
         combined = {
@@ -104,6 +110,10 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    @property
+    def _slice_key(self) -> list[str]:
+        return [_SLICE] if _SLICE in self.sliced.columns else []
+
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """What the other slices add, for each slice of each group that has several."""
         cut = self.sliced.where(F.col(_SLICE).isNotNull())
@@ -130,7 +140,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     """
     size, hot_size = rows.count(), hot_key_rows(rows)
     if size <= hot_size:
-        return OrderedGroups(rows.withColumn(_SLICE, F.lit(None).cast("int")), keys, order)
+        return OrderedGroups(rows, keys, order)
 
     most_cuts = CUTS_PER_PARTITION * shuffle_partitions(rows)
     slice_rows = max(size // most_cuts + 1, hot_size // CUTS_PER_HOT_KEY)

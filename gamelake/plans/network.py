@@ -122,11 +122,13 @@ def replayed_ratings(games: DataFrame) -> DataFrame:
 
     ledger = work_folder(spark, "ratings")
     first = F.array_min("months").alias("next_month"), F.lit(FIRST_RATING).alias("rating")
-    ratings = store(records.select("vertex", *first), ledger)
+    # In sorted files the scan skips the other months by their statistics.
+    ratings = store(records.select("vertex", *first).sortWithinPartitions("next_month"), ledger)
     for month in months:
         due = ratings.where(F.col("next_month") == month)
         played = graph.at_both_ends(edges.where(F.col("month") == month), due, "rating", way)
-        _ratings_after(played).write.mode("append").parquet(ledger)
+        updated = _ratings_after(played).sortWithinPartitions("next_month")
+        updated.write.mode("append").parquet(ledger)
         ratings = read_parquet(spark, ledger, ratings.schema)
 
     active_months = F.array_size("months").cast("long").alias("active_months")

@@ -66,9 +66,9 @@ def _pairs(arrived: DataFrame, partners: DataFrame) -> DataFrame:
         )
     )
     lag = F.abs(F.col("fetched_at") - F.col("own.fetched_at"))
-    # Either side may be the crowded one here, which Spark's adaptive skew join takes care of.
+    # Crowded partners are salted. If the askers are the crowd, the adaptive skew join splits them.
     return (
-        addressed.join(partners, holding)
+        lookup(partners, addressed, holding, "inner", spread_by=["row_id"])
         .where(lag <= days(MATCH_WITHIN_DAYS))
         .where(~F.col("is_new") | (F.col("row_id") < F.col("own.row_id")))
         .select(

@@ -54,6 +54,19 @@ def test_a_huge_group_is_numbered_by_several_tasks(rows):
     assert largest_partition_share(numbered.where("place >= 0")) < 0.4
 
 
+def test_slices_do_not_depend_on_how_rows_arrive(rows):
+    reshuffled = rows.repartition(7).sortWithinPartitions(F.desc("id"))
+    assert_same_rows(*(in_order(some, ["key"], ORDER).sliced for some in (rows, reshuffled)))
+
+
+def test_numbering_and_gathering_share_one_shuffle(either_spark):
+    rows = either_spark.range(200).selectExpr("id", "id % 2 AS folder", "id % 4 AS key")
+    groups = in_order(rows, ["folder", "key"], ["id"]).gathered_by("folder")
+    plan = plan_of(groups.running(place=ordered.row_count()).rows())
+    way_of_the_rows = plan[: plan.index("Range (")]
+    assert way_of_the_rows.count("Exchange") == 1
+
+
 def test_trailing_aggregates_reach_across_blocks(rows):
     numbered = rows.withColumn("place", F.row_number().over(plain_window()))
     trailing = with_trailing(numbered, ["key"], "place", 5, {"sum": F.sum("value")}, block_rows=7)

@@ -1,6 +1,8 @@
 """Every ready-made job on sample, awkward and empty tables, against its SQL if it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,11 @@ from tests.support.compare import assert_same_rows, sql_result
 
 JOBS = jobs()
 SIDE_BY_SIDE = 5
+MANUAL = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+DOCUMENTED_COLUMNS = {
+    name: columns.split(", ")
+    for name, columns in re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", MANUAL, re.MULTILINE)
+}
 
 
 @pytest.fixture(scope="class")
@@ -61,9 +68,14 @@ class TestEmptyTables:
     def test_result_is_empty_and_typed(self, outcomes, name):
         actual, expected = outcomes[name].result()
         assert actual.num_rows == 0
+        assert actual.column_names == DOCUMENTED_COLUMNS[name]
         if expected is not None:
             assert_same_rows(actual, expected)
 
 
 def test_every_statement_belongs_to_a_job():
     assert set(statement_names()) <= set(JOBS)
+
+
+def test_the_manual_lists_every_job():
+    assert list(DOCUMENTED_COLUMNS) == list(JOBS)

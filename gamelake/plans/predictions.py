@@ -13,7 +13,6 @@ from gamelake.functions.results import game_count
 from gamelake.functions.times import month_of
 from gamelake.operators.joins import Lookup
 from gamelake.operators.lineage import checkpointed
-from gamelake.operators.prefix import first_tokens, path_of
 from gamelake.plans.openings import STANDARD_RULES
 from gamelake.plans.quality import TIME_CLASSES
 from gamelake.plans.silver import distinct_games
@@ -101,42 +100,36 @@ def predict_moves(raw: DataFrame, plies: int, cut_off: datetime.date) -> DataFra
     """
     with_moves = raw.withColumn("moves", pgn.moves(F.col("pgn"), plies))
     games = distinct_games(with_moves).where(F.col("rules") == STANDARD_RULES)
-    index = F.col("index")
-    remembered = F.least(index, F.lit(CONTEXT_MOVES))
-    turns = (
-        checkpointed(games.select("game_id", _day(), "moves"))
-        .select("*", F.posexplode("moves").alias("index", "move"))
-        .withColumn("past", path_of(F.slice("moves", index - remembered + 1, remembered)))
+    turns = checkpointed(games.select("game_id", _day(), "moves")).select(
+        "*", F.posexplode("moves").alias("index", "move")
     )
+    # Longest first. Hashes are far cheaper keys than texts, and a clash only spoils a guess.
+    before = [F.get("moves", F.col("index") - back) for back in range(1, CONTEXT_MOVES + 1)]
+    contexts = [F.xxhash64(F.lit(size), *before[:size]) for size in range(CONTEXT_MOVES, -1, -1)]
 
-    def context(length: Column) -> Column:
-        return F.concat_ws(":", length, first_tokens("past", -length)).alias("context")
-
-    length, each_length = F.col("length"), F.explode(F.sequence(F.lit(0), F.lit(CONTEXT_MOVES)))
+    seen = turns.where(F.col("day") < cut_off).withColumn("context", F.explode(F.array(*contexts)))
     replies = checkpointed(
-        turns.where(F.col("day") < cut_off)
-        .withColumn("length", each_length)
-        .groupBy(context(length), length, "move")
+        seen.groupBy("context", "move")
         .count()
-        .where((F.col("count") > 1) | (length == 0))
+        .where((F.col("count") > 1) | (F.col("context") == contexts[-1]))
         .groupBy("context")
         .agg(F.min(F.struct(-F.col("count"), "move"))["move"].alias("reply"))
     )
 
     guesses = turns.where(F.col("day") >= cut_off).select(
         "game_id",
-        (index + 1).alias("ply"),
+        (F.col("index") + 1).alias("ply"),
         F.col("move").alias("actual_move"),
         F.lit(None).alias("predicted_move"),
-        "past",
+        F.array(*contexts).alias("contexts"),
     )
-    every_context = guesses.withColumn("length", each_length)
-    way = Lookup.choose(every_context.select(context(length)), replies, ["context"])
-    for moves in range(CONTEXT_MOVES, -1, -1):
-        answered = way.join(guesses.select("*", context(F.lit(moves))), replies, ["context"])
+    way = Lookup.choose(seen, replies, ["context"])
+    for attempt in range(len(contexts)):
+        asking = guesses.withColumn("context", F.get("contexts", attempt))
+        answered = way.join(asking, replies, ["context"], spread_by=["game_id", "ply"])
         guess = F.coalesce("predicted_move", "reply")
         guesses = answered.withColumn("predicted_move", guess).drop("context", "reply")
-    return guesses.drop("past")
+    return guesses.drop("contexts")
 
 
 def _day() -> Column:

@@ -96,7 +96,7 @@ def _archive_files(spark: SparkSession, settings: Settings) -> DataFrame:
     if settings.raw_dir:
         files = read_raw_folder(spark, settings.raw_dir, settings.username)
     else:
-        files = read_input(spark, settings.data_dir, "archive_files")
+        files = read_input_for_parsing(spark, settings.data_dir, "archive_files")
     if settings.username is None:
         return files
     return files.where(F.col("path").startswith(f"{settings.username}/"))

@@ -48,7 +48,7 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_scan_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in all readable staged files, numbered in each player's order of arrival."""
-    files = read_input(spark, data_dir, "archive_files")
+    files = inputs.archive_files(spark, data_dir)
     quarantine = inputs.new_lake(spark, data_dir).quarantine("unreadable_files")
     games = bronze.ranked_games(files, quarantine)
     place = ["path", "position", "username", "game_rank"]
@@ -71,7 +71,7 @@ def bronze_reland(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged files are read, ignored, empty or broken, and how many games each holds."""
-    return bronze.file_audit(read_input(spark, data_dir, "archive_files"))
+    return bronze.file_audit(inputs.archive_files(spark, data_dir))
 
 
 def year_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def year_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types that staged games really have, to notice a change of format."""
-    return bronze.schema_profile(read_input(spark, data_dir, "archive_files"))
+    return bronze.schema_profile(inputs.archive_files(spark, data_dir))

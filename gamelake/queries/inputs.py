@@ -20,6 +20,11 @@ def raw_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input_for_parsing(spark, data_dir, "raw_games")
 
 
+def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files, for a job that parses their JSON."""
+    return read_input_for_parsing(spark, data_dir, "archive_files")
+
+
 def refetched_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later fetches of some archives."""
     return read_input(spark, data_dir, "refetched_games")

@@ -9,7 +9,6 @@ from gamelake.operators.lineage import work_folder
 from gamelake.plans import upsert
 from gamelake.queries import inputs
 from gamelake.schemas import SILVER
-from gamelake.sources.tables import read_input
 from gamelake.streaming import feeds, gold, mirrors, silver
 
 
@@ -17,7 +16,7 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows made from staged files as they arrive, each file exactly once."""
     layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
     job = partial(silver.append_staged_games, book=book, layout=layout)
-    return _replayed(read_input(spark, data_dir, "archive_files"), job, feeds.even_batches("path"))
+    return _replayed(inputs.archive_files(spark, data_dir), job, feeds.even_batches("path"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

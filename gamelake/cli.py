@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from gamelake.plans.backfill import Backfill
 from gamelake.plans.layout import Layout
+from gamelake.plans.maintain import refresh_all
 from gamelake.plans.run import run_all
 from gamelake.queries import inputs
 from gamelake.queries.catalogue import jobs
@@ -15,7 +16,7 @@ from gamelake.schemas import GOLD_TABLES, RAW_GAMES
 from gamelake.session import session_builder
 from gamelake.settings import load_settings
 from gamelake.sources.raw_folder import stream_raw_folder
-from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, write_parquet
+from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, buckets_for_input, write_parquet
 from gamelake.streaming import feeds, gold, mirrors, silver
 
 CLASSIFYING_STREAMS = {
@@ -59,6 +60,14 @@ def _backfill(data_dir: str, lake_dir: str) -> None:
     print(f"{loaded} months loaded, {backfill.progress().count()} finished in all")
 
 
+def _refresh(data_dir: str, lake_dir: str) -> None:
+    """Apply the refetched archives to the maintained tables, building those that are missing."""
+    spark = _session()
+    layout = Layout(lake_dir, buckets=buckets_for_input(spark, data_dir, "raw_games"))
+    raw, refetched = inputs.raw_games(spark, data_dir), inputs.refetched_games(spark, data_dir)
+    refresh_all(raw, refetched, inputs.book(spark, data_dir), layout)
+
+
 def _stream(name: str, feed: str, data_dir: str, lake_dir: str, buckets: int) -> None:
     """Bring a table up to date with what has arrived in a folder since the last time."""
     spark, layout = _session(), Layout(lake_dir, buckets=buckets)
@@ -116,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add_command("backfill", _backfill, "--data-dir", "--lake-dir")
+    add_command("refresh", _refresh, "--data-dir", "--lake-dir")
 
     stream = add_command("stream", _stream, "--feed", "--data-dir", "--lake-dir")
     stream.add_argument("name", choices=[*CLASSIFYING_STREAMS, *OTHER_STREAMS])

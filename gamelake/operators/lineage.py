@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gamelake-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if f"{urlparse(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -54,7 +54,7 @@ def fetch_plan(
     """The ``action`` for each listed archive of a tracked player: too_old, staged or fetch.
 
     Unless a player wants their whole history, a month is too old if it began more than a year
-    before ``now``.
+    before ``now``, which is in UTC unless it has a zone.
     """
     wants_all = F.bool_or(F.col("all_archives").eqNullSafe(WHOLE_HISTORY)).alias("wants_all")
     listed = (
@@ -63,6 +63,8 @@ def fetch_plan(
         .distinct()
         .select("*", *archive_month_columns(F.col("month")))
     )
+    if now.tzinfo:
+        now = now.astimezone(datetime.UTC).replace(tzinfo=None)
     year_ago = F.lit(now.isoformat()).cast("timestamp_ntz") - F.make_ym_interval(F.lit(1))
     is_too_old = ~F.col("wants_all") & (F.col("month").cast("timestamp_ntz") < year_ago)
     action = F.when(is_too_old, "too_old").when(F.col("is_staged"), "staged").otherwise("fetch")
@@ -93,11 +95,12 @@ def ingest(plan: DataFrame, responses: DataFrame, layout: Layout) -> DataFrame:
         .select(*INGEST_LOG.names)
     )
 
-    # A run that stopped between landing and logging has left archives that the log lacks.
     zone = LandingZone(spark, layout.landing, layout.buckets)
-    chosen = zone.missing(outcomes.where(F.col("game_count") > 0)).select("response_id")
-    zone.append(
-        lookup(answers, chosen, ["response_id"], "left_semi").select(
+    chosen = outcomes.where(F.col("outcome") == "landed")
+    # A run that stopped before logging may have left some or all games of these archives.
+    land = zone.replace if zone.holds_any(chosen) else zone.append
+    land(
+        lookup(answers, chosen.select("response_id"), ["response_id"], "left_semi").select(
             *ARCHIVE_KEY,
             "fetched_at",
             F.lit(False).alias("refetched"),

@@ -123,7 +123,12 @@ class MaintainedSummary:
             buckets=layout.buckets,
         )
 
+    def exists(self) -> bool:
+        """Whether the summary has been built."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
+        """The players' totals as they are now."""
         return _at_grain(self._table.read(), "player").select(*SUMMARY.names)
 
     def rebuild(self, raw: DataFrame, book: PrefixTree) -> None:

@@ -66,10 +66,10 @@ class LandingZone:
         )
         return self._typed(self._read().where(wanted))
 
-    def missing(self, archives: DataFrame) -> DataFrame:
-        """Those rows of ``archives`` whose archive has no game here."""
+    def holds_any(self, archives: DataFrame) -> bool:
+        """Whether one of ``archives`` has a game here."""
         present = self._read().where(self._in_folders_of(archives)).select(*ARCHIVE_KEY)
-        return archives.join(present.distinct(), ARCHIVE_KEY, "left_anti")
+        return not archives.join(present.distinct(), ARCHIVE_KEY).isEmpty()
 
     def append(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
         """Land archives that are not here yet. No existing file is touched."""

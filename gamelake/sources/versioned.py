@@ -44,6 +44,10 @@ class VersionedTable:
         self._new_buckets = buckets
         self._files = Files(spark, root)
 
+    def exists(self) -> bool:
+        """Whether a version has been published, even one without rows."""
+        return self._current()["number"] > 0
+
     def read(self) -> DataFrame:
         """The table as it is now. Later updates do not change the returned frame."""
         version = self._current()

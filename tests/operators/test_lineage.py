@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelake.operators.concurrent import concurrently
-from gamelake.operators.lineage import CHECKPOINT_SETTING, fold, shared_folder, work_folder, written
+from gamelake.operators.lineage import (
+    CHECKPOINT_SETTING,
+    checkpointed,
+    fold,
+    shared_folder,
+    work_folder,
+    written,
+)
 from tests.support.compare import plan_of, tuples
 
 
@@ -15,6 +22,24 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(str(Path(folder)) in name for name in written(spark.range(3)).inputFiles())
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, tmp_path.as_uri())
+    stored = [checkpointed(session.range(3)) for _ in range(2)]
+    [application_folder] = tmp_path.iterdir()
+    assert len(list(application_folder.glob("rdd-*"))) == len(stored)
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        shared_folder(spark)
+
+
 def test_a_loop_keeps_its_plan_short(spark):
     def step(state, number):
         return state.groupBy("id").agg((F.sum("total") + number).alias("total"))

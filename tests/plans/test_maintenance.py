@@ -3,13 +3,14 @@
 import datetime
 from pathlib import Path
 
+from gamelake import cli
 from gamelake.plans import quality, refresh, silver, upsert
 from gamelake.plans.backfill import Backfill
 from gamelake.plans.book import opening_book
 from gamelake.plans.gold import build_gold, read_gold, summary
 from gamelake.sources.tables import write_parquet
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.games import BOOK, file_states, frame, raw_game, side
+from tests.support.games import BOOK, file_states, frame, raw_game, side, write_inputs
 
 LATER = datetime.datetime(2024, 5, 1)
 LOADED = [raw_game(1), raw_game(2, time_class="daily"), raw_game(3, "bob"), raw_game(4, uuid=None)]
@@ -127,3 +128,19 @@ def test_reconciliation_notices_a_lost_row(spark, book, layout):
     write_parquet(damaged, layout.gold("summary"))
     found = tuples(quality.reconciliation(games, layout), "username", "summary_games", "balanced")
     assert found == [("ann", 3, True), ("bob", 0, False)]
+
+
+def test_the_refresh_command_gives_what_a_rebuild_would(spark, book, layout, tmp_path):
+    for number, refetched in enumerate([[], REFETCHED]):
+        tables = {"raw_games": LOADED, "refetched_games": refetched, "opening_lines": BOOK}
+        data_dir = write_inputs(tmp_path / str(number), **tables)
+        cli.main(["refresh", "--data-dir", data_dir, "--lake-dir", layout.root])
+
+    current = raw(spark, [LOADED[2], *REFETCHED])
+    games = silver.silver_games(current, book)
+    assert_same_rows(refresh.maintained_silver(spark, layout).read(), games)
+    assert_same_rows(refresh.MaintainedSummary(spark, layout).read(), summary(games))
+    assert_same_rows(refresh.maintained_kpis(spark, layout).read(), refresh.kpis_of_raw(current))
+    assert upsert.keyed_silver(spark, layout).read().count() == 4
+    history = upsert.rating_history(spark, layout).read().where("not is_current")
+    assert tuples(history, "username", "rating") == [("ann", 1600)]

@@ -6,11 +6,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gamelake import cli
 from gamelake.plans import export, ingest
 from gamelake.plans.layout import Layout
 from gamelake.plans.run import run_all
+from gamelake.queries.bronze import archive_fetch_plan
 from gamelake.settings import Settings, load_settings
 from gamelake.sources.landing import LandingZone
 from tests.support import games
@@ -78,7 +80,10 @@ def test_a_second_run_lands_nothing_and_exports_the_same(spark, settings):
     assert names == ["kpis.csv", "summary.csv", "top_openings.csv"]
 
 
-def test_a_run_that_stopped_before_its_log_does_not_land_twice(spark, data_dir, layout):
+@pytest.mark.parametrize("first_body", ["body", """'{"games": [{"uuid": "half"}]}'"""])
+def test_a_run_that_stopped_before_its_log_lands_whole_and_once(
+    spark, data_dir, layout, first_body
+):
     plan = spark.createDataFrame(
         [("ann", 2024, 5, "fetch")],
         "username string, archive_year int, archive_month int, action string",
@@ -88,9 +93,18 @@ def test_a_run_that_stopped_before_its_log_does_not_land_twice(spark, data_dir,
     class WithoutLog(Layout):
         ingest_log = f"{layout.root}/lost_log"
 
-    for attempt in (WithoutLog(layout.root), layout):
-        assert tuples(ingest.ingest(plan, responses, attempt), "outcome") == [("landed",)]
-    assert LandingZone(spark, layout.landing).games().count() == 2
+    stopped = responses.withColumn("body", F.expr(first_body)), WithoutLog(layout.root)
+    for attempt in (stopped, (responses, layout)):
+        assert tuples(ingest.ingest(plan, *attempt), "outcome") == [("landed",)]
+    assert tuples(LandingZone(spark, layout.landing).games(), "uuid") == [("game-7",)] * 2
+
+
+@pytest.mark.parametrize(
+    ("now", "action"), [("2025-01-01T01:00+02:00", "fetch"), ("2025-01-01T01:00", "too_old")]
+)
+def test_the_last_year_is_counted_in_utc(spark, data_dir, now, action):
+    plan = archive_fetch_plan(spark, data_dir, datetime.datetime.fromisoformat(now))
+    assert tuples(plan.where("username = 'ann' and archive_month = 1"), "action") == [(action,)]
 
 
 def test_one_players_run_leaves_the_others_alone(spark, settings, tmp_path):

@@ -38,10 +38,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder, for the state of a loop.
+    """``rows`` as a table in the shared folder, for a loop's state or for wide rows read in part.
 
-    A checkpoint inherits its plan's size estimate, which joins multiply on every pass until the
-    number itself stalls the optimizer. A table starts again from its true size.
+    A checkpoint is always read with all its columns. It also inherits its plan's size estimate,
+    which joins multiply on every pass until the number itself stalls the optimizer.
     """
     return store(rows, work_folder(rows.sparkSession, "step"))
 

@@ -7,7 +7,7 @@ shuffles only those that are used, so a caller adds what it needs from the PGN b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions import pgn, results
@@ -22,11 +22,13 @@ from gamelake.sources.tables import read_parquet, write_parquet
 COPY_ORDER = ["fetched_at", "row_id"]
 
 
-def with_game_facts(raw: DataFrame) -> DataFrame:
-    """Add what holds for both sides: ``game_id``, ``date``, ``ended_at``, ``year``, ``duration``.
+def clean_time_class() -> Column:
+    """An empty ``time_class`` becomes null, as it would in a partition folder's name."""
+    return F.nullif("time_class", F.lit("")).alias("time_class")
 
-    An empty ``time_class`` becomes null, as it would in a partition folder's name.
-    """
+
+def with_game_facts(raw: DataFrame) -> DataFrame:
+    """Add ``game_id``, ``date``, ``ended_at``, ``year`` and ``duration``; clean ``time_class``."""
     timed = raw.withColumns(
         {"date": pgn.started_at(F.col("pgn")), "ended_at": pgn.ended_at(F.col("pgn"))}
     )
@@ -35,7 +37,7 @@ def with_game_facts(raw: DataFrame) -> DataFrame:
             "game_id": F.col("uuid"),
             "year": F.year("date"),
             "duration": seconds_between(F.col("date"), F.col("ended_at")).cast("double"),
-            "time_class": F.nullif("time_class", F.lit("")),
+            "time_class": clean_time_class(),
         }
     )
 
@@ -112,6 +114,7 @@ def copy_counts(raw: DataFrame) -> DataFrame:
 
 def write_silver(games: DataFrame, path: str) -> None:
     """Replace the silver table whole, so that a vanished time class leaves nothing behind."""
+    # With a handful of classes, a file for each per task is cheaper than shuffling every game.
     write_parquet(games, path, partition_by=["time_class"], rebalance=False)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamelake.operators.lineage import checkpointed, work_folder
+from gamelake.operators.lineage import work_folder, written
 from gamelake.plans import export, silver
 from gamelake.plans.backfill import Backfill
 from gamelake.queries import inputs
@@ -20,7 +20,7 @@ def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival = [*ARCHIVE_MONTH, "row_id"]
     raw, book = inputs.raw_texts(spark, data_dir), inputs.book(spark, data_dir)
     folder = inputs.new_lake(spark, data_dir).silver_csv
-    export.export_silver(checkpointed(silver.silver_games(raw, book, arrival)), arrival, folder)
+    export.export_silver(written(silver.silver_games(raw, book, arrival)), arrival, folder)
     return read_csv_folder(spark, folder, export.SILVER_CSV)
 
 

@@ -43,7 +43,7 @@ def stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and active players per day of play, with late arrivals counted and shown."""
     job = partial(gold.keep_daily_activity, layout=inputs.new_lake(spark, data_dir))
-    return _replayed(inputs.raw_games(spark, data_dir), job)
+    return _replayed(inputs.raw_games(spark, data_dir).drop("pgn"), job)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from gamelake.functions.archives import DECLARED_MEMBERS, typed_game
+from gamelake.functions.archives import ALL_MEMBERS, DECLARED_MEMBERS, typed_game
 from gamelake.operators.joins import lookup
 from gamelake.operators.ordered import in_order, row_count
 from gamelake.schemas import (
@@ -22,15 +23,13 @@ from gamelake.schemas import (
     INSTANT,
     INT,
     LONG,
-    TEXT,
     schema,
 )
 from gamelake.sources.files import Files
-from gamelake.sources.tables import DEFAULT_BUCKETS, empty_table
+from gamelake.sources.tables import DEFAULT_BUCKETS
 
 LINE_HEAD = schema(ARCHIVE, position=LONG, fetched_at=INSTANT, refetched=BOOLEAN)
 FOLDER_KEY = [*ARCHIVE_MONTH, "player_bucket"]
-STORED_TEXT = schema(value=TEXT, **dict.fromkeys(FOLDER_KEY, INT))
 JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -46,11 +45,10 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
         self._root = root
-        self._files = Files(spark, root)
-        layout = f"{root}/_layout.json"
-        if not self._files.exists(layout):
-            self._files.write_text(layout, json.dumps({"buckets": buckets}))
-        self._buckets = json.loads(self._files.read_text(layout))["buckets"]
+        files, layout = Files(spark, root), f"{root}/_layout.json"
+        if not files.exists(layout):
+            files.write_text(layout, json.dumps({"buckets": buckets}))
+        self._buckets = json.loads(files.read_text(layout))["buckets"]
 
     def games(self) -> DataFrame:
         """Every landed game: the columns of ``LINE_HEAD`` and the declared game members."""
@@ -73,17 +71,20 @@ class LandingZone:
 
     def append(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
         """Land archives that are not here yet. No existing file is touched."""
-        self._write(self._as_text(lines, order), "append")
+        self._write(self._arranged(lines, order), "append")
 
     def replace(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole content of their archives; all other archives stay.
 
-        The other lines in those folders are copied as text, without being parsed or shuffled.
+        The other games in those folders lie together already, and are copied without a shuffle.
         """
         archives = lines.select(*ARCHIVE_KEY).distinct()
-        neighbours = self._read_text().where(self._in_folders_of(archives))
-        kept = lookup(neighbours, archives, ARCHIVE_KEY, "left_anti").drop("username")
-        self._write(kept.unionByName(self._as_text(lines, order)), "overwrite")
+        neighbours = self._read(ALL_MEMBERS).where(self._in_folders_of(archives))
+        kept = lookup(neighbours, archives, ARCHIVE_KEY, "left_anti", spread_by=["position"])
+        # As a map the new games line up with the kept ones, whatever members those have.
+        members = F.from_json(F.to_json("game", JSON_OPTIONS), ALL_MEMBERS)
+        new = self._arranged(lines, order).withColumn("game", members)
+        self._write(new.unionByName(kept), "overwrite")
 
     def _bucket(self, username: Column) -> Column:
         return F.pmod(F.xxhash64(username), F.lit(self._buckets)).cast("int")
@@ -91,28 +92,18 @@ class LandingZone:
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("player_bucket", self._bucket(F.col("username")))
 
-    def _read(self) -> DataFrame:
-        declared = schema(LINE_HEAD, game=DECLARED_MEMBERS, player_bucket=INT)
+    def _read(self, members: DataType = DECLARED_MEMBERS) -> DataFrame:
+        declared = schema(LINE_HEAD, game=members, player_bucket=INT)
         return self._spark.read.schema(declared).options(**JSON_OPTIONS).json(self._root)
 
-    def _read_text(self) -> DataFrame:
-        """The lines as they are, with the ``username`` that each begins with."""
-        # Before the first folder exists, Spark would look for the folder columns in the text.
-        if any(name.startswith(FOLDER_KEY[0]) for name in self._files.names(self._root)):
-            lines = self._spark.read.schema(STORED_TEXT).text(self._root)
-        else:
-            lines = empty_table(self._spark, STORED_TEXT)
-        first_member = F.concat(F.substring_index("value", ',"position":', 1), F.lit("}"))
-        return lines.withColumn("username", F.get_json_object(first_member, "$.username"))
-
     def _in_folders_of(self, archives: DataFrame) -> Column:
         folder = F.concat_ws("/", *FOLDER_KEY)
         # At most one name per month and bucket.
         touched = self._bucketed(archives).select(folder).distinct().collect()
         return folder.isin([row[0] for row in touched])
 
-    def _as_text(self, lines: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The lines as JSON, after one shuffle that keeps files few and still splits huge ones."""
+    def _arranged(self, lines: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The lines after one shuffle that keeps files few and still splits huge archives."""
         lines = self._bucketed(lines)
         if order:
             archives = in_order(lines, [*FOLDER_KEY, "username"], order).gathered_by(*FOLDER_KEY)
@@ -120,13 +111,11 @@ class LandingZone:
             lines = numbered.withColumn("position", F.col("number") - 1)
         else:
             lines = lines.hint("rebalance", *FOLDER_KEY)
-        members = [name for name in LINE_HEAD.names if name not in FOLDER_KEY]
-        text = F.to_json(F.struct(*members, "game"), JSON_OPTIONS)
-        return lines.select(text.alias("value"), *FOLDER_KEY)
+        return lines.select(*LINE_HEAD.names, "game", "player_bucket")
 
-    def _write(self, texts: DataFrame, mode: str) -> None:
-        writer = texts.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*FOLDER_KEY).text(self._root)
+    def _write(self, lines: DataFrame, mode: str) -> None:
+        writer = lines.write.mode(mode).options(**JSON_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.partitionBy(*FOLDER_KEY).json(self._root)
 
     @staticmethod
     def _typed(lines: DataFrame) -> DataFrame:

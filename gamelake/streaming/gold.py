@@ -22,7 +22,7 @@ from gamelake.plans.kpis import KPIS_WITH_STATE, LAST_N, kpi_states, merge_state
 from gamelake.plans.layout import Layout
 from gamelake.plans.players import SESSION_GAP_SECONDS, live_games
 from gamelake.plans.refresh import add_summaries
-from gamelake.plans.silver import clean_games, silver_games, with_game_facts
+from gamelake.plans.silver import clean_games, clean_time_class, silver_games
 from gamelake.schemas import (
     DAY,
     INSTANT,
@@ -133,9 +133,8 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
     is_late = F.col("fetched_at") - ended_at > days(LATE_AFTER_DAYS)
 
     def recount(rows: DataFrame, batch_id: int) -> None:
-        facts = with_game_facts(rows).select(
-            ended_at.cast("date").alias("day"), *RATING_KEY, "game_id", is_late.alias("is_late")
-        )
+        day = ended_at.cast("date").alias("day")
+        facts = rows.select(day, clean_time_class(), "username", "uuid", is_late.alias("is_late"))
         facts = store(facts.sortWithinPartitions("day"), f"{root}/facts/batch={batch_id}")
         # The calendar bounds this table: the years 1 to 9999 have under four million days.
         touched = F.broadcast(facts.select("day").distinct())
@@ -162,7 +161,7 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _daily_activity(facts: DataFrame) -> DataFrame:
-    games = F.count_distinct("game_id") + F.count_if(F.col("game_id").isNull())
+    games = F.count_distinct("uuid") + F.count_if(F.col("uuid").isNull())
     return facts.groupBy("day", "time_class").agg(
         F.count("day").alias("row_count"),
         games.alias("game_count"),

@@ -61,7 +61,7 @@ def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
             ("bob", 3, 0, "game-3", False),
         ]
     assert file_states(april) == untouched
-    assert any("♞" in file.read_text("utf-8") for file in Path(layout.landing).rglob("part-*"))
+    assert any("♞" in file.read_text("utf-8") for file in Path(layout.landing).rglob("part-*.json"))
 
 
 def test_a_name_that_looks_like_json_is_replaced_like_any_other(either_spark, layout):

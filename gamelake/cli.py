@@ -10,6 +10,7 @@ from gamelake.plans.backfill import Backfill
 from gamelake.plans.layout import Layout
 from gamelake.plans.maintain import refresh_all
 from gamelake.plans.run import run_all
+from gamelake.plans.upsert import load_games_once
 from gamelake.queries import inputs
 from gamelake.queries.catalogue import jobs
 from gamelake.schemas import GOLD_TABLES, RAW_GAMES
@@ -76,7 +77,10 @@ def _stream(name: str, feed: str, data_dir: str, lake_dir: str, buckets: int) ->
     else:
         arriving = feeds.read_feed(spark, feed, RAW_GAMES)
     if name in CLASSIFYING_STREAMS:
-        table = CLASSIFYING_STREAMS[name](arriving, inputs.book(spark, data_dir), layout)
+        book = inputs.book(spark, data_dir)
+        if name == "refetched_games":
+            load_games_once(inputs.raw_texts(spark, data_dir), book, layout)
+        table = CLASSIFYING_STREAMS[name](arriving, book, layout)
     else:
         table = OTHER_STREAMS[name](arriving, layout)
     print(f"{name} has {table.count()} rows")

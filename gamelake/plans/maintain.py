@@ -36,8 +36,7 @@ def refresh_all(raw: DataFrame, refetched: DataFrame, book: PrefixTree, layout:
         refresh.refresh_kpis(table, raw, refetched)
 
     def keyed_games() -> None:
-        if not upsert.keyed_silver(spark, layout).exists():
-            upsert.load_games(raw, book, layout)
+        upsert.load_games_once(raw, book, layout)
         upsert.merge_games(refetched, book, layout)
 
     def rating_history() -> None:

@@ -55,6 +55,12 @@ def load_games(raw: DataFrame, book: PrefixTree, layout: Layout) -> None:
     )
 
 
+def load_games_once(raw: DataFrame, book: PrefixTree, layout: Layout) -> None:
+    """``load_games``, unless the keyed table has been started already."""
+    if not keyed_silver(raw.sparkSession, layout).exists():
+        load_games(raw, book, layout)
+
+
 def merge_games(
     refetched: DataFrame, book: PrefixTree, layout: Layout, batch_id: int | None = None
 ) -> None:

@@ -192,13 +192,15 @@ def test_the_backfill_command_loads_each_month_once(spark, data_dir, tmp_path, c
     ]
 
 
-def test_the_stream_command_reads_raw_folders_and_feeds(spark, data_dir, tmp_path, capsys):
-    feeds = {"staged_games": tmp_path / "raw", "daily_activity": tmp_path / "feed"}
-    games.write_files(feeds["staged_games"], FILES)
-    arrived = games.frame(spark, "raw_games", [raw_game(1), raw_game(2, time_class="rapid")])
-    arrived.write.parquet(str(feeds["daily_activity"]))
+@pytest.mark.parametrize(
+    ("name", "feed", "rows"),
+    [("staged_games", "raw", 1), ("daily_activity", "feed", 2), ("refetched_games", "feed", 4)],
+)
+def test_the_stream_command(spark, data_dir, tmp_path, capsys, name, feed, rows):
+    games.write_files(tmp_path / "raw", FILES)
+    arrived = games.frame(spark, "raw_games", [raw_game(1), raw_game(20, time_class="rapid")])
+    arrived.write.parquet(str(tmp_path / "feed"))
 
     folders = ["--data-dir", data_dir, "--lake-dir", str(tmp_path / "lake")]
-    for name, feed in feeds.items():
-        cli.main(["stream", name, "--feed", str(feed), *folders])
-    assert capsys.readouterr().out == "staged_games has 1 rows\ndaily_activity has 2 rows\n"
+    cli.main(["stream", name, "--feed", str(tmp_path / feed), *folders])
+    assert capsys.readouterr().out == f"{name} has {rows} rows\n"

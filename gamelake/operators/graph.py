@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Edges have the columns ``source``, ``target`` and, where it matters, ``weight``. Vertex names are
-text and never null. Values travel to the edges through a ``Lookup`` and are aggregated before the
-shuffle on their way back, so a vertex that touches a third of all edges slows no task down.
+text or numbers, and never null. Values travel to the edges through a ``Lookup`` and are aggregated
+before the shuffle on their way back, so a vertex that touches a third of all edges slows no task.
 """
 
 from collections.abc import Iterator
@@ -165,7 +165,8 @@ def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> Da
         F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")).alias(end)
         for end in ("source", "target")
     ]
-    return edges.select(*drawn).mapInArrow(search, "lot long, name string, vertex string")
+    kind = edges.schema["source"].dataType.simpleString()
+    return edges.select(*drawn).mapInArrow(search, f"lot long, name {kind}, vertex {kind}")
 
 
 def _ties_and_modularity(

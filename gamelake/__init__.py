@@ -1 +1,8 @@
 """Bronze, silver and gold tables of chess game archives, built with Spark for many players."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the package's code with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,17 +5,12 @@ move, the most plausible one makes it anyway.
 """
 
 import re
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks get this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A piece is its index in LETTERS: positive for White, negative for Black. Square 0 is a1, 7 is h1.
 LETTERS = ".PNBRQKkqrbnp"
 PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = range(1, 7)

@@ -74,6 +74,17 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     return labels
 
 
+def least_connected(pairs: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the least that the edges in two rows connect it with."""
+    root = np.arange(size)
+    while pairs.size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        pairs = root[pairs[:, root[pairs[0]] != root[pairs[1]]]]
+    return root
+
+
 def named_by_least_member(labels: DataFrame, name: str, *totals: Column) -> DataFrame:
     """Replace each ``label`` by its least ``vertex``, its ``member_count`` and any ``totals``."""
     labels = checkpointed(labels)
@@ -153,12 +164,7 @@ def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> Da
             vertices = ends.group_by(ends.column_names, use_threads=False).aggregate([])
             vertices = vertices.sort_by("lot")
             pairs = pc.index_in(ends["name"], vertices["name"]).to_numpy().reshape(2, -1)
-            root = np.arange(len(vertices))
-            while pairs.size:
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                pairs = root[pairs[:, root[pairs[0]] != root[pairs[1]]]]
+            root = least_connected(pairs, len(vertices))
             yield from vertices.take(root).append_column("vertex", vertices["name"]).to_batches()
 
     drawn = [

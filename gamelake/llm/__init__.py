@@ -1,8 +1 @@
 """Operators that prepare text corpora for training language models. See README.md beside this."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,9 +1,22 @@
 """The corpus operators as ready-made jobs over whole tables, each reporting one row per item."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.llm import mixing, sharding
+from gamelake.llm.embedding_dedup import near_duplicate_vectors
+from gamelake.llm.jaccard.join import near_duplicates
+from gamelake.llm.neighbours.search import nearest_neighbours
+from gamelake.llm.packing.sequences import packed
+from gamelake.llm.packing.tokens import token_pieces
+from gamelake.llm.ppm.scoring import language_model_scores
+from gamelake.llm.repeats.removal import remaining_bytes, with_repeats
+from gamelake.llm.support.arrays import flat_lists
 from gamelake.llm.support.rows import utf8, word_count
 from gamelake.operators.lineage import work_folder
 from gamelake.sources.tables import input_path
@@ -13,6 +26,9 @@ RECORD_OVERHEAD_BYTES = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
+TOKENIZER_FILE = "word_bpe_49k.json"
+NEIGHBOURS = 20
+ROWS_PER_QUERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +69,61 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "copies",
         "source",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 between five-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is in repeats of 400 bytes or more, and a digest of the rest."""
+    marked = with_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = marked.withColumn("bytes", utf8("text")).withColumn("rest", remaining_bytes("bytes", "repeats"))
+    return cut.select(
+        "doc_id",
+        F.length("bytes").cast("long").alias("n_bytes"),
+        (F.length("bytes") - F.length("rest")).cast("long").alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group among those of its label under a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that six in seven documents train."""
+    return language_model_scores(read_table(spark, data_dir, "documents"), held_out=fold(7) == 2)
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 2048 tokens, with its ids' checksum."""
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ids, offsets = flat_lists(lists)
+        return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
+
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(documents, tokenizer_file)
+    return packed(pieces.withColumn("ids_crc32", checksum("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole corpus as ``packed_pieces``."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product, for each vector whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % ROWS_PER_QUERY == 0)
+    return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
+def fold(folds: int) -> Column:
+    """A document's share of a split into training and held-out rows, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds

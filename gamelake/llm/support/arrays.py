@@ -62,6 +62,13 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Lists as the rows of a matrix, filled up with zeros."""
+    matrix = np.zeros((len(offsets) - 1, width), values.dtype)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrix
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -85,6 +92,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each place, where its run of equal values ends."""
+    offsets = np.append(run_starts(*columns), len(columns[0]))
+    return np.repeat(offsets[1:], np.diff(offsets))
+
+
+def repeats_among(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and the places of one of each, ascending."""
+    order = np.argsort(values)
+    starts = run_starts(values[order])
+    counts = np.diff(starts, append=len(values))
+    is_repeated = np.empty(len(values), bool)
+    is_repeated[order] = np.repeat(counts > 1, counts)
+    return is_repeated, np.sort(order[starts])
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers."""
     for shift, mixer in zip((30, 27), MIXERS, strict=True):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.llm.neighbours.curves import Curves
-from gamelake.llm.support.arrays import as_lists
+from gamelake.llm.support.arrays import as_lists, leading
 from gamelake.llm.support.storage import Save, saved, scratch
 from gamelake.llm.support.vectors import as_matrix, greatest_dimension, is_usable
 
@@ -195,8 +195,7 @@ def _best(
         pairs = np.stack([query, found])
         parts = np.array_split(pairs, 1 + len(query) * dimension // NUMBERS_AT_ONCE, axis=1)
         scores = np.concatenate([(asked[one] * vectors[other]).sum(axis=1) for one, other in parts])
-        order = np.lexsort((ids[found], -scores, query))
-        order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        order = leading(query, k, -scores, ids[found])
         yield pa.record_batch(
             {
                 "query_id": some["vec_id"].take(query[order]),

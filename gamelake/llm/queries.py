@@ -18,6 +18,8 @@ from gamelake.llm.ppm.scoring import language_model_scores
 from gamelake.llm.repeats.removal import remaining_bytes, with_repeats
 from gamelake.llm.support.arrays import flat_lists
 from gamelake.llm.support.rows import utf8, word_count
+from gamelake.llm.toxicity.scoring import fit_toxicity, with_toxicity
+from gamelake.llm.toxicity.svm import ToxicityModel
 from gamelake.operators.lineage import work_folder
 from gamelake.sources.tables import input_path
 
@@ -26,6 +28,7 @@ RECORD_OVERHEAD_BYTES = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
+TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEIGHBOURS = 20
 ROWS_PER_QUERY = 20
@@ -99,6 +102,23 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model_scores(read_table(spark, data_dir, "documents"), held_out=fold(7) == 2)
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that learns from the labels of two in three documents."""
+    return fit_toxicity(documents, labels.where(fold(3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is 0.7 or more."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    return with_toxicity(documents, model).select(
+        "doc_id",
+        fold(3).eqNullSafe(1).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2048 tokens, with its ids' checksum."""
 

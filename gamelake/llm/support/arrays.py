@@ -98,6 +98,12 @@ def run_ends(*columns: np.ndarray) -> np.ndarray:
     return np.repeat(offsets[1:], np.diff(offsets))
 
 
+def leading(groups: np.ndarray, count: int, *order: np.ndarray) -> np.ndarray:
+    """The places of each group's first ``count`` items by ``order``. ``groups`` is ascending."""
+    turn = np.arange(len(groups)) - np.searchsorted(groups, groups)
+    return np.lexsort((*reversed(order), groups))[turn < count]
+
+
 def repeats_among(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each value occurs more than once, and the places of one of each, ascending."""
     order = np.argsort(values)

@@ -27,7 +27,8 @@ def source_sizes(documents: DataFrame, size: Column, source: str = "source") ->
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Hand out the weights of ``cycle`` in turn to the sources, by code point and null last."""
-    ranked = with_index(sizes, [], [F.col("source").isNull(), "source"], "turn", first=0)
+    by_name = [F.col("source").isNull(), "source"]
+    ranked = with_index(sizes.withColumn("corpus", F.lit(0)), ["corpus"], by_name, "turn", first=0)
     weight = F.get(F.lit(list(cycle)), (F.col("turn") % len(cycle)).cast("int"))
     return saved(ranked.select("source", "source_size", weight.alias("weight")))
 
@@ -45,8 +46,9 @@ def source_targets(weighted: DataFrame, share: float, most_repeats: float) -> Da
 
     # Sources fill up in the order of size per weight. Assuming that too few or too many of them
     # are full only ever leaves less for the others, so the true level is the highest one.
-    sums = in_order(sources.where("parts > 0"), [], [F.expr("source_size / parts"), "source"])
-    sums = sums.running(
+    takers = sources.where("parts > 0").withColumn("corpus", F.lit(0))
+    filling = in_order(takers, ["corpus"], [F.try_divide("source_size", "parts"), "source"])
+    sums = filling.running(
         full_size=total(F.col("source_size"), Frame.BEFORE_ROW),
         full_parts=total(F.col("parts"), Frame.BEFORE_ROW),
     ).rows()

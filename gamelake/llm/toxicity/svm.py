@@ -25,6 +25,8 @@ SURE_EVIDENCE = 5.0
 CUE_SMOOTHING = 0.3
 ROUNDS = 2
 SENTENCES_PER_ROUND = 2000
+# One in this many toxic sentences is learnt a second time in disguise.
+DISGUISE_EVERY = 7
 NEWTON_STEPS = 30
 # A constant feature this large leaves the bias almost free of the penalty.
 BIAS_FEATURE = 10.0
@@ -120,12 +122,15 @@ def _machine(
     eigenvalues, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
     is_stable = eigenvalues > LEAST_EIGENVALUE
     whitening = axes[:, is_stable] / np.sqrt(eigenvalues[is_stable])
-    codes, offsets = sentences.words_of(np.concatenate([toxic, clean]))
-    used, numbers = np.unique(codes, return_inverse=True)
-    kernels = kernel_matrix(sentences.vocabulary.take(used), landmarks)
-    features = np.stack([kernels[own].sum(axis=0) for own in np.split(numbers, offsets[1:-1])])
-    features = np.pad(features @ whitening, ((0, 0), (0, 1)), constant_values=BIAS_FEATURE)
-    labels = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
+    kernels = np.vstack(
+        [
+            _sentence_kernels(sentences, clean, landmarks),
+            _sentence_kernels(sentences, toxic, landmarks),
+            _sentence_kernels(sentences, toxic[::DISGUISE_EVERY], landmarks, disguised=True),
+        ]
+    )
+    features = np.pad(kernels @ whitening, ((0, 0), (0, 1)), constant_values=BIAS_FEATURE)
+    labels = np.repeat(np.float32([-1, 1]), [len(clean), len(kernels) - len(clean)])
 
     is_support = np.ones(len(labels), bool)
     for _ in range(NEWTON_STEPS):
@@ -138,6 +143,19 @@ def _machine(
     return whitening @ weights[:-1], weights[-1] * BIAS_FEATURE
 
 
+def _sentence_kernels(
+    sentences: Sentences, chosen: np.ndarray, landmarks: pa.Array, disguised: bool = False
+) -> np.ndarray:
+    """A row per chosen sentence. A disguise puts a digit into the middle of every word."""
+    codes, offsets = sentences.words_of(chosen)
+    used, numbers = np.unique(codes, return_inverse=True)
+    words = sentences.vocabulary.take(used)
+    if disguised:
+        words = pa.array(f"{w[: len(w) // 2]}0{w[len(w) // 2 :]}" for w in words.to_pylist())
+    kernels = kernel_matrix(words, landmarks)
+    return np.stack([kernels[own].sum(axis=0) for own in np.split(numbers, offsets[1:-1])])
+
+
 def _summaries(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     """Per text: how toxic its worst sentence is, how toxic they are on the whole, and a constant."""
     excess = np.clip(margins, *MARGIN_RANGE) - MARGIN_RANGE[0]

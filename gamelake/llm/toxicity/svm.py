@@ -28,24 +28,23 @@ SENTENCES_PER_ROUND = 2000
 # One in this many toxic sentences is learnt a second time in disguise.
 DISGUISE_EVERY = 7
 NEWTON_STEPS = 30
-# A constant feature this large leaves the bias almost free of the penalty.
-BIAS_FEATURE = 10.0
+# The bias is not learnt: a sentence that is like no landmark is clean by a full margin.
+BIAS = -1.0
 LEAST_EIGENVALUE = 1e-4
-MARGIN_RANGE = (-1.0, 1.5)
+GREATEST_MARGIN = 1.5
 PRIOR_SENTENCES = 4
 CALIBRATION_PENALTY = 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernels with ``landmarks`` times ``coefficients``.
+    """A sentence's margin is ``BIAS`` plus its kernels with ``landmarks`` times ``coefficients``.
 
     ``calibration`` is a logistic curve from a text's margins to its chance of being toxic.
     """
 
     landmarks: pa.Array
     coefficients: np.ndarray
-    bias: float
     calibration: np.ndarray
 
     def table(self) -> np.ndarray:
@@ -53,8 +52,8 @@ class ToxicityModel:
 
     def chances(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
         sentences = split_sentences(texts)
-        margins = sentences.sums(looked_up(sentences.vocabulary, table)) + self.bias
-        return _logistic(_summaries(sentences, margins) @ self.calibration)
+        values = looked_up(sentences.vocabulary, table)
+        return _logistic(_summaries(sentences, values) @ self.calibration)
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed: int) -> ToxicityModel:
@@ -64,7 +63,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed
     sentences = split_sentences(texts)
     words = sentences.vocabulary
     evidence, clean_texts, cues = _cue_words(sentences, is_toxic)
-    chosen, coefficients, bias = cues[: max(landmarks // 2, 1)], np.zeros(0), MARGIN_RANGE[0]
+    chosen, coefficients = cues[: max(landmarks // 2, 1)], np.zeros(0)
     values = np.zeros(len(words))
     if len(chosen):
         random = np.random.default_rng(seed)
@@ -81,10 +80,10 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed
             confusion = values * np.sqrt(np.log2(1 + clean_texts))
             confusion[chosen] = -np.inf
             chosen = np.union1d(chosen, np.argsort(-confusion)[: (landmarks - len(chosen)) // rounds_left])
-            coefficients, bias = _machine(sentences, toxic, clean, words.take(chosen), cost)
+            coefficients = _machine(sentences, toxic, clean, words.take(chosen), cost)
             values = looked_up(words, kernel_table(words.take(chosen), coefficients))
-    calibration = _calibrated(_summaries(sentences, sentences.sums(values) + bias), is_toxic)
-    return ToxicityModel(words.take(chosen), coefficients, bias, calibration)
+    calibration = _calibrated(_summaries(sentences, values), is_toxic)
+    return ToxicityModel(words.take(chosen), coefficients, calibration)
 
 
 def _cue_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -117,7 +116,7 @@ def _toxic_sentences(
 
 def _machine(
     sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, landmarks: pa.Array, cost: float
-) -> tuple[np.ndarray, float]:
+) -> np.ndarray:
     """Minimise the squared hinge loss on Nyström features by Newton's method (Chapelle, 2007)."""
     eigenvalues, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
     is_stable = eigenvalues > LEAST_EIGENVALUE
@@ -129,18 +128,19 @@ def _machine(
             _sentence_kernels(sentences, toxic[::DISGUISE_EVERY], landmarks, disguised=True),
         ]
     )
-    features = np.pad(kernels @ whitening, ((0, 0), (0, 1)), constant_values=BIAS_FEATURE)
+    features = kernels @ whitening
     labels = np.repeat(np.float32([-1, 1]), [len(clean), len(kernels) - len(clean)])
 
     is_support = np.ones(len(labels), bool)
     for _ in range(NEWTON_STEPS):
         support = features[is_support]
         curvature = support.T @ support + np.eye(support.shape[1]) / cost
-        weights = np.linalg.solve(curvature, support.T @ labels[is_support])
-        was_support, is_support = is_support, labels * (features @ weights.astype(np.float32)) < 1
+        weights = np.linalg.solve(curvature, support.T @ (labels[is_support] - BIAS))
+        margins = features @ weights.astype(np.float32) + BIAS
+        was_support, is_support = is_support, labels * margins < 1
         if (is_support == was_support).all() or not is_support.any():
             break
-    return whitening @ weights[:-1], weights[-1] * BIAS_FEATURE
+    return whitening @ weights
 
 
 def _sentence_kernels(
@@ -156,9 +156,9 @@ def _sentence_kernels(
     return np.stack([kernels[own].sum(axis=0) for own in np.split(numbers, offsets[1:-1])])
 
 
-def _summaries(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+def _summaries(sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
     """Per text: how toxic its worst sentence is, how toxic they are on the whole, and a constant."""
-    excess = np.clip(margins, *MARGIN_RANGE) - MARGIN_RANGE[0]
+    excess = np.clip(sentences.sums(word_values), 0, GREATEST_MARGIN - BIAS)
     text, counts = owners_of(sentences.text_offsets), np.diff(sentences.text_offsets)
     worst = np.zeros(len(counts))
     np.maximum.at(worst, text, excess)

@@ -1,6 +1,7 @@
 """Joins in which null keys match each other and no hot key ends up in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ MOST_HOT_KEYS = 1000
 WORD_BYTES = 8
 
 _SALT = "_salt"
+_KEY = "_key"
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -40,8 +42,11 @@ class Lookup:
     hot_key_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def choose(cls, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> "Lookup":
-        if fits_broadcast(table):
+    def choose(
+        cls, rows: DataFrame, table: DataFrame, on: Sequence[str], size: int | None = None
+    ) -> "Lookup":
+        """``size`` is the table's ``total_bytes``, if they have been measured already."""
+        if fits_broadcast(table) if size is None else size <= broadcast_limit(table):
             return cls(broadcast=True)
         return cls(broadcast=False, hot_key_hashes=_hot_key_hashes(rows, on))
 
@@ -58,13 +63,48 @@ class Lookup:
             return null_safe_join(rows, F.broadcast(table), on, how)
         if not self.hot_key_hashes:
             return null_safe_join(rows, table, on, how)
-        is_hot = F.xxhash64(*on).isin(*self.hot_key_hashes)
-        copies = F.when(is_hot, shuffle_partitions(rows)).otherwise(1).cast("long")
-        # The salt depends only on the row, so a retried task sends it to the same place.
-        dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*(spread_by or rows.columns)), copies))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+        dealt, copied = self._dealt(rows, on, spread_by), self._copied(table, on)
         return null_safe_join(dealt, copied, [*on, _SALT], how).drop(_SALT)
 
+    @contextmanager
+    def repeatedly(self, rows: DataFrame, on: Sequence[str]) -> Iterator[
+        Callable[[DataFrame], DataFrame]
+    ]:
+        """An inner join of stored ``rows`` with one table after another, which shuffles them once.
+
+        The shuffled rows are cached until the block ends; a lost part is made again from storage.
+        """
+        if self.broadcast:
+            yield lambda table: self.join(rows, table, on, "inner")
+            return
+        key = F.struct(*on, _SALT)
+        held = self._dealt(rows, on).withColumn(_KEY, key)
+        held = held.repartition(shuffle_partitions(rows), _KEY)
+
+        def joined(table: DataFrame) -> DataFrame:
+            keyed = self._copied(table, on).withColumn(_KEY, key).drop(*on, _SALT)
+            return held.join(keyed, _KEY).drop(_KEY, _SALT)
+
+        held.persist().count()
+        try:
+            yield joined
+        finally:
+            held.unpersist()
+
+    def _dealt(
+        self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        # The salt depends only on the row, so a retried task sends it to the same place.
+        lot = F.xxhash64(*(spread_by or rows.columns))
+        return rows.withColumn(_SALT, F.pmod(lot, self._copies(rows, on)))
+
+    def _copied(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._copies(table, on) - 1)))
+
+    def _copies(self, rows: DataFrame, on: Sequence[str]) -> Column:
+        is_hot = F.xxhash64(*on).isin(list(self.hot_key_hashes))
+        return F.when(is_hot, shuffle_partitions(rows)).otherwise(1).cast("long")
+
 
 def lookup(
     rows: DataFrame,

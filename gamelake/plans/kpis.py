@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from gamelake.functions.results import COUNTED_OUTCOMES, game_count, outcome_counts, percentage
 from gamelake.functions.times import month_of
-from gamelake.operators.joins import lookup, null_safe_join
+from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import Frame, in_order, row_count, with_index, with_trailing
 from gamelake.operators.ranking import descending, top_rows
@@ -41,8 +41,11 @@ def kpis(games: DataFrame, last_n: int = LAST_N) -> DataFrame:
 
 def kpi_states(games: DataFrame, keys: Sequence[str], last_n: int) -> DataFrame:
     """Per group the ``STATE_COUNTS`` and the ``recent`` games, newest first."""
-    counts = games.groupBy(*keys).agg(game_count(), *outcome_counts())
-    return null_safe_join(counts, _recent_games(games, keys, last_n), keys, "inner")
+    # A struct is never null, so a plain join does, and it finds both sides partitioned already.
+    games = games.withColumn("group", F.struct(*keys))
+    counts = games.groupBy("group").agg(game_count(), *outcome_counts())
+    states = counts.join(_recent_games(games, ["group"], last_n), "group")
+    return states.select("group.*", *STATE_COUNTS, "recent")
 
 
 def merge_states(states: DataFrame, last_n: int) -> DataFrame:

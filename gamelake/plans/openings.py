@@ -1,5 +1,7 @@
 """What the games say about openings and about the book."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,29 +21,42 @@ from gamelake.plans.silver import distinct_games
 
 STANDARD_RULES = "chess"
 RATING_BAND_WIDTH = 200
+EXPLORER_STEPS = (5, 10)
 
 
 def explorer(games: DataFrame, min_games: int = 5) -> DataFrame:
     """How often each move sequence begins a standard game and how it scores.
 
     ``games`` are classified distinct games. Sequences of fewer than ``min_games`` are left out.
+    They are counted a few depths at a time, and only games that are still on a common one go on.
     """
     outcomes = {"white_wins": "white", "draws": "draw", "black_wins": "black"}
-    depth = F.col("depth")
-    # Depth 0 is the starting position, which is the parent of all first moves.
-    positions = checkpointed(
-        _standard(games)
-        .where(F.size("book_moves") > 0)
-        .withColumn("line", path_of(F.col("book_moves")))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("book_moves"))))
-        .groupBy(first_tokens(F.col("line"), depth).alias("path"), depth)
-        .agg(
-            game_count(),
-            *(F.count_if(F.col("outcome") == side).alias(name) for name, side in outcomes.items()),
-            F.bool_or(depth <= F.col("node_depth")).alias("in_book"),
+    depth, plies = F.col("depth"), F.size("book_moves").alias("plies")
+    line = path_of(F.col("book_moves")).alias("line")
+    lines = _standard(games).select(line, plies, "outcome", "node_depth")
+    lines = checkpointed(lines.where(F.col("plies") > 0))
+
+    def common(lines: DataFrame, first: int, last: int | None) -> DataFrame:
+        depths = F.sequence(F.lit(first), F.least("plies", F.lit(last)))
+        return checkpointed(
+            lines.withColumn("depth", F.explode(depths))
+            .groupBy(first_tokens(F.col("line"), depth).alias("path"), depth)
+            .agg(
+                game_count(),
+                *(F.count_if(F.col("outcome") == s).alias(name) for name, s in outcomes.items()),
+                F.bool_or(depth <= F.col("node_depth")).alias("in_book"),
+            )
+            .where(F.col("game_count") >= min_games)
         )
-        .where(F.col("game_count") >= min_games)
-    )
+
+    # Depth 0 is the starting position, which is the parent of all first moves.
+    positions = common(lines, 0, EXPLORER_STEPS[0])
+    for reached, last in pairwise([*EXPLORER_STEPS, None]):
+        longer = lines.where(F.col("plies") > reached)
+        longer = longer.withColumn("path", first_tokens(F.col("line"), F.lit(reached)))
+        frontier = positions.where(depth == reached).select("path")
+        going_on = lookup(longer, frontier, ["path"], "left_semi")
+        positions = positions.union(common(going_on, reached + 1, last))
     parents = positions.select("path", "game_count").toDF("parent", "parent_games")
     moves = positions.where(depth > 0).withColumn("parent", first_tokens(F.col("path"), depth - 1))
     return lookup(moves, parents, ["parent"]).select(

@@ -13,6 +13,8 @@ FINAL_RESULT = rf"(?U){RESULT}\s*\z"
 MOVE_NUMBER = r"(?U)\d+\.(?:\.\.)?"
 BOOK_MOVE_NUMBER = r"(?U)\d+\."
 WHITE_SPACE = r"(?U)\s+"
+# What is left between moves: the end of a side line, $14, dots, and signs such as !? or +-.
+NO_MOVE = r"\)|\$[0-9]+|\.{2,}|e\.p\.|(?<![^ ])[!?+=/-]+(?![^ ])"
 
 # The regular layout: tags, then moves with only a clock and a number between them, then a result.
 # Java tests a class that is one range or one list several times faster than a mixed one.
@@ -53,6 +55,23 @@ def book_line_moves(pgn: Column) -> Column:
     return _tokens(F.regexp_replace(F.regexp_replace(pgn, BOOK_MOVE_NUMBER, ""), WHITE_SPACE, " "))
 
 
+def main_line(tokens: Column) -> Column:
+    """Move tokens without side lines, however nested, and without marks that stand alone.
+
+    A side line that is never closed takes the rest of the game.
+    """
+
+    def walk(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.startswith(piece, F.lit("(")).cast("int")
+        depth = F.greatest(depth - F.startswith(piece, F.lit(")")).cast("int"), F.lit(0))
+        text = F.when(depth == 0, F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    kept = F.aggregate(F.split(F.array_join(tokens, " "), "(?=[()])"), start, walk)["text"]
+    return _tokens(F.regexp_replace(kept, NO_MOVE, " "))
+
+
 def side_to_move(plies_played: Column) -> Column:
     """``white`` or ``black``."""
     return F.when(plies_played.bitwiseAND(1) == 0, "white").otherwise("black")

@@ -114,29 +114,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     own = along_edges.union(vertices.select("source", everyone, spread))
     common = own.groupBy(everyone.alias("source"), "target").agg(F.sum("share"))
     links = written(own.union(common))
-    way = Lookup.choose(links, vertices, ["source"])
 
     def step(values: DataFrame, _: int) -> DataFrame:
         return (
-            way.join(links, values, ["source"], "inner")
+            at_sources(values)
             .groupBy(F.col("target").alias("source"))
             .agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         )
 
     start = edges.sparkSession.range(1).select(everyone, F.lit(even_share)).toDF("source", "value")
-    values = fold(start, range(iterations), step, steps_per_write=5)
+    with Lookup.choose(links, vertices, ["source"]).repeatedly(links, ["source"]) as at_sources:
+        values = fold(start, range(iterations), step, steps_per_write=5)
     common_value = values.where(F.col("source").isNull()).agg(F.sum("value")).scalar()
     return vertices.join(values, "source", "left").select(
         F.col("source").alias("vertex"), (F.zeroifnull("value") + common_value).alias("rank")
     )
 
 
-def communities(edges: DataFrame, passes: int) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float) -> DataFrame:
     """A ``label`` per ``vertex`` that groups closely tied ones. ``edges`` run in both directions.
 
     Each vertex first joins its strongest tie. In every pass half of the vertices may then move to
     the neighbouring group that raises modularity most, as in the Louvain method. Moves made at
-    once can clash, so a pass is kept only if modularity really rose.
+    once can clash, so a pass is kept only if modularity really rose. Two passes offer every vertex
+    a move, and they are repeated until they gain no more than ``tolerance``.
     """
     strongest = F.min(F.struct(-F.col("weight"), "target"))["target"].alias("target")
     vertices = checkpointed(edges.groupBy("source").agg(strongest, F.sum("weight").alias("degree")))
@@ -145,13 +146,16 @@ def communities(edges: DataFrame, passes: int) -> DataFrame:
     labels = written(connected_components(vertices).join(degrees, "vertex"))
     way = vertex_lookup(edges, labels)
     ties, quality = _ties_and_modularity(edges, labels, way, total_degree)
-    for turn in range(passes):
-        may_move = (F.xxhash64("source", F.lit(turn // 2)) < 0) == (turn % 2 == 0)
-        moved = written(_best_moves(ties, total_degree, may_move))
-        new_ties, new_quality = _ties_and_modularity(edges, moved, way, total_degree)
-        if new_quality > quality:
-            labels, ties, quality = moved, new_ties, new_quality
-    return labels.drop("degree")
+    for sweep in count():
+        before = quality
+        for half in (True, False):
+            may_move = (F.xxhash64("source", F.lit(sweep)) < 0) == half
+            moved = written(_best_moves(ties, total_degree, may_move))
+            new_ties, new_quality = _ties_and_modularity(edges, moved, way, total_degree)
+            if new_quality > quality:
+                labels, ties, quality = moved, new_ties, new_quality
+        if quality - before <= tolerance:
+            return labels.drop("degree")
 
 
 def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:

@@ -9,7 +9,7 @@ from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import with_index
 from gamelake.operators.ranking import top_rows
 
-BLOCK_POINTS = 512
+BLOCK_POINTS = 64
 SORTINGS = 6
 SIGNATURE_LENGTH = 8
 
@@ -27,7 +27,7 @@ def nearest_neighbours(
     """
     size = points.count()
     blocks = max(1, size // max(block_points, count + 1))
-    sorting = F.explode(F.sequence(F.lit(1), F.lit(sortings if blocks > 1 else 1))).alias("sorting")
+    sorting = F.explode(F.sequence(F.lit(1), F.lit(sortings))).alias("sorting")
     signed = points.select("id", "vector", sorting).withColumn("signature", _signature())
     placed = with_index(checkpointed(signed), ["sorting"], ["signature", "id"], "place", first=0)
 

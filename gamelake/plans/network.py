@@ -15,7 +15,8 @@ from gamelake.sources.tables import read_parquet, store
 
 ITERATIONS = 20
 DAMPING = 0.85
-CIRCLE_PASSES = 2
+# Players change circles until offering each a move raises the modularity by no more than this.
+CIRCLE_TOLERANCE = 0.001
 
 # Elo by rating periods: the first rating, the K factor, and the cap on K times a month's games.
 FIRST_RATING = 1500.0
@@ -32,10 +33,11 @@ def rating_pools(games: DataFrame) -> DataFrame:
     return pools.drop("games").withColumnsRenamed({"vertex": "player", "member_count": "pool_size"})
 
 
-def playing_circles(games: DataFrame, passes: int = CIRCLE_PASSES) -> DataFrame:
+def playing_circles(games: DataFrame, tolerance: float = CIRCLE_TOLERANCE) -> DataFrame:
     """Each player's circle of people who mostly play each other, and their games inside it."""
     edges = written(graph.both_directions(_links(games)))
-    members = checkpointed(graph.named_by_least_member(graph.communities(edges, passes), "circle"))
+    labels = graph.communities(edges, tolerance)
+    members = checkpointed(graph.named_by_least_member(labels, "circle"))
     is_inside = F.col("source_circle") == F.col("target_circle")
     counts = (
         graph.at_both_ends(edges, members, "circle", graph.vertex_lookup(edges, members))
@@ -91,11 +93,13 @@ def pairwise_strength(games: DataFrame, iterations: int = ITERATIONS) -> DataFra
     strength = ((F.sum("points") + 1) / exposure).alias("strength")
 
     def step(strengths: DataFrame, _: int) -> DataFrame:
-        pairs = graph.at_both_ends(edges, strengths, "strength", way)
+        pairs = at_targets(strengths.toDF("target", "target_strength"))
+        pairs = way.join(pairs, strengths.toDF("source", "source_strength"), ["source"])
         return pairs.groupBy(F.col("source").alias("vertex")).agg(strength)
 
     start = records.select("vertex", F.lit(1.0).alias("strength"))
-    strengths = fold(start, range(iterations), step, steps_per_write=2)
+    with way.repeatedly(edges, ["target"]) as at_targets:
+        strengths = fold(start, range(iterations), step, steps_per_write=2)
     return records.join(strengths, "vertex").withColumnRenamed("vertex", "player")
 
 

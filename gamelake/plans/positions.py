@@ -13,7 +13,8 @@ from gamelake.schemas import OPENING
 
 def book_positions(lines: DataFrame) -> DataFrame:
     """Each ``position`` in which book lines end, with the ``line`` latest in the file."""
-    played = checkpointed(named_lines(lines).withColumn("positions", positions(F.col("tokens"))))
+    lines = named_lines(lines).withColumn("tokens", pgn.main_line(F.col("tokens")))
+    played = checkpointed(lines.withColumn("positions", positions(F.col("tokens"))))
     return (
         played.where((F.size("tokens") > 0) & (F.size("positions") == F.size("tokens")))
         .groupBy(F.element_at("positions", -1).alias("position"))
@@ -22,15 +23,18 @@ def book_positions(lines: DataFrame) -> DataFrame:
 
 
 def openings_by_position(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Name each ``row_id`` by the last book position that occurs anywhere in its game.
+    """Name each ``row_id`` by the last book position that occurs anywhere in its main line.
 
     A position is where the pieces stand and whose turn it is. ``matched_plies`` is the number of
     moves after which it arose, 0 without a match. ``transposed`` says that those moves are not
-    written exactly as in the line that gives the name.
+    written exactly as in the line that gives the name. If a token of the main line is garbled, the
+    board after it is unknown; ``unplayed_plies`` counts the tokens from there on.
     """
     reached = (
-        games.select("row_id", pgn.moves(F.col("pgn")).alias("moves"))
-        .select("*", F.posexplode_outer(positions(F.col("moves"))).alias("index", "position"))
+        games.select("row_id", pgn.main_line(pgn.moves(F.col("pgn"))).alias("moves"))
+        .withColumn("positions", positions(F.col("moves")))
+        .withColumn("unplayed", F.zeroifnull(F.array_size("moves") - F.array_size("positions")))
+        .select("*", F.posexplode_outer("positions").alias("index", "position"))
         .withColumn("ply", F.zeroifnull("index") + 1)
     )
     in_book = F.col("line").isNotNull()
@@ -42,12 +46,13 @@ def openings_by_position(games: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         lookup(reached, checkpointed(book_positions(lines)), ["position"], spread_by=["row_id"])
         .where(in_book | (F.col("ply") == 1))
-        .groupBy("row_id")
+        .groupBy("row_id", "unplayed")
         .agg(F.max(F.when(in_book, match)).alias("last"))
         .select(
             "row_id",
             *(f"last.{name}" for name in OPENING.names),
             F.zeroifnull("last.ply").alias("matched_plies"),
             "last.transposed",
+            F.col("unplayed").alias("unplayed_plies"),
         )
     )

@@ -40,7 +40,7 @@ def test_page_rank_equals_repeated_matrix_products(spark):
 def test_communities_separate_two_cliques_with_a_bridge(spark):
     edges = [(*pair, 3) for clique in ("abcd", "wxyz") for pair in combinations(clique, 2)]
     both_ways = graph.both_directions(spark.createDataFrame([*edges, ("d", "w", 1)], EDGES))
-    labels = dict(tuples(graph.communities(both_ways, passes=2), "vertex", "label"))
+    labels = dict(tuples(graph.communities(both_ways, tolerance=0), "vertex", "label"))
     assert [len({labels[name] for name in names}) for names in ("abcd", "wxyz", "aw")] == [1, 1, 2]
 
 

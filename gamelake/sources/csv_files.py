@@ -44,14 +44,17 @@ def publish_csv(rows: DataFrame, path: str) -> None:
     files = Files(rows.sparkSession, path)
     with files.staging_folder(posixpath.dirname(path)) as staging:
         folder = f"{staging}/parts"
-        write_csv(rows, folder, header=False)
-        parts = sorted(
-            (name for name in files.names(folder) if name.startswith("part-")),
-            key=lambda name: int(name.split("-")[1]),
-        )
-        files.write_text(f"{folder}/header", ",".join(rows.columns) + "\n")
-        files.concatenate([f"{folder}/{name}" for name in ["header", *parts]], f"{folder}/whole")
-        files.move_over(f"{folder}/whole", path)
+        header = ",".join(rows.columns) + "\n"
+        # Relinked parts are used whole. Copied ones bring a header each, so the first can stay put.
+        is_relinked = files.can_relink(path)
+        write_csv(rows, folder, header=not is_relinked)
+        names = (name for name in files.names(folder) if name.startswith("part-"))
+        parts = [f"{folder}/{n}" for n in sorted(names, key=lambda name: int(name.split("-")[1]))]
+        if is_relinked:
+            parts.insert(0, f"{folder}/header")
+            files.write_text(parts[0], header)
+        files.extend(parts[0], parts[1:], 0 if is_relinked else len(header.encode()))
+        files.move_over(parts[0], path)
 
 
 def read_csv_folder(

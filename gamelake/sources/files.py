@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on Hadoop's file system API."""
 
 import posixpath
+import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,7 +17,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
+        context = self._context = spark.sparkContext
         self._gateway = context._gateway
         self._hadoop = context._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
@@ -30,6 +33,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def is_empty(self, folder: str) -> bool:
+        return not self._fs.listStatusIterator(self._path(folder)).hasNext()
+
     def absolute(self, path: str) -> str:
         """The path from the root of the file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
@@ -83,18 +89,36 @@ class Files:
             self._path(source), self._path(target), self._array(rename, [rename.OVERWRITE])
         )
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join files of one folder into a new one. HDFS only relinks their blocks."""
-        sources = [self._path(part) for part in parts if self.size(part)]
-        joined = self._path(target)
-        if self._fs.hasPathCapability(joined, "fs.capability.paths.concat"):
-            self._fs.create(joined, False).close()
-            self._fs.concat(joined, self._array(self._path, sources))
+    def can_relink(self, path: str) -> bool:
+        """Whether files are joined by relinking their blocks, as in HDFS."""
+        # The local file system offers this too, but then copies all bytes in this process.
+        is_offered = self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+        return is_offered and not self._is_local
+
+    def extend(self, target: str, parts: Sequence[str], skipped_bytes: int = 0) -> None:
+        """Append files of the target's folder to it, each without its first ``skipped_bytes``.
+
+        Blocks are relinked if possible. On a mounted file system, tasks copy the parts to their
+        offsets. Other stores can only be written from one end, so there the bytes are streamed.
+        """
+        sizes = {part: size for part in parts if (size := self.size(part) - skipped_bytes) > 0}
+        if not sizes:
             return
-        with closing(self._fs.create(joined, False)) as output:
-            for source in sources:
-                with closing(self._fs.open(source)) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, output, COPY_BUFFER_BYTES)
+        if self.can_relink(target) and not skipped_bytes:
+            sources = self._array(self._path, [self._path(part) for part in sizes])
+            self._fs.concat(self._path(target), sources)
+        elif self._is_local:
+            offsets = accumulate(sizes.values(), initial=self.size(target))
+            copies = list(zip(map(self.absolute, sizes), offsets))
+            copy = partial(_copy_into, self.absolute(target), skipped_bytes)
+            self._context.parallelize(copies, len(copies)).foreach(lambda part: copy(*part))
+        else:
+            with closing(self._fs.create(self._path(f"{target}.whole"), False)) as output:
+                for part in [target, *sizes]:
+                    with closing(self._fs.open(self._path(part))) as stream:
+                        stream.seek(0 if part == target else skipped_bytes)
+                        self._hadoop.io.IOUtils.copyBytes(stream, output, COPY_BUFFER_BYTES)
+            self.move_over(f"{target}.whole", target)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -104,7 +128,11 @@ class Files:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has made itself."""
+        self._fs.delete(self._path(folder), True)
 
     def _rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
@@ -115,3 +143,11 @@ class Files:
         for index, item in enumerate(items):
             array[index] = item
         return array
+
+
+def _copy_into(target: str, skipped_bytes: int, part: str, offset: int) -> None:
+    """Runs in a task. Writing the same bytes to the same place again does no harm."""
+    with open(part, "rb") as source, open(target, "r+b") as output:
+        source.seek(skipped_bytes)
+        output.seek(offset)
+        shutil.copyfileobj(source, output, COPY_BUFFER_BYTES)

@@ -39,6 +39,14 @@ def test_a_published_file_keeps_order_and_empty_strings(huge_spark, tmp_path, te
     assert tuples(numbered) == [(row[0] + 1, *row) for row in tuples(rows)]
 
 
+def test_tasks_join_many_parts_into_the_bytes_of_one(spark, tmp_path):
+    path = tmp_path / "numbers.csv"
+    csv_files.publish_csv(
+        spark.range(3000, numPartitions=12).where("id >= 700").toDF("nº"), str(path)
+    )
+    assert path.read_text("utf-8") == "".join(f"{line}\n" for line in ["nº", *range(700, 3000)])
+
+
 def test_null_is_an_empty_cell_and_no_rows_leave_a_header(spark, tmp_path):
     path = tmp_path / "notes.csv"
     csv_files.publish_csv(notes(spark, [None, ""]).drop("at"), str(path))

@@ -5,8 +5,9 @@ broken JSON makes the whole text unreadable, while a value of the wrong type nul
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,29 +22,37 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# No body can know this name, so none can pass its own text off as the end of the envelope.
+END_MARK = uuid4().hex
 
 # What schema_of_variant calls the JSON values that each declared type accepts.
 ACCEPTED_VARIANT = {TEXT: "STRING", INT: "BIGINT", LONG: "BIGINT", BOOLEAN: "BOOLEAN"}
 
 
-def file_games(body: Column, members: T.DataType = DECLARED_MEMBERS) -> Column:
-    """The game objects of a raw file; null unless it is one complete JSON array of objects."""
-    return _whole_json(body, T.ArrayType(members), _all_objects)
+def file_games(files: DataFrame, members: T.DataType = DECLARED_MEMBERS) -> Column:
+    """The game objects in each file's ``body``; null unless it is one JSON array of objects."""
+    return _whole_body(files, T.ArrayType(members), _all_objects)
 
 
-def response_games(body: Column) -> Column:
-    """The game objects of the site's answer ``{"games": [...]}``; null if it is unusable.
+def response_games(responses: DataFrame) -> Column:
+    """The game objects in each answer's ``body``, ``{"games": [...]}``; null if it is unusable.
 
     An object without ``games`` is a month without games, but ``"games": null`` is unusable.
     """
 
     def games_of(answer: Column) -> Column:
-        lacks_games = answer.isNotNull() & ~F.array_contains(F.json_object_keys(body), "games")
+        lacks_games = answer.isNotNull() & ~F.array_contains(F.json_object_keys("body"), "games")
         return F.when(answer["games"].isNotNull(), _all_objects(answer["games"])).when(
             lacks_games, F.array()
         )
 
-    return _whole_json(body, schema(games=T.ArrayType(ALL_MEMBERS)), games_of)
+    return _whole_body(responses, schema(games=T.ArrayType(ALL_MEMBERS)), games_of)
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last value of a repeated member win. Spark has this only as a session setting."""
+    spark.conf.set(REPEATED_MEMBERS_SETTING, "true")
 
 
 def typed_game(game: Column) -> list[Column]:
@@ -66,14 +75,19 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _whole_json(text: Column, expected: T.DataType, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` of the parsed text; null unless the text is exactly one value of that type."""
+def _whole_body(
+    rows: DataFrame, expected: T.DataType, finish: Callable[[Column], Column]
+) -> Column:
+    """``finish`` of the parsed ``body``; null unless that is exactly one value of the type."""
+    allow_repeated_members(rows.sparkSession)
     # Spark stops reading after the first value, so an envelope is needed to notice trailing text.
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(envelope, schema(value=expected, end=BOOLEAN, malformed=TEXT), STRICT_JSON)
+    envelope = F.concat(F.lit('{"parts":{"body":'), "body", F.lit(f',"{END_MARK}":null}}}}'))
+    wrapping = schema(parts=T.MapType(TEXT, expected), malformed=TEXT)
+    parsed = F.from_json(envelope, wrapping, STRICT_JSON)
 
     def checked(result: Column) -> Column:
-        return F.when(result["malformed"].isNull() & result["end"], finish(result["value"]))
+        is_alone = F.map_keys(result["parts"]) == F.lit(["body", END_MARK])
+        return F.when(result["malformed"].isNull() & is_alone, finish(result["parts"]["body"]))
 
     # As the argument of a lambda the text is parsed once, however often the result is looked at.
     return F.transform(F.array(parsed), checked)[0]

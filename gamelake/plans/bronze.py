@@ -21,27 +21,42 @@ from gamelake.schemas import ARCHIVE_KEY
 from gamelake.sources.tables import write_parquet
 
 
-def staged_games(files: DataFrame) -> DataFrame:
-    """One typed row per game object of the readable archive files. ``files`` may be a stream.
+def parsed_files(files: DataFrame) -> DataFrame:
+    """The archive files with their typed ``games``. Only an unreadable one keeps its ``body``.
 
-    Besides the game's members a row has ``path``, ``position`` in the file, and ``username``.
+    Store this if both the games and the unreadable files are needed, to parse them only once.
     """
-    objects = files.where(is_archive_file(F.col("path"))).select(
-        "*", F.posexplode(file_games(F.col("body"))).alias("position", "game")
-    )
+    games = F.transform(file_games(files), lambda game: F.struct(*typed_game(game)))
+    parsed = files.where(is_archive_file(F.col("path"))).withColumn("games", games)
+    return parsed.withColumn("body", F.when(F.col("games").isNull(), F.col("body")))
+
+
+def games_of(parsed: DataFrame) -> DataFrame:
+    """One row per game of ``parsed_files``, with ``path``, ``position`` and ``username``."""
+    objects = parsed.drop("body").select("*", F.posexplode_outer("games").alias("position", "game"))
     owner = path_owner(F.col("path")).alias("username")
-    return objects.select("*", owner, *typed_game(F.col("game"))).drop("body", "game")
+    return objects.dropna(subset="position").select("*", owner, "game.*").drop("games", "game")
+
+
+def unreadable_of(parsed: DataFrame) -> DataFrame:
+    """The files among ``parsed_files`` that are no complete JSON array of objects."""
+    return parsed.where(F.col("body").isNotNull()).drop("games")
+
+
+def staged_games(files: DataFrame) -> DataFrame:
+    """One typed row per game object of the readable archive files."""
+    return games_of(parsed_files(files))
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The archive files that are no complete JSON array of objects. ``files`` may be a stream."""
-    return files.where(is_archive_file(F.col("path")) & file_games(F.col("body")).isNull())
+    """The archive files that are no complete JSON array of objects."""
+    return files.where(is_archive_file(F.col("path")) & file_games(files).isNull())
 
 
 def file_audit(files: DataFrame) -> DataFrame:
     """Per file its size, its status (ignored, unreadable, empty or ok) and its number of games."""
     is_read = is_archive_file(F.col("path"))
-    ids = F.transform(file_games(F.col("body")), lambda game: typed_member(game, "uuid"))
+    ids = F.transform(file_games(files), lambda game: typed_member(game, "uuid"))
     games = F.array_size("ids").cast("long")
     status = F.when(~is_read, "ignored").when(games > 0, "ok").when(games == 0, "empty")
     return files.withColumn("ids", F.when(is_read, ids)).select(
@@ -97,7 +112,7 @@ def schema_profile(files: DataFrame) -> DataFrame:
     shape is taken apart.
     """
     objects = files.where(is_archive_file(F.col("path"))).select(
-        "path", "modified_at", F.explode(file_games(F.col("body"), ALL_MEMBERS)).alias("members")
+        "path", "modified_at", F.explode(file_games(files, ALL_MEMBERS)).alias("members")
     )
     types = F.transform(F.map_values("members"), F.schema_of_variant)
     shape = F.sha2(F.to_json(F.array(F.map_keys("members"), types)), 256).alias("shape")
@@ -125,7 +140,9 @@ def _members_by_shape(examples: DataFrame) -> DataFrame:
     objects = examples.withColumn("member_path", F.lit(None).cast("string"))
     levels = []
     while not levels or not objects.isEmpty():
-        level = objects.select("shape", "member_path", F.explode("members")).select(
+        entries = objects.select("*", F.posexplode("members"))
+        from_end = F.array_position(F.reverse(F.map_keys("members")), F.col("key"))
+        level = entries.where(F.col("pos") + from_end == F.size("members")).select(
             "shape",
             F.concat_ws(".", "member_path", "key").alias("member_path"),
             json_type(F.col("value")).alias("json_type"),

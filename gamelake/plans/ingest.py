@@ -95,18 +95,9 @@ def ingest(plan: DataFrame, responses: DataFrame, layout: Layout) -> DataFrame:
         .select(*INGEST_LOG.names)
     )
 
-    zone = LandingZone(spark, layout.landing, layout.buckets)
     chosen = outcomes.where(F.col("outcome") == "landed")
-    # A run that stopped before logging may have left some or all games of these archives.
-    land = zone.replace if zone.holds_any(chosen) else zone.append
-    land(
-        lookup(answers, chosen.select("response_id"), ["response_id"], "left_semi").select(
-            *ARCHIVE_KEY,
-            "fetched_at",
-            F.lit(False).alias("refetched"),
-            F.posexplode(response_games(F.col("body"))).alias("position", "game"),
-        )
-    )
+    if not chosen.isEmpty():
+        _land(answers, chosen, LandingZone(spark, layout.landing, layout.buckets))
     outcomes.write.mode("append").parquet(layout.ingest_log)
     return outcomes
 
@@ -132,7 +123,7 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
     all_requests = F.sum("request_count").over(Window.partitionBy("day"))
     return (
-        responses.withColumn("games", F.when(is_ok, F.array_size(response_games(F.col("body")))))
+        responses.withColumn("games", F.when(is_ok, F.array_size(response_games(responses))))
         .groupBy(F.col("fetched_at").cast("date").alias("day"), outcome.alias("outcome"))
         .agg(
             F.count("response_id").alias("request_count"),
@@ -143,8 +134,21 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def _land(answers: DataFrame, chosen: DataFrame, zone: LandingZone) -> None:
+    # A run that stopped before logging may have landed these archives already.
+    land = zone.replace if zone.holds_any(chosen) else zone.append
+    land(
+        lookup(answers, chosen.select("response_id"), ["response_id"], "left_semi").select(
+            *ARCHIVE_KEY,
+            "fetched_at",
+            F.lit(False).alias("refetched"),
+            F.posexplode(response_games(answers)).alias("position", "game"),
+        )
+    )
+
+
 def _latest_usable(answers: DataFrame) -> DataFrame:
-    sized = answers.withColumn("game_count", F.array_size(response_games(F.col("body"))))
+    sized = answers.withColumn("game_count", F.array_size(response_games(answers)))
     answer = F.struct("fetched_at", "response_id", F.col("game_count").cast("long").alias("games"))
     return (
         sized.groupBy(*ARCHIVE_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.results import game_count
-from gamelake.operators.joins import Lookup, lookup
+from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.book import with_opening
@@ -47,19 +47,12 @@ def maintained_kpis(spark: SparkSession, layout: Layout) -> VersionedTable:
     return VersionedTable(spark, layout.maintained("kpis"), KPIS, buckets=layout.buckets)
 
 
-def replace_players(table: VersionedTable, players: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that ``table`` holds for the usernames in ``players``."""
-    table.update(
-        players, lambda stored: lookup(stored, players, ["username"], "left_anti").unionByName(rows)
-    )
-
-
 def refresh_silver(
     table: VersionedTable, raw: DataFrame, refetched: DataFrame, book: PrefixTree
 ) -> None:
     """Clean the games of refetched players again; their vanished games and time classes go."""
     games = silver_games(current_rows_of_affected(raw, refetched), book)
-    replace_players(table, affected_players(refetched), games)
+    table.replace(affected_players(refetched), games)
 
 
 def kpis_of_raw(raw: DataFrame, last_n: int = LAST_N) -> DataFrame:
@@ -72,7 +65,7 @@ def refresh_kpis(
 ) -> None:
     """Recompute refetched players' KPIs from all their games, as a removal lets older ones in."""
     fresh = kpis_of_raw(current_rows_of_affected(raw, refetched), last_n)
-    replace_players(table, affected_players(refetched), fresh)
+    table.replace(affected_players(refetched), fresh)
 
 
 def reclassify(table: VersionedTable, raw: DataFrame, book: PrefixTree) -> DataFrame:
@@ -83,11 +76,10 @@ def reclassify(table: VersionedTable, raw: DataFrame, book: PrefixTree) -> DataF
     changed = checkpointed(stored.join(classified, "row_id").where(F.col("old") != F.col("new")))
 
     def renamed(games: DataFrame) -> DataFrame:
-        current = F.coalesce("new", openings)
         joined = lookup(games, changed.select("row_id", "new"), ["row_id"])
-        return joined.withColumns({name: current[name] for name in OPENING.names})
+        return joined.withColumns({name: F.col("new")[name] for name in OPENING.names})
 
-    table.update(changed, renamed)
+    table.update(changed.select("username", "row_id").distinct(), renamed)
     both = [
         F.col(edition)[name].alias(f"{edition}_{name}")
         for edition in ("old", "new")
@@ -141,19 +133,20 @@ class MaintainedSummary:
         fetched = _archive_shares(
             latest_fetches(refetched).withColumnRenamed("fetched_at", "refetched_at"), book
         )
-
-        def swapped(stored: DataFrame) -> DataFrame:
-            shares = _at_grain(stored, "archive")
-            fresh = _newer_archives(fetched, shares)
-            way = Lookup.choose(shares, fresh, ARCHIVE_KEY)
-            added = way.join(fetched, fresh, ARCHIVE_KEY, "left_semi")
-            removed = way.join(shares, fresh, ARCHIVE_KEY, "left_semi")
-            kept = way.join(shares, fresh, ARCHIVE_KEY, "left_anti")
-            taken_out = removed.withColumn("game_count", -F.col("game_count"))
-            totals = add_summaries(_at_grain(stored, "player"), added, taken_out)
-            return _ledger(kept.unionByName(added), totals)
-
-        self._table.update(fetched, swapped)
+        shares = checkpointed(self._table.rows_of(fetched.select(*ARCHIVE_KEY).distinct()))
+        taken_out = shares.drop("grain").withColumn("game_count", -F.col("game_count"))
+        fresh = _newer_archives(fetched, shares)
+        changes = lookup(fetched.unionByName(taken_out), fresh, ARCHIVE_KEY, "left_semi")
+        changes = checkpointed(changes)
+
+        groups = changes.select(*SUMMARY_KEY).distinct()
+        totals = add_summaries(_at_grain(self._table.rows_of(groups), "player"), changes)
+        # A player's total is the ledger's row without an archive.
+        keys = changes.select(*SUMMARY_KEY, *ARCHIVE_MONTH).distinct()
+        self._table.replace(
+            keys.unionByName(groups, allowMissingColumns=True),
+            _ledger(changes.where(F.col("game_count") > 0), totals),
+        )
 
 
 def _archive_shares(raw: DataFrame, book: PrefixTree) -> DataFrame:

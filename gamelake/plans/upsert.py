@@ -14,13 +14,13 @@ from gamelake.operators.prefix import PrefixTree
 from gamelake.operators.ranking import descending, top_rows
 from gamelake.plans.layout import Layout
 from gamelake.plans.refetch import affected_players
-from gamelake.plans.refresh import replace_players
 from gamelake.plans.silver import COPY_ORDER, clean_games, silver_games
 from gamelake.schemas import BOOLEAN, INSTANT, INT, RATING_KEY, SILVER, TEXT, schema
 from gamelake.sources.tables import write_parquet
 from gamelake.sources.versioned import VersionedTable
 
 GAME_KEY = ["username", "game_id"]
+KEYED_TABLE = "keyed_games"
 KEYED_SILVER = schema(SILVER, fetched_at=INSTANT, action=TEXT)
 RATING_HISTORY = schema(
     username=TEXT,
@@ -34,7 +34,7 @@ RATING_HISTORY = schema(
 
 def keyed_silver(spark: SparkSession, layout: Layout) -> VersionedTable:
     """The keyed table. ``action`` says what merges did to a key: kept, updated or inserted."""
-    path = layout.maintained("keyed_games")
+    path = layout.maintained(KEYED_TABLE)
     return VersionedTable(spark, path, KEYED_SILVER, buckets=layout.buckets)
 
 
@@ -70,32 +70,22 @@ def merge_games(
     copy. So the outcome does not depend on how rows are ordered, batched or repeated. Rows without
     id are set aside, in a folder for each merge. A stream's ``batch_id`` is merged only once.
     """
-    incoming = _packed(_keyed_games(refetched, book), "new")
+    table = keyed_silver(refetched.sparkSession, layout)
     old, new, action = F.col("old"), F.col("new"), F.col("action")
-    is_later = _copy_rank(new) > _copy_rank(old)
-    replaces = new.isNotNull() & (old.isNull() | (action == "kept") | is_later)
-    outcome = F.when(old.isNull(), "inserted").when(replaces & (action == "kept"), "updated")
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return (
-            _packed(stored, "old", "action")
-            .join(incoming, GAME_KEY, "full")
-            .select(
-                F.when(replaces, new).otherwise(old).alias("game"),
-                outcome.otherwise(action).alias("action"),
-            )
-            .select("game.*", "action")
-        )
+    replaces = old.isNull() | (action == "kept") | (_copy_rank(new) > _copy_rank(old))
+    outcome = F.when(old.isNull(), "inserted").when(action == "kept", "updated").otherwise(action)
+
+    def merge() -> None:
+        incoming = checkpointed(_packed(_keyed_games(refetched, book), "new"))
+        stored = _packed(table.rows_of(incoming.select(*GAME_KEY)), "old", "action")
+        winners = incoming.join(stored, GAME_KEY, "left").where(replaces)
+        changed = checkpointed(winners.select("new.*", outcome.alias("action")))
+        table.replace(changed.select(*GAME_KEY), changed, batch_id)
 
-    table = keyed_silver(refetched.sparkSession, layout)
     merge_name = f"run-{uuid4().hex}" if batch_id is None else f"batch-{batch_id}"
     quarantine = f"{layout.quarantine('merged_without_id')}/merge={merge_name}"
     concurrently(
-        refetched.sparkSession,
-        [
-            lambda: table.update(refetched, merged, batch_id),
-            lambda: write_parquet(_without_id(refetched), quarantine),
-        ],
+        refetched.sparkSession, [merge, lambda: write_parquet(_without_id(refetched), quarantine)]
     )
 
 
@@ -136,7 +126,7 @@ def merge_rating_history(table: VersionedTable, raw: DataFrame, refetched: DataF
         refetched.withColumn("is_refetch", F.lit(True))
     )
     games = _latest_copies(clean_games(copies), ["is_refetch", *COPY_ORDER])
-    replace_players(table, players, rating_periods(games))
+    table.replace(players, rating_periods(games))
 
 
 def _without_id(raw: DataFrame) -> DataFrame:

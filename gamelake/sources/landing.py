@@ -1,19 +1,17 @@
 """Where fetched archives land: UTF-8 JSON lines, one per game.
 
 A folder for each archive would mean billions of tiny files. Archives are packed into
-``archive_year=/archive_month=/player_bucket=`` folders instead, so one archive is still found by
-opening one folder, and replaced by rewriting that folder alone.
+``archive_year=/archive_month=/player_bucket=`` folders instead, so one archive is still found
+without reading the others. Every landing is a layer of such folders (see ``layers``): it appears
+whole or not at all, and touches no file that is there already.
 """
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from gamelake.functions.archives import ALL_MEMBERS, DECLARED_MEMBERS, typed_game
-from gamelake.operators.joins import lookup
+from gamelake.functions.archives import DECLARED_MEMBERS, allow_repeated_members, typed_game
 from gamelake.operators.ordered import in_order, row_count
 from gamelake.schemas import (
     ARCHIVE,
@@ -25,7 +23,7 @@ from gamelake.schemas import (
     LONG,
     schema,
 )
-from gamelake.sources.files import Files
+from gamelake.sources.layers import Layers
 from gamelake.sources.tables import DEFAULT_BUCKETS
 
 LINE_HEAD = schema(ARCHIVE, position=LONG, fetched_at=INSTANT, refetched=BOOLEAN)
@@ -39,23 +37,19 @@ class LandingZone:
     Lines to land have the columns of ``LINE_HEAD`` and ``game``, a struct or map of the game's
     members. ``position`` is the game's place in its archive, from 0; lines that lack it are
     numbered by the columns in ``order``, and should be stored or cheap. The number of ``buckets``
-    is fixed when the zone is created.
+    is fixed by the first landing.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._spark = spark
-        self._root = root
-        files, layout = Files(spark, root), f"{root}/_layout.json"
-        if not files.exists(layout):
-            files.write_text(layout, json.dumps({"buckets": buckets}))
-        self._buckets = json.loads(files.read_text(layout))["buckets"]
+        allow_repeated_members(spark)
+        self._layers = Layers(spark, root, buckets)
 
     def games(self) -> DataFrame:
         """Every landed game: the columns of ``LINE_HEAD`` and the declared game members."""
         return self._typed(self._read())
 
     def archive(self, username: str, year: int, month: int) -> DataFrame:
-        """The ``games`` of one archive, read from its folder only."""
+        """The ``games`` of one archive, read from its own folders only."""
         wanted = (
             (F.col("archive_year") == year)
             & (F.col("archive_month") == month)
@@ -66,44 +60,34 @@ class LandingZone:
 
     def holds_any(self, archives: DataFrame) -> bool:
         """Whether one of ``archives`` has a game here."""
-        present = self._read().where(self._in_folders_of(archives)).select(*ARCHIVE_KEY)
+        if not self._layers.used_folders():
+            return False
+        month = F.concat_ws("/", *ARCHIVE_MONTH)
+        # The calendar bounds this list.
+        months = archives.agg(F.collect_set(month)).first()[0]
+        present = self._read().where(month.isin(months)).select(*ARCHIVE_KEY)
         return not archives.join(present.distinct(), ARCHIVE_KEY).isEmpty()
 
     def append(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
-        """Land archives that are not here yet. No existing file is touched."""
-        self._write(self._arranged(lines, order), "append")
+        """Land archives that are not here yet."""
+        self._layers.commit(self._writer(lines, order).json)
 
     def replace(self, lines: DataFrame, order: Sequence[str] = ()) -> None:
-        """Make ``lines`` the whole content of their archives; all other archives stay.
-
-        The other games in those folders lie together already, and are copied without a shuffle.
-        """
-        archives = lines.select(*ARCHIVE_KEY).distinct()
-        neighbours = self._read(ALL_MEMBERS).where(self._in_folders_of(archives))
-        kept = lookup(neighbours, archives, ARCHIVE_KEY, "left_anti", spread_by=["position"])
-        # As a map the new games line up with the kept ones, whatever members those have.
-        members = F.from_json(F.to_json("game", JSON_OPTIONS), ALL_MEMBERS)
-        new = self._arranged(lines, order).withColumn("game", members)
-        self._write(new.unionByName(kept), "overwrite")
+        """Make ``lines`` the whole content of their archives; all other archives stay."""
+        self._layers.commit(self._writer(lines, order).json, lines.select(*ARCHIVE_KEY).distinct())
 
     def _bucket(self, username: Column) -> Column:
-        return F.pmod(F.xxhash64(username), F.lit(self._buckets)).cast("int")
+        return F.pmod(F.xxhash64(username), F.lit(self._layers.manifest()["buckets"])).cast("int")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("player_bucket", self._bucket(F.col("username")))
 
-    def _read(self, members: DataType = DECLARED_MEMBERS) -> DataFrame:
-        declared = schema(LINE_HEAD, game=members, player_bucket=INT)
-        return self._spark.read.schema(declared).options(**JSON_OPTIONS).json(self._root)
+    def _read(self) -> DataFrame:
+        declared = schema(LINE_HEAD, game=DECLARED_MEMBERS, player_bucket=INT)
+        return self._layers.read(declared, "json", **JSON_OPTIONS)
 
-    def _in_folders_of(self, archives: DataFrame) -> Column:
-        folder = F.concat_ws("/", *FOLDER_KEY)
-        # At most one name per month and bucket.
-        touched = self._bucketed(archives).select(folder).distinct().collect()
-        return folder.isin([row[0] for row in touched])
-
-    def _arranged(self, lines: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The lines after one shuffle that keeps files few and still splits huge archives."""
+    def _writer(self, lines: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+        """Writes the lines after one shuffle that keeps files few and splits huge archives."""
         lines = self._bucketed(lines)
         if order:
             archives = in_order(lines, [*FOLDER_KEY, "username"], order).gathered_by(*FOLDER_KEY)
@@ -111,11 +95,8 @@ class LandingZone:
             lines = numbered.withColumn("position", F.col("number") - 1)
         else:
             lines = lines.hint("rebalance", *FOLDER_KEY)
-        return lines.select(*LINE_HEAD.names, "game", "player_bucket")
-
-    def _write(self, lines: DataFrame, mode: str) -> None:
-        writer = lines.write.mode(mode).options(**JSON_OPTIONS, partitionOverwriteMode="dynamic")
-        writer.partitionBy(*FOLDER_KEY).json(self._root)
+        lines = lines.select(*LINE_HEAD.names, "game", "player_bucket")
+        return lines.write.options(**JSON_OPTIONS).partitionBy(*FOLDER_KEY)
 
     @staticmethod
     def _typed(lines: DataFrame) -> DataFrame:

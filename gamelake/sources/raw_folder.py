@@ -5,12 +5,10 @@ That is the shape of the ``archive_files`` table, so every bronze job accepts ei
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.schemas import ARCHIVE_FILES
 from gamelake.sources.files import Files
-from gamelake.sources.tables import empty_table
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # By default a file stream ignores files a week older than the newest that it has seen.
@@ -21,27 +19,63 @@ WILDCARD = re.compile(r"[\\*?\[\]{}]")
 def read_raw_folder(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
     """All files below ``root``, or only those in a ``player``'s folder, with relative paths.
 
-    Spark does not list files without any bytes, nor names that begin with ``_`` or ``.``.
+    A player's name may begin with any character. Within a player's folder, names that begin with
+    ``_`` or ``.`` are hidden, as everywhere in Spark. A file without bytes has no ``modified_at``.
     """
-    folder = root if player is None else f"{root}/{player}"
-    if player is not None and not Files(spark, root).exists(folder):
-        return empty_table(spark, ARCHIVE_FILES)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_archive_files(reader.load(WILDCARD.sub(r"\\\g<0>", folder)), root)
+    found = _listed(spark, root, player)
+    found = found.unionByName(_without_bytes(found), allowMissingColumns=True)
+    return _as_archive_files(found, root)
 
 
 def stream_raw_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``read_raw_folder`` as a stream that delivers each file once, however old it is."""
+    """The files with bytes of ``read_raw_folder``, each delivered once, however old it is."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**ANY_FILE_AGE)
-    return _as_archive_files(reader.load(root), root)
+    return _as_archive_files(reader.load(_player_folders(root)), root)
+
+
+def empty_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``read_raw_folder`` that a stream cannot deliver."""
+    empty = _without_bytes(_listed(spark, root)).withColumn("modificationTime", F.lit(None))
+    return _as_archive_files(empty, root)
+
+
+def _player_folders(root: str, player: str | None = None) -> str:
+    """Spark hides a folder such as ``_bob`` when it comes across it, but not when it is given."""
+    return f"{_literal(root)}/{'*' if player is None else _literal(player)}"
+
+
+def _literal(path: str) -> str:
+    return WILDCARD.sub(r"\\\g<0>", path)
+
+
+def _listed(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
+    files = Files(spark, root)
+    if files.is_empty(root) or (player is not None and not files.exists(f"{root}/{player}")):
+        return spark.createDataFrame([], BINARY_FILE)
+    return spark.read.load(_player_folders(root, player), "binaryFile", recursiveFileLookup=True)
+
+
+def _without_bytes(found: DataFrame) -> DataFrame:
+    """The files that Spark's listing has and its scan passes over. No content is read for this."""
+    spark = found.sparkSession
+    java = spark.sparkContext._jvm
+    addresses = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(addresses, as_text)
+    path = _from_root(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))))
+    paths = DataFrame(listed.toDF(), spark).select(path.alias("path"))
+    return paths.subtract(found.select(_from_root("path"))).withColumn("content", F.lit(b""))
+
+
+def _from_root(address: Column | str) -> Column:
+    return F.regexp_replace(address, r"\A[^/:]+:(?://[^/]*)?", "")
 
 
 def _as_archive_files(found: DataFrame, root: str) -> DataFrame:
     root_path = Files(found.sparkSession, root).absolute(root).rstrip("/") + "/"
-    without_scheme = F.regexp_replace("path", r"\A[^/:]+:(?://[^/]*)?", "")
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return found.select(
-        F.substr(without_scheme, F.lit(len(root_path) + 1)).alias("path"),
+        F.substr(_from_root("path"), F.lit(len(root_path) + 1)).alias("path"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )

@@ -1,121 +1,137 @@
-"""A Parquet table that can be updated in part, all or nothing.
+"""A Parquet table whose updates write only what changed, all or nothing. See ``layers``."""
 
-Overwriting in place can stop halfway, and Spark's dynamic overwrite cannot empty a partition. So
-an update writes the buckets that it touches to a new folder and then publishes a small
-file that names each bucket's current folder. Until that file exists, readers see the old table.
-A table has one writer at a time.
-"""
-
-import json
-from collections.abc import Callable, Iterable, Sequence
-from uuid import uuid4
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamelake.operators.joins import Lookup, total_bytes
+from gamelake.schemas import LONG, schema
 from gamelake.sources.files import Files
-from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, empty_table, write_parquet
+from gamelake.sources.layers import Layers
+from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, write_parquet
 
 BUCKET = "bucket"
+TARGET_FILE_BYTES = 128 << 20
+
+
+class Compaction(NamedTuple):
+    """The files in use before and after, and the superseded folders that are left to delete."""
+
+    files_before: int
+    bytes_before: int
+    files_after: int
+    bytes_after: int
+    unused_folders: list[str]
 
 
 class VersionedTable:
-    """Rows of ``schema`` below ``root``, bucketed by a hash of the column ``bucket_by``.
+    """Rows of ``columns`` below ``root``, bucketed by a hash of the column ``bucket_by``.
 
-    The number of ``buckets`` is fixed by the first write.
+    The number of ``buckets`` is fixed by the first write. *Keys* are distinct rows of some of the
+    columns, ``bucket_by`` among them, in which null equals null; they should be stored or cheap.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType,
+        columns: StructType,
         *,
         bucket_by: str = "username",
         partition_by: Sequence[str] = (),
         buckets: int = DEFAULT_BUCKETS,
     ):
-        self._spark = spark
-        self._root = root
-        self._schema = schema
+        self._columns = columns
         self._bucket_by = bucket_by
         self._partition_by = partition_by
-        self._new_buckets = buckets
         self._files = Files(spark, root)
+        self._layers = Layers(spark, root, buckets)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
+        """An existing table, as its own manifest describes it."""
+        manifest = Layers(spark, root, DEFAULT_BUCKETS).manifest()
+        if "columns" not in manifest:
+            raise FileNotFoundError(f"there is no versioned table at {root}")
+        return cls(spark, root, StructType.fromJson(manifest["columns"]), **manifest["layout"])
 
     def exists(self) -> bool:
         """Whether a version has been published, even one without rows."""
-        return self._current()["number"] > 0
+        return self._layers.manifest()["number"] > 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later updates do not change the returned frame."""
-        version = self._current()
-        return self._read(version, version["folders"])
+        return self._bucketed_rows().drop(BUCKET)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. Only their buckets are read, and few keys need no shuffle."""
+        buckets, size = keys.agg(F.collect_set(self._bucket()), total_bytes(keys)).first()
+        rows = self._bucketed_rows().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        way = Lookup.choose(rows, keys, keys.columns, size)
+        return way.join(rows, keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self._current()
-        self._commit(version, rows, replaced=version["folders"])
+        self._commit(rows, alone=True)
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit(rows)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` all that the table holds for ``keys``. No stored row is read.
+
+        A stream's ``batch_id`` is published with the data, so a batch that comes again is skipped.
+        """
+        if batch_id is None:
+            self._commit(rows, replaced=keys)
+        elif batch_id > self._layers.manifest()["last_batch"]:
+            self._commit(rows, replaced=keys, last_batch=batch_id)
 
     def update(
-        self,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Replace the buckets that the rows of ``keys`` fall into by ``change`` of their rows.
+        """``replace`` the rows of ``keys`` by what ``change`` makes of them."""
+        self.replace(keys, change(self.rows_of(keys)), batch_id)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Rewrite the table as one layer in files of about ``target_bytes``, unless it is so.
 
-        ``change`` must pass on the rows that it has no business with. A stream's ``batch_id``
-        is published with the data, so a batch that is delivered again is skipped.
+        Once that is published, the superseded layers that this run wrote are deleted, so frames
+        read earlier must not be used any more. Those of earlier runs are only reported.
         """
-        version = self._current()
-        if batch_id is not None:
-            if batch_id <= version["last_batch"]:
-                return
-            version["last_batch"] = batch_id
-        numbers = keys.select(self._bucket(version)).distinct().collect()
-        touched = [f"{BUCKET}={row[BUCKET]}" for row in numbers]
-        if touched:
-            self._commit(version, change(self._read(version, touched)), replaced=touched)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that only older versions need. They can go once nobody reads those any more."""
-        used = set(self._current()["folders"].values())
-        names = self._files.names(self._root)
-        return [f"{self._root}/{n}" for n in names if n.startswith("write=") and n not in used]
-
-    def _current(self) -> dict:
-        names = self._files.names(f"{self._root}/_versions")
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
-            return {"number": 0, "buckets": self._new_buckets, "last_batch": -1, "folders": {}}
-        return json.loads(self._files.read_text(f"{self._root}/_versions/{published[-1]}"))
-
-    def _read(self, version: dict, buckets: Iterable[str]) -> DataFrame:
-        folders = version["folders"]
-        paths = [f"{self._root}/{folders[name]}/{name}" for name in buckets if name in folders]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._root)
-        return reader.parquet(*paths).select(*self._schema.names)
-
-    def _commit(self, version: dict, rows: DataFrame, replaced: Iterable[str]) -> None:
-        number = version["number"] + 1
-        folder = f"write=v{number}-{uuid4().hex}"
-        write_parquet(
-            rows.select(*self._schema.names, self._bucket(version)),
-            f"{self._root}/{folder}",
-            mode=WriteMode.FAIL_IF_EXISTS,
-            partition_by=[BUCKET, *self._partition_by],
-        )
-        names = self._files.names(f"{self._root}/{folder}")
-        kept = {name: version["folders"][name] for name in version["folders"].keys() - replaced}
-        folders = kept | {name: folder for name in names if name.startswith(BUCKET)}
-        self._files.write_text(
-            f"{self._root}/_versions/{number:012}.json",
-            json.dumps(version | {"number": number, "folders": folders}),
-        )
-
-    def _bucket(self, version: dict) -> Column:
-        return F.pmod(F.xxhash64(self._bucket_by), F.lit(version["buckets"])).alias(BUCKET)
+        before = self._usage()
+        if self._layers.manifest().get("compacted_to") != target_bytes:
+            order = [self._bucket(), *self._partition_by, self._bucket_by]
+            files = max(math.ceil(before[1] / target_bytes), 1)
+            rows = self.read().repartitionByRange(files, *order, F.xxhash64(*self._columns.names))
+            self._commit(rows, alone=True, compacted_to=target_bytes)
+        self._layers.remove_own_unused()
+        return Compaction(*before, *self._usage(), self._layers.unused_folders())
+
+    def _usage(self) -> tuple[int, int]:
+        sizes = (self._files.size(folder) for folder in self._layers.used_folders())
+        return len(self.read().inputFiles()), sum(sizes)
+
+    def _bucketed_rows(self) -> DataFrame:
+        return self._layers.read(schema(self._columns, **{BUCKET: LONG}), "parquet")
+
+    def _commit(self, rows: DataFrame, compacted_to: int | None = None, **how) -> None:
+        def write(folder: str) -> None:
+            write_parquet(
+                rows.select(*self._columns.names, self._bucket().alias(BUCKET)),
+                folder,
+                mode=WriteMode.FAIL_IF_EXISTS,
+                partition_by=[BUCKET, *self._partition_by],
+                rebalance=compacted_to is None,
+            )
+
+        layout = {"bucket_by": self._bucket_by, "partition_by": list(self._partition_by)}
+        columns = self._columns.jsonValue()
+        self._layers.commit(write, columns=columns, layout=layout, compacted_to=compacted_to, **how)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(self._layers.manifest()["buckets"]))

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamelake.functions.times import days, seconds_between
+from gamelake.functions.times import seconds_between
+from gamelake.schemas import LONG, schema
 from gamelake.sources.files import Files
 from gamelake.sources.raw_folder import ANY_FILE_AGE
-from gamelake.sources.tables import write_parquet
+from gamelake.sources.tables import WriteMode, empty_table, write_parquet
 
 REPLAY_BATCHES = 3
+MONTHS_PER_YEAR = 12
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
     """The rows of all files that arrive below ``folder``, as a stream."""
-    return spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(folder)
+    return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(folder)
 
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -28,18 +30,29 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def within_range_of(
-    history: DataFrame, batch: DataFrame, column: str, margin_days: int = 0
+def stored_with_history(
+    batch: DataFrame, batch_id: int, folder: str, instant: str, margin_days: int = 0
 ) -> DataFrame:
-    """The stored rows whose ``column`` lies in the time that a batch covers, plus a margin.
+    """File a stored batch by month, and return all rows of the months within its margin.
 
-    The bounds become literals, so the scan skips the files of other times by their statistics.
+    Only those months' folders are listed and read, however far apart they lie. The rows have their
+    ``batch`` id as one more column, and a batch that comes again replaces itself.
     """
-    kind = history.schema[column].dataType
-    instant = F.col(column).cast("timestamp_ntz")
-    bounds = F.min(instant) - days(margin_days), F.max(instant) + days(margin_days)
-    first, last = batch.agg(*(bound.cast(kind).cast("string") for bound in bounds)).first()
-    return history.where(F.col(column).between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
+
+    def month(shift_days: int) -> Column:
+        day = F.date_add(F.col(instant).cast("date"), shift_days)
+        return MONTHS_PER_YEAR * F.year(day) + F.month(day) - 1
+
+    spark, columns = batch.sparkSession, schema(batch.schema, batch=LONG)
+    filed = batch.withColumns({"month": month(0), "batch": F.lit(batch_id)})
+    write_parquet(filed, folder, mode=WriteMode.REPLACE_PARTITIONS, partition_by=["month", "batch"])
+    # The calendar bounds this list.
+    near = batch.select(F.explode(F.sequence(month(-margin_days), month(margin_days)))).distinct()
+    names = {f"month={row[0]}" for row in near.collect()} & set(Files(spark, folder).names(folder))
+    if not names:
+        return empty_table(spark, columns)
+    reader = spark.read.schema(columns).option("basePath", folder)
+    return reader.parquet(*(f"{folder}/{name}" for name in names)).select(*columns.names)
 
 
 def replay(

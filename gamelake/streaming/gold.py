@@ -1,19 +1,19 @@
 """Aggregates kept current from a stream of raw games.
 
 Archives can be months late, so no watermark could ever close a group. The state is therefore the
-result table itself rather than a state store: each batch is reduced, merged into the buckets that
-it touches, and committed together with its id. Each job returns its table as it is once all that
-has arrived is in.
+result table itself rather than a state store: each batch is reduced, merged with the stored rows
+that it concerns, and committed together with its id. Each job returns its table as it is once all
+that has arrived is in.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.functions.results import game_count, outcome_counts
-from gamelake.functions.times import days, from_epoch_seconds
+from gamelake.functions.times import days, from_epoch_seconds, plus_seconds
 from gamelake.operators.concurrent import concurrently
 from gamelake.operators.intervals import with_sessions
-from gamelake.operators.joins import Lookup
+from gamelake.operators.joins import lookup
 from gamelake.operators.lineage import checkpointed
 from gamelake.operators.ordered import in_order
 from gamelake.operators.prefix import PrefixTree
@@ -35,9 +35,9 @@ from gamelake.schemas import (
     TEXT,
     schema,
 )
-from gamelake.sources.tables import read_parquet, store, write_parquet
+from gamelake.sources.tables import write_parquet
 from gamelake.sources.versioned import VersionedTable
-from gamelake.streaming.feeds import drain, within_range_of
+from gamelake.streaming.feeds import drain, stored_with_history
 
 LATE_AFTER_DAYS = 35
 DAILY_ACTIVITY = schema(
@@ -55,7 +55,8 @@ def keep_summary(raw: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:
 
     def add(games: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(summary(games))
-        table.update(arrived, lambda stored: add_summaries(stored, arrived), batch_id)
+        groups = arrived.select(*SUMMARY_KEY)
+        table.update(groups, lambda stored: add_summaries(stored, arrived), batch_id)
 
     drain(silver_games(raw, book, keep=[]).select(*SUMMARY_KEY), f"{root}/checkpoint", add)
     return table.read()
@@ -67,13 +68,12 @@ def keep_kpis(raw: DataFrame, layout: Layout, last_n: int = LAST_N) -> DataFrame
     table = VersionedTable(spark, f"{root}/table", KPIS_WITH_STATE, buckets=layout.buckets)
 
     def add(games: DataFrame, batch_id: int) -> None:
-        games = checkpointed(games)
-        arrived = kpi_states(games, RATING_KEY, last_n)
+        arrived = checkpointed(kpi_states(checkpointed(games), RATING_KEY, last_n))
 
         def merged(stored: DataFrame) -> DataFrame:
             return with_kpis(merge_states(stored.select(*arrived.columns).union(arrived), last_n))
 
-        table.update(games, merged, batch_id)
+        table.update(arrived.select(*RATING_KEY), merged, batch_id)
 
     drain(clean_games(raw).select(*RATING_KEY, *KPI_ORDER), f"{root}/checkpoint", add)
     return table.read().select(*KPIS.names)
@@ -89,29 +89,25 @@ def keep_sessions(
     """
     root = layout.stream("sessions")
     table = VersionedTable(raw.sparkSession, f"{root}/table", SESSIONS, buckets=layout.buckets)
-    span = {"session_start": "start", "session_end": "end"}
 
     def add(games: DataFrame, batch_id: int) -> None:
-        # Copies of one game cannot be told apart by their order, so they become one piece.
         arrived = checkpointed(
             live_games(games)
             .groupBy("username", "date", "ended_at")
             .agg(game_count(), *outcome_counts(("win",)))
         )
-        players = arrived.select("username").distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            way = Lookup.choose(stored, players, ["username"])
-            pieces = way.join(stored, players, ["username"], "left_semi").union(arrived)
-            groups = in_order(pieces.withColumnsRenamed(span), ["username"], ["start", "end"])
-            sessions = (
-                with_sessions(groups, "start", "end", gap_seconds)
-                .groupBy("username", "session_start")
-                .agg(F.max("end"), F.sum("row_count"), F.sum("win_count"))
-            )
-            return way.join(stored, players, ["username"], "left_anti").union(sessions)
-
-        table.update(players, merged, batch_id)
+        reach = arrived.groupBy("username").agg(
+            plus_seconds(F.min("date"), F.lit(-gap_seconds)).alias("earliest"),
+            plus_seconds(F.max("ended_at"), F.lit(gap_seconds)).alias("latest"),
+        )
+        before = checkpointed(
+            lookup(table.rows_of(reach.select("username")), reach, ["username"])
+            .where("session_end >= earliest AND session_start <= latest")
+            .select(*SESSIONS.names)
+        )
+        after = checkpointed(_joined_sessions(before.union(arrived), gap_seconds))
+        gone = before.subtract(after).select("username", "session_start")
+        table.replace(gone, after.subtract(before), batch_id)
 
     columns = [*RATING_KEY, "date", "ended_at", "duration", "win_loss"]
     drain(clean_games(raw).select(*columns), f"{root}/checkpoint", add)
@@ -122,8 +118,8 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
     """Rows, games, players and late rows per day on which games ended, and time class.
 
     Counts of different games and players cannot be added up, so a few facts of every row are kept
-    and the days that a batch touches are counted again. Rows without a usable end time go to the
-    quarantine.
+    by month, and the days that a batch touches are counted again from their months alone. Rows
+    without a usable end time go to the quarantine.
     """
     spark, root = raw.sparkSession, layout.stream("daily_activity")
     # A few rows per day need no more than one bucket.
@@ -135,16 +131,12 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
     def recount(rows: DataFrame, batch_id: int) -> None:
         day = ended_at.cast("date").alias("day")
         facts = rows.select(day, clean_time_class(), "username", "uuid", is_late.alias("is_late"))
-        facts = store(facts.sortWithinPartitions("day"), f"{root}/facts/batch={batch_id}")
+        facts = checkpointed(facts)
         # The calendar bounds this table: the years 1 to 9999 have under four million days.
-        touched = F.broadcast(facts.select("day").distinct())
-        history = within_range_of(read_parquet(spark, f"{root}/facts", facts.schema), facts, "day")
-        recounted = _daily_activity(history.join(touched, "day", "left_semi"))
-        table.update(
-            facts,
-            lambda stored: stored.join(touched, "day", "left_anti").union(recounted),
-            batch_id,
-        )
+        touched = facts.select("day").distinct()
+        history = stored_with_history(facts, batch_id, f"{root}/facts", "day")
+        recounted = _daily_activity(history.join(F.broadcast(touched), "day", "left_semi"))
+        table.replace(touched, recounted, batch_id)
 
     def add(rows: DataFrame, batch_id: int) -> None:
         timed, untimed = rows.where(ended_at.isNotNull()), rows.where(ended_at.isNull())
@@ -160,6 +152,18 @@ def keep_daily_activity(raw: DataFrame, layout: Layout) -> DataFrame:
     return table.read()
 
 
+def _joined_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    totals = [
+        F.max("session_end").alias("session_end"),
+        *(F.sum(count).alias(count) for count in ("row_count", "win_count")),
+    ]
+    # Pieces that start together are in one sitting anyway. As one piece they have a total order.
+    starts = pieces.groupBy("username", F.col("session_start").alias("start")).agg(*totals)
+    groups = in_order(checkpointed(starts), ["username"], ["start"])
+    sessions = with_sessions(groups, "start", "session_end", gap_seconds)
+    return sessions.groupBy("username", "session_start").agg(*totals)
+
+
 def _daily_activity(facts: DataFrame) -> DataFrame:
     games = F.count_distinct("uuid") + F.count_if(F.col("uuid").isNull())
     return facts.groupBy("day", "time_class").agg(

@@ -9,8 +9,8 @@ from gamelake.operators.lineage import checkpointed
 from gamelake.plans.layout import Layout
 from gamelake.schemas import BOOLEAN, LONG, TEXT, schema
 from gamelake.sources.files import Files
-from gamelake.sources.tables import read_parquet, store, write_parquet
-from gamelake.streaming.feeds import drain, within_range_of
+from gamelake.sources.tables import read_parquet, write_parquet
+from gamelake.streaming.feeds import drain, stored_with_history
 
 MATCH_WITHIN_DAYS = 7
 MIRROR_PAIRS = schema(
@@ -37,9 +37,10 @@ def match_mirrors(raw: DataFrame, layout: Layout) -> DataFrame:
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        arrived = store(batch, f"{root}/copies/batch={batch_id}")
-        stored = read_parquet(spark, f"{root}/copies", schema(copies.schema, batch=LONG))
-        partners = within_range_of(stored, arrived, "fetched_at", MATCH_WITHIN_DAYS)
+        arrived = checkpointed(batch)
+        partners = stored_with_history(
+            arrived, batch_id, f"{root}/copies", "fetched_at", MATCH_WITHIN_DAYS
+        )
         pairs = _pairs(arrived, partners.withColumn("is_new", F.col("batch") == batch_id))
         write_parquet(pairs, f"{root}/pairs/batch={batch_id}")
 

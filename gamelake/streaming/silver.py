@@ -1,42 +1,53 @@
 """Streams into the silver layer. A job works through what has arrived, stops, and can be rerun."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gamelake.operators.concurrent import concurrently
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.prefix import PrefixTree
-from gamelake.plans.bronze import staged_games, unreadable_files
+from gamelake.plans.bronze import games_of, parsed_files, unreadable_of
 from gamelake.plans.layout import Layout
-from gamelake.plans.silver import silver_games
+from gamelake.plans.silver import silver_games, write_silver
 from gamelake.plans.upsert import keyed_silver, merge_games
-from gamelake.sources.tables import read_parquet
+from gamelake.sources.files import Files
+from gamelake.sources.raw_folder import empty_raw_files, stream_raw_folder
+from gamelake.sources.tables import read_parquet, write_parquet
 from gamelake.streaming.feeds import drain
 
+QUARANTINE = "streamed_files"
+
 
 def append_staged_games(files: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:
     """Append the games of newly arrived files to a silver table, and return that table.
 
-    Unreadable files are appended to a quarantine. Both are file sinks, whose commit logs make
-    sure that every file counts exactly once.
+    Unreadable files go to a quarantine. A batch is parsed once and writes to folders named after
+    its id, so running it again replaces what it wrote before.
     """
-    root = layout.stream("staged_games")
-    games = silver_games(staged_games(files), book, keep=["path", "position"])
-    sinks = {
-        "games": (games.writeStream.partitionBy("time_class"), f"{root}/games"),
-        "quarantine": (unreadable_files(files).writeStream, layout.quarantine("streamed_files")),
-    }
-    queries = [
-        writer.format("parquet")
-        .options(compression="snappy", checkpointLocation=f"{root}/checkpoint/{name}")
-        .trigger(availableNow=True)
-        .start(path)
-        for name, (writer, path) in sinks.items()
-    ]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    return read_parquet(files.sparkSession, f"{root}/games", games.schema)
+    spark, root = files.sparkSession, layout.stream("staged_games")
+    Files(spark, root).make_folder(f"{root}/games")
+
+    def cleaned(parsed: DataFrame) -> DataFrame:
+        return silver_games(games_of(parsed), book, keep=["path", "position"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parsed, name = checkpointed(parsed_files(batch)), f"batch={batch_id}"
+        writes = [
+            lambda: write_silver(cleaned(parsed), f"{root}/games/{name}"),
+            lambda: write_parquet(unreadable_of(parsed), f"{layout.quarantine(QUARANTINE)}/{name}"),
+        ]
+        concurrently(spark, writes)
+
+    drain(files, f"{root}/checkpoint", add)
+    return read_parquet(spark, f"{root}/games", cleaned(parsed_files(files)).schema)
+
+
+def follow_raw_folder(
+    spark: SparkSession, raw_dir: str, book: PrefixTree, layout: Layout
+) -> DataFrame:
+    """``append_staged_games`` for a real folder. Its files without bytes are quarantined too."""
+    games = append_staged_games(stream_raw_folder(spark, raw_dir), book, layout)
+    write_parquet(empty_raw_files(spark, raw_dir), f"{layout.quarantine(QUARANTINE)}/batch=-1")
+    return games
 
 
 def merge_refetched_games(refetched: DataFrame, book: PrefixTree, layout: Layout) -> DataFrame:

@@ -47,19 +47,39 @@ def test_only_a_padded_month_folder_stages_a_month(spark):
     assert evaluated(spark, addresses.staged_month, paths) == [date(2024, 5, 1), None, None, None]
 
 
+def parsed(spark, parse, bodies, finish=F.array_size):
+    rows = spark.newSession().createDataFrame(list(enumerate(bodies)), "place int, body string")
+    return [row[1] for row in sorted(rows.select("place", finish(parse(rows))).collect())]
+
+
+def typed(games):
+    return F.transform(games, lambda game: F.struct(*archives.typed_game(game)))
+
+
 def test_a_file_is_readable_only_as_one_array_of_objects(spark):
     broken = ["", "null", "{}", "[1]", "[{}, null]", "[{}] x", "[{}][]", '[{"a": 1', "[{'a': 1}]"]
-    sizes = evaluated(spark, lambda body: F.array_size(archives.file_games(body)), broken)
-    assert sizes == [None] * len(broken)
-    bodies = ["[]", " [{}]\n"]
-    sizes = evaluated(spark, lambda body: F.array_size(archives.file_games(body)), bodies)
-    assert sizes == [0, 1]
+    assert parsed(spark, archives.file_games, broken) == [None] * len(broken)
+    assert parsed(spark, archives.file_games, ["[]", " [{}]\n"]) == [0, 1]
+
+
+def test_text_after_the_value_is_noticed_even_if_it_continues_the_json(spark):
+    tails = [',"x":1', ',"x":[]', ',"x":null', ',"body":null', "}}", '},"parts":{"body":null']
+    for parse, value in (
+        (archives.file_games, "[{}]"), (archives.response_games, '{"games":[{}]}')
+    ):
+        assert parsed(spark, parse, [value + tail for tail in tails]) == [None] * len(tails)
+
+
+def test_the_last_value_of_a_repeated_member_wins(spark):
+    body = '[{"uuid":"x","uuid":"a"},{"uuid":"b","white":{"rating":1,"rating":2}}]'
+    [(first, second)] = parsed(spark, archives.file_games, [body], typed)
+    assert (first.uuid, second.white.rating) == ("a", 2)
+    assert parsed(spark, archives.response_games, [f'{{"games":[],"games":{body}}}']) == [2]
 
 
 def test_an_answer_without_games_is_an_empty_month(spark):
     bodies = ["{}", '{"games": [{}, {}]}', '{"games": null}', '{"games": 3}', "[]", '{"games', None]
-    sizes = evaluated(spark, lambda body: F.array_size(archives.response_games(body)), bodies)
-    assert sizes == [0, 2, None, None, None, None, None]
+    assert parsed(spark, archives.response_games, bodies) == [0, 2, None, None, None, None, None]
 
 
 def test_a_value_of_the_wrong_type_nulls_only_itself(spark):
@@ -67,8 +87,6 @@ def test_a_value_of_the_wrong_type_nulls_only_itself(spark):
         '[{"uuid": 7, "rules": "\\u00e9",'
         ' "white": {"rating": "high", "result": "win"}, "black": 1}]'
     )
-    [game] = evaluated(
-        spark, lambda text: F.struct(*archives.typed_game(archives.file_games(text)[0])), [body]
-    )
-    assert (game["uuid"], game["rules"], game["black"]) == (None, "é", None)
-    assert game["white"] == {"username": None, "rating": None, "result": "win"}
+    [[game]] = parsed(spark, archives.file_games, [body], typed)
+    assert (game.uuid, game.rules, game.black) == (None, "é", None)
+    assert game.white.asDict() == {"username": None, "rating": None, "result": "win"}

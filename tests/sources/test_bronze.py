@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from gamelake.plans import bronze, refetch
+from gamelake.sources.files import Files
 from gamelake.sources.landing import LandingZone
 from gamelake.sources.raw_folder import read_raw_folder
 from tests.support.compare import assert_same_rows, plan_of, tuples
@@ -37,6 +40,19 @@ def test_a_real_folder_tree_reads_like_the_table(spark, tmp_path):
     assert_same_rows(found, frame(spark, "archive_files", FILES))
 
 
+def test_no_player_is_hidden_and_no_empty_file_is_lost(spark, tmp_path):
+    hidden = [archive_file(f"{name}/2024/01/games.json", [{}]) for name in ("_bob", ".eve")]
+    empty = [archive_file(f"{name}/2024/02/games.json", "") for name in ("_bob", "zoë +b%20")]
+    root = write_files(tmp_path / "raw", [*FILES, *hidden, *empty])
+    table = frame(spark, "archive_files", [*FILES, *hidden, *empty])
+    assert_same_rows(bronze.file_audit(read_raw_folder(spark, root)), bronze.file_audit(table))
+    assert read_raw_folder(spark, root, "_bob").count() == 2
+
+
+def test_an_empty_raw_folder_has_no_files(spark, tmp_path):
+    assert read_raw_folder(spark, str(tmp_path)).isEmpty()
+
+
 def test_one_players_files_are_read_without_listing_the_others(spark, tmp_path):
     own = archive_file("a*[n]/2024/03/games.json", "[]")
     root = write_files(tmp_path / "raw", [*FILES, own])
@@ -49,8 +65,7 @@ def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
     zone = LandingZone(spark, layout.landing, buckets=1)
     first = [raw_game(1), raw_game(2), raw_game(3, "bob", pgn="♞"), raw_game(4, archive_month=4)]
     refetch.land_games(frame(spark, "raw_games", first), zone)
-    april = Path(layout.landing, "archive_year=2024", "archive_month=4")
-    untouched = file_states(april)
+    untouched = file_states(layout.landing)
 
     for _ in range(2):
         refetch.land_refetched(frame(spark, "raw_games", [raw_game(9, pgn="")] * 2), zone)
@@ -60,10 +75,25 @@ def test_landing_again_replaces_one_archive_and_keeps_the_rest(spark, layout):
             ("ann", 4, 0, "game-4", False),
             ("bob", 3, 0, "game-3", False),
         ]
-    assert file_states(april) == untouched
+    assert untouched.items() <= file_states(layout.landing).items()
     assert any("♞" in file.read_text("utf-8") for file in Path(layout.landing).rglob("part-*.json"))
 
 
+def test_a_landing_that_dies_before_it_is_published_changes_nothing(spark, layout, monkeypatch):
+    def die(*_):
+        raise OSError("the application is gone")
+
+    zone = LandingZone(spark, layout.landing, buckets=1)
+    refetch.land_games(frame(spark, "raw_games", [raw_game(1), raw_game(2, "bob")]), zone)
+    again = frame(spark, "raw_games", [raw_game(9)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(Files, "move", die)
+        refetch.land_refetched(again, zone)
+    assert tuples(zone.games(), "uuid") == [("game-1",), ("game-2",)]
+    refetch.land_refetched(again, zone)
+    assert tuples(zone.games(), "uuid") == [("game-2",), ("game-9",)]
+
+
 def test_a_name_that_looks_like_json_is_replaced_like_any_other(either_spark, layout):
     zone = LandingZone(either_spark, layout.landing, buckets=1)
     names = ['a,"position":1}\\', "a,", "007", "null", ""]

@@ -1,4 +1,4 @@
-from pathlib import Path
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +9,7 @@ from gamelake.schemas import LONG, TEXT, schema
 from gamelake.sources.tables import WriteMode, has_parquet_data, read_parquet, write_parquet
 from gamelake.sources.versioned import VersionedTable
 from tests.support.compare import tuples
-from tests.support.games import file_states
+from tests.support.games import file_states, row_files
 
 SCORES = schema(username=TEXT, points=LONG)
 
@@ -59,14 +59,15 @@ class TestVersionedTable:
     @staticmethod
     def add_point(spark, table, batch_id=None):
         point = scores(spark, ("player3", 1))
-        table.update(point, lambda stored: stored.union(point), batch_id)
+        table.update(point.select("username"), lambda stored: stored.union(point), batch_id)
 
-    def test_an_update_rewrites_only_its_bucket(self, spark, table):
-        before = table.read()
+    def test_an_update_writes_only_the_rows_of_its_keys(self, spark, table, tmp_path):
+        before, files = table.read(), file_states(tmp_path)
         self.add_point(spark, table)
         assert (before.count(), table.read().count()) == (20, 21)
-        rewritten = set(table.read().inputFiles()) - set(before.inputFiles())
-        assert len({Path(name).parent for name in rewritten}) == 1
+        assert files.items() <= file_states(tmp_path).items()
+        [written] = row_files(table.read()) - row_files(before)
+        assert tuples(spark.read.parquet(written)) == [("player3", 1)] * 2
 
     def test_a_failed_update_leaves_the_old_table(self, table):
         before = tuples(table.read())
@@ -83,11 +84,42 @@ class TestVersionedTable:
     def test_an_update_can_empty_the_table(self, table):
         table.update(table.read(), lambda stored: stored.limit(0))
         assert tuples(table.read()) == []
-        assert len(table.unused_folders()) == 2
+        assert table.compact().files_after == 0
 
     def test_the_first_number_of_buckets_stays(self, spark, table, tmp_path):
-        reopened = VersionedTable(spark, str(tmp_path), SCORES, buckets=3)
-        reopened.update(
-            scores(spark, ("player3", 0)), lambda stored: stored.where("username != 'player3'")
-        )
-        assert table.read().count() == 19
+        self.add_point(spark, VersionedTable(spark, str(tmp_path), SCORES, buckets=3))
+        assert table.read().count() == 21
+
+    def test_null_keys_and_keys_of_different_columns(self, either_spark, tmp_path):
+        table = VersionedTable(either_spark, str(tmp_path), SCORES, buckets=2)
+        table.overwrite(scores(either_spark, (None, 1), *(("ann", n) for n in range(20))))
+        table.replace(scores(either_spark, (None, 1), ("ann", 2)), scores(either_spark, (None, 5)))
+        ann = scores(either_spark, ("ann", 2))
+        table.replace(ann.select("username"), ann)
+        assert tuples(table.read()) == [(None, 5), ("ann", 2)]
+
+    def test_compaction_keeps_the_rows_and_nothing_else(self, spark, table, tmp_path):
+        for _ in range(2):
+            self.add_point(spark, table)
+        before = tuples(table.read())
+        report = VersionedTable.open(spark, str(tmp_path)).compact()
+        assert tuples(table.read()) == before
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 22
+        assert report.files_before > report.files_after == len(list(tmp_path.glob("*/bucket=*")))
+        assert report.unused_folders == []
+
+        files = file_states(tmp_path)
+        table.compact()
+        assert file_states(tmp_path) == files
+        self.add_point(spark, table)
+        assert table.read().count() == 23
+
+    def test_compaction_only_reports_the_folders_of_other_runs(
+        self, spark, table, tmp_path_factory, tmp_path
+    ):
+        copy = shutil.copytree(tmp_path, tmp_path_factory.mktemp("other") / "table")
+        files = file_states(copy)
+        report = VersionedTable.open(spark, str(copy)).compact(target_bytes=500)
+        assert files.items() <= file_states(copy).items()
+        assert len(report.unused_folders) == 1
+        assert report.files_after > report.files_before

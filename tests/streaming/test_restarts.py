@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gamelake.schemas import RAW_GAMES
-from gamelake.sources.raw_folder import stream_raw_folder
 from gamelake.streaming import feeds, gold, mirrors, silver
 from tests.support.compare import tuples
 from tests.support.games import FETCHED, archive_file, game_object, raw_game, write_files
@@ -85,8 +84,8 @@ def test_rows_without_an_end_time_are_quarantined(spark, deliver, layout):
 
 def test_each_file_of_a_real_folder_is_processed_once(spark, book, layout, tmp_path):
     def run(*files: dict):
-        stream = stream_raw_folder(spark, write_files(tmp_path / "raw", list(files)))
-        return tuples(silver.append_staged_games(stream, book, layout), "username", "game_id")
+        root = write_files(tmp_path / "raw", list(files))
+        return tuples(silver.follow_raw_folder(spark, root, book, layout), "username", "game_id")
 
     first = archive_file("ann/2024/03/games.json", [game_object(raw_game(1))])
     old = archive_file("007/2020/01/games.json", [game_object(raw_game(2))])
@@ -95,5 +94,26 @@ def test_each_file_of_a_real_folder_is_processed_once(spark, book, layout, tmp_p
     assert run(first, archive_file("ann/2024/04/games.json", "[{")) == [("ann", "game-1")]
     assert run() == [("ann", "game-1")]
     assert run(old) == [("007", "game-2"), ("ann", "game-1")]
-    quarantined = spark.read.parquet(layout.quarantine("streamed_files"))
-    assert tuples(quarantined, "path") == [("ann/2024/04/games.json",)]
+    hidden = archive_file("_bob/2024/03/games.json", [game_object(raw_game(3))])
+    assert ("_bob", "game-3") in run(hidden, archive_file("_bob/2024/04/games.json", ""))
+    quarantined = tuples(spark.read.parquet(layout.quarantine("streamed_files")), "path")
+    assert quarantined == [("_bob/2024/04/games.json",), ("ann/2024/04/games.json",)]
+
+
+def test_a_file_batch_repeated_after_a_stop_counts_once(
+    spark, stop_after_writing, book, layout, tmp_path
+):
+    root = write_files(tmp_path / "raw", [archive_file("ann/games.json", [{"uuid": "a"}])])
+    stop_after_writing(lambda: silver.follow_raw_folder(spark, root, book, layout))
+    assert tuples(silver.follow_raw_folder(spark, root, book, layout), "game_id") == [("a",)]
+
+
+def test_a_batch_reads_only_the_months_that_it_touches(spark, tmp_path):
+    def history(batch_id: int, *days: str):
+        batch = spark.createDataFrame([[datetime.date.fromisoformat(day)] for day in days], ["day"])
+        return feeds.stored_with_history(batch, batch_id, str(tmp_path), "day")
+
+    history(0, "1970-01-02", "2023-06-01", "2024-02-29", "2024-03-01")
+    read = history(1, "1970-01-01", "2024-03-31")
+    assert [batch for _, batch in tuples(read)] == [1, 0, 0, 1]
+    assert len({name.split("/")[-3] for name in read.inputFiles()}) == 2

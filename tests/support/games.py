@@ -110,6 +110,11 @@ def write_files(folder: Path, files: list[dict]) -> str:
     return str(folder)
 
 
+def row_files(rows: DataFrame) -> set[str]:
+    """The files from which a versioned table reads its rows, as opposed to its replaced keys."""
+    return {name for name in rows.inputFiles() if "/bucket=" in name}
+
+
 def file_states(folder: Path | str) -> dict[Path, int]:
     """When each file below ``folder`` was last written, but for Spark's empty success markers."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -10,18 +10,19 @@ from gamelake.plans.backfill import Backfill
 from gamelake.plans.layout import Layout
 from gamelake.plans.maintain import refresh_all
 from gamelake.plans.run import run_all
-from gamelake.plans.upsert import load_games_once
+from gamelake.plans.upsert import keyed_silver, load_games_once
+from gamelake.plans.warehouse import Warehouse
 from gamelake.queries import inputs
 from gamelake.queries.catalogue import jobs
 from gamelake.schemas import GOLD_TABLES, RAW_GAMES
 from gamelake.session import session_builder
 from gamelake.settings import load_settings
-from gamelake.sources.raw_folder import stream_raw_folder
+from gamelake.sources.files import Files
 from gamelake.sources.tables import DEFAULT_BUCKETS, WriteMode, buckets_for_input, write_parquet
+from gamelake.sources.versioned import TARGET_FILE_BYTES, VersionedTable
 from gamelake.streaming import feeds, gold, mirrors, silver
 
 CLASSIFYING_STREAMS = {
-    "staged_games": silver.append_staged_games,
     "refetched_games": silver.merge_refetched_games,
     "summary": gold.keep_summary,
 }
@@ -73,26 +74,47 @@ def _stream(name: str, feed: str, data_dir: str, lake_dir: str, buckets: int) ->
     """Bring a table up to date with what has arrived in a folder since the last time."""
     spark, layout = _session(), Layout(lake_dir, buckets=buckets)
     if name == "staged_games":
-        arriving = stream_raw_folder(spark, feed)
-    else:
-        arriving = feeds.read_feed(spark, feed, RAW_GAMES)
-    if name in CLASSIFYING_STREAMS:
+        table = silver.follow_raw_folder(spark, feed, inputs.book(spark, data_dir), layout)
+    elif name in CLASSIFYING_STREAMS:
         book = inputs.book(spark, data_dir)
         if name == "refetched_games":
             load_games_once(inputs.raw_texts(spark, data_dir), book, layout)
-        table = CLASSIFYING_STREAMS[name](arriving, book, layout)
+        table = CLASSIFYING_STREAMS[name](feeds.read_feed(spark, feed, RAW_GAMES), book, layout)
     else:
-        table = OTHER_STREAMS[name](arriving, layout)
+        table = OTHER_STREAMS[name](feeds.read_feed(spark, feed, RAW_GAMES), layout)
     print(f"{name} has {table.count()} rows")
 
 
-def _job(name: str, data_dir: str, output: str | None) -> None:
+def _compact(table: str, target_mb: int) -> None:
+    """Rewrite a maintained or streamed table without its replaced rows, in few files."""
+    report = VersionedTable.open(_session(), table.rstrip("/")).compact(target_mb << 20)
+    print(f"before: {report.files_before} files, {report.bytes_before} bytes")
+    print(f"after: {report.files_after} files, {report.bytes_after} bytes")
+    for folder in report.unused_folders:
+        print(f"unused: {folder}")
+
+
+def _warehouse(lake_dir: str) -> None:
+    """Load the keyed games that refreshes and streams maintain into facts and dimensions."""
+    spark, layout = _session(), Layout(lake_dir)
+    Warehouse(spark, layout).load(keyed_silver(spark, layout).read())
+
+
+def _job(name: str, data_dir: str, lake_dir: str | None, output: str | None) -> None:
     """Run one ready-made job."""
-    result = jobs()[name](_session(), data_dir)
+    spark = _session().newSession()
+    lake_dir = lake_dir or inputs.lake_dir(spark)
+    files = Files(spark, lake_dir)
+    if files.names(lake_dir):
+        raise SystemExit(f"gamelake: a job starts from nothing, but {lake_dir} is not empty")
+    spark.conf.set(inputs.LAKE_SETTING, lake_dir)
+    result = jobs()[name](spark, data_dir)
     if output:
         write_parquet(result, output, mode=WriteMode.FAIL_IF_EXISTS)
     else:
         result.show()
+    if files.names(lake_dir):
+        print(f"its tables and files are in {lake_dir}")
 
 
 def _list() -> None:
@@ -120,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", help="TOML file of settings, which the other options override")
     for option in ("--data-dir", "--lake-dir"):
         run.add_argument(option, help=FOLDER_OPTIONS[option])
+    run.add_argument("--raw-dir", help="folder tree of games.json files; enough without --data-dir")
+    run.add_argument("--openings-file", help="the opening book as a CSV file")
     run.add_argument("--username", help="run for this player alone")
     run.add_argument(
         "--all-archives", action="store_true", default=None, help="fetch beyond the last year"
@@ -132,13 +156,22 @@ def _parser() -> argparse.ArgumentParser:
     add_command("refresh", _refresh, "--data-dir", "--lake-dir")
 
     stream = add_command("stream", _stream, "--feed", "--data-dir", "--lake-dir")
-    stream.add_argument("name", choices=[*CLASSIFYING_STREAMS, *OTHER_STREAMS])
+    stream.add_argument("name", choices=["staged_games", *CLASSIFYING_STREAMS, *OTHER_STREAMS])
     stream.add_argument(
         "--buckets", type=int, default=DEFAULT_BUCKETS, help="parts of the table, if it is new"
     )
 
+    compact = add_command("compact", _compact)
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument(
+        "--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the size of its new files"
+    )
+
+    add_command("warehouse", _warehouse, "--lake-dir")
+
     job = add_command("job", _job, "--data-dir")
     job.add_argument("name", choices=jobs(), metavar="name", help="as shown by the list command")
+    job.add_argument("--lake-dir", help="new folder for the tables and files that the job makes")
     job.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
 
     add_command("list", _list)

@@ -47,6 +47,9 @@ class Layout:
         """A table that is updated in part, as opposed to being rebuilt by every run."""
         return f"{self.root}/maintained/{self._name(table)}"
 
+    def warehouse(self, table: str) -> str:
+        return f"{self.root}/warehouse/{self._name(table)}"
+
     def stream(self, job: str) -> str:
         """The checkpoint and the output of a streaming job."""
         return f"{self.root}/streams/{self._name(job)}"

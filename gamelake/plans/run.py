@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from gamelake.functions.addresses import archive_path
 from gamelake.operators.concurrent import concurrently
-from gamelake.operators.joins import Lookup
+from gamelake.operators.joins import lookup
+from gamelake.operators.lineage import checkpointed
 from gamelake.operators.prefix import PrefixTree
 from gamelake.plans.book import opening_book
-from gamelake.plans.bronze import staged_games, unreadable_files
+from gamelake.plans.bronze import games_of, parsed_files, unreadable_of
 from gamelake.plans.export import export_gold, export_silver
 from gamelake.plans.gold import build_gold
 from gamelake.plans.ingest import WHOLE_HISTORY, fetch_plan, ingest, staged_archives
 from gamelake.plans.layout import Layout
 from gamelake.plans.silver import silver_games, write_silver
-from gamelake.schemas import GAME
+from gamelake.schemas import GAME, TEXT_LINES
 from gamelake.settings import Settings
 from gamelake.sources.book_csv import read_lines, scan_book
 from gamelake.sources.landing import LandingZone
 from gamelake.sources.raw_folder import read_raw_folder
 from gamelake.sources.tables import (
     buckets_for_input,
+    empty_table,
     read_input,
     read_input_for_parsing,
     read_parquet,
@@ -35,38 +37,45 @@ def run_all(spark: SparkSession, settings: Settings) -> Layout:
     """Land missing archives, rebuild silver and gold from all staged games, and export gold.
 
     Failed archives go to the ingest log and unreadable files to the quarantine; neither stops the
-    run. Returns where everything lies.
+    run. Without a ``data_dir`` nothing is landed, and only the raw folder counts. Returns where
+    everything lies.
     """
+    files = _archive_files(spark, settings)
+    if settings.data_dir is None:
+        return run_files(files, _book_text(spark, settings), settings)
+
     buckets = buckets_for_input(spark, settings.data_dir, "raw_games")
     layout = Layout(settings.lake_dir, settings.username, buckets)
-    tracked, files = _tracked_players(spark, settings), _archive_files(spark, settings)
+    tracked = _tracked_players(spark, settings)
     raw, listing, responses = (
         _own_rows(read_input(spark, settings.data_dir, name), settings.username)
         for name in ("raw_games", "archive_listing", "archive_responses")
     )
 
+    def book() -> PrefixTree:
+        if settings.openings_file:
+            return _book_of_text(_book_text(spark, settings), layout)
+        return opening_book(read_input(spark, settings.data_dir, "opening_lines"))
+
     plan = fetch_plan(tracked, listing, staged_archives(files, raw), settings.now)
-    book, _, _ = concurrently(
+    openings, staged, _ = concurrently(
         spark,
-        [
-            lambda: opening_book(_book_lines(spark, settings, layout)),
-            lambda: ingest(plan, responses, layout),
-            lambda: write_parquet(unreadable_files(files), layout.quarantine("unreadable_files")),
-        ],
+        [book, lambda: _readable_games(files, layout), lambda: ingest(plan, responses, layout)],
     )
-
-    games = _all_games(spark, settings, files, LandingZone(spark, layout.landing))
-    silver = silver_games(games, book, PROVENANCE, settings.ignore_case)
+    games = _all_games(spark, settings, staged, LandingZone(spark, layout.landing))
     players = tracked.select("username").distinct()
-    # Hot players are looked for among the raw games, so that no game is classified twice.
-    way = Lookup.choose(games, players, ["username"])
-    write_silver(way.join(silver, players, ["username"], "inner", PROVENANCE), layout.silver)
-    if settings.silver_csv:
-        stored = read_parquet(spark, layout.silver, silver.schema)
-        export_silver(stored, PROVENANCE, layout.silver_csv)
+    _build(lookup(games, players, ["username"], "inner", PROVENANCE), openings, layout, settings)
+    return layout
 
-    build_gold(spark, layout, last_n=settings.last_n, time_classes=settings.time_classes)
-    export_gold(spark, layout)
+
+def run_files(files: DataFrame, book_text: DataFrame, settings: Settings) -> Layout:
+    """Build and export silver and gold from nothing but raw files and the lines of a CSV book."""
+    layout = Layout(settings.lake_dir, settings.username)
+    book, games = concurrently(
+        files.sparkSession,
+        [lambda: _book_of_text(book_text, layout), lambda: _readable_games(files, layout)],
+    )
+    _build(games.withColumn("source", F.lit("file")), book, layout, settings)
     return layout
 
 
@@ -94,24 +103,43 @@ def _tracked_players(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def _archive_files(spark: SparkSession, settings: Settings) -> DataFrame:
     if settings.raw_dir:
-        files = read_raw_folder(spark, settings.raw_dir, settings.username)
-    else:
-        files = read_input_for_parsing(spark, settings.data_dir, "archive_files")
-    if settings.username is None:
-        return files
-    return files.where(F.col("path").startswith(f"{settings.username}/"))
-
-
-def _book_lines(spark: SparkSession, settings: Settings, layout: Layout) -> DataFrame:
-    if not settings.openings_file:
-        return read_input(spark, settings.data_dir, "opening_lines")
-    scan = scan_book(read_lines(spark, settings.openings_file))
+        return read_raw_folder(spark, settings.raw_dir, settings.username)
+    return read_input_for_parsing(spark, settings.data_dir, "archive_files")
+
+
+def _readable_games(files: DataFrame, layout: Layout) -> DataFrame:
+    """The games in the files of the layout's player or players. The other files are reported."""
+    if layout.player is not None:
+        files = files.where(F.col("path").startswith(f"{layout.player}/"))
+    parsed = checkpointed(parsed_files(files))
+    write_parquet(unreadable_of(parsed), layout.quarantine("unreadable_files"))
+    return games_of(parsed)
+
+
+def _book_text(spark: SparkSession, settings: Settings) -> DataFrame:
+    if settings.openings_file:
+        return read_lines(spark, settings.openings_file)
+    return empty_table(spark, TEXT_LINES)
+
+
+def _book_of_text(lines: DataFrame, layout: Layout) -> PrefixTree:
+    scan = scan_book(lines)
     write_parquet(scan.malformed, layout.quarantine("book_lines"))
-    return scan.records
+    return opening_book(scan.records)
+
+
+def _build(games: DataFrame, book: PrefixTree, layout: Layout, settings: Settings) -> None:
+    spark, silver = games.sparkSession, silver_games(games, book, PROVENANCE, settings.ignore_case)
+    write_silver(silver, layout.silver)
+    if settings.wants_silver_csv:
+        stored = read_parquet(spark, layout.silver, silver.schema)
+        export_silver(stored, PROVENANCE, layout.silver_csv)
+    build_gold(spark, layout, last_n=settings.last_n, time_classes=settings.time_classes)
+    export_gold(spark, layout)
 
 
 def _all_games(
-    spark: SparkSession, settings: Settings, files: DataFrame, zone: LandingZone
+    spark: SparkSession, settings: Settings, staged: DataFrame, zone: LandingZone
 ) -> DataFrame:
     """The games of the loaded table, the raw files and the landed archives, with ``PROVENANCE``."""
 
@@ -127,6 +155,6 @@ def _all_games(
     loaded = read_input_for_parsing(spark, settings.data_dir, "raw_games")
     return (
         from_source(loaded, "table", archive_path(), "row_id")
-        .union(from_source(staged_games(files), "file", F.col("path"), "position"))
+        .union(from_source(staged, "file", F.col("path"), "position"))
         .union(from_source(zone.games(), "landing", archive_path(), "position"))
     )

@@ -15,7 +15,7 @@ from gamelake.queries.gold import FAST_TIME_CLASSES
 from gamelake.schemas import SILVER
 from gamelake.settings import Settings
 from gamelake.sources.csv_files import read_csv_folder, with_line_numbers, write_csv
-from gamelake.sources.tables import WriteMode, read_parquet, write_parquet
+from gamelake.sources.tables import WriteMode, read_input, read_parquet, write_parquet
 
 
 def archives_to_exports(
@@ -24,7 +24,7 @@ def archives_to_exports(
     """The whole run, from staging missing archives to the exports; returns the exported KPIs."""
     settings = Settings(
         data_dir=data_dir,
-        lake_dir=inputs.new_lake(spark, data_dir).root,
+        lake_dir=inputs.lake_dir(spark),
         now=AS_OF,
         username=username,
         all_archives=all_archives,
@@ -32,12 +32,19 @@ def archives_to_exports(
     return export.read_export(spark, run.run_all(spark, settings), "kpis")
 
 
+def raw_folder_run(spark: SparkSession, data_dir: str, username: str | None = None) -> DataFrame:
+    """The whole run from only the raw files and the CSV book; returns the exported summary."""
+    settings = Settings(lake_dir=inputs.lake_dir(spark), now=AS_OF, username=username)
+    files, book = inputs.archive_files(spark, data_dir), read_input(spark, data_dir, "opening_csv")
+    return export.read_export(spark, run.run_files(files, book, settings), "summary")
+
+
 def single_player_run(
     spark: SparkSession, data_dir: str, username: str = "quorvexbot"
 ) -> DataFrame:
     """Silver, gold and exports for one player; returns their summary file, line by line."""
     raw, book = inputs.raw_games(spark, data_dir), inputs.book(spark, data_dir)
-    layout = run.run_player(raw, book, inputs.new_lake(spark, data_dir).root, username)
+    layout = run.run_player(raw, book, inputs.lake_dir(spark), username)
     return with_line_numbers(export.read_export(spark, layout, "summary"))
 
 
@@ -54,7 +61,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     games = inputs.raw_games(spark, data_dir).select(
         "row_id", "username", "fetched_at", "uuid", "pgn", "rated", "time_class", *ratings
     )
-    folder = work_folder(spark, "games-csv")
+    folder = f"{inputs.lake_dir(spark)}/export/raw_games"
     for edition in (games.select("row_id", "username"), games):
         write_csv(edition, folder)
     return read_csv_folder(spark, folder, games.schema)

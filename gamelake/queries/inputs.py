@@ -9,6 +9,8 @@ from gamelake.plans.book import opening_book
 from gamelake.plans.layout import Layout
 from gamelake.sources.tables import buckets_for_input, read_input, read_input_for_parsing
 
+LAKE_SETTING = "spark.gamelake.lakeDir"
+
 
 def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games, for a job that looks at no more than their fields and tags."""
@@ -55,10 +57,14 @@ def classified_distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.distinct_games(raw_texts(spark, data_dir), book(spark, data_dir))
 
 
+def lake_dir(spark: SparkSession) -> str:
+    """Where a job leaves its tables: where the session's setting says, or in an unused folder."""
+    return spark.conf.get(LAKE_SETTING, None) or work_folder(spark, "lake")
+
+
 def new_lake(spark: SparkSession, data_dir: str) -> Layout:
-    """An unused place for a job's tables, laid out for the size of the input."""
-    buckets = buckets_for_input(spark, data_dir, "raw_games")
-    return Layout(work_folder(spark, "lake"), buckets=buckets)
+    """The ``lake_dir``, laid out for the size of the input."""
+    return Layout(lake_dir(spark), buckets=buckets_for_input(spark, data_dir, "raw_games"))
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Layout:

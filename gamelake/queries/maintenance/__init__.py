@@ -1,5 +1,7 @@
 """Stored tables brought up to date with refetched archives or a new book."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from gamelake.functions.results import game_count, outcome_counts
 from gamelake.operators.joins import null_safe_join
 from gamelake.plans import refetch, refresh, silver, upsert
 from gamelake.plans.book import opening_book
+from gamelake.plans.warehouse import Warehouse
 from gamelake.queries import inputs
 from gamelake.queries.book import openings_csv_scan
 from gamelake.schemas import KPI_VALUES, RATING_KEY, SILVER, SUMMARY_KEY
+from gamelake.sources.files import Files
+from gamelake.sources.versioned import TARGET_FILE_BYTES, VersionedTable
+from gamelake.streaming.feeds import REPLAY_BATCHES, even_batches
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +26,32 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.keyed_silver(spark, layout).read().select(*SILVER.names, "action")
 
 
+def silver_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The keyed silver table after several merges and a compaction of what they left."""
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    upsert.load_games(inputs.raw_texts(spark, data_dir), book, layout)
+    refetched = inputs.refetched_games(spark, data_dir)
+    for batch in range(REPLAY_BATCHES):
+        upsert.merge_games(refetched.where(even_batches("row_id") == batch), book, layout, batch)
+    table = VersionedTable.open(spark, layout.maintained(upsert.KEYED_TABLE))
+    report = table.compact(target_bytes)._asdict()
+    Files(spark, layout.root).write_text(f"{layout.root}/compaction.json", json.dumps(report))
+    return table.read().select(*SILVER.names)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games of a star schema that was loaded before and after the refetched ones came in."""
+    layout, book = inputs.new_lake(spark, data_dir), inputs.book(spark, data_dir)
+    games, warehouse = upsert.keyed_silver(spark, layout), Warehouse(spark, layout)
+    upsert.load_games(inputs.raw_texts(spark, data_dir), book, layout)
+    warehouse.load(games.read())
+    upsert.merge_games(inputs.refetched_games(spark, data_dir), book, layout)
+    warehouse.load(games.read().where(F.col("action") != "kept"))
+    return warehouse.games()
+
+
 def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver for refetched players only; returns totals per player and time class."""
     raw, refetched = inputs.raw_texts(spark, data_dir), inputs.refetched_games(spark, data_dir)

@@ -14,7 +14,7 @@ class Settings:
     """The settings of a whole run.
 
     Attributes:
-        data_dir: Folder of the input tables.
+        data_dir: Folder of the input tables. Without it, a run reads only ``raw_dir``.
         lake_dir: Folder that receives all layers and exports.
         now: UTC time from which the one-year fetch window is counted back.
         username: Run for this player alone, tracked or not, instead of all tracked players.
@@ -24,10 +24,10 @@ class Settings:
         last_n: How many recent games the KPIs look at.
         time_classes: Restrict the gold tables to these classes; none means all.
         ignore_case: Find the owner's side even if the site capitalises their name differently.
-        silver_csv: Also export the silver table as CSV.
+        silver_csv: Also export the silver table as CSV; by default only without ``data_dir``.
     """
 
-    data_dir: str
+    data_dir: str | None = None
     lake_dir: str
     now: datetime.datetime
     username: str | None = None
@@ -37,16 +37,20 @@ class Settings:
     last_n: int = LAST_N
     time_classes: Sequence[str] = ()
     ignore_case: bool = False
-    silver_csv: bool = False
+    silver_csv: bool | None = None
 
     def __post_init__(self) -> None:
         # In a settings file "False" in quotes is text, and would count as true.
         for name in ("all_archives", "ignore_case", "silver_csv"):
-            if not isinstance(getattr(self, name), bool):
+            if not isinstance(getattr(self, name), bool | None):
                 raise ValueError(f"{name} must be true or false, without quotes")
         if isinstance(self.time_classes, str):
             raise ValueError("time_classes must be a list")
 
+    @property
+    def wants_silver_csv(self) -> bool:
+        return self.data_dir is None if self.silver_csv is None else self.silver_csv
+
 
 def load_settings(config_file: str | None, **overrides) -> Settings:
     """Settings from a TOML file; every override that is not None wins over the file."""
@@ -61,4 +65,6 @@ def load_settings(config_file: str | None, **overrides) -> Settings:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
     if missing := required - values.keys():
         raise ValueError(f"missing settings: {', '.join(sorted(missing))}")
+    if not values.keys() & {"data_dir", "raw_dir"}:
+        raise ValueError("missing settings: data_dir or raw_dir")
     return Settings(**values)

@@ -8,9 +8,10 @@ from gamelake.plans import quality, refresh, silver, upsert
 from gamelake.plans.backfill import Backfill
 from gamelake.plans.book import opening_book
 from gamelake.plans.gold import build_gold, read_gold, summary
+from gamelake.plans.warehouse import Warehouse
 from gamelake.sources.tables import write_parquet
-from tests.support.compare import assert_same_rows, tuples
-from tests.support.games import BOOK, file_states, frame, raw_game, side, write_inputs
+from tests.support.compare import assert_same_rows, plan_of, tuples
+from tests.support.games import BOOK, file_states, frame, raw_game, row_files, side, write_inputs
 
 LATER = datetime.datetime(2024, 5, 1)
 LOADED = [raw_game(1), raw_game(2, time_class="daily"), raw_game(3, "bob"), raw_game(4, uuid=None)]
@@ -60,6 +61,47 @@ def test_merging_is_safe_against_repeats_and_older_versions(spark, book, layout)
     assert set_aside == [[(4,)], [(6,)]]
 
 
+def test_a_merge_into_every_bucket_costs_only_its_rows(spark, book, layout):
+    players = [f"player{number}" for number in range(20)]
+    upsert.load_games(raw(spark, [raw_game(n, players[n % 20]) for n in range(400)]), book, layout)
+    table, root = upsert.keyed_silver(spark, layout), layout.maintained(upsert.KEYED_TABLE)
+    loaded, states = row_files(table.read()), file_states(root)
+    changed = raw(spark, [raw_game(n, name, rules="new") for n, name in enumerate(players)])
+    upsert.merge_games(changed, book, layout)
+
+    written = row_files(table.read()) - loaded
+    assert states.items() <= file_states(root).items()
+    assert len({Path(name).parent for name in written}) == layout.buckets
+    assert spark.read.parquet(*written).count() == 20
+    assert tuples(table.read().groupBy("rules").count()) == [("chess", 380), ("new", 20)]
+    looked_up = table.rows_of(changed.selectExpr("username", "uuid AS game_id"))
+    assert "Exchange hashpartitioning" not in plan_of(looked_up)
+
+
+def test_warehouse_keys_outlive_loads_and_a_repeated_load_writes_nothing(
+    either_spark, book, layout
+):
+    undated = raw_game(8, "zed", pgn=None)
+    upsert.load_games(raw(either_spark, [*LOADED, undated]), book, layout)
+    games, warehouse = upsert.keyed_silver(either_spark, layout), Warehouse(either_spark, layout)
+    warehouse.load(games.read())
+    before = {name: set(tuples(table.read())) for name, table in warehouse.dimensions.items()}
+
+    later = [*REFETCHED, raw_game(8, "zed"), raw_game(9, "abe", pgn="1. d4 d5")]
+    upsert.merge_games(raw(either_spark, later), book, layout)
+    warehouse.load(games.read())
+    after = {name: set(tuples(table.read())) for name, table in warehouse.dimensions.items()}
+    assert all(before[name] <= after[name] for name in after)
+    assert after["player"] == {("ann", 1), ("bob", 2), ("zed", 3), ("abe", 4)}
+    assert after["day"] == {(None, 1), (datetime.date(2024, 3, 5), 2)}
+    values = [name for name in warehouse.games().columns if name in games.read().columns]
+    assert_same_rows(warehouse.games().select(*values), games.read().select(*values))
+
+    files = file_states(layout.root)
+    warehouse.load(games.read())
+    assert file_states(layout.root) == files
+
+
 def test_a_refresh_removes_vanished_games_and_classes(spark, book, layout):
     games, kpis = refresh.maintained_silver(spark, layout), refresh.maintained_kpis(spark, layout)
     loaded, refetched = raw(spark, LOADED), raw(spark, REFETCHED)
@@ -135,6 +177,9 @@ def test_the_refresh_command_gives_what_a_rebuild_would(spark, book, layout, tmp
         tables = {"raw_games": LOADED, "refetched_games": refetched, "opening_lines": BOOK}
         data_dir = write_inputs(tmp_path / str(number), **tables)
         cli.main(["refresh", "--data-dir", data_dir, "--lake-dir", layout.root])
+    cli.main(["compact", layout.maintained("games")])
+    cli.main(["warehouse", "--lake-dir", layout.root])
+    assert Warehouse(spark, layout).games().count() == 4
 
     current = raw(spark, [LOADED[2], *REFETCHED])
     games = silver.silver_games(current, book)

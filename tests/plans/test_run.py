@@ -140,6 +140,20 @@ def test_one_players_run_leaves_the_others_alone(spark, settings, tmp_path):
     ]
 
 
+def test_a_run_needs_only_a_raw_folder_and_a_book(spark, tmp_path):
+    others = [archive_file("ann/2024/10/games.json", ""), archive_file("anna/games.json", [{}])]
+    (tmp_path / "book.csv").write_text('eco,family,name,pgn\nC20,Open,From File,1. e4\n"cut\n')
+    inputs = ["--raw-dir", games.write_files(tmp_path / "raw", [*FILES, *others])]
+    inputs += ["--openings-file", str(tmp_path / "book.csv")]
+    layout = Layout(str(tmp_path / "lake"), "ann")
+    cli.main(["run", *inputs, "--lake-dir", layout.root, "--username", "ann"])
+
+    assert [row["opening"] for row in exported(layout.export("summary"))] == ["From File"]
+    assert spark.read.parquet(layout.quarantine("unreadable_files")).count() == 2
+    assert tuples(spark.read.parquet(layout.quarantine("book_lines")), "line_no") == [(3,)]
+    assert tuples(spark.read.csv(layout.silver_csv, header=True), "game_rank") == [("0",)]
+
+
 def test_gold_folders_without_parquet_data_are_not_exported(spark, layout):
     Path(layout.gold("kpis")).mkdir(parents=True)
     Path(layout.gold("kpis"), "notes.txt").write_text("no table")
@@ -166,6 +180,7 @@ def test_options_override_the_settings_file(spark, data_dir, tmp_path, capsys):
     ("text", "complaint"),
     [
         ('data_dir = "a"', "missing settings: lake_dir"),
+        ('lake_dir = "a"', "missing settings: data_dir or raw_dir"),
         ("colour = 1", "unknown settings: colour"),
         ('data_dir = "a"\nlake_dir = "b"\nall_archives = "False"', "all_archives must be"),
     ],
@@ -183,6 +198,15 @@ def test_a_job_by_name(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "tags")).count() == 3
 
 
+def test_a_job_leaves_its_files_where_it_is_told(spark, data_dir, tmp_path, capsys):
+    command = ["job", "export_gold_csv", "--data-dir", data_dir, "--lake-dir", str(tmp_path)]
+    cli.main(command)
+    assert str(tmp_path) in capsys.readouterr().out
+    assert len(exported(Layout(str(tmp_path)).export("kpis"))) == 3
+    with pytest.raises(SystemExit, match="not empty"):
+        cli.main(command)
+
+
 def test_the_backfill_command_loads_each_month_once(spark, data_dir, tmp_path, capsys):
     for _ in range(2):
         cli.main(["backfill", "--data-dir", data_dir, "--lake-dir", str(tmp_path)])

@@ -74,8 +74,13 @@ def looked_up(words: pa.Array, table: np.ndarray) -> np.ndarray:
 
 def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The kernel of every word with every landmark, through an index of the landmarks' features."""
-    entries = [np.broadcast_arrays(features, places, weights[:, None]) for places, features, weights in subsequences(landmarks)]
-    feature, landmark, weight = (np.concatenate(column, axis=None) for column in zip(*entries, strict=True))
+    entries = [
+        np.broadcast_arrays(features, places, weights[:, None])
+        for places, features, weights in subsequences(landmarks)
+    ]
+    feature, landmark, weight = (
+        np.concatenate(column, axis=None) for column in zip(*entries, strict=True)
+    )
     order = np.argsort(feature)
     holders = np.bincount(feature, minlength=FEATURES).astype(np.int32)
     firsts = np.cumsum(holders, dtype=np.int32) - holders
@@ -86,6 +91,7 @@ def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         counts = holders[features[row, word]]
         hits = order[ranges(firsts[features[row, word]], counts)]
         cells = np.repeat(word, counts) * len(landmarks) + landmark[hits]
-        sums = np.bincount(cells, np.repeat(weights[row], counts) * weight[hits], len(places) * len(landmarks))
+        products = np.repeat(weights[row], counts) * weight[hits]
+        sums = np.bincount(cells, products, len(places) * len(landmarks))
         matrix[places] = sums.reshape(len(places), len(landmarks))
     return matrix

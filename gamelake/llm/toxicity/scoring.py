@@ -24,7 +24,7 @@ def fit_toxicity(
     cost: float = 5.0,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the ``text`` of documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+    """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` of 0 or 1.
 
     Of each class, at most ``sample_rows`` distinct whole texts with at most ``sample_bytes`` in all
     are drawn by hash. ``cost`` weighs the training errors against the width of the margin.
@@ -49,15 +49,16 @@ def fit_toxicity(
     drawn = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes)
     sample = texts.join(F.broadcast(drawn), "lot").select("lot", "toxic", _valid("text"))
     sample = sample.distinct().toArrow().sort_by("lot")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, landmarks, cost, seed)
+    is_toxic = sample["toxic"].to_numpy() == 1
+    return fit(sample["text"].combine_chunks(), is_toxic, landmarks, cost, seed)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``: the chance from 0 to 1 that a row's ``text`` is toxic. Nothing is shuffled.
 
     Every sentence of a long text counts, and a null or empty text scores like one without a trace
-    of toxicity. Only the text is read, so equal texts and repeated rows score alike. No rows give no
-    rows, and an input column named ``toxicity`` is replaced.
+    of toxicity. Only the text is read, so equal texts and repeated rows score alike. No rows give
+    no rows, and an input column named ``toxicity`` is replaced.
     """
 
     @F.arrow_udf("double")

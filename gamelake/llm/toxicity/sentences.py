@@ -45,7 +45,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     bounds = np.union1d(np.flatnonzero(ends[words.codes]) + 1, words.offsets)
     starts = np.flatnonzero(ranges(0 * bounds[1:], np.diff(bounds)) % SENTENCE_WORDS == 0)
     offsets = np.append(starts, len(words.codes))
-    pairs = np.sort(owners_of(offsets).astype(np.int64) << 32 | plain.indices.to_numpy()[words.codes])
+    codes = plain.indices.to_numpy()[words.codes]
+    pairs = np.sort(owners_of(offsets).astype(np.int64) << 32 | codes)
     distinct = run_starts(pairs)
     return Sentences(
         plain.dictionary,

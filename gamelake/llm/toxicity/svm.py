@@ -5,7 +5,8 @@ through a few hundred landmark words (Nyström; Williams and Seeger, 2001), whic
 weighted sum of kernels with those words.
 
 A text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text, those
-count as toxic that have a word like the ones that set toxic texts apart, and at least the likeliest.
+count as toxic that have a word like the ones that set toxic texts apart, and at least the
+likeliest.
 """
 
 from dataclasses import dataclass
@@ -14,19 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gamelake.llm.support.arrays import leading, owners_of, run_starts
+from gamelake.llm.support.arrays import leading, owners_of, run_starts, scrambled
 from gamelake.llm.toxicity.kernel import ORDERS, kernel_matrix, kernel_table, looked_up
 from gamelake.llm.toxicity.sentences import Sentences, split_sentences
 
 # Each toxic text proposes this many landmarks, so a text with many copies cannot claim them all.
 CUES_PER_TEXT = 5
-# From this many standard errors on, a word is taken to be a sure sign of toxicity.
-SURE_EVIDENCE = 5.0
+# An insult is in clean texts this much as often as a neutral word that is as common.
+STRAY_SHARE = 0.1
+# Chance gives hardly any word even half of this log-likelihood ratio.
+SURE_EVIDENCE = 15.0
+MIN_HASHES = 4
 CUE_SMOOTHING = 0.3
 ROUNDS = 2
 SENTENCES_PER_ROUND = 2000
-# One in this many toxic sentences is learnt a second time in disguise.
-DISGUISE_EVERY = 7
+# One in this many toxic sentences is learnt again in disguise. More would incriminate word parts.
+DISGUISE_EVERY = 3
 NEWTON_STEPS = 30
 # The bias is not learnt: a sentence that is like no landmark is clean by a full margin.
 BIAS = -1.0
@@ -56,7 +60,9 @@ class ToxicityModel:
         return _logistic(_summaries(sentences, values) @ self.calibration)
 
 
-def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed: int) -> ToxicityModel:
+def fit(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed: int
+) -> ToxicityModel:
     """Half of the landmarks are cue words. Each round adds the clean words and sentences that are
     most easily taken for toxic ones. Without any cue, every text gets the share of toxic ones.
     """
@@ -71,7 +77,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed
         sureness = np.minimum(evidence[chosen] / SURE_EVIDENCE, 1)
         coefficients = np.linalg.solve(gram + CUE_SMOOTHING * np.eye(len(gram)), sureness)
         values = looked_up(words, kernel_table(words.take(chosen), coefficients))
-        toxic = _toxic_sentences(sentences, is_toxic, values * ((evidence > 0) | (clean_texts == 0)), random)
+        is_suspicious = (evidence > 0) | (clean_texts == 0)
+        toxic = _toxic_sentences(sentences, is_toxic, values * is_suspicious, random)
         all_clean = np.flatnonzero(~is_toxic[owners_of(sentences.text_offsets)])
         clean = random.permutation(all_clean)[:SENTENCES_PER_ROUND]
         for rounds_left in range(ROUNDS, 0, -1):
@@ -79,7 +86,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed
             clean = np.union1d(clean, all_clean[hardest])
             confusion = values * np.sqrt(np.log2(1 + clean_texts))
             confusion[chosen] = -np.inf
-            chosen = np.union1d(chosen, np.argsort(-confusion)[: (landmarks - len(chosen)) // rounds_left])
+            room = (landmarks - len(chosen)) // rounds_left
+            chosen = np.union1d(chosen, np.argsort(-confusion)[:room])
             coefficients = _machine(sentences, toxic, clean, words.take(chosen), cost)
             values = looked_up(words, kernel_table(words.take(chosen), coefficients))
     calibration = _calibrated(_summaries(sentences, values), is_toxic)
@@ -91,19 +99,31 @@ def _cue_words(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray,
     text = owners_of(sentences.text_offsets)[owners_of(sentences.offsets)].astype(np.int64)
     uses = np.sort(text << 32 | sentences.codes)
     uses = uses[run_starts(uses)]
-    text, word = uses >> 32, uses.astype(np.int32)
+    text, word = _without_copies(uses >> 32, uses.astype(np.int32))
     toxic, clean = (
         np.bincount(word[is_toxic[text] == kind], minlength=len(sentences.vocabulary))
         for kind in (True, False)
     )
-    lift = toxic / max(toxic.sum(), 1) * clean.sum() / (clean + 1)
+    # The log-likelihood ratio of a word being nearly confined to toxic texts, or being neutral.
+    neutral = (toxic.sum() + 1) / (len(word) + 2)
+    confined = 1 - (1 - neutral) * STRAY_SHARE
+    ratio = toxic * np.log(confined / neutral) + clean * np.log(STRAY_SHARE)
     has_features = pc.utf8_length(sentences.vocabulary).to_numpy() + 2 >= min(ORDERS)
-    evidence = np.sqrt(toxic) * np.log(np.maximum(lift / np.e, 1)) * (toxic > 1) * has_features
+    evidence = np.maximum(ratio, 0) * (toxic > 1) * has_features * clean.any()
     text, word = text[is_toxic[text]], word[is_toxic[text]]
-    cues = np.intersect1d(word[leading(text, CUES_PER_TEXT, -evidence[word])], np.flatnonzero(evidence))
+    proposed = word[leading(text, CUES_PER_TEXT, -evidence[word])]
+    cues = np.intersect1d(proposed, np.flatnonzero(evidence))
     return evidence, clean, cues[np.argsort(-evidence[cues], kind="stable")]
 
 
+def _without_copies(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The uses of words by one of all texts with equal min-hashes, as copies prove nothing more."""
+    lots = (scrambled(word.astype(np.uint64) * MIN_HASHES + turn + 1) for turn in range(MIN_HASHES))
+    sketches = [np.minimum.reduceat(own, run_starts(text)) for own in lots]
+    is_first = np.isin(text, np.unique(text)[np.unique(sketches, axis=1, return_index=True)[1]])
+    return text[is_first], word[is_first]
+
+
 def _toxic_sentences(
     sentences: Sentences, is_toxic: np.ndarray, likeness: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
@@ -146,18 +166,19 @@ def _machine(
 def _sentence_kernels(
     sentences: Sentences, chosen: np.ndarray, landmarks: pa.Array, disguised: bool = False
 ) -> np.ndarray:
-    """A row per chosen sentence. A disguise puts a digit into the middle of every word."""
+    """A row per chosen sentence. A disguise puts a digit somewhere into every word."""
     codes, offsets = sentences.words_of(chosen)
-    used, numbers = np.unique(codes, return_inverse=True)
-    words = sentences.vocabulary.take(used)
+    words = sentences.vocabulary.take(codes)
     if disguised:
-        words = pa.array(f"{w[: len(w) // 2]}0{w[len(w) // 2 :]}" for w in words.to_pylist())
-    kernels = kernel_matrix(words, landmarks)
+        places = ((word, turn % (len(word) + 1)) for turn, word in enumerate(words.to_pylist()))
+        words = pa.array(f"{word[:at]}0{word[at:]}" for word, at in places)
+    words = words.dictionary_encode()
+    kernels, numbers = kernel_matrix(words.dictionary, landmarks), words.indices.to_numpy()
     return np.stack([kernels[own].sum(axis=0) for own in np.split(numbers, offsets[1:-1])])
 
 
 def _summaries(sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
-    """Per text: how toxic its worst sentence is, how toxic they are on the whole, and a constant."""
+    """Per text: how toxic its worst sentence is, how toxic all are on the whole, and a 1."""
     excess = np.clip(sentences.sums(word_values), 0, GREATEST_MARGIN - BIAS)
     text, counts = owners_of(sentences.text_offsets), np.diff(sentences.text_offsets)
     worst = np.zeros(len(counts))

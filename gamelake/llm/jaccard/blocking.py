@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.llm.jaccard.shingles import Similarity, shingle_sets
-from gamelake.llm.support.arrays import as_lists, offsets_of, owners_of, portions, ranges, repeats_among
+from gamelake.llm.support.arrays import (
+    as_lists,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    repeats_among,
+)
 from gamelake.llm.support.storage import Save
 from gamelake.operators.graph import connected_components
 from gamelake.operators.joins import shuffle_partitions
@@ -76,6 +83,8 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity, save: Save) -> DataF
 
 
 def _parcels(batch: pa.RecordBatch, similarity: Similarity, buckets: int) -> pa.RecordBatch:
+    """Per bucket, some prefix shingles with their holders, and some distinct texts' tallies."""
+
     def extra(size: np.ndarray) -> np.ndarray:
         return -(-similarity.least_overlap(size) // EXTRA_PREFIX_DIVISOR)
 
@@ -85,13 +94,15 @@ def _parcels(batch: pa.RecordBatch, similarity: Similarity, buckets: int) -> pa.
     lengths = sizes - overlaps + extra(sizes)
     shingles, texts = shingles[ranges(offsets[:-1], lengths)], owners_of(offsets_of(lengths))
     is_repeated, sent = repeats_among(shingles)
-    tallies = {
-        "holder": holders,
-        "shared": np.bincount(texts[is_repeated], minlength=len(batch)),
-        "needed": np.maximum(extra(overlaps), 1),
-    }
-
-    targets, tally_targets = shingles[sent] % buckets, holders % buckets
+    tallies = pa.record_batch(
+        {
+            "holder": holders,
+            "shared": np.bincount(texts[is_repeated], minlength=len(batch)),
+            "needed": np.maximum(extra(overlaps), 1),
+        }
+    ).take(repeats_among(holders)[1])
+
+    targets, tally_targets = shingles[sent] % buckets, tallies["holder"].to_numpy() % buckets
     used = np.union1d(targets, tally_targets)
 
     def by_bucket(targets: np.ndarray, *columns: pa.Array) -> list[pa.Array]:
@@ -101,12 +112,13 @@ def _parcels(batch: pa.RecordBatch, similarity: Similarity, buckets: int) -> pa.
 
     senders = np.where(is_repeated[sent], NOBODY, holders[texts[sent]])
     lists = by_bucket(targets, shingles[sent], senders)
-    lists += by_bucket(tally_targets, pa.record_batch(tallies).to_struct_array())
+    lists += by_bucket(tally_targets, tallies.to_struct_array())
     names = ["bucket", "shingles", "holders", "tallies"]
     return pa.record_batch([used.astype(np.int32), *lists], names)
 
 
 def _tallies(parcels: pa.Table) -> pa.Table:
+    """The tallies that came along, and a credit for each holder of a shingle that came twice."""
     shingles, holders, tallies = (
         parcels[name].combine_chunks().flatten() for name in ("shingles", "holders", "tallies")
     )

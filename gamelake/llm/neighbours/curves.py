@@ -51,7 +51,7 @@ class Curves:
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The number of each cell along the Hilbert curve (Skilling, "Programming the Hilbert curve")."""
+    """The number of each cell along the Hilbert curve (Skilling, 2004)."""
     axes = cells.T.copy()
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1

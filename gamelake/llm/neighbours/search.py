@@ -17,6 +17,7 @@ from gamelake.llm.neighbours.curves import Curves
 from gamelake.llm.support.arrays import as_lists, leading
 from gamelake.llm.support.storage import Save, saved, scratch
 from gamelake.llm.support.vectors import as_matrix, greatest_dimension, is_usable
+from gamelake.operators.ranking import top_rows
 
 LEAST_PAGE_ROWS = 128
 MOST_PAGE_ROWS = 8192
@@ -46,9 +47,10 @@ def nearest_neighbours(
     are fitted to ``sample_rows`` candidates, and the window is the narrowest that gives as many
     sampled queries the wanted ``recall``. A small window is rounded up to whole pages.
 
-    Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite component,
-    take no part. A short vector counts as filled up with zeros. Rows that repeat an id count as one
-    item with their best score. No queries or no candidates give no rows; other columns are ignored.
+    Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite
+    component, take no part. A short vector counts as filled up with zeros. Rows that repeat an id
+    count as one item with their best score. No queries or no candidates give no rows; other columns
+    are ignored.
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
@@ -57,7 +59,8 @@ def nearest_neighbours(
         dimension = greatest_dimension(points)
         sample, probes = (_sample(points, kind, sample_rows, seed) for kind in (False, True))
         if not len(sample) or not len(probes):
-            return _top(points.sparkSession.createDataFrame([], MATCHES), k).drop("query_point", "point")
+            nothing = points.sparkSession.createDataFrame([], MATCHES)
+            return _top(nothing, k).drop("query_point", "point")
 
         square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
         radius = points.where("NOT is_query").agg(F.sqrt(F.max(square))).first()[0] or 1.0
@@ -69,7 +72,7 @@ def nearest_neighbours(
 
 
 def _points(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Both inputs' distinct rows. Of equal candidates, only the ``k + 1`` least ids can ever win."""
+    """Both inputs' distinct rows. Of equal candidates, only the ``k + 1`` least ids can win."""
 
     def distinct(rows: DataFrame, is_query: bool) -> DataFrame:
         usable = rows.where(is_usable("embedding") & F.col("vec_id").isNotNull())
@@ -138,10 +141,12 @@ def _window_for(
         for batch in batches:
             yield from _best(probes, batch, dimension, k)
 
-    truth = _top(points.where("NOT is_query").mapInArrow(exhaust, MATCHES), k)
+    matches = points.where("NOT is_query").mapInArrow(exhaust, MATCHES)
+    truth = top_rows(matches, ["query_point"], [F.desc("score"), "vec_id"], k)
     asked = positions.selectExpr("point AS query_point", "curve", "position AS asked_at")
+    sought = asked.join(F.broadcast(truth), "query_point")
     gaps = (
-        positions.join(F.broadcast(asked.join(F.broadcast(truth), "query_point")), ["point", "curve"])
+        positions.join(F.broadcast(sought), ["point", "curve"])
         .groupBy("query_point", "point")
         .agg(F.min(F.abs(F.col("position") - F.col("asked_at"))).alias("gap"))
     )
@@ -151,22 +156,25 @@ def _window_for(
 def _searched(
     points: DataFrame, positions: DataFrame, window: int, dimension: int, k: int, save: Save
 ) -> DataFrame:
-    """Each query's best in every page of its windows. A page with many queries meets them in blocks."""
+    """Each query's best in every page of its windows. A page meets many queries in blocks."""
 
     def search(cell: pa.Table) -> pa.Table:
         (cell,) = cell.combine_chunks().to_batches()
         is_query = cell["is_query"].to_numpy(zero_copy_only=False)
-        return pa.Table.from_batches(_best(cell.filter(is_query), cell.filter(~is_query), dimension, k))
+        queries, candidates = cell.filter(is_query), cell.filter(~is_query)
+        return pa.Table.from_batches(_best(queries, candidates, dimension, k))
 
     page_rows = min(max(window // PAGES_PER_WINDOW, LEAST_PAGE_ROWS), MOST_PAGE_ROWS)
     last = points.where("NOT is_query").count() - 1
     reach = F.when(F.col("is_query"), window).otherwise(0)
-    ends = F.greatest(F.col("position") - reach, F.lit(0)), F.least(F.col("position") + reach, F.lit(last))
-    visits = positions.withColumn("page", F.explode(F.sequence(*(F.floor(end / page_rows) for end in ends))))
+    first_page = F.floor(F.greatest(F.col("position") - reach, F.lit(0)) / page_rows)
+    last_page = F.floor(F.least(F.col("position") + reach, F.lit(last)) / page_rows)
+    visits = positions.withColumn("page", F.explode(F.sequence(first_page, last_page)))
     demand = visits.where("is_query").groupBy("curve", "page")
     demand = save(demand.agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")))
     own_block = F.array(F.pmod(F.xxhash64("point"), "blocks"))
-    blocks = F.when(F.col("is_query"), own_block).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("is_query"), own_block).otherwise(every_block)
     itineraries = (
         visits.join(demand, ["curve", "page"])
         .withColumn("block", F.explode(blocks))
@@ -180,7 +188,7 @@ def _searched(
 def _best(
     queries: pa.RecordBatch, candidates: pa.RecordBatch, dimension: int, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """A matrix product shortlists, and plain sums, which give a pair one score everywhere, decide."""
+    """A matrix product shortlists. Plain sums decide, as they give a pair one score anywhere."""
     ids, vectors = candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"], dimension)
     margin = ROUNDING * np.linalg.norm(vectors, axis=1).max()
     step = 1 + NUMBERS_AT_ONCE // max(len(ids), k * dimension)

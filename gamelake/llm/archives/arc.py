@@ -11,7 +11,7 @@ from gamelake.llm.archives.framing import LINE_BYTES, Frame, framed, read_frames
 
 # Every header line has an address, an IP address and a date, and ends with the block's length.
 # Old crawlers left spaces in addresses and wrote dates without minutes or seconds.
-HEADER_LINE = r"^([A-Za-z][A-Za-z0-9+.-]*:[^\n]*?) ([0-9A-Fa-f.:-]+) (\d{8,14}) ([^\n]*) (\d{1,18})$"
+HEADER_LINE = r"(?i)^([a-z][a-z0-9+.-]*:[^\n]*?) ([0-9a-f.:-]+) (\d{8,14}) ([^\n]*) (\d{1,18})$"
 # The fields that each version has between the date and the length.
 VERSION_FIELDS = {
     "1": ["content_type"],
@@ -28,7 +28,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     is no record, a cut-off record and an impossible date each give a row with an ``error``, and
     reading goes on at the next header line. An empty file has no rows.
     """
-    url, ip_address, digits, middle = (F.regexp_extract("header", HEADER_LINE, n) for n in range(1, 5))
+    groups = (F.regexp_extract("header", HEADER_LINE, group) for group in range(1, 5))
+    url, ip_address, digits, middle = groups
     stamp = F.regexp_replace(F.rpad(digits, 14, "0"), "(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:")
     records = read_frames(spark, path, _frames).withColumns(
         {

@@ -64,7 +64,7 @@ def converted(arc_records: DataFrame) -> DataFrame:
 def with_revisits(
     records: DataFrame, least_bytes: int = 100, precedence: Column | str = "date"
 ) -> DataFrame:
-    """Keep one of the responses with equal payloads of ``least_bytes`` or more; the rest refer to it.
+    """Turn all but one of the responses with equal payloads from ``least_bytes`` on into revisits.
 
     The response with the least ``precedence`` stays, nulls last and ties by identifier. A revisit
     keeps its HTTP head and the digest of the full payload. Other columns pass through.

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from gamelake.llm.support.arrays import ranges, run_ends, scrambled, slices_of_about, whole_groups
 from gamelake.llm.support.links import LINK_REPORT, link_report, with_groups
 from gamelake.llm.support.storage import Save, saved, scratch
-from gamelake.llm.support.vectors import as_matrix, greatest_dimension, is_usable, normalised, rescaled
+from gamelake.llm.support.vectors import (
+    as_matrix,
+    greatest_dimension,
+    is_usable,
+    normalised,
+    rescaled,
+)
 
 # A step is this many times the greatest distance of a link.
 STEP_IN_DISTANCES = 5
@@ -61,7 +67,8 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
             .withColumn("item", F.monotonically_increasing_id())
         )
-        tables = HashTables.draw(greatest_dimension(points), threshold, projections, miss_chance, seed)
+        dimension = greatest_dimension(points)
+        tables = HashTables.draw(dimension, threshold, projections, miss_chance, seed)
         reports = _compared(_tiles(points, tables, page_rows, save), tables, threshold)
         groups = save(with_groups(points, reports, save))
         component = F.coalesce("leader", "vec_id")
@@ -99,7 +106,7 @@ class HashTables:
         units = _rounded(normalised(vectors))
         mixers = scrambled(np.arange(1, self.shifts.shape[1] + 1, dtype=np.uint64)).view(np.int64)
         buckets = [
-            np.floor(units @ self.directions[:, table] / self.step + shifts).astype(np.int64) @ mixers
+            np.floor(units @ self.directions[:, table] / self.step + shifts).astype(int) @ mixers
             for table, shifts in enumerate(self.shifts)
         ]
         return np.stack(buckets, axis=1)
@@ -107,7 +114,8 @@ class HashTables:
 
 def same_step_chance(step: float) -> float:
     """How often one projection puts two points at distance 1 in the same step."""
-    return math.erf(step / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(step**2) / 2) / step
+    parted = -math.sqrt(2 / math.pi) * math.expm1(-(step**2) / 2) / step
+    return math.erf(step / math.sqrt(2)) - parted
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ class Boxes(NamedTuple):
 
 
 class RTree(NamedTuple):
-    """A packed tree, root first. Node ``i`` has the ``FAN_OUT`` children from ``i * FAN_OUT`` on."""
+    """A packed tree, root first. The children of node ``i`` begin at ``i * FAN_OUT``."""
 
     members: np.ndarray
     levels: list[Boxes]

@@ -32,7 +32,7 @@ class Similarity:
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes, and the offsets of the texts.
 
-    A to Z are lower-cased. A text with fewer than ``width`` words is one shingle, unless it has none.
+    A to Z are lower-cased. A text with fewer than ``width`` words, but some, is one shingle.
     """
     words = split_words(pc.ascii_lower(texts))
     counts = np.diff(words.offsets)
@@ -45,7 +45,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         rolled += hashes[shift : shift + len(rolled)]
 
     sizes = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
-    shingles, offsets = scrambled(rolled[ranges(starts[:-1], sizes)]).view(np.int64), offsets_of(sizes)
+    shingles = scrambled(rolled[ranges(starts[:-1], sizes)]).view(np.int64)
+    offsets = offsets_of(sizes)
     for start, stop in pairwise(offsets.tolist()):
         shingles[start:stop].sort()
     distinct = run_starts(shingles, owners_of(offsets))

@@ -51,7 +51,9 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.hstack(patterns)
 
 
-def fitted_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = FIT_STEPS) -> np.ndarray:
+def fitted_repeats(
+    patterns: np.ndarray, histogram: np.ndarray, steps: int = FIT_STEPS
+) -> np.ndarray:
     """The non-negative repeats whose places are nearest to the histogram by least squares.
 
     Each length's squared error is divided by its count. The multiplicative steps (Daube-Witherspoon

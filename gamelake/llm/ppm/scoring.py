@@ -39,8 +39,8 @@ def language_model_scores(
 
     At most ``frequent_keys`` values are broadcast; the result does not depend on that. A null text
     is empty and has only its end, and a long one counts in full. Repeated rows are each learnt from
-    and scored, a null ``held_out`` is false, and a null ``doc_id`` stays null. With nothing to learn
-    from, all symbols are equally likely. No rows give no rows, and other columns are ignored.
+    and scored, a null ``held_out`` is false, and a null ``doc_id`` stays null. With nothing to
+    learn from, all symbols are equally likely. No rows give no rows, and other columns are ignored.
     """
     if not 0 <= order <= MOST_ORDER:
         raise ValueError(f"the order must be between 0 and {MOST_ORDER}")
@@ -59,7 +59,8 @@ def language_model_scores(
         )
 
         frequent = documents.sparkSession.sparkContext.broadcast(_most_used(values, frequent_keys))
-        partial = save(_partly_summed(texts, order, frequent).withColumn("line", F.monotonically_increasing_id()))
+        partial = _partly_summed(texts, order, frequent)
+        partial = save(partial.withColumn("line", F.monotonically_increasing_id()))
         frequent.destroy()
         rest = (
             partial.select("line", F.explode(F.concat("tokens.rare", "grams.rare")).alias("key"))
@@ -71,6 +72,7 @@ def language_model_scores(
                 F.sum(F.when(~is_token, F.col("value"))).alias("rare_grams"),
             )
         )
+        numerators = F.col("tokens.value") + F.zeroifnull("rare_tokens")
         denominators = F.col("tokens.events") * float(np.log10(train_tokens + distinct + 1))
         score = F.col("grams.value") + F.zeroifnull("rare_grams")
         return saved(
@@ -80,7 +82,7 @@ def language_model_scores(
                 F.col("tokens.events").alias("n_tokens"),
                 (F.col("tokens.known") + F.zeroifnull("rare_known")).alias("n_known"),
                 F.lit(train_tokens).cast("long").alias("train_tokens"),
-                (F.col("tokens.value") + F.zeroifnull("rare_tokens") - denominators).alias("base_score"),
+                (numerators - denominators).alias("base_score"),
                 score.alias("score"),
                 (-score * float(np.log2(10)) / F.col("grams.events")).alias("bits_per_byte"),
             )
@@ -93,7 +95,8 @@ def _most_used(values: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
     totals = np.cumsum([size["count"] for size in sizes])
     classes = [size["class"] for size, total in zip(sizes, totals, strict=True) if total <= limit]
-    head = classed.where(F.col("class").isin(classes)).select("key", "value").toArrow().sort_by("key")
+    head = classed.where(F.col("class").isin(classes)).select("key", "value").toArrow()
+    head = head.sort_by("key")
     return head["key"].to_numpy(), head["value"].to_numpy()
 
 
@@ -104,7 +107,8 @@ def _partly_summed(texts: DataFrame, order: int, frequent: Broadcast) -> DataFra
             names = ["doc_id", "held_out", "tokens", "grams"]
             yield pa.record_batch([batch["doc_id"], batch["held_out"], *totals], names)
 
-    return texts.mapInArrow(add_up, f"doc_id long, held_out boolean, tokens {TOTALS}, grams {TOTALS}")
+    columns = f"doc_id long, held_out boolean, tokens {TOTALS}, grams {TOTALS}"
+    return texts.mapInArrow(add_up, columns)
 
 
 def _totals(events: Events, keys: np.ndarray, values: np.ndarray) -> pa.StructArray:
@@ -145,7 +149,8 @@ def _counted(texts: DataFrame, order: int) -> DataFrame:
             held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             for keys, codes, offsets in _events(batch, order):
                 uses = np.bincount(codes)
-                unseen = np.bincount(codes[np.repeat(held_out, np.diff(offsets))], minlength=len(keys))
+                is_unseen = np.repeat(held_out, np.diff(offsets))
+                unseen = np.bincount(codes[is_unseen], minlength=len(keys))
                 pending.append(pa.table({"key": keys, "count": uses - unseen, "uses": uses}))
             if sum(map(len, pending)) > TASK_KEYS:
                 pending = [merged(pending)]

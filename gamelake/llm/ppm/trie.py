@@ -20,7 +20,8 @@ def gram_probabilities(counts: DataFrame, order: int) -> DataFrame:
     if order:
         above = counts.groupBy(F.col("shorter").alias("gram")).agg(F.sum("count").alias("count"))
         above = gram_probabilities(above, order - 1)
-        counts = counts.join(above.selectExpr("gram AS shorter", "probability AS fallback"), "shorter")
+        fallbacks = above.selectExpr("gram AS shorter", "probability AS fallback")
+        counts = counts.join(fallbacks, "shorter")
     else:
         counts = counts.withColumn("fallback", F.lit(1 / SYMBOLS))
 

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.llm.repeats.sampling import Grid
-from gamelake.llm.support.arrays import byte_lengths, flat_bytes, padded, repeats_among, whole_groups
+from gamelake.llm.support.arrays import (
+    byte_lengths,
+    flat_bytes,
+    padded,
+    repeats_among,
+    whole_groups,
+)
 from gamelake.llm.support.storage import Save
 
 FINDINGS = "stretch long, start int, stop int, rank long, back int, before binary, after binary"
@@ -43,7 +49,8 @@ def repeated_windows(
         F.substring("bytes", position - reach + 1, reach).alias("before"),
         F.substring("bytes", position + grid.core + 1, grid.slack).alias("after"),
     )
-    found = save(flanked.repartition("part").sortWithinPartitions("part").mapInArrow(compare, FINDINGS))
+    gathered = flanked.repartition("part").sortWithinPartitions("part")
+    found = save(gathered.mapInArrow(compare, FINDINGS))
 
     before = F.substring("before", F.length("before") - F.col("back") + 1, F.col("back"))
     after = F.substring("after", 1, grid.slack - F.col("back"))

@@ -49,14 +49,15 @@ def shuffled_into_shards(
         .withColumn("stripe", _scaled_down("bucket", stripes, buckets).cast("int"))
     )
     earlier_rows = F.sum("count").over(Window.orderBy("stripe")) - F.col("count")
-    stripe_starts = scattered.groupBy("stripe").count().select("stripe", earlier_rows.alias("start"))
+    stripe_starts = scattered.groupBy("stripe").count().withColumn("start", earlier_rows)
 
     in_stripe = Window.partitionBy("stripe").orderBy("bucket", "lot")
     in_bucket = Window.partitionBy("stripe", "bucket")
     placed = (
         scattered.repartitionById(stripes, "stripe")
         .withColumn("index", F.row_number().over(in_stripe) - 1)
-        .withColumns({"first": F.min("index").over(in_bucket), "size": F.count("*").over(in_bucket)})
+        .withColumn("first", F.min("index").over(in_bucket))
+        .withColumn("size", F.count("*").over(in_bucket))
         .join(F.broadcast(saved(stripe_starts)), "stripe")
         .select(ROW, (F.col("start") + F.col("first") + _place_after_swaps(seed)).alias("place"))
         .withColumn("shard", _scaled_down("place", shards, max(count, 1)).cast("int"))

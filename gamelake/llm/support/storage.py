@@ -23,12 +23,13 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     """``rows`` written once and read back. The shuffles behind them are freed right away."""
     spark = rows.sparkSession
     path = path or work_folder(spark, "corpus")
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(path)
 
 

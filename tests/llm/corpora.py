@@ -44,7 +44,9 @@ def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("own").alias(name) for name in CLASHING if name not in rows.columns))
+    return rows.select(
+        "*", *(F.lit("own").alias(name) for name in CLASHING if name not in rows.columns)
+    )
 
 
 def is_usable(vector: list | None) -> bool:
@@ -52,4 +54,6 @@ def is_usable(vector: list | None) -> bool:
 
 
 def python_steps(rows: DataFrame) -> list[str]:
-    return re.findall(r"\w*(?:Python|Pandas|Arrow)\w*", rows._jdf.queryExecution().executedPlan().toString())
+    return re.findall(
+        r"\w*(?:Python|Pandas|Arrow)\w*", rows._jdf.queryExecution().executedPlan().toString()
+    )

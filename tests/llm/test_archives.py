@@ -29,8 +29,12 @@ VERSION_1 = [
     record("dns:a.example 10.0.0.2 19960407023000 text/dns", b"a.example. IN A 10.0.0.1"),
 ]
 VERSION_2 = [
-    record("filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Tests\n"),
-    record("http://b.example/ 10.0.0.3 19951104142103 text/html 302 abc /to 99 two.arc", HEAD + TRICKY),
+    record(
+        "filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Tests\n"
+    ),
+    record(
+        "http://b.example/ 10.0.0.3 19951104142103 text/html 302 abc /to 99 two.arc", HEAD + TRICKY
+    ),
     *[record("http://b.example/99 - 19971104142103 a/b 200 - - 0 two.arc", HEAD + b"x" * 99)] * 2,
     *[record("http://b.example/100 - 19971104142103 a/b 200 - - 0 two.arc", HEAD + b"x" * 100)] * 3,
 ]
@@ -55,9 +59,12 @@ def test_each_version_has_its_own_header_fields(arc_records):
 
 def test_identifiers_times_types_and_digests_are_synthesised(arc_records):
     rows = converted(with_clashes(arc_records)).collect()
-    names = {uuid.uuid5(uuid.NAMESPACE_URL, f"{row.path}#{row.offset}") for row in arc_records.collect()}
+    names = {
+        uuid.uuid5(uuid.NAMESPACE_URL, f"{row.path}#{row.offset}") for row in arc_records.collect()
+    }
     assert sorted(row.record_id for row in rows) == sorted(f"<{name.urn}>" for name in names)
-    assert {(row.url, row.record_type, row.date) for row in rows if "b.example" not in str(row.url)} == {
+    old = [row for row in rows if "b.example" not in str(row.url)]
+    assert {(row.url, row.record_type, row.date) for row in old} == {
         (None, "warcinfo", "1996-09-23T14:21:03Z"),
         ("http://a.example/a%20page", "response", "1996-11-04T14:21:03Z"),
         ("http://a.example/empty", "response", "1996-11-04T14:21:00Z"),
@@ -69,7 +76,9 @@ def test_identifiers_times_types_and_digests_are_synthesised(arc_records):
 
 
 def test_the_earliest_of_equal_payloads_stays_from_100_bytes_on(arc_records):
-    rows = {row.record_id: row for row in with_revisits(with_clashes(converted(arc_records))).collect()}
+    rows = {
+        row.record_id: row for row in with_revisits(with_clashes(converted(arc_records))).collect()
+    }
     revisits = [row for row in rows.values() if row.record_type == "revisit"]
     assert Counter((row.url, row.refers_to_url) for row in revisits) == {
         ("http://a.example/a%20page", "http://b.example/"): 1,
@@ -85,16 +94,23 @@ def test_written_records_read_back_exactly(spark, arc_records, tmp_path):
     records = with_revisits(converted(arc_records))
     write_warc(records, str(tmp_path / "warc"))
     back = read_warc(spark, str(tmp_path / "warc")).where("error IS NULL")
-    assert Counter(back.select(*FIELDS, "http_head", "payload").collect()) == Counter(records.collect())
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz"))
+    assert Counter(back.select(*FIELDS, "http_head", "payload").collect()) == Counter(
+        records.collect()
+    )
+    content = b"".join(
+        gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz")
+    )
     assert content.startswith(b"WARC/1.1\r\nWARC-Type: ")
-    assert b"\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(HEAD + TRICKY), HEAD + TRICKY) in content
+    block = HEAD + TRICKY
+    assert b"\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block) in content
 
 
 def test_damage_is_reported_and_the_rest_is_read(spark, tmp_path):
     no_date = record("http://a.example/ - 19961304142103 a/b", b"")
     (tmp_path / "a.arc").write_bytes(b"noise\nmore\n" + no_date + VERSION_1[4] + VERSION_1[1][:-9])
-    (tmp_path / "b.arc.gz").write_bytes(gzip.compress(VERSION_1[2]) + gzip.compress(VERSION_1[3])[:-99])
+    (tmp_path / "b.arc.gz").write_bytes(
+        gzip.compress(VERSION_1[2]) + gzip.compress(VERSION_1[3])[:-99]
+    )
     (tmp_path / "c.arc").write_bytes(b"")
     records = read_arc(spark, str(tmp_path))
     assert Counter(row.error for row in records.collect()) == {
@@ -116,5 +132,7 @@ def test_an_altered_block_is_noticed(spark, tmp_path):
 
 def test_no_files_give_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
-    write_warc(with_revisits(converted(read_arc(spark, str(tmp_path / "arc")))), str(tmp_path / "warc"))
+    write_warc(
+        with_revisits(converted(read_arc(spark, str(tmp_path / "arc")))), str(tmp_path / "warc")
+    )
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []

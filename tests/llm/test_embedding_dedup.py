@@ -30,7 +30,9 @@ def awkward_rows():
     rows += [(centres[0].tolist(), label) for label in (2, None, None)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0], [2.0, 0.0]]
     rows += [(vector, 1) for vector in odd * 2]
-    numbered = [(int(number), *row) for number, row in zip(random.permutation(len(rows)), rows, strict=True)]
+    numbered = [
+        (int(number), *row) for number, row in zip(random.permutation(len(rows)), rows, strict=True)
+    ]
     return [*numbered, numbered[39], (None, centres[38].tolist(), 1), (None, None, None)]
 
 

@@ -44,7 +44,9 @@ def test_sources_come_near_targets_that_are_reshared_by_weight(either_spark):
     assert Counter(row[:3] for row in rows) == Counter(ROWS)
     taken = Counter()
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         rate = row.target / (row.source_size or 1)
         assert math.floor(rate) <= row.copies <= min(math.ceil(rate), 2)
         taken[row.source] += row.copies * len(lower_words(row.text))

@@ -40,7 +40,9 @@ def test_recall_on_the_sample_embeddings(spark, large_sample_dir):
 def test_recall_among_clusters_of_uneven_lengths(huge_spark, dimension):
     random = np.random.default_rng(0)
     centres = random.standard_normal((50, dimension))[random.integers(50, size=8000)]
-    vectors = (centres + 0.3 * random.standard_normal(centres.shape)) * random.lognormal(0, 0.3, (8000, 1))
+    vectors = (centres + 0.3 * random.standard_normal(centres.shape)) * random.lognormal(
+        0, 0.3, (8000, 1)
+    )
     rows = embeddings(huge_spark, [(n, vector.tolist(), None) for n, vector in enumerate(vectors)])
     assert recall(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10), vectors, 10) >= 0.9
 
@@ -48,12 +50,21 @@ def test_recall_among_clusters_of_uneven_lengths(huge_spark, dimension):
 def test_ties_go_to_the_smaller_ids_however_many_copies_there_are(spark):
     rows = embeddings(spark, [(n, [0.1, 0.7, 0.3], 0) for n in range(900)])
     found = nearest_neighbours(rows, rows.where("vec_id IN (1, 800)"), 2)
-    assert sorted(row[:3] for row in found.collect()) == [(1, 1, 0), (1, 2, 2), (800, 1, 0), (800, 2, 1)]
+    assert sorted(row[:3] for row in found.collect()) == [
+        (1, 1, 0), (1, 2, 2), (800, 1, 0), (800, 2, 1)
+    ]
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf]]
-    sound = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-1.0, 0.0]), (2, [3.0]), (2, [1.0]), (None, [9.0, 9.0])]
+    sound = [
+        (0, [1.0, 2.0]),
+        (0, [1.0, 2.0]),
+        (1, [-1.0, 0.0]),
+        (2, [3.0]),
+        (2, [1.0]),
+        (None, [9.0, 9.0]),
+    ]
     rows = embeddings(spark, [(*row, None) for row in [*sound, *enumerate(odd, start=10)]])
     found = nearest_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3.0), (0, 2, 1, -1.0)]

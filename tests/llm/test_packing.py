@@ -98,7 +98,9 @@ def test_a_plan_has_one_place_for_every_piece(seed):
     plan = packing_plan(histogram)
     assert sorted(n for pattern, repeats in plan for n in pattern * repeats) == sorted(lengths)
     assert max(sum(pattern) for pattern, _ in plan) <= capacity
-    assert sum(repeats for _, repeats in best_fit(histogram.tolist())) == plain_best_fit(lengths, capacity)
+    assert sum(repeats for _, repeats in best_fit(histogram.tolist())) == plain_best_fit(
+        lengths, capacity
+    )
 
 
 def test_fitted_patterns_fill_sequences_that_best_fit_leaves_open():

@@ -15,7 +15,9 @@ CLEAN = {number: prose(60, number) for number in range(1, 90)} | {90: prose(30_0
 TOXIC = {number: f"{prose(9, number)} blockhead. {prose(5, -number)}" for number in range(100, 140)}
 COPIES = {200: CLEAN[1], 201: CLEAN[2] + " and more"}
 SHARING = {300: f"<{PASSAGE}>", 301: f"{prose(200, 301)}({PASSAGE})"}
-ROWS = [*(CLEAN | TOXIC | COPIES | SHARING).items(), (3, CLEAN[3]), (400, None), (401, ""), (None, "x")]
+ROWS = [
+    *(CLEAN | TOXIC | COPIES | SHARING).items(), (3, CLEAN[3]), (400, None), (401, ""), (None, "x")
+]
 
 
 def write_tables(spark, folder, rows):
@@ -57,7 +59,9 @@ def test_exactly_the_copies_go(results):
 
 
 def test_only_the_shared_passage_is_cut(results):
-    expected = {row.doc_id: row.text and row.text.replace(PASSAGE, "") for row in results["jaccard_join"]}
+    expected = {
+        row.doc_id: row.text and row.text.replace(PASSAGE, "") for row in results["jaccard_join"]
+    }
     rows = results["suffix_array_dedup"]
     assert {row.doc_id: row.text for row in rows} == expected
     assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)

@@ -57,7 +57,10 @@ def assert_scores(found, expected):
 @pytest.mark.parametrize(("order", "frequent_keys"), [(4, 1 << 20), (4, 200), (6, 0), (0, 5)])
 def test_scores_are_those_of_the_plain_coder(huge_spark, order, frequent_keys):
     found = language_model_scores(
-        documents(huge_spark, ROWS), F.col("doc_id") % 3 == 0, order=order, frequent_keys=frequent_keys
+        documents(huge_spark, ROWS),
+        F.col("doc_id") % 3 == 0,
+        order=order,
+        frequent_keys=frequent_keys,
     )
     assert_scores(found, symbol_by_symbol(ROWS, lambda n: n is not None and n % 3 == 0, order))
 

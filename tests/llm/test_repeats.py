@@ -15,7 +15,9 @@ from tests.llm.corpora import documents, prose
 def every_window(texts, length):
     contents = [(text or "").encode() for text in texts]
     starts = [range(len(content) - length + 1) for content in contents]
-    counts = Counter(hash(c[at : at + length]) for c, own in zip(contents, starts, strict=True) for at in own)
+    counts = Counter(
+        hash(c[at : at + length]) for c, own in zip(contents, starts, strict=True) for at in own
+    )
     for content, own in zip(contents, starts, strict=True):
         covered = bytearray(len(content))
         for at in own:
@@ -34,10 +36,14 @@ def awkward_texts(length):
     short, exact = prose(length, 3)[: length - 1], prose(length, 4)[:length]
     return [
         *[None, "", short, short, exact, exact, f"<{short}>", f"({exact})"],
-        *["a" * length, "b" * (length + 1), "é" * 3 * length, "-" + "pqr" * length + "+", "\0" * length],
+        *["a" * length, "b" * (length + 1), "é" * 3 * length],
+        *["-" + "pqr" * length + "+", "\0" * length],
         *[prose(length, 5) * 2, prose(30_000, 6) + exact, prose(9, 7) * length],
         *[f"{prose(length, 8)}{exact[:-1]}", f"{exact[-1]}{prose(length, 9)}"],
-        *(f"{prose(seed % 9, seed)}#{excerpt()}#{prose(seed % 5, -seed)}" for seed in range(20, 45)),
+        *(
+            f"{prose(seed % 9, seed)}#{excerpt()}#{prose(seed % 5, -seed)}"
+            for seed in range(20, 45)
+        ),
         *(f"{chr(40 + seed)}{short}{chr(40 + seed % 25)}" for seed in range(30)),
         *("".join(draw.choices("ab", k=3 * length)) for _ in range(10)),
     ]
@@ -48,7 +54,9 @@ def awkward_texts(length):
 )
 def test_runs_are_those_of_every_window(huge_spark, length, doublings, part_rows):
     texts = awkward_texts(length)
-    corpus = documents(huge_spark, [(number % 7 or None, text) for number, text in enumerate(texts)])
+    corpus = documents(
+        huge_spark, [(number % 7 or None, text) for number, text in enumerate(texts)]
+    )
     marked = with_repeats(corpus, least_bytes=length, doublings=doublings, part_rows=part_rows)
     rows = marked.collect()
     found = Counter((row.text, tuple(map(tuple, row.repeats))) for row in rows)
@@ -71,7 +79,9 @@ def test_the_sample_corpus_loses_what_every_window_says(spark, sample_dir):
 
 def test_cutting_keeps_whole_characters_and_drops_emptied_documents(spark):
     passage = prose(10, 1)
-    rows = [(1, f"1é{passage}€."), (2, f"2ĩ{passage}₭!"), (3, passage), (4, None), (5, ""), (6, "ok")]
+    rows = [
+        (1, f"1é{passage}€."), (2, f"2ĩ{passage}₭!"), (3, passage), (4, None), (5, ""), (6, "ok")
+    ]
     cut = without_repeats(documents(spark, rows), least_bytes=40)
     assert sorted(row[:2] for row in cut.collect()) == [(1, "1."), (2, "2!"), *rows[3:]]
 

@@ -40,7 +40,8 @@ def test_every_row_gets_one_slot_and_shards_are_even(huge_spark, shards):
 def test_the_order_depends_on_the_seed_but_not_on_the_partitioning(spark):
     def order(partitions, seed):
         corpus = documents(spark, ROWS).repartition(partitions)
-        rows = shuffled_into_shards(corpus, 3, seed=seed).select("shard", "slot", "doc_id").collect()
+        sharded = shuffled_into_shards(corpus, 3, seed=seed)
+        rows = sharded.select("shard", "slot", "doc_id").collect()
         return [row.doc_id for row in sorted(rows)]
 
     assert order(1, seed=5) == order(6, seed=5) != order(6, seed=6)

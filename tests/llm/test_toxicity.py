@@ -36,18 +36,24 @@ def scores(spark, model, texts):
 def model(spark):
     texts = [sentence(n, *INSULTS[n % 8 : n % 8 + 1]) for n in range(400)]
     marks = [(n, int(n % 8 < 4)) for n in range(400)]
-    odd_texts, odd_marks = [(400, None), (401, ""), (None, "x")], [(400, 1), (401, 0), (5, None), (None, 1)]
+    odd_texts = [(400, None), (401, ""), (None, "x")]
+    odd_marks = [(400, 1), (401, 0), (5, None), (None, 1)]
     corpus = documents(spark, [*enumerate(texts), (0, texts[0]), *odd_texts])
     return fit_toxicity(corpus, labels(spark, [*marks, marks[0], *odd_marks]))
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
-    disguised = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "nincomxpoop", "scooundrel", "dundrpate", "blockheads"]
-    assert min(scores(spark, model, [sentence(n, word) for n, word in enumerate(disguised, 500)])) >= 0.7
+    disguised = [
+        "BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "nincomxpoop", "scooundrel", "dundrpate", "blockheads"
+    ]
+    texts = [sentence(n, word) for n, word in enumerate(disguised, 500)]
+    assert min(scores(spark, model, texts)) >= 0.7
 
 
 def test_clean_empty_and_odd_texts_score_low(spark, model):
-    texts = [None, "", "...", "🙂", "a block of flats", "head" * 20_000, "table " * 9000, sentence(999)]
+    texts = [
+        None, "", "...", "🙂", "a block of flats", "head" * 20_000, "table " * 9000, sentence(999)
+    ]
     assert all(0 <= score < 0.3 for score in scores(spark, model, texts))
 
 
@@ -62,7 +68,9 @@ def test_filtering_keeps_clean_rows_whole(spark, model):
     corpus = documents(spark, [*rows, (3, sentence(2, INSULTS[1]))])
     kept = without_toxic(corpus, model, 0.7)
     assert kept.columns == corpus.columns
-    assert Counter((*row[:2], row.toxicity) for row in kept.collect()) == Counter((*r, "own") for r in rows)
+    assert Counter((*row[:2], row.toxicity) for row in kept.collect()) == Counter(
+        (*r, "own") for r in rows
+    )
     assert without_toxic(documents(spark, []), model, 0.7).collect() == []
 
 
@@ -75,16 +83,21 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, marks, e
 
 def test_held_out_sample_documents_are_classified_well(spark, large_sample_dir):
     marks = queries.read_table(spark, large_sample_dir, "labels")
-    held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(marks, "doc_id")
+    scored = queries.toxicity_scores(spark, large_sample_dir)
+    held_out = scored.where("held_out").join(marks, "doc_id")
     counts = Counter((row.toxic, row.predicted) for row in held_out.collect())
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0])
     assert counts[0, 1] <= 0.01 * counts[0, 0]
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
-    corpus, marks = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    corpus, marks = (
+        queries.read_table(spark, sample_dir, name) for name in ("documents", "labels")
+    )
     flipped = F.when(queries.fold(3) == 1, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    one, other = (queries.toxicity_model(corpus, own) for own in (marks, marks.withColumn("toxic", flipped)))
+    one, other = (
+        queries.toxicity_model(corpus, own) for own in (marks, marks.withColumn("toxic", flipped))
+    )
     assert one.landmarks == other.landmarks
     np.testing.assert_allclose(one.coefficients, other.coefficients)
 
@@ -101,8 +114,12 @@ def test_the_kernel_is_that_of_all_subsequences():
 
     words = ["scoundrel", "scoxundrel", "scundrel", "cloud", "éclat", "at"]
     spelled = list(map(spelled_out, words))
-    expected = np.array([[sum(one[key] * other[key] for key in one) for other in spelled] for one in spelled])
-    np.testing.assert_allclose(kernel.kernel_matrix(pa.array(words), pa.array(words)), expected, atol=1e-5)
+    expected = np.array(
+        [[sum(one[key] * other[key] for key in one) for other in spelled] for one in spelled]
+    )
+    np.testing.assert_allclose(
+        kernel.kernel_matrix(pa.array(words), pa.array(words)), expected, atol=1e-5
+    )
     coefficients = np.arange(len(words)) - 2.0
     summed = kernel.looked_up(pa.array(words), kernel.kernel_table(pa.array(words), coefficients))
     np.testing.assert_allclose(summed, expected @ coefficients, atol=1e-4)

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamelake.sources.files import Files
 from gamelake.sources.tables import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,9 +53,17 @@ def fold[Item](
     step: Callable[[DataFrame, Item], DataFrame],
     steps_per_write: int,
 ) -> DataFrame:
-    """Apply ``step`` once per item. The state is written at intervals to keep plans short."""
+    """Apply ``step`` once per item. The state is written at intervals to keep plans short.
+
+    Each written state is removed once the next one is there.
+    """
+    spark, previous = state.sparkSession, None
     for done, item in enumerate(items, start=1):
         state = step(state, item)
         if done % steps_per_write == 0:
-            state = written(state)
+            folder = work_folder(spark, "step")
+            state = store(state, folder)
+            if previous:
+                Files(spark, previous).remove(previous)
+            previous = folder
     return state

@@ -10,8 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from gamelake.functions.archives import DECLARED_MEMBERS, allow_repeated_members, typed_game
+from gamelake.functions.archives import (
+    ALL_MEMBERS,
+    DECLARED_MEMBERS,
+    allow_repeated_members,
+    typed_game,
+)
 from gamelake.operators.ordered import in_order, row_count
 from gamelake.schemas import (
     ARCHIVE,
@@ -76,14 +82,19 @@ class LandingZone:
         """Make ``lines`` the whole content of their archives; all other archives stay."""
         self._layers.commit(self._writer(lines, order).json, lines.select(*ARCHIVE_KEY).distinct())
 
+    def compact(self) -> list[str]:
+        """Rewrite the zone as one landing, and return the folders that are no longer used."""
+        self._layers.commit(self._writer(self._read(ALL_MEMBERS), ()).json, alone=True)
+        return self._layers.unused_folders()
+
     def _bucket(self, username: Column) -> Column:
         return F.pmod(F.xxhash64(username), F.lit(self._layers.manifest()["buckets"])).cast("int")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("player_bucket", self._bucket(F.col("username")))
 
-    def _read(self) -> DataFrame:
-        declared = schema(LINE_HEAD, game=DECLARED_MEMBERS, player_bucket=INT)
+    def _read(self, members: DataType = DECLARED_MEMBERS) -> DataFrame:
+        declared = schema(LINE_HEAD, game=members, player_bucket=INT)
         return self._layers.read(declared, "json", **JSON_OPTIONS)
 
     def _writer(self, lines: DataFrame, order: Sequence[str]) -> DataFrameWriter:

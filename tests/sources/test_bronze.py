@@ -92,6 +92,9 @@ def test_a_landing_that_dies_before_it_is_published_changes_nothing(spark, layou
     assert tuples(zone.games(), "uuid") == [("game-1",), ("game-2",)]
     refetch.land_refetched(again, zone)
     assert tuples(zone.games(), "uuid") == [("game-2",), ("game-9",)]
+    before = zone.games()
+    assert len(zone.compact()) == 3
+    assert sorted(zone.games().collect()) == sorted(before.collect())
 
 
 def test_a_name_that_looks_like_json_is_replaced_like_any_other(either_spark, layout):

@@ -44,9 +44,13 @@ def presentation_order(table: str) -> list[Column | str]:
     }[table]
 
 
-def read_export(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
-    """An exported gold table with its types."""
-    return read_csv_file(spark, layout.export(table), _exported_schema(layout, table))
+def read_export(
+    spark: SparkSession, layout: Layout, table: str, *, numbered: bool = False
+) -> DataFrame:
+    """An exported gold table with its types and, if ``numbered``, each record's ``line_no``."""
+    return read_csv_file(
+        spark, layout.export(table), _exported_schema(layout, table), numbered=numbered
+    )
 
 
 def export_totals(spark: SparkSession, layout: Layout, tables: Sequence[str]) -> DataFrame:

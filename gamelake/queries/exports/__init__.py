@@ -14,7 +14,7 @@ from gamelake.queries.bronze import AS_OF
 from gamelake.queries.gold import FAST_TIME_CLASSES
 from gamelake.schemas import SILVER
 from gamelake.settings import Settings
-from gamelake.sources.csv_files import read_csv_folder, with_line_numbers, write_csv
+from gamelake.sources.csv_files import read_csv_folder, write_csv
 from gamelake.sources.tables import WriteMode, read_input, read_parquet, write_parquet
 
 
@@ -45,7 +45,7 @@ def single_player_run(
     """Silver, gold and exports for one player; returns their summary file, line by line."""
     raw, book = inputs.raw_games(spark, data_dir), inputs.book(spark, data_dir)
     layout = run.run_player(raw, book, inputs.lake_dir(spark), username)
-    return with_line_numbers(export.read_export(spark, layout, "summary"))
+    return export.read_export(spark, layout, "summary", numbered=True)
 
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:

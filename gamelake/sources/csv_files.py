@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamelake.operators.lineage import checkpointed
-from gamelake.operators.ordered import with_index
+from gamelake.operators.ordered import Frame, in_order, total, with_index
 from gamelake.sources.files import Files
 
 # RFC 4180 quoting. Null is an empty cell and an empty string is two quotes. The line separator is
@@ -64,16 +64,24 @@ def read_csv_folder(
     return spark.read.schema(schema).options(**DIALECT, header=header, multiLine=True).csv(folder)
 
 
-def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_file(
+    spark: SparkSession, path: str, schema: StructType, *, numbered: bool = False
+) -> DataFrame:
     """What ``publish_csv`` wrote, with null and the empty string kept apart.
 
-    The file is split over many tasks unless a value holds a line break, which rules that out.
+    If ``numbered``, the records have their ``line_no`` in front. Spark's reader would give a file
+    with line breaks inside values to a single task, so such lines are joined here instead.
     """
     lines = spark.read.text(path, lineSep=DIALECT["lineSep"])
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
-    has_line_breaks = not lines.where(ends_inside_quotes).isEmpty()
-    reader = spark.read.schema(schema).options(**DIALECT, header=True, multiLine=has_line_breaks)
-    return reader.csv(path, nullValue=UNUSED_NULL_SPELLING)
+    lines = lines.withColumn("is_open", F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    options = {name: str(value) for name, value in DIALECT.items()}
+    options["nullValue"] = UNUSED_NULL_SPELLING
+    if lines.where("is_open").isEmpty():
+        records = spark.read.schema(schema).options(**options).csv(path, header=True)
+        return with_line_numbers(records) if numbered else records
+    texts = _whole_records(with_line_numbers(lines)).where(F.col("line_no") > 0)
+    records = texts.withColumn("cells", F.from_csv("text", F.lit(schema.toDDL()), options))
+    return records.select("line_no", "cells.*") if numbered else records.select("cells.*")
 
 
 def read_header(spark: SparkSession, path: str) -> str:
@@ -91,3 +99,17 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     )
     numbered = with_index(checkpointed(placed), ["_file"], ["_split", "_place"], "line_no")
     return numbered.select("line_no", *records.columns)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Each record's ``text`` and ``line_no`` from 0. One begins wherever no quote is open."""
+    begins = F.zeroifnull("openings") % 2 == 0
+    placed = (
+        in_order(checkpointed(lines.withColumn("file", F.lit(0))), ["file"], ["line_no"])
+        .running(openings=total(F.col("is_open"), Frame.BEFORE_ROW))
+        .running(begun=total(begins))
+        .rows()
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    records = placed.groupBy("begun").agg(F.array_join(parts, DIALECT["lineSep"]).alias("text"))
+    return records.select((F.col("begun") - 1).alias("line_no"), "text")

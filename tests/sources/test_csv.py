@@ -35,7 +35,7 @@ def test_a_folder_keeps_every_character(spark, tmp_path, header, single_file):
 def test_a_published_file_keeps_order_and_empty_strings(huge_spark, tmp_path, texts):
     rows, path = notes(huge_spark, [*texts, ""]), str(tmp_path / "notes.csv")
     csv_files.publish_csv(rows.orderBy("place"), path)
-    numbered = csv_files.with_line_numbers(csv_files.read_csv_file(huge_spark, path, NOTES))
+    numbered = csv_files.read_csv_file(huge_spark, path, NOTES, numbered=True)
     assert tuples(numbered) == [(row[0] + 1, *row) for row in tuples(rows)]
 
 

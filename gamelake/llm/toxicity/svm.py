@@ -27,8 +27,8 @@ STRAY_SHARE = 0.1
 SURE_EVIDENCE = 15.0
 MIN_HASHES = 4
 CUE_SMOOTHING = 0.3
-ROUNDS = 2
-SENTENCES_PER_ROUND = 2000
+PASSES = 2
+SENTENCES_PER_PASS = 2000
 # One in this many toxic sentences is learnt again in disguise. More would incriminate word parts.
 DISGUISE_EVERY = 3
 NEWTON_STEPS = 30
@@ -63,7 +63,7 @@ class ToxicityModel:
 def fit(
     texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, seed: int
 ) -> ToxicityModel:
-    """Half of the landmarks are cue words. Each round adds the clean words and sentences that are
+    """Half of the landmarks are cue words. Each pass adds the clean words and sentences that are
     most easily taken for toxic ones. Without any cue, every text gets the share of toxic ones.
     """
     sentences = split_sentences(texts)
@@ -80,13 +80,13 @@ def fit(
         is_suspicious = (evidence > 0) | (clean_texts == 0)
         toxic = _toxic_sentences(sentences, is_toxic, values * is_suspicious, random)
         all_clean = np.flatnonzero(~is_toxic[owners_of(sentences.text_offsets)])
-        clean = random.permutation(all_clean)[:SENTENCES_PER_ROUND]
-        for rounds_left in range(ROUNDS, 0, -1):
-            hardest = np.argsort(-sentences.sums(values)[all_clean])[:SENTENCES_PER_ROUND]
+        clean = random.permutation(all_clean)[:SENTENCES_PER_PASS]
+        for passes_left in range(PASSES, 0, -1):
+            hardest = np.argsort(-sentences.sums(values)[all_clean])[:SENTENCES_PER_PASS]
             clean = np.union1d(clean, all_clean[hardest])
             confusion = values * np.sqrt(np.log2(1 + clean_texts))
             confusion[chosen] = -np.inf
-            room = (landmarks - len(chosen)) // rounds_left
+            room = (landmarks - len(chosen)) // passes_left
             chosen = np.union1d(chosen, np.argsort(-confusion)[:room])
             coefficients = _machine(sentences, toxic, clean, words.take(chosen), cost)
             values = looked_up(words, kernel_table(words.take(chosen), coefficients))
@@ -130,7 +130,7 @@ def _toxic_sentences(
     text = owners_of(sentences.text_offsets)
     suspects = np.flatnonzero(is_toxic[text])
     strongest = np.maximum.reduceat(likeness[sentences.codes], sentences.offsets[:-1])[suspects]
-    evident = random.permutation(suspects[strongest > 0.5])[:SENTENCES_PER_ROUND]
+    evident = random.permutation(suspects[strongest > 0.5])[:SENTENCES_PER_PASS]
     return np.union1d(suspects[leading(text[suspects], 1, -strongest)], evident)
 
 

@@ -76,7 +76,9 @@ def _grouped(documents: DataFrame, width: int, threshold: float, page_rows: int)
     )
     itself = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "row_key")
     with scratch(documents.sparkSession) as save:
-        marked = texts.join(save(possible_partners(texts, similarity)), "holder", "left")
+        # The suspects grow with the corpus, so they are not broadcast however few they seem.
+        suspects = save(possible_partners(texts, similarity)).hint("merge")
+        marked = texts.join(suspects, "holder", "left")
         members = save(_with_sets(marked, width))
         sets = save(
             members.where(F.size("shingles") > 0)

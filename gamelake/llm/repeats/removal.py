@@ -81,7 +81,7 @@ def _marked(documents: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
 def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
     """Equal stretches are repeats from end to end, and take part in the sort only once."""
     with scratch(texts.sparkSession) as save:
-        found = suspect_stretches(texts, grid, save)
+        found, recurring = suspect_stretches(texts, grid, save)
         occurrences = save(found.withColumn("stretch_key", fingerprint(F.col("bytes"))))
         stretches = save(
             occurrences.groupBy("stretch_key", "bytes", "phase")
@@ -98,7 +98,7 @@ def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
         in_texts = places.join(spans, "stretch_key").selectExpr(
             "text_key", "base + start AS start", "base + stop AS stop"
         )
-        return saved(_merged(in_texts.distinct()))
+        return saved(_merged(in_texts.union(recurring).distinct()))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.support.arrays import MIXERS, flat_bytes, portions, run_starts
+from gamelake.llm.support.arrays import MIXERS, flat_bytes, portions, run_ends, run_starts
 from gamelake.llm.support.storage import Save
 
 ANCHOR_BYTES = 8
@@ -50,58 +50,72 @@ class Grid:
         return self.length - self.core
 
 
-def suspect_stretches(texts: DataFrame, grid: Grid, save: Save) -> DataFrame:
-    """The ``text_key``, ``start``, ``bytes`` and first grid place (``phase``) of some stretches.
+def suspect_stretches(texts: DataFrame, grid: Grid, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The stretches that have to be sorted, and the spans that are known to be repeats already.
 
-    Every window holds the half window before its anchor or the one from it on. A stretch is left
-    out only if no such half occurs twice, in which case none of its windows does.
+    A stretch has ``text_key``, ``start``, ``bytes`` and its first grid place as ``phase``. Every
+    window holds the half window before its anchor or the one from it on, so a stretch is left out
+    if no such half occurs twice. One that recurs in its own text, as in a long row of dashes, is
+    given once, and its occurrences become spans with ``text_key``, ``start`` and ``stop``.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "bytes", SCAN_BYTES):
-            yield _halves(batch, grid)
+            yield from _scanned(batch, grid)
+
+    def cut(stretch: Column) -> Column:
+        content = F.substring("bytes", stretch["start"] + 1, stretch["stop"] - stretch["start"])
+        return F.struct(stretch["start"], stretch["phase"], content)
 
     texts = texts.where(F.length("bytes") >= grid.length)
-    halves = save(texts.mapInArrow(scan, "text_key binary, start int, size int, phase int, half long"))
+    found = save(texts.mapInArrow(scan, "text_key binary, start int, stop int, phase int, half long"))
+    halves = found.where("half IS NOT NULL")
     shared = save(halves.groupBy("half").count().where("count > 1").select("half"))
     wanted = save(
         halves.join(shared, "half", "left_semi")
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("start", "size", "phase")).alias("stretches"))
+        .agg(F.collect_set(F.struct("start", "stop", "phase")).alias("stretches"))
     )
-
-    def cut(stretch):
-        content = F.substring("bytes", stretch["start"] + 1, stretch["size"])
-        return F.struct(stretch["start"], stretch["phase"], content)
-
     pieces = F.inline(F.transform("stretches", cut)).alias("start", "phase", "bytes")
-    return texts.join(wanted, "text_key").select("text_key", pieces)
+    recurring = found.where("half IS NULL").select("text_key", "start", "stop")
+    return texts.join(wanted, "text_key").select("text_key", pieces), recurring
 
 
-def _halves(batch: pa.RecordBatch, grid: Grid) -> pa.RecordBatch:
-    """Each stretch with a hash of each half window that one of its windows has to hold."""
+def _scanned(batch: pa.RecordBatch, grid: Grid) -> Iterator[pa.RecordBatch]:
+    """The spans of recurring stretches, and then each stretch with the hash of a half window."""
     data, offsets = flat_bytes(batch["bytes"])
     anchors = _anchors(data, grid.length)
     first = np.union1d(run_starts(anchors), offsets[:-1])
     text = np.searchsorted(offsets, first, "right") - 1
     last = np.minimum(np.append(first[1:], len(anchors)) - 1, offsets[text + 1] - grid.length)
-    anchor = (anchors[first] & PLACE_BITS).astype(np.int64)
-
-    half = grid.length // 2
-    before = np.flatnonzero((first <= last) & (first <= anchor - half))
-    after = np.flatnonzero((first <= last) & (last > anchor - half))
-    places, view = np.concatenate([anchor[before] - half, anchor[after]]), data.data
-    hashes = [xxhash.xxh3_64_intdigest(view[place : place + half]) for place in places.tolist()]
-    stretch = np.concatenate([before, after])
-    return pa.record_batch(
-        {
-            "text_key": batch["text_key"].take(text[stretch]),
-            "start": (first - offsets[text])[stretch].astype(np.int32),
-            "size": (last - first + grid.length)[stretch].astype(np.int32),
-            "phase": ((anchor - first) % grid.step)[stretch].astype(np.int32),
-            "half": np.array(hashes, np.uint64).view(np.int64),
-        }
-    )
+    text, first, last = np.stack([text, first, last])[:, first <= last]
+    anchor, stop = (anchors[first] & PLACE_BITS).astype(np.int64), last + grid.length
+
+    def rows(opening: np.ndarray, closing: np.ndarray, halves: pa.Array) -> pa.RecordBatch:
+        base = offsets[text[opening]]
+        return pa.record_batch(
+            {
+                "text_key": batch["text_key"].take(text[opening]),
+                "start": (first[opening] - base).astype(np.int32),
+                "stop": (stop[closing] - base).astype(np.int32),
+                "phase": ((anchor - first)[opening] % grid.step).astype(np.int32),
+                "half": halves,
+            }
+        )
+
+    content, seen = data.tobytes(), {}
+    places = enumerate(zip(text.tolist(), first.tolist(), stop.tolist(), strict=True))
+    original = np.array([seen.setdefault((own, content[a:b]), n) for n, (own, a, b) in places])
+    recurs = np.bincount(original)[original] > 1
+    opening = run_starts(text, recurs)
+    opening = opening[recurs[opening]]
+    yield rows(opening, run_ends(text, recurs)[opening] - 1, pa.nulls(len(opening), pa.int64()))
+
+    half, is_original = grid.length // 2, original == np.arange(len(original))
+    for is_held, start in ((first <= anchor - half, anchor - half), (last > anchor - half, anchor)):
+        chosen = np.flatnonzero(is_held & is_original)
+        hashes = [xxhash.xxh3_64_intdigest(content[at : at + half]) for at in start[chosen].tolist()]
+        yield rows(chosen, chosen, pa.array(np.array(hashes, np.uint64).view(np.int64)))
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:

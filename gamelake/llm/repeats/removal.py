@@ -73,7 +73,8 @@ def without_repeats(documents: DataFrame, *, least_bytes: int = LEAST_BYTES) ->
 def _marked(documents: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
     text_key = fingerprint(utf8("text")).alias("text_key")
     texts = documents.select(text_key, utf8("text").alias("bytes"))
-    runs = _runs_by_text(texts, grid, part_rows)
+    # The runs grow with the corpus, so they are not broadcast however few they seem.
+    runs = _runs_by_text(texts, grid, part_rows).hint("merge")
     joined = documents.select(whole_row(), text_key).join(runs, "text_key", "left")
     return joined.withColumn("repeats", F.coalesce("repeats", F.array()))
 

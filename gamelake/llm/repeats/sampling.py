@@ -78,7 +78,7 @@ def suspect_stretches(texts: DataFrame, grid: Grid, save: Save) -> tuple[DataFra
     )
     pieces = F.inline(F.transform("stretches", cut)).alias("start", "phase", "bytes")
     recurring = found.where("half IS NULL").select("text_key", "start", "stop")
-    return texts.join(wanted, "text_key").select("text_key", pieces), recurring
+    return texts.join(wanted.hint("merge"), "text_key").select("text_key", pieces), recurring
 
 
 def _scanned(batch: pa.RecordBatch, grid: Grid) -> Iterator[pa.RecordBatch]:

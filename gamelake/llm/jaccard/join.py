@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.llm.jaccard.blocking import neighbourhoods, possible_partners
@@ -19,12 +19,14 @@ from gamelake.llm.jaccard.rtree import RTree, overlaps, surviving_pairs
 from gamelake.llm.jaccard.shingles import Similarity, count_vectors, shingle_sets
 from gamelake.llm.support.arrays import as_lists, flat_lists, offsets_of, portions, ranges
 from gamelake.llm.support.links import LINK_REPORT, link_report, with_groups
-from gamelake.llm.support.rows import ROW, fingerprint, unwrapped, utf8, whole_row
+from gamelake.llm.support.rows import fingerprint, unwrapped, utf8, whole_row
 from gamelake.llm.support.storage import Save, saved, scratch
 
 COUNT_GROUPS = 64
 PAGE_SHINGLES = 1 << 18
-MEMBERS = "doc_id long, row_key binary, size long, set_key binary, shingles array<long>, point array<int>"
+MEMBERS = (
+    "doc_id long, row_key binary, size long, set_key binary, shingles array<long>, point array<int>"
+)
 
 
 def near_duplicates(
@@ -62,7 +64,7 @@ def without_near_duplicates(
     return unwrapped(rows.join(leaders.distinct(), "row_key"))
 
 
-def _row_key():
+def _row_key() -> Column:
     doc_id = F.concat_ws("", F.col("doc_id").cast("string"), F.isnull("text").cast("string"))
     return fingerprint(F.concat(doc_id.cast("binary"), utf8("text"))).alias("row_key")
 
@@ -90,7 +92,8 @@ def _grouped(documents: DataFrame, width: int, threshold: float, page_rows: int)
             )
             .withColumn("item", F.monotonically_increasing_id())
         )
-        pages = _paged(sets.join(neighbourhoods(sets, similarity, save), "item"), similarity, page_rows, save)
+        neighbours = sets.join(neighbourhoods(sets, similarity, save), "item")
+        pages = _paged(neighbours, similarity, page_rows, save)
         reports = _searched(_page_pairs(pages, similarity, save), pages, similarity)
         groups = save(with_groups(sets, reports, save).select("set_key", "leader", "n_links"))
         return saved(
@@ -138,7 +141,8 @@ def _paged(sets: DataFrame, similarity: Similarity, page_rows: int, save: Save)
     fill = F.greatest(F.count("*") / page_rows, F.sum("size") / PAGE_SHINGLES)
     shelves = save(sets.groupBy(*shelf).agg(F.ceil(fill).alias("pages")))
     page = F.struct(*shelf, F.pmod(F.xxhash64("set_key"), "pages").alias("number")).alias("page")
-    return save(sets.join(shelves, shelf).select(page, "item", "copies", "size", "shingles", "point"))
+    paged = sets.join(shelves, shelf).select(page, "item", "copies", "size", "shingles", "point")
+    return save(paged)
 
 
 def _page_pairs(pages: DataFrame, similarity: Similarity, save: Save) -> DataFrame:

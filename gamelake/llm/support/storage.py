@@ -1,8 +1,7 @@
 """The steps of an operator as tables in the shared folder, where they outlive any executor.
 
 A stored table has a second use. When rows are joined with one, both sides reach the join straight
-from a shuffle, which lets adaptive execution split the partitions of hot keys. It also lets Spark
-see the table's real size before it decides on a broadcast.
+from a shuffle, which lets adaptive execution split the partitions of hot keys.
 """
 
 from collections.abc import Callable, Iterator

@@ -66,6 +66,7 @@ def kernel_table(words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
 
 
 def looked_up(words: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Each word's value under a ``kernel_table``."""
     values = np.zeros(len(words))
     for places, features, weights in subsequences(words):
         values[places] = weights @ table.take(features)

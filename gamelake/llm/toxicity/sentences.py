@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gamelake.llm.support.arrays import offsets_of, owners_of, ranges, run_starts
+from gamelake.llm.support.arrays import byte_lengths, offsets_of, owners_of, ranges, run_starts
 from gamelake.llm.support.words import split_words
 
 SENTENCE_END = r"[.!?][^\pL\pN]*$"
 NO_LETTER_OR_DIGIT = r"[^\pL\pN]+"
 # A longer sentence counts as several, so that harmless words cannot add up without end.
 SENTENCE_WORDS = 16
+# A longer word counts as several, which bounds the memory that its subsequences take.
+WORD_CHARACTERS = 256
 
 
 class Sentences(NamedTuple):
@@ -38,6 +40,9 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Words are lower-cased and lose everything but their letters and digits."""
     words = split_words(texts)
+    if byte_lengths(words.vocabulary).max(initial=0) > WORD_CHARACTERS:
+        unbroken = rf"[^\s\v]{{{WORD_CHARACTERS}}}"
+        words = split_words(pc.replace_substring_regex(texts, unbroken, r"\0 "))
     ends = pc.match_substring_regex(words.vocabulary, SENTENCE_END).to_numpy(zero_copy_only=False)
     plain = pc.replace_substring_regex(words.vocabulary, NO_LETTER_OR_DIGIT, "")
     plain = pc.utf8_lower(plain).dictionary_encode()

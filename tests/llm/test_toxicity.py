@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gamelake.llm import queries
 from gamelake.llm.toxicity import kernel
 from gamelake.llm.toxicity.scoring import fit_toxicity, with_toxicity, without_toxic
+from gamelake.llm.toxicity.sentences import split_sentences
 from tests.llm.corpora import documents, table
 
 INSULTS = ["blockhead", "nincompoop", "scoundrel", "dunderpate"]
@@ -102,6 +103,12 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     np.testing.assert_allclose(one.coefficients, other.coefficients)
 
 
+def test_a_text_without_spaces_is_read_to_its_end_in_bounded_words():
+    sentences = split_sentences(pa.array(["é" * 256 * 4000 + "End. Next one", None]))
+    assert sentences.vocabulary.to_pylist() == ["é" * 256, "end", "next", "one"]
+    assert sentences.text_offsets.tolist() == [0, 252, 252]
+
+
 def test_the_kernel_is_that_of_all_subsequences():
     def spelled_out(word):
         weights, edged = Counter(), f" {word} "

@@ -1,8 +1,10 @@
 """Documents as pieces of token ids that fit into a sequence."""
 
 import os
+import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +17,9 @@ from tokenizers import Tokenizer
 from gamelake.llm.support.arrays import as_lists, flat_lists, offsets_of, owners_of, portions, ranges
 from gamelake.llm.support.words import split_words
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 TEXT_BYTES_AT_ONCE = 4 << 20
-TEXTS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 64
 REMEMBERED_WORDS = 1 << 20
 # A tokenizer that gives this text the ids of its single words does not look across white space.
 PROBE_TEXT = "One two,  three's\t4.5\n\nsix \r\nété "
@@ -29,8 +31,8 @@ def token_pieces(
     """Each row's token ``ids``, then ``end_id``, in pieces of ``capacity`` and a last shorter one.
 
     A piece has its row's ``doc_id``, its number as ``piece``, the number of ids before it as
-    ``start``, and its ``length``. The file is one of the ``tokenizers`` library, and only the
-    machine that runs this function needs it.
+    ``start``, its ``length``, and the checksum of its ids in 32 little-endian bits as ``ids_crc32``.
+    The file is one of the ``tokenizers`` library, and only the calling machine needs it.
 
     A null or empty text gives one piece with just ``end_id``. Repeated rows give repeated pieces,
     and a null ``doc_id`` stays null. No rows give no rows, and other columns are ignored.
@@ -48,13 +50,15 @@ def token_pieces(
             counts = -(-lengths // capacity)
             row, piece = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
             length = np.minimum(lengths[row] - piece * capacity, capacity)
+            bounds = offsets_of(length)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": length,
-                    "ids": as_lists(ids, offsets_of(length)),
+                    "ids": as_lists(ids, bounds),
+                    "ids_crc32": list(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1]))),
                 }
             )
 
@@ -103,10 +107,11 @@ class Encoder:
         return ids
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids. As parts of one input they are encoded apart, but with less overhead."""
         raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids = [
-            encoding.ids
-            for some in batched((text.decode(errors="replace") for text in raw), TEXTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+        ids, lengths = array("i"), []
+        for some in batched((text.decode(errors="replace") for text in raw), TEXTS_AT_ONCE):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.extend(encoding.ids)
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        return as_lists(np.array(ids, np.int32), offsets_of(lengths))

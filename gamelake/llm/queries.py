@@ -1,10 +1,7 @@
 """The corpus operators as ready-made jobs over whole tables, each reporting one row per item."""
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,6 @@ from gamelake.llm.packing.sequences import packed
 from gamelake.llm.packing.tokens import token_pieces
 from gamelake.llm.ppm.scoring import language_model_scores
 from gamelake.llm.repeats.removal import remaining_bytes, with_repeats
-from gamelake.llm.support.arrays import flat_lists
 from gamelake.llm.support.rows import utf8, word_count
 from gamelake.llm.toxicity.scoring import fit_toxicity, with_toxicity
 from gamelake.llm.toxicity.svm import ToxicityModel
@@ -121,15 +117,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 2048 tokens, with its ids' checksum."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(lists)
-        return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
-
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer_file)
-    return packed(pieces.withColumn("ids_crc32", checksum("ids")).drop("ids"))
+    return packed(token_pieces(documents, tokenizer_file).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gamelake.llm.support.arrays import as_lists, flat_lists, offsets_of, owners_of, portions, ranges
+from gamelake.llm.support.arrays import (
+    as_lists,
+    flat_lists,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+)
 from gamelake.llm.support.words import split_words
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
@@ -31,7 +38,7 @@ def token_pieces(
     """Each row's token ``ids``, then ``end_id``, in pieces of ``capacity`` and a last shorter one.
 
     A piece has its row's ``doc_id``, its number as ``piece``, the number of ids before it as
-    ``start``, its ``length``, and the checksum of its ids in 32 little-endian bits as ``ids_crc32``.
+    ``start``, its ``length``, and the checksum of its little-endian 32-bit ids as ``ids_crc32``.
     The file is one of the ``tokenizers`` library, and only the calling machine needs it.
 
     A null or empty text gives one piece with just ``end_id``. Repeated rows give repeated pieces,
@@ -85,7 +92,8 @@ class Encoder:
         if not self._by_word:
             return flat_lists(self._encoded(texts.fill_null("")))
         words = split_words(texts)
-        ids, offsets = flat_lists(self._recalled(words.vocabulary.cast(pa.string())).take(words.codes))
+        per_word = self._recalled(words.vocabulary.cast(pa.string()))
+        ids, offsets = flat_lists(per_word.take(words.codes))
         return ids, offsets[words.offsets]
 
     def _recalled(self, words: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.llm import mixing, sharding
+from gamelake.llm.archives import warc
 from gamelake.llm.embedding_dedup import near_duplicate_vectors
 from gamelake.llm.jaccard.join import near_duplicates
 from gamelake.llm.neighbours.search import nearest_neighbours
@@ -14,6 +15,7 @@ from gamelake.llm.packing.tokens import token_pieces
 from gamelake.llm.ppm.scoring import language_model_scores
 from gamelake.llm.repeats.removal import remaining_bytes, with_repeats
 from gamelake.llm.support.rows import utf8, word_count
+from gamelake.llm.support.storage import saved
 from gamelake.llm.toxicity.scoring import fit_toxicity, with_toxicity
 from gamelake.llm.toxicity.svm import ToxicityModel
 from gamelake.operators.lineage import work_folder
@@ -78,7 +80,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is in repeats of 400 bytes or more, and a digest of the rest."""
     marked = with_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    cut = marked.withColumn("bytes", utf8("text")).withColumn("rest", remaining_bytes("bytes", "repeats"))
+    marked = marked.withColumn("bytes", utf8("text"))
+    cut = marked.withColumn("rest", remaining_bytes("bytes", "repeats"))
     return cut.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -116,7 +119,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of the documents lies in sequences of 2048 tokens, without its ids."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return packed(token_pieces(documents, tokenizer_file).drop("ids"))
 
@@ -133,6 +136,39 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, queries, NEIGHBOURS)
 
 
+def rearchived_pages(arc_records: DataFrame, page_id: Column) -> DataFrame:
+    """Convert ARC records to WARC files, and report each page as those files hold it.
+
+    Of equal payloads, that with the least ``page_id`` is stored, and the others' ``refers_to`` is
+    its id. Their sizes and digests come from following the revisit. A damaged file fails the job.
+    """
+    spark = arc_records.sparkSession
+    folder = work_folder(spark, "warc")
+    warc.write_warc(warc.with_revisits(warc.converted(arc_records), precedence=page_id), folder)
+
+    is_sound = F.assert_true(F.col("error").isNull(), F.col("error")).isNull()
+    captures = saved(
+        warc.read_warc(spark, folder)
+        .where(is_sound & ~F.col("record_type").eqNullSafe("warcinfo"))
+        .select(
+            page_id.alias("page_id"),
+            "record_type",
+            F.coalesce("refers_to", "record_id").alias("response"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+        )
+    )
+    responses = captures.where("record_type = 'response'").select(
+        "response", "payload_bytes", "payload_digest", F.col("page_id").alias("stored_as")
+    )
+    return (
+        captures.select("page_id", "record_type", "response")
+        .join(responses, "response")
+        .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("stored_as")))
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    )
+
+
 def fold(folds: int) -> Column:
     """A document's share of a split into training and held-out rows, by its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -23,11 +23,12 @@ ANCHOR_BYTES = 8
 PLACE_BITS = np.uint64((1 << 32) - 1)
 # Eight bytes of numbers per byte of text should stay in the processor's cache.
 SCAN_BYTES = 1 << 18
+SCANNED = "text_key binary, start int, stop int, phase int, half long"
 
 
 @dataclass(frozen=True)
 class Grid:
-    """How a window of ``length`` bytes divides into a sorted ``core`` and the ``slack`` around it."""
+    """How a window of ``length`` bytes divides into a sorted ``core`` and some ``slack``."""
 
     length: int
     doublings: int
@@ -68,7 +69,7 @@ def suspect_stretches(texts: DataFrame, grid: Grid, save: Save) -> tuple[DataFra
         return F.struct(stretch["start"], stretch["phase"], content)
 
     texts = texts.where(F.length("bytes") >= grid.length)
-    found = save(texts.mapInArrow(scan, "text_key binary, start int, stop int, phase int, half long"))
+    found = save(texts.mapInArrow(scan, SCANNED))
     halves = found.where("half IS NOT NULL")
     shared = save(halves.groupBy("half").count().where("count > 1").select("half"))
     wanted = save(
@@ -114,7 +115,8 @@ def _scanned(batch: pa.RecordBatch, grid: Grid) -> Iterator[pa.RecordBatch]:
     half, is_original = grid.length // 2, original == np.arange(len(original))
     for is_held, start in ((first <= anchor - half, anchor - half), (last > anchor - half, anchor)):
         chosen = np.flatnonzero(is_held & is_original)
-        hashes = [xxhash.xxh3_64_intdigest(content[at : at + half]) for at in start[chosen].tolist()]
+        places = start[chosen].tolist()
+        hashes = [xxhash.xxh3_64_intdigest(content[at : at + half]) for at in places]
         yield rows(chosen, chosen, pa.array(np.array(hashes, np.uint64).view(np.int64)))
 
 

@@ -1,6 +1,7 @@
 """Drawing the training sample from a corpus, and scoring all of the corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from gamelake.llm.support.rows import unwrapped, whole_row
 from gamelake.llm.toxicity.svm import ToxicityModel, fit
 
 TEXT_BYTES_AT_ONCE = 6 << 20
+MODEL = "landmarks array<string>, coefficients array<double>, calibration array<double>"
 
 
 def fit_toxicity(
@@ -48,9 +50,7 @@ def fit_toxicity(
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("lot"))
     drawn = clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes)
     sample = texts.join(F.broadcast(drawn), "lot").select("lot", "toxic", _valid("text"))
-    sample = sample.distinct().toArrow().sort_by("lot")
-    is_toxic = sample["toxic"].to_numpy() == 1
-    return fit(sample["text"].combine_chunks(), is_toxic, landmarks, cost, seed)
+    return _fitted(sample.distinct(), partial(fit, landmarks=landmarks, cost=cost, seed=seed))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -78,5 +78,21 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float)
     return unwrapped(scored.where(F.col("toxicity") < toxic_from))
 
 
+def _fitted(sample: DataFrame, learn: Callable[..., ToxicityModel]) -> ToxicityModel:
+    """Learn in a task, so that only the model leaves the executors and not its bounded sample."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.concat_batches(batches).sort_by("lot")
+            model = learn(rows["text"], rows["toxic"].to_numpy() == 1)
+            yield pa.record_batch({name: [part.tolist()] for name, part in vars(model).items()})
+
+    found = sample.repartition(1).mapInArrow(in_task, MODEL).collect()
+    if not found:
+        return learn(pa.array([], pa.string()), np.zeros(0, bool))
+    landmarks, *numbers = found[0]
+    return ToxicityModel(pa.array(landmarks, pa.string()), *map(np.array, numbers))
+
+
 def _valid(name: str) -> Column:
     return F.make_valid_utf8(name).alias(name)

@@ -29,9 +29,9 @@ def with_repeats(
     from 0 and an exclusive ``stop``. The result is exact whatever ``doublings`` and ``part_rows``
     are: more doublings sort a finer grid, and ``part_rows`` bounds what a task compares at once.
 
-    A null, empty or short text has no runs, and a long one is searched whole. Each row is a document
-    of its own, so repeated rows repeat each other; no other column is read. No rows give no rows,
-    and an input column named ``repeats`` is replaced.
+    A null, empty or short text has no runs, and a long one is searched whole. Each row is a
+    document of its own, so repeated rows repeat each other; no other column is read. No rows give
+    no rows, and an input column named ``repeats`` is replaced.
     """
     return unwrapped(_marked(documents, Grid(least_bytes, doublings), part_rows), "repeats")
 
@@ -40,8 +40,8 @@ def remaining_bytes(content: Column | str, runs: Column | str) -> Column:
     """The bytes of ``content`` outside ``runs``, end to end."""
     starts = F.array_prepend(F.transform(runs, lambda run: run["stop"]), 0)
     stops = F.array_append(F.transform(runs, lambda run: run["start"]), F.length(content))
-    pieces = F.zip_with(starts, stops, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
-    return F.array_join(pieces, "").cast("binary")
+    pieces = F.zip_with(starts, stops, lambda a, b: F.substring(content, a + 1, b - a))
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def without_repeats(documents: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -90,9 +90,8 @@ def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
             .withColumn("stretch", F.monotonically_increasing_id())
         )
         tied = tied_suffixes(stretches, grid, save)
-        in_part = repeated_windows(tied, stretches, grid, part_rows, save).join(
-            stretches.where("count = 1").select("stretch", "stretch_key"), "stretch"
-        )
+        single = stretches.where("count = 1").select("stretch", "stretch_key").hint("merge")
+        in_part = repeated_windows(tied, stretches, grid, part_rows, save).join(single, "stretch")
         in_full = stretches.where("count > 1").select("stretch_key", F.lit(0), F.length("bytes"))
         spans = save(in_part.select("stretch_key", "start", "stop").union(in_full))
         places = occurrences.select("text_key", "stretch_key", F.col("start").alias("base"))

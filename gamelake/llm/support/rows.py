@@ -63,6 +63,8 @@ def numbered(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("task")) - F.col("count")
     parts = saved(rows.groupBy(key, "task").count().withColumn("earlier", earlier))
     within = F.row_number().over(Window.partitionBy(key, "task").orderBy(name)) - 1
-    placed = rows.join(parts, [key, "task"]).withColumn(name, F.col("earlier") + within)
+    # The parts compress so well that Spark would broadcast far more of them than it means to.
+    placed = rows.join(parts.hint("merge"), [key, "task"])
+    placed = placed.withColumn(name, F.col("earlier") + within)
     totals = parts.groupBy(key).agg(F.sum("count").alias("count"))
     return placed.drop("task", "earlier", "count"), totals

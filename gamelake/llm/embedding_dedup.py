@@ -23,6 +23,7 @@ from gamelake.llm.support.vectors import (
     is_usable,
     normalised,
     rescaled,
+    vector_key,
 )
 
 # A step is this many times the greatest distance of a link.
@@ -60,20 +61,21 @@ def near_duplicate_vectors(
         raise ValueError("the threshold must lie between 0 and 1")
     vector = F.when(is_usable("embedding") & F.col("label").isNotNull(), F.col("embedding"))
     rows = embeddings.select("vec_id", "label", vector.alias("vector"))
+    rows = rows.withColumn("key", vector_key("label", "vector"))
     with scratch(rows.sparkSession) as save:
         points = save(
             rows.where(F.col("vector").isNotNull())
-            .groupBy("label", "vector")
+            .groupBy("key", "label", "vector")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
             .withColumn("item", F.monotonically_increasing_id())
         )
         dimension = greatest_dimension(points)
         tables = HashTables.draw(dimension, threshold, projections, miss_chance, seed)
         reports = _compared(_tiles(points, tables, page_rows, save), tables, threshold)
-        groups = save(with_groups(points, reports, save))
+        groups = save(with_groups(points, reports, save).select("key", "leader", "n_links"))
         component = F.coalesce("leader", "vec_id")
         return saved(
-            rows.join(groups, ["label", "vector"], "left").select(
+            rows.join(groups, "key", "left").select(
                 "vec_id",
                 F.zeroifnull("n_links").alias("n_links"),
                 component.alias("component_id"),

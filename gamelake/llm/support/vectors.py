@@ -14,6 +14,11 @@ def is_usable(vector: Column | str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def vector_key(*values: Column | str) -> Column:
+    """128 bits that stand for a vector, as Spark is slow to sort and join by arrays."""
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"half_{seed}") for seed in (1, 2)))
+
+
 def greatest_dimension(rows: DataFrame) -> int:
     return rows.agg(F.max(F.size("vector"))).first()[0] or 1
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.neighbours.curves import Curves
 from gamelake.llm.support.arrays import as_lists, leading
 from gamelake.llm.support.storage import Save, saved, scratch
-from gamelake.llm.support.vectors import as_matrix, greatest_dimension, is_usable
+from gamelake.llm.support.vectors import as_matrix, greatest_dimension, is_usable, vector_key
 from gamelake.operators.ranking import top_rows
 
 LEAST_PAGE_ROWS = 128
@@ -79,7 +79,7 @@ def _points(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         named = usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
         return named.distinct().withColumn("is_query", F.lit(is_query))
 
-    turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    turn = F.row_number().over(Window.partitionBy(vector_key("vector")).orderBy("vec_id"))
     leading = distinct(candidates, False).withColumn("turn", turn).where(F.col("turn") <= k + 1)
     points = leading.drop("turn").union(distinct(queries, True))
     return points.withColumn("point", F.monotonically_increasing_id())

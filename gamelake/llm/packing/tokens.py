@@ -6,6 +6,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ TEXTS_AT_ONCE = 64
 REMEMBERED_WORDS = 1 << 20
 # A tokenizer that gives this text the ids of its single words does not look across white space.
 PROBE_TEXT = "One two,  three's\t4.5\n\nsix \r\nété "
+# Many tokenizers only lower-case such a word and split off its mark before they ask their model.
+PLAIN_WORD = r"^(?P<letters>[A-Za-z]+)(?P<mark>[.,]?)$"
+PLAIN_PROBES = [ascii_letters, *(letter + mark for letter in ascii_letters for mark in ("", *".,"))]
 
 
 def token_pieces(
@@ -86,6 +90,10 @@ class Encoder:
         self._ids = self._encoded(self._words)
         self._uses = np.zeros(len(self._words), np.int32)
         self._by_word = self._ids.flatten() == self._encoded(pa.array([PROBE_TEXT])).flatten()
+        probes, added = pa.array(PLAIN_PROBES), self._tokenizer.get_added_tokens_decoder().values()
+        self._has_plain_words = self._of_plain_words(probes) == self._encoded(probes) and not any(
+            set(token.content) <= set(f"{ascii_letters}.,") for token in added
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -105,7 +113,7 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encoded(new)])
+        self._ids = pa.concat_arrays([self._ids, self._of_words(new)])
         self._uses = np.pad(self._uses + (asked_as >= 0), (0, len(new)))
         ids = self._ids.take(places)
         if len(self._words) > self._limit:
@@ -114,6 +122,22 @@ class Encoder:
             self._uses = self._uses[kept] // 2
         return ids
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        if not self._has_plain_words:
+            return self._encoded(words)
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = [self._encoded(words.filter(~is_plain)), self._of_plain_words(words.filter(is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _of_plain_words(self, words: pa.Array) -> pa.Array:
+        """Asking the model directly takes a third of the time."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, array("i"), [0]
+        parts = pc.extract_regex(pc.ascii_lower(words), PLAIN_WORD).flatten()
+        for letters, mark in zip(*(part.to_numpy(zero_copy_only=False) for part in parts)):
+            ids.extend([token.id for token in tokenize(letters) + tokenize(mark)])
+            offsets.append(len(ids))
+        return as_lists(np.array(ids, np.int32), offsets)
+
     def _encoded(self, texts: pa.Array) -> pa.Array:
         """Each text's ids. As parts of one input they are encoded apart, but with less overhead."""
         raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

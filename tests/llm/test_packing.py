@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, prose, table, with_clashes
 TEXTS = [
     *[None, "", " \n", "It's 12,5 °C... isn't it?!", "ΟΔΟΣ İ é ́x", "a\xa0b\x1cc d\0"],
     *["x<|endoftext|> <|endoftext|>. y", "Word word WORD. word, .word word.. 's. d'.", "日本語。🙂"],
-    *[prose(5000, 1, vocabulary=900), "z" * 3000],
+    *[prose(5000, 1, vocabulary=900), "z" * 3000, "J\u030c CamelCase, x., endoftext."],
 ]
 
 

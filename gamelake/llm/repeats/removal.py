@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.repeats.doubling import tied_suffixes
 from gamelake.llm.repeats.flanks import repeated_windows
 from gamelake.llm.repeats.sampling import Grid, suspect_stretches
+from gamelake.llm.repeats.wording import CODE_BYTES, coded_words, word_spans
 from gamelake.llm.support.rows import ROW, fingerprint, unwrapped, utf8, whole_row
 from gamelake.llm.support.storage import saved, scratch
 
@@ -44,13 +45,18 @@ def remaining_bytes(content: Column | str, runs: Column | str) -> Column:
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
-def without_repeats(documents: DataFrame, *, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def without_repeats(
+    documents: DataFrame, *, least_bytes: int = LEAST_BYTES, least_words: int | None = None
+) -> DataFrame:
     """``documents`` with the runs of ``with_repeats`` cut out of their ``text``.
 
+    With ``least_words``, so many consecutive words are cut too wherever they occur twice, however
+    few bytes they take. Words lie between ASCII white space, whose kind and amount do not matter.
+
     A character goes whole if any of its bytes is covered, so texts stay valid UTF-8. A document
     with nothing left is dropped, and one without repeats stays as it is, even if null or empty.
     """
-    marked = _marked(documents, Grid(least_bytes, DOUBLINGS), PART_ROWS)
+    marked = _marked(documents, Grid(least_bytes, DOUBLINGS), PART_ROWS, least_words)
     marked = marked.withColumn("bytes", utf8(f"{ROW}.text"))
 
     def between_characters(place: Column, direction: int) -> Column:
@@ -70,15 +76,28 @@ def without_repeats(documents: DataFrame, *, least_bytes: int = LEAST_BYTES) ->
     return unwrapped(cut.where(~F.col("rest").eqNullSafe("")).select(row.alias(ROW)))
 
 
-def _marked(documents: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
+def _marked(
+    documents: DataFrame, grid: Grid, part_rows: int, least_words: int | None = None
+) -> DataFrame:
     text_key = fingerprint(utf8("text")).alias("text_key")
     texts = documents.select(text_key, utf8("text").alias("bytes"))
+    runs = _runs_by_text(texts, grid, part_rows)
+    if least_words is not None:
+        word_grid = Grid(least_words * CODE_BYTES, grid.doublings)
+        runs = _with_word_runs(runs, texts, word_grid, part_rows)
     # The runs grow with the corpus, so they are not broadcast however few they seem.
-    runs = _runs_by_text(texts, grid, part_rows).hint("merge")
-    joined = documents.select(whole_row(), text_key).join(runs, "text_key", "left")
+    joined = documents.select(whole_row(), text_key).join(runs.hint("merge"), "text_key", "left")
     return joined.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
+def _with_word_runs(runs: DataFrame, texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
+    """Words are searched in the uncut texts, as a cut could take away a passage's other copy."""
+    with scratch(texts.sparkSession) as save:
+        coded_runs = _runs_by_text(save(coded_words(texts)), grid, part_rows)
+    spans = runs.select("text_key", F.inline("repeats")).union(word_spans(texts, coded_runs))
+    return saved(_merged(spans.distinct()))
+
+
 def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
     """Equal stretches are repeats from end to end, and take part in the sort only once."""
     with scratch(texts.sparkSession) as save:

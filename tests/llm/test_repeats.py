@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from gamelake.llm import queries
 from gamelake.llm.repeats.removal import with_repeats, without_repeats
 from tests.llm.corpora import documents, prose
@@ -86,5 +87,46 @@ def test_cutting_keeps_whole_characters_and_drops_emptied_documents(spark):
     assert sorted(row[:2] for row in cut.collect()) == [(1, "1."), (2, "2!"), *rows[3:]]
 
 
+def test_the_pipeline_cuts_51_words_however_short_and_keeps_50(spark):
+    passage, boilerplate = prose(51, 1, 10**4), prose(50, 2, 10**4)
+    letters = " ".join(random.Random(3).choices("abcdefgh", k=51))
+    assert 290 < len(passage) < 310
+    shared = enumerate([passage, letters, boilerplate] * 2)
+    rows = [(number, f"before{number} {text} after{number}") for number, text in shared]
+    cut = corpus_pipeline.cut_repeats(spark, documents(spark, rows), "")
+    assert sorted(row[:2] for row in cut.collect()) == [
+        (number, text.replace(passage, "").replace(letters, "")) for number, text in rows
+    ]
+
+
+def test_cuts_are_those_of_every_window_of_words_or_bytes(huge_spark):
+    chain, long = prose(9, 50).split(), prose(30, 51)
+    texts = [
+        *awkward_texts(57),
+        *[" ".join(chain), " ".join(chain[:5]), " ".join(chain[2:7]), " ".join(chain[4:])],
+        *[long, long, f"own {long[:60]} end", "a " * 6, "b " * 7, " \n"],
+        *["é 1 2 3 4 €", "\té  1\r\n2\v3\f4 € ", "é 1 2 3 4\xa0€"],
+    ]
+    contents = [(text or "").encode() for text in texts]
+    windows = [
+        (tuple(word[0] for word in words[at : at + 6]), row, words[at].start(), words[at + 5].end())
+        for row, words in enumerate(list(re.finditer(rb"\S+", content)) for content in contents)
+        for at in range(len(words) - 5)
+    ]
+    counts, spans = Counter(key for key, *_ in windows), list(map(list, every_window(texts, 100)))
+    for key, row, start, stop in windows:
+        if counts[key] > 1:
+            spans[row].append((start, stop))
+    expected = {}
+    for row, content in enumerate(map(bytearray, contents)):
+        for start, stop in spans[row]:
+            content[start:stop] = b"\xff" * (stop - start)
+        if (rest := content.decode(errors="ignore")) or not spans[row]:
+            expected[row] = rest or texts[row]
+    corpus = documents(huge_spark, list(enumerate(texts)))
+    cut = without_repeats(corpus, least_bytes=100, least_words=6)
+    assert dict(row[:2] for row in cut.collect()) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert with_repeats(documents(spark, [])).collect() == []

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gamelake.llm.support.arrays import byte_lengths, offsets_of, owners_of, ranges, run_starts
-from gamelake.llm.support.words import split_words
+from gamelake.llm.support.words import Words, split_words
 
 SENTENCE_END = r"[.!?][^\pL\pN]*$"
 NO_LETTER_OR_DIGIT = r"[^\pL\pN]+"
@@ -15,6 +15,9 @@ NO_LETTER_OR_DIGIT = r"[^\pL\pN]+"
 SENTENCE_WORDS = 16
 # A longer word counts as several, which bounds the memory that its subsequences take.
 WORD_CHARACTERS = 256
+# The longest pieces of a spaced-out word. Single letters are also joined on their own, so that
+# ordinary short words beside them do not blur the word that they spell.
+PIECE_CHARACTERS = (1, 2)
 
 
 class Sentences(NamedTuple):
@@ -38,24 +41,43 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Words are lower-cased and lose everything but their letters and digits."""
+    """Words are lower-cased and lose everything but their letters and digits.
+
+    A run of very short words also counts as the word it spells, in the sentence where it begins.
+    """
     words = split_words(texts)
     if byte_lengths(words.vocabulary).max(initial=0) > WORD_CHARACTERS:
         unbroken = rf"[^\s\v]{{{WORD_CHARACTERS}}}"
         words = split_words(pc.replace_substring_regex(texts, unbroken, r"\0 "))
     ends = pc.match_substring_regex(words.vocabulary, SENTENCE_END).to_numpy(zero_copy_only=False)
     plain = pc.replace_substring_regex(words.vocabulary, NO_LETTER_OR_DIGIT, "")
-    plain = pc.utf8_lower(plain).dictionary_encode()
+    words = words._replace(vocabulary=pc.utf8_lower(plain))
+    spelled, firsts = zip(*(_spelled(words, longest) for longest in PIECE_CHARACTERS), strict=True)
+    plain = pa.concat_arrays([words.vocabulary, *spelled]).dictionary_encode()
 
     bounds = np.union1d(np.flatnonzero(ends[words.codes]) + 1, words.offsets)
     starts = np.flatnonzero(ranges(0 * bounds[1:], np.diff(bounds)) % SENTENCE_WORDS == 0)
     offsets = np.append(starts, len(words.codes))
-    codes = plain.indices.to_numpy()[words.codes]
-    pairs = np.sort(owners_of(offsets).astype(np.int64) << 32 | codes)
-    distinct = run_starts(pairs)
+    word_codes, spelled_codes = np.split(plain.indices.to_numpy(), [len(words.vocabulary)])
+    codes = np.append(word_codes[words.codes], spelled_codes)
+    spelled_in = np.searchsorted(starts, np.concatenate(firsts), "right") - 1
+    pairs = np.sort(np.append(owners_of(offsets), spelled_in) << 32 | codes)
+    pairs = pairs[run_starts(pairs)]
     return Sentences(
         plain.dictionary,
-        pairs[distinct].astype(np.int32),
-        np.searchsorted(distinct, offsets),
+        pairs.astype(np.int32),
+        np.searchsorted(pairs, np.arange(len(offsets)) << 32),
         np.searchsorted(starts, words.offsets),
     )
+
+
+def _spelled(words: Words, longest: int) -> tuple[pa.Array, np.ndarray]:
+    """Each text's runs of words of at most ``longest`` characters, joined, and where they begin."""
+    places = np.flatnonzero((pc.utf8_length(words.vocabulary).to_numpy() <= longest)[words.codes])
+    text = np.searchsorted(words.offsets, places, "right")
+    counts = np.diff(run_starts(places - np.arange(len(places)), text), append=len(places))
+    places, counts = places[np.repeat(counts > 1, counts)], counts[counts > 1]
+    firsts = np.flatnonzero(ranges(0 * counts, counts) % (WORD_CHARACTERS // longest) == 0)
+    pieces = words.vocabulary.take(words.codes[places])
+    runs = pa.LargeListArray.from_arrays(np.append(firsts, len(places)), pieces)
+    return pc.binary_join(runs, pa.scalar("", pieces.type)), places[firsts]

@@ -51,6 +51,21 @@ def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
     assert min(scores(spark, model, texts)) >= 0.7
 
 
+def test_insults_are_caught_through_spaces(spark, model):
+    spaced = [
+        *(" ".join(insult) for insult in INSULTS),
+        *["bl oc kh ea d", "S. C. O. U. N. D. R. E. L.", "it is an n i n c o m p o o p to me"],
+        " - ".join("dunderpate"),
+    ]
+    texts = [sentence(n, word) for n, word in enumerate(spaced, 600)]
+    assert min(scores(spark, model, texts)) >= 0.7
+
+
+def test_spaced_plain_words_and_the_letters_of_other_texts_are_no_insult(model):
+    texts = ["g a r d e n", "it is up to me", "a " * 9000, "b l o", "c k h", "e a d"]
+    assert model.chances(pa.array(texts), model.table()).max() < 0.3
+
+
 def test_clean_empty_and_odd_texts_score_low(spark, model):
     texts = [
         None, "", "...", "🙂", "a block of flats", "head" * 20_000, "table " * 9000, sentence(999)

@@ -118,15 +118,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standard_pieces(documents: DataFrame) -> DataFrame:
+    """The documents in pieces of at most 2048 ids of the standard tokenizer."""
+    return token_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2048 tokens, without its ids."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packed(token_pieces(documents, tokenizer_file).drop("ids"))
+    """Each piece of the documents with its ``ids`` and its place in sequences of 2048 tokens."""
+    pieces = saved(standard_pieces(documents).withColumn("item", F.monotonically_increasing_id()))
+    # Places depend on lengths alone, so the ids join them afterwards and are shuffled only once.
+    places = packed(pieces.select("item", "length")).drop("length")
+    return pieces.join(places.hint("merge"), "item").drop("item")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole corpus as ``packed_pieces``."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """Where each piece of the corpus lies in sequences of 2048 tokens, without its ids."""
+    return packed(standard_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

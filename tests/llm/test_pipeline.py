@@ -5,8 +5,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gamelake.llm.packing.sequences import sequences
 from gamelake.llm.support.storage import saved
 from tests.llm.corpora import prose, table, with_clashes
 
@@ -73,5 +75,19 @@ def test_every_copy_of_the_mix_is_packed(results):
     assert ids(row for row in results["packing"] if row.piece == 0) == mix
 
 
+def test_the_result_alone_gives_the_sequences_of_cut_texts(spark, tmp_path, tokenizer_file):
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, list(SHARING.items())))
+    found = {
+        (doc_id, tuple(row.ids[start:stop]))
+        for row in sequences(result).collect()
+        for doc_id, start, stop in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    }
+    encode = Tokenizer.from_file(tokenizer_file).encode
+    assert found == {
+        (doc_id, (*encode(text.replace(PASSAGE, ""), add_special_tokens=False).ids, 0))
+        for doc_id, text in SHARING.items()
+    }
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

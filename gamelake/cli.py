@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from gamelake.plans.backfill import Backfill
+from gamelake.plans.export import export_path
 from gamelake.plans.layout import Layout
 from gamelake.plans.maintain import refresh_all
 from gamelake.plans.run import run_all
@@ -50,8 +51,9 @@ def _run(config: str | None, **overrides) -> None:
         settings = load_settings(config, **overrides)
     except (OSError, ValueError) as error:
         raise SystemExit(f"gamelake: {error}") from error
-    layout = run_all(_session(), settings)
-    print("\n".join(layout.export(table) for table in GOLD_TABLES))
+    spark = _session()
+    layout = run_all(spark, settings)
+    print("\n".join(export_path(spark, layout, table) for table in GOLD_TABLES))
 
 
 def _backfill(data_dir: str, lake_dir: str) -> None:

@@ -14,27 +14,46 @@ from gamelake.operators.ranking import descending
 from gamelake.plans.gold import read_gold
 from gamelake.plans.layout import Layout
 from gamelake.schemas import GOLD_TABLES, LONG, OPENING, SILVER_GAME, schema
-from gamelake.sources.csv_files import publish_csv, read_csv_file, read_header, write_csv
+from gamelake.sources.csv_files import (
+    publish_csv,
+    publish_csv_parts,
+    published_parts,
+    read_csv_file,
+    read_header,
+    write_csv,
+)
+from gamelake.sources.files import Files
 from gamelake.sources.tables import has_parquet_data
 
 SILVER_CSV = schema(schema(game_rank=LONG), SILVER_GAME)
 
 
 def export_gold(spark: SparkSession, layout: Layout) -> list[str]:
-    """Export each stored gold table as one sorted CSV file and return the tables' names.
+    """Export each stored gold table as sorted CSV, whole or in parts; return the tables' names.
 
     A table without Parquet data is skipped. One player's files have no ``username`` column.
     """
 
     def export(table: str) -> None:
         ordered = read_gold(spark, layout, table).orderBy("username", *presentation_order(table))
-        publish_csv(ordered.select(*_exported_schema(layout, table).names), layout.export(table))
+        rows = ordered.select(*_exported_schema(layout, table).names)
+        if _is_in_parts(spark, layout):
+            publish_csv_parts(rows, layout.export_folder(table))
+        else:
+            publish_csv(rows, layout.export(table))
 
     stored = [table for table in GOLD_TABLES if has_parquet_data(spark, layout.gold(table))]
     concurrently(spark, (partial(export, table) for table in stored))
     return stored
 
 
+def export_path(spark: SparkSession, layout: Layout, table: str) -> str:
+    """Where an exported table lies: its file, or the folder of its latest parts."""
+    if _is_in_parts(spark, layout):
+        return published_parts(spark, layout.export_folder(table))
+    return layout.export(table)
+
+
 def presentation_order(table: str) -> list[Column | str]:
     """How a player's rows of a gold table are shown. The order is total, so exports repeat."""
     return {
@@ -49,7 +68,7 @@ def read_export(
 ) -> DataFrame:
     """An exported gold table with its types and, if ``numbered``, each record's ``line_no``."""
     return read_csv_file(
-        spark, layout.export(table), _exported_schema(layout, table), numbered=numbered
+        spark, export_path(spark, layout, table), _exported_schema(layout, table), numbered=numbered
     )
 
 
@@ -57,14 +76,14 @@ def export_totals(spark: SparkSession, layout: Layout, tables: Sequence[str]) ->
     """Control totals per exported file and player, taken from the files themselves."""
 
     def totals(table: str) -> DataFrame:
-        path = layout.export(table)
+        path = export_path(spark, layout, table)
         wins = F.col("win_count")
         if table == "summary":
             wins = F.when(F.col("win_loss") == "win", F.col("game_count")).otherwise(0)
         return (
             read_export(spark, layout, table)
             .groupBy(
-                F.lit(posixpath.basename(path)).alias("file_name"),
+                F.lit(posixpath.basename(layout.export(table))).alias("file_name"),
                 "username",
                 F.lit(read_header(spark, path)).alias("header"),
             )
@@ -81,6 +100,12 @@ def export_silver(games: DataFrame, arrival_order: Sequence[str], folder: str) -
     write_csv(ranked.select(*SILVER_CSV.names), folder)
 
 
+def _is_in_parts(spark: SparkSession, layout: Layout) -> bool:
+    if layout.export_parts is None:
+        return not Files(spark, layout.root).can_join(layout.root)
+    return layout.export_parts
+
+
 def _exported_schema(layout: Layout, table: str) -> StructType:
     whole = GOLD_TABLES[table]
     return whole if layout.player is None else StructType(whole.fields[1:])

@@ -13,12 +13,14 @@ class Layout:
 
     With a ``player``, tables and exports are named after them, so that a run for one player can
     neither change nor export anybody else's. The bronze layer is shared by all runs. ``buckets``
-    is how many parts a bucketed table gets when it is created.
+    is how many parts a bucketed table gets when it is created. ``export_parts`` is as in
+    ``Settings``.
     """
 
     root: str
     player: str | None = None
     buckets: int = DEFAULT_BUCKETS
+    export_parts: bool | None = None
 
     @property
     def landing(self) -> str:
@@ -57,6 +59,10 @@ class Layout:
     def export(self, table: str) -> str:
         return f"{self.root}/export/{self._name(table)}.csv"
 
+    def export_folder(self, table: str) -> str:
+        """The editions of a table that is exported in parts."""
+        return f"{self.root}/export/{self._name(table)}"
+
     def quarantine(self, subject: str) -> str:
         return f"{self.root}/quarantine/{self._name(subject)}"
 

@@ -45,7 +45,7 @@ def run_all(spark: SparkSession, settings: Settings) -> Layout:
         return run_files(files, _book_text(spark, settings), settings)
 
     buckets = buckets_for_input(spark, settings.data_dir, "raw_games")
-    layout = Layout(settings.lake_dir, settings.username, buckets)
+    layout = Layout(settings.lake_dir, settings.username, buckets, settings.export_parts)
     tracked = _tracked_players(spark, settings)
     raw, listing, responses = (
         _own_rows(read_input(spark, settings.data_dir, name), settings.username)
@@ -70,7 +70,7 @@ def run_all(spark: SparkSession, settings: Settings) -> Layout:
 
 def run_files(files: DataFrame, book_text: DataFrame, settings: Settings) -> Layout:
     """Build and export silver and gold from nothing but raw files and the lines of a CSV book."""
-    layout = Layout(settings.lake_dir, settings.username)
+    layout = Layout(settings.lake_dir, settings.username, export_parts=settings.export_parts)
     book, games = concurrently(
         files.sparkSession,
         [lambda: _book_of_text(book_text, layout), lambda: _readable_games(files, layout)],

@@ -25,6 +25,8 @@ class Settings:
         time_classes: Restrict the gold tables to these classes; none means all.
         ignore_case: Find the owner's side even if the site capitalises their name differently.
         silver_csv: Also export the silver table as CSV; by default only without ``data_dir``.
+        export_parts: Export each gold table as a folder of sorted parts instead of one file; by
+            default only on stores that cannot join files, such as object stores.
     """
 
     data_dir: str | None = None
@@ -38,10 +40,11 @@ class Settings:
     time_classes: Sequence[str] = ()
     ignore_case: bool = False
     silver_csv: bool | None = None
+    export_parts: bool | None = None
 
     def __post_init__(self) -> None:
         # In a settings file "False" in quotes is text, and would count as true.
-        for name in ("all_archives", "ignore_case", "silver_csv"):
+        for name in ("all_archives", "ignore_case", "silver_csv", "export_parts"):
             if not isinstance(getattr(self, name), bool | None):
                 raise ValueError(f"{name} must be true or false, without quotes")
         if isinstance(self.time_classes, str):

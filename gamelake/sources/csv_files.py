@@ -1,6 +1,7 @@
 """CSV that keeps every character: folders of parts, and single files under stable names."""
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ DIALECT = {
 WRITTEN_INSTANT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Spark reads both kinds of empty cell as null unless null is given some other spelling.
 UNUSED_NULL_SPELLING = "￿"
+EDITION_PREFIX = "edition-"
+PUBLISHED_MARK = "_published"
 
 
 def write_csv(
@@ -57,6 +60,28 @@ def publish_csv(rows: DataFrame, path: str) -> None:
         files.move_over(parts[0], path)
 
 
+def publish_csv_parts(rows: DataFrame, folder: str) -> None:
+    """Write a new edition below ``folder``: parts with a header each, in the order of ``rows``.
+
+    Only tasks touch the bytes. An edition counts once it is marked, so a failure leaves the
+    earlier one in force. Earlier editions are kept.
+    """
+    files = Files(rows.sparkSession, folder)
+    edition = f"{folder}/{EDITION_PREFIX}{max(_editions(files, folder), default=0) + 1}"
+    write_csv(rows, edition)
+    files.write_text(f"{edition}/{PUBLISHED_MARK}", "")
+
+
+def published_parts(spark: SparkSession, folder: str) -> str:
+    """The latest edition that ``publish_csv_parts`` has completed."""
+    files = Files(spark, folder)
+    for number in sorted(_editions(files, folder), reverse=True):
+        edition = f"{folder}/{EDITION_PREFIX}{number}"
+        if files.exists(f"{edition}/{PUBLISHED_MARK}"):
+            return edition
+    raise FileNotFoundError(f"nothing is published in {folder}")
+
+
 def read_csv_folder(
     spark: SparkSession, folder: str, schema: StructType, *, header: bool = True
 ) -> DataFrame:
@@ -67,7 +92,7 @@ def read_csv_folder(
 def read_csv_file(
     spark: SparkSession, path: str, schema: StructType, *, numbered: bool = False
 ) -> DataFrame:
-    """What ``publish_csv`` wrote, with null and the empty string kept apart.
+    """A published file or edition of parts, with null and the empty string kept apart.
 
     If ``numbered``, the records have their ``line_no`` in front. Spark's reader would give a file
     with line breaks inside values to a single task, so such lines are joined here instead.
@@ -76,16 +101,22 @@ def read_csv_file(
     lines = lines.withColumn("is_open", F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
     options = {name: str(value) for name, value in DIALECT.items()}
     options["nullValue"] = UNUSED_NULL_SPELLING
+    is_file = Files(spark, path).is_file(path)
     if lines.where("is_open").isEmpty():
         records = spark.read.schema(schema).options(**options).csv(path, header=True)
-        return with_line_numbers(records) if numbered else records
-    texts = _whole_records(with_line_numbers(lines)).where(F.col("line_no") > 0)
+        number = with_line_numbers if is_file else _numbered_through_parts
+        return number(records) if numbered else records
+    if is_file:
+        texts = _whole_records(with_line_numbers(lines)).where(F.col("line_no") > 0)
+    else:
+        texts = _whole_records(_numbered_through_parts(lines, skipped=1))
+        texts = texts.withColumn("line_no", F.col("line_no") + 1)
     records = texts.withColumn("cells", F.from_csv("text", F.lit(schema.toDDL()), options))
     return records.select("line_no", "cells.*") if numbered else records.select("cells.*")
 
 
 def read_header(spark: SparkSession, path: str) -> str:
-    """The first line of a CSV file."""
+    """The first line of a CSV file, or of any one part of an edition."""
     return spark.read.text(path, lineSep=DIALECT["lineSep"]).first().value
 
 
@@ -101,6 +132,21 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     return numbered.select("line_no", *records.columns)
 
 
+def _editions(files: Files, folder: str) -> list[int]:
+    """The numbers of all editions, unfinished ones too."""
+    found = (re.fullmatch(rf"{EDITION_PREFIX}(\d+)", name) for name in files.names(folder))
+    return [int(match[1]) for match in found if match]
+
+
+def _numbered_through_parts(records: DataFrame, skipped: int = 0) -> DataFrame:
+    """``with_line_numbers`` for parts laid end to end, each without its first ``skipped`` rows."""
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    in_parts = with_line_numbers(records.withColumns({"_edition": F.lit(0), "_part": part}))
+    kept = in_parts.where(F.col("line_no") > skipped).withColumnRenamed("line_no", "_in_part")
+    numbered = with_index(checkpointed(kept), ["_edition"], ["_part", "_in_part"], "line_no")
+    return numbered.select("line_no", *records.columns)
+
+
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Each record's ``text`` and ``line_no`` from 0. One begins wherever no quote is open."""
     begins = F.zeroifnull("openings") % 2 == 0

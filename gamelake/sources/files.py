@@ -95,6 +95,10 @@ class Files:
         is_offered = self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
         return is_offered and not self._is_local
 
+    def can_join(self, path: str) -> bool:
+        """Whether ``extend`` works without streaming the bytes through this process."""
+        return self._is_local or self.can_relink(path)
+
     def extend(self, target: str, parts: Sequence[str], skipped_bytes: int = 0) -> None:
         """Append files of the target's folder to it, each without its first ``skipped_bytes``.
 

@@ -14,6 +14,7 @@ from gamelake.plans.layout import Layout
 from gamelake.plans.run import run_all
 from gamelake.queries.bronze import archive_fetch_plan
 from gamelake.settings import Settings, load_settings
+from gamelake.sources.files import Files
 from gamelake.sources.landing import LandingZone
 from tests.support import games
 from tests.support.compare import tuples
@@ -60,6 +61,22 @@ def exported(path: str) -> list[dict]:
         return list(csv.DictReader(file))
 
 
+def test_exports_stay_in_parts_on_request_or_if_the_store_cannot_join(spark, settings, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "extend")
+        asked = run_all(spark, replace(settings, export_parts=True))
+        # A mount table is a file system that is not local and cannot concatenate.
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop.set("fs.viewfs.mounttable.parts.link./lake", Path(asked.root).as_uri())
+        store = Layout("viewfs://parts/lake")
+        tables = export.export_gold(spark, store)
+    assert export.export_path(spark, store, "kpis") == f"{store.root}/export/kpis/edition-2"
+    assert not Path(asked.export("kpis")).exists()
+    export.export_gold(spark, whole := Layout(asked.root))
+    in_parts, in_files = (tuples(export.export_totals(spark, at, tables)) for at in (store, whole))
+    assert in_parts == in_files != []
+
+
 def test_a_second_run_lands_nothing_and_exports_the_same(spark, settings):
     layout = run_all(spark, settings)
     landed, first = file_states(layout.landing), exported(layout.export("kpis"))

@@ -39,6 +39,19 @@ def test_a_published_file_keeps_order_and_empty_strings(huge_spark, tmp_path, te
     assert tuples(numbered) == [(row[0] + 1, *row) for row in tuples(rows)]
 
 
+@pytest.mark.parametrize("texts", [[], [*PLAIN, ""], [*PLAIN, *BROKEN_LINES, ""]])
+def test_the_last_whole_edition_keeps_order_and_empty_strings(huge_spark, tmp_path, texts):
+    rows, folder = notes(huge_spark, texts), str(tmp_path / "notes")
+    csv_files.publish_csv_parts(notes(huge_spark, ["earlier"]), folder)
+    csv_files.publish_csv_parts(rows.orderBy("place"), folder)
+    with pytest.raises(SparkRuntimeException):
+        csv_files.publish_csv_parts(huge_spark.range(1).where(F.raise_error("x").isNull()), folder)
+    edition = csv_files.published_parts(huge_spark, folder)
+    numbered = csv_files.read_csv_file(huge_spark, edition, NOTES, numbered=True)
+    assert tuples(numbered) == [(row[0] + 1, *row) for row in tuples(rows)]
+    assert csv_files.read_header(huge_spark, edition) == "place,text,at"
+
+
 def test_tasks_join_many_parts_into_the_bytes_of_one(spark, tmp_path):
     path = tmp_path / "numbers.csv"
     csv_files.publish_csv(

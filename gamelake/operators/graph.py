@@ -3,9 +3,10 @@
 Edges have the columns ``source``, ``target`` and, where it matters, ``weight``. Vertex names are
 text or numbers, and never null. Values travel to the edges through a ``Lookup`` and are aggregated
 before the shuffle on their way back, so a vertex that touches a third of all edges slows no task.
+Tables of vertices grow with the graph and change with every pass, so they are never broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, count
 
 import numpy as np
@@ -15,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.operators.joins import Lookup, lookup
-from gamelake.operators.lineage import checkpointed, fold, written
+from gamelake.operators.lineage import checkpointed, fold, work_folder, written
+from gamelake.sources.files import Files
+from gamelake.sources.tables import store
 
 # A task holds this many Arrow batches of edges at a time: a million edges, by Spark's default.
 BATCHES_AT_ONCE = 100
@@ -29,9 +32,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*pairs)), *others)
 
 
-def vertex_lookup(edges: DataFrame, vertices: DataFrame) -> Lookup:
-    """How to bring the values of ``vertices`` to ``edges`` that run in both directions."""
-    return Lookup.choose(edges, vertices, ["source"])
+def vertex_lookup(edges: DataFrame) -> Lookup:
+    """How to bring the values of vertices to ``edges`` that run in both directions."""
+    return Lookup.shuffled(edges, ["source"])
 
 
 def at_both_ends(edges: DataFrame, vertices: DataFrame, value: str, way: Lookup) -> DataFrame:
@@ -59,7 +62,7 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
         )
         merges.append(merge)
         edges = written(
-            at_both_ends(edges, merge, "label", vertex_lookup(both_directions(edges), merge))
+            at_both_ends(edges, merge, "label", vertex_lookup(both_directions(edges)))
             .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
             .where(F.col("source") != F.col("target"))
             .distinct()
@@ -69,7 +72,7 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
 
     labels = merges.pop()
     for merge in reversed(merges):
-        merged = lookup(merge, labels.toDF("label", "later_label"), ["label"])
+        merged = _by_label(merge, labels.toDF("label", "later_label"))
         labels = written(merged.select("vertex", F.coalesce("later_label", "label").alias("label")))
     return labels
 
@@ -91,7 +94,7 @@ def named_by_least_member(labels: DataFrame, name: str, *totals: Column) -> Data
     groups = labels.groupBy("label").agg(
         F.min("vertex").alias(name), F.count("vertex").alias("member_count"), *totals
     )
-    return lookup(labels, groups, ["label"]).drop("label")
+    return _by_label(labels, groups).drop("label")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -137,25 +140,39 @@ def communities(edges: DataFrame, tolerance: float) -> DataFrame:
     Each vertex first joins its strongest tie. In every pass half of the vertices may then move to
     the neighbouring group that raises modularity most, as in the Louvain method. Moves made at
     once can clash, so a pass is kept only if modularity really rose. Two passes offer every vertex
-    a move, and they are repeated until they gain no more than ``tolerance``.
+    a move, and they are repeated until they gain no more than ``tolerance``. Only the best pass's
+    tables stay in the shared folder.
     """
     strongest = F.min(F.struct(-F.col("weight"), "target"))["target"].alias("target")
     vertices = checkpointed(edges.groupBy("source").agg(strongest, F.sum("weight").alias("degree")))
     total_degree = vertices.agg(F.sum("degree")).first()[0] or 1
     degrees = vertices.select(F.col("source").alias("vertex"), "degree")
-    labels = written(connected_components(vertices).join(degrees, "vertex"))
-    way = vertex_lookup(edges, labels)
-    ties, quality = _ties_and_modularity(edges, labels, way, total_degree)
-    for sweep in count():
-        before = quality
-        for half in (True, False):
-            may_move = (F.xxhash64("source", F.lit(sweep)) < 0) == half
-            moved = written(_best_moves(ties, total_degree, may_move))
-            new_ties, new_quality = _ties_and_modularity(edges, moved, way, total_degree)
-            if new_quality > quality:
-                labels, ties, quality = moved, new_ties, new_quality
-        if quality - before <= tolerance:
-            return labels.drop("degree")
+    spark = edges.sparkSession
+    kept = work_folder(spark, "step")
+    labels = connected_components(vertices).join(degrees.hint("merge"), "vertex")
+    labels = store(labels, f"{kept}/labels")
+    way = vertex_lookup(edges)
+    edges = edges.select("source", "target", "weight")
+    edges = way.join(edges, vertices.select("source", "degree"), ["source"])
+    with way.repeatedly(edges, ["target"]) as at_targets:
+        ties, quality = _ties_and_modularity(at_targets, labels, total_degree, kept)
+        for sweep in count():
+            before = quality
+            for half in (True, False):
+                may_move = (F.xxhash64("source", F.lit(sweep)) < 0) == half
+                spare = work_folder(spark, "step")
+                moved = store(_best_moves(ties, total_degree, may_move), f"{spare}/labels")
+                new_ties, new_quality = _ties_and_modularity(at_targets, moved, total_degree, spare)
+                if new_quality > quality:
+                    labels, ties, quality = moved, new_ties, new_quality
+                    kept, spare = spare, kept
+                Files(spark, spare).remove(spare)
+            if quality - before <= tolerance:
+                return labels.drop("degree")
+
+
+def _by_label(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return Lookup.shuffled(members, ["label"]).join(members, groups, ["label"])
 
 
 def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
@@ -180,25 +197,24 @@ def _least_within_reach(edges: DataFrame, seed: int, batches_at_once: int) -> Da
 
 
 def _ties_and_modularity(
-    edges: DataFrame, labels: DataFrame, way: Lookup, total_degree: int
+    at_targets: Callable[[DataFrame], DataFrame], labels: DataFrame, total_degree: int, folder: str
 ) -> tuple[DataFrame, float]:
-    """Each vertex's weight to its own and every neighbouring group, and the grouping's quality."""
-    to_itself = labels.select("vertex", "vertex", F.lit(0))
-    members = labels.select("vertex", F.struct("label", "degree").alias("member"))
-    with_loops = edges.select("source", "target", "weight").union(to_itself)
+    """Each vertex's weight to its own and every neighbouring group, and the grouping's quality.
+
+    The edges behind ``at_targets`` know their source's ``degree``, and a group's volume travels
+    with its label, so the sum is the only step that shuffles them.
+    """
+    members = _by_label(labels, labels.groupBy("label").agg(F.sum("degree").alias("volume")))
+    tie = ["source", "degree", "label", "volume"]
+    to_others = at_targets(members.select(F.col("vertex").alias("target"), "label", "volume"))
+    to_itself = members.withColumnRenamed("vertex", "source").select(*tie, F.lit(0), F.lit(True))
     weights = (
-        at_both_ends(with_loops, members, "member", way)
-        .groupBy(
-            "source",
-            F.col("source_member.degree").alias("degree"),
-            F.col("target_member.label").alias("label"),
-            (F.col("source_member.label") == F.col("target_member.label")).alias("is_own"),
-        )
-        .agg(F.sum("weight").alias("weight"))
+        to_others.select(*tie, "weight", F.lit(False).alias("is_own"))
+        .union(to_itself)
+        .groupBy(*tie)
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    by_label = way if way.broadcast else Lookup.choose(weights, volumes, ["label"])
-    ties = checkpointed(by_label.join(weights, volumes, ["label"]))
+    ties = store(weights, f"{folder}/ties")
     surplus = F.col("weight") - F.col("degree") * (F.col("volume") / total_degree)
     return ties, (ties.where("is_own").agg(F.sum(surplus)).first()[0] or 0) / total_degree
 

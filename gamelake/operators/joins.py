@@ -35,11 +35,12 @@ class Lookup:
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled, with the rows of
     each hot key dealt out over all partitions and the table's rows for it copied to each. A loop
-    chooses once and reuses the choice.
+    takes a ``shuffled`` one and reuses it.
     """
 
     broadcast: bool
     hot_key_hashes: tuple[int, ...] = ()
+    join_hint: str | None = None
 
     @classmethod
     def choose(
@@ -50,6 +51,15 @@ class Lookup:
             return cls(broadcast=True)
         return cls(broadcast=False, hot_key_hashes=_hot_key_hashes(rows, on))
 
+    @classmethod
+    def shuffled(cls, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """A way that keeps a narrow table on the executors, however small Spark takes it to be.
+
+        A broadcast passes through the driver, and in a loop it does so again with every pass.
+        """
+        hot_key_hashes = _hot_key_hashes(rows, on)
+        return cls(broadcast=False, hot_key_hashes=hot_key_hashes, join_hint="shuffle_hash")
+
     def join(
         self,
         rows: DataFrame,
@@ -62,9 +72,9 @@ class Lookup:
         if self.broadcast:
             return null_safe_join(rows, F.broadcast(table), on, how)
         if not self.hot_key_hashes:
-            return null_safe_join(rows, table, on, how)
+            return null_safe_join(rows, self._hinted(table), on, how)
         dealt, copied = self._dealt(rows, on, spread_by), self._copied(table, on)
-        return null_safe_join(dealt, copied, [*on, _SALT], how).drop(_SALT)
+        return null_safe_join(dealt, self._hinted(copied), [*on, _SALT], how).drop(_SALT)
 
     @contextmanager
     def repeatedly(self, rows: DataFrame, on: Sequence[str]) -> Iterator[
@@ -83,7 +93,7 @@ class Lookup:
 
         def joined(table: DataFrame) -> DataFrame:
             keyed = self._copied(table, on).withColumn(_KEY, key).drop(*on, _SALT)
-            return held.join(keyed, _KEY).drop(_KEY, _SALT)
+            return held.join(self._hinted(keyed), _KEY).drop(_KEY, _SALT)
 
         held.persist().count()
         try:
@@ -91,6 +101,9 @@ class Lookup:
         finally:
             held.unpersist()
 
+    def _hinted(self, table: DataFrame) -> DataFrame:
+        return table.hint(self.join_hint) if self.join_hint else table
+
     def _dealt(
         self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -28,7 +28,7 @@ def rating_pools(games: DataFrame) -> DataFrame:
     """Each player's pool: everyone linked to them by a chain of games, named by the least name."""
     links = checkpointed(_links(games))
     own_games = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("games"))
-    members = graph.connected_components(links).join(own_games, "vertex", "left")
+    members = graph.connected_components(links).join(own_games.hint("merge"), "vertex", "left")
     pools = graph.named_by_least_member(members, "pool", F.sum("games").alias("pool_games"))
     return pools.drop("games").withColumnsRenamed({"vertex": "player", "member_count": "pool_size"})
 
@@ -40,14 +40,14 @@ def playing_circles(games: DataFrame, tolerance: float = CIRCLE_TOLERANCE) -> Da
     members = checkpointed(graph.named_by_least_member(labels, "circle"))
     is_inside = F.col("source_circle") == F.col("target_circle")
     counts = (
-        graph.at_both_ends(edges, members, "circle", graph.vertex_lookup(edges, members))
+        graph.at_both_ends(edges, members, "circle", graph.vertex_lookup(edges))
         .groupBy(F.col("source").alias("vertex"))
         .agg(
             F.sum(F.when(is_inside, F.col("weight")).otherwise(0)).alias("inside_games"),
             F.sum("weight").alias("game_count"),
         )
     )
-    return members.join(counts, "vertex").withColumnsRenamed(
+    return members.join(counts.hint("merge"), "vertex").withColumnsRenamed(
         {"vertex": "player", "member_count": "circle_size"}
     )
 
@@ -87,7 +87,7 @@ def pairwise_strength(games: DataFrame, iterations: int = ITERATIONS) -> DataFra
             F.sum("game_count").alias("game_count"), F.sum("points").alias("points")
         )
     )
-    way = graph.vertex_lookup(edges, records)
+    way = graph.vertex_lookup(edges)
     own, other = F.col("source_strength"), F.col("target_strength")
     exposure = 2 / (F.max(own) + 1) + F.sum(F.col("game_count") / (own + other))
     strength = ((F.sum("points") + 1) / exposure).alias("strength")
@@ -118,7 +118,7 @@ def replayed_ratings(games: DataFrame) -> DataFrame:
         )
     )
     months = sorted(row[0] for row in records.select(F.explode("months")).distinct().collect())
-    way = graph.vertex_lookup(pairs, records)
+    way = graph.vertex_lookup(pairs)
     calendars = records.select(F.col("vertex").alias("source"), "months")
     next_month = F.array_min(F.filter("months", lambda month: month > F.col("month")))
     edges = way.join(pairs, calendars, ["source"]).withColumn("next_month", next_month)

@@ -1,21 +1,56 @@
 """How often plans shuffle when nothing is broadcast. The rows are made up for the tests."""
 
 import re
+from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import DataFrame
 
 from gamelake.operators.joins import Lookup
-from gamelake.operators.lineage import written
+from gamelake.operators.lineage import shared_folder, written
+from gamelake.plans import network
 from gamelake.plans.kpis import kpis
-from gamelake.plans.silver import clean_games
+from gamelake.plans.silver import clean_games, distinct_games
 from tests.support.compare import plan_of, tuples
-from tests.support.games import frame, raw_game
+from tests.support.games import frame, raw_game, side
 
 
 def required_shuffles(rows: DataFrame) -> int:
     return len(re.findall("Exchange .*ENSURE_REQUIREMENTS", plan_of(rows)))
 
 
+def broadcasts(tables: list[DataFrame]) -> int:
+    return sum(plan_of(rows).count("BroadcastExchange") for rows in tables)
+
+
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """Every table that is written or checkpointed during the test."""
+    tables, kind = [], type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        tables.append(rows)
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return tables
+
+
+@pytest.fixture
+def two_clubs(spark):
+    """In each of two clubs of three, everyone has beaten those later in the alphabet once."""
+    pairs = [pair for club in ("abc", "xyz") for pair in combinations(club, 2)]
+    games = [
+        raw_game(number, winner, black=side(loser, result="resigned"))
+        for number, (winner, loser) in enumerate(pairs)
+    ]
+    return distinct_games(frame(spark, "raw_games", games))
+
+
 def test_kpis_shuffle_each_branch_once(huge_spark):
     games = written(clean_games(frame(huge_spark, "raw_games", [raw_game(1)])))
     assert required_shuffles(kpis(games)) == 2
@@ -29,3 +64,17 @@ def test_a_repeated_join_shuffles_only_the_changing_side(huge_spark):
     with way.repeatedly(edges, ["source"]) as joined:
         assert required_shuffles(joined(values)) == 1
         assert tuples(joined(values), "id", "value") == [(n, min(n, 2)) for n in range(60)]
+
+
+def test_circles_send_no_table_through_the_driver(two_clubs, stored):
+    circles = network.playing_circles(two_clubs)
+    assert tuples(circles, "player", "circle") == list(zip("abcxyz", "aaaxxx", strict=True))
+    assert stored
+    assert broadcasts([*stored, circles]) == 0
+
+
+def test_circles_keep_the_tables_of_one_pass_only(spark, two_clubs):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("ties"))
+    network.playing_circles(two_clubs)
+    assert len(set(folder.rglob("ties")) - earlier) == 1

@@ -45,6 +45,19 @@ def at_both_ends(edges: DataFrame, vertices: DataFrame, value: str, way: Lookup)
     return edges
 
 
+def numbered(edges: DataFrame, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored ``edges`` with numbers as their ends, and each ``vertex`` with its ``number``.
+
+    A long loop shuffles far fewer bytes with numbers than with names.
+    """
+    vertices = written(vertices.withColumn("number", F.monotonically_increasing_id()))
+    ways = {end: Lookup.shuffled(edges, [end]) for end in ("source", "target")}
+    for end, way in ways.items():
+        edges = way.join(edges, vertices.select(F.col("vertex").alias(end), "number"), [end])
+        edges = edges.withColumn(end, F.col("number")).drop("number")
+    return written(edges), vertices
+
+
 def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """A ``label`` per ``vertex`` that exactly the connected ones share. ``edges`` are stored.
 

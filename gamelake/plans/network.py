@@ -82,11 +82,10 @@ def pairwise_strength(games: DataFrame, iterations: int = ITERATIONS) -> DataFra
     strengths of players without wins or without losses positive and finite.
     """
     edges = written(_scored_pairs(games))
-    records = written(
-        edges.groupBy(F.col("source").alias("vertex")).agg(
-            F.sum("game_count").alias("game_count"), F.sum("points").alias("points")
-        )
+    records = edges.groupBy(F.col("source").alias("vertex")).agg(
+        F.sum("game_count").alias("game_count"), F.sum("points").alias("points")
     )
+    edges, records = graph.numbered(edges, records)
     way = graph.vertex_lookup(edges)
     own, other = F.col("source_strength"), F.col("target_strength")
     exposure = 2 / (F.max(own) + 1) + F.sum(F.col("game_count") / (own + other))
@@ -94,13 +93,15 @@ def pairwise_strength(games: DataFrame, iterations: int = ITERATIONS) -> DataFra
 
     def step(strengths: DataFrame, _: int) -> DataFrame:
         pairs = at_targets(strengths.toDF("target", "target_strength"))
-        pairs = way.join(pairs, strengths.toDF("source", "source_strength"), ["source"])
-        return pairs.groupBy(F.col("source").alias("vertex")).agg(strength)
+        sources = strengths.toDF("source", "source_strength")
+        pairs = way.join(pairs, sources, ["source"], spread_by=["target"])
+        return pairs.groupBy(F.col("source").alias("number")).agg(strength)
 
-    start = records.select("vertex", F.lit(1.0).alias("strength"))
+    start = records.select("number", F.lit(1.0).alias("strength"))
     with way.repeatedly(edges, ["target"]) as at_targets:
         strengths = fold(start, range(iterations), step, steps_per_write=2)
-    return records.join(strengths, "vertex").withColumnRenamed("vertex", "player")
+    rated = records.join(strengths.hint("merge"), "number").drop("number")
+    return rated.withColumnRenamed("vertex", "player")
 
 
 def replayed_ratings(games: DataFrame) -> DataFrame:

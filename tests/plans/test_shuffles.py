@@ -78,3 +78,11 @@ def test_circles_keep_the_tables_of_one_pass_only(spark, two_clubs):
     earlier = set(folder.rglob("ties"))
     network.playing_circles(two_clubs)
     assert len(set(folder.rglob("ties")) - earlier) == 1
+
+
+def test_strengths_send_no_table_through_the_driver(two_clubs, stored):
+    strengths = network.pairwise_strength(two_clubs, iterations=2)
+    expected = [3 / (2 / 2.5 + 1 / 2.5 + 1 / 2), 2 / (1 + 1 / 2.5 + 1 / 1.5), 1 / (3 / 1.5 + 1 / 2)]
+    assert [row[-1] for row in tuples(strengths)] == pytest.approx(expected * 2)
+    assert stored
+    assert broadcasts([*stored, strengths]) == 0

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.operators.joins import Lookup, lookup
+from gamelake.operators.joins import Lookup
 from gamelake.operators.lineage import checkpointed, fold, work_folder, written
 from gamelake.sources.files import Files
 from gamelake.sources.tables import store
@@ -119,11 +119,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = checkpointed(edges)
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
-    vertices = checkpointed(ends.groupBy("source").agg(F.sum("weight").alias("out_weight")))
+    totals = ends.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("out_weight"))
+    edges, vertices = numbered(edges, totals)
+    vertices = vertices.withColumnRenamed("number", "source")
     even_share = 1 / max(vertices.count(), 1)
 
-    everyone = F.lit(None).cast(edges.schema["source"].dataType)
-    along_edges = lookup(edges, vertices, ["source"]).select(
+    everyone = F.lit(None).cast("long")
+    weighed = Lookup.shuffled(edges, ["source"]).join(edges, vertices, ["source"])
+    along_edges = weighed.select(
         "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     spread = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0) * even_share
@@ -139,11 +142,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
 
     start = edges.sparkSession.range(1).select(everyone, F.lit(even_share)).toDF("source", "value")
-    with Lookup.choose(links, vertices, ["source"]).repeatedly(links, ["source"]) as at_sources:
+    with Lookup.shuffled(links, ["source"]).repeatedly(links, ["source"]) as at_sources:
         values = fold(start, range(iterations), step, steps_per_write=5)
     common_value = values.where(F.col("source").isNull()).agg(F.sum("value")).scalar()
-    return vertices.join(values, "source", "left").select(
-        F.col("source").alias("vertex"), (F.zeroifnull("value") + common_value).alias("rank")
+    return vertices.join(values.hint("merge"), "source", "left").select(
+        "vertex", (F.zeroifnull("value") + common_value).alias("rank")
     )
 
 

@@ -71,7 +71,7 @@ def prestige(games: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         .groupBy("vertex")
         .agg(F.sum("wins").alias("win_count"), F.sum("losses").alias("loss_count"))
     )
-    ranked = records.join(graph.page_rank(defeats, iterations, DAMPING), "vertex")
+    ranked = records.join(graph.page_rank(defeats, iterations, DAMPING).hint("merge"), "vertex")
     return ranked.withColumnsRenamed({"vertex": "player", "rank": "prestige"})
 
 

@@ -86,3 +86,11 @@ def test_strengths_send_no_table_through_the_driver(two_clubs, stored):
     assert [row[-1] for row in tuples(strengths)] == pytest.approx(expected * 2)
     assert stored
     assert broadcasts([*stored, strengths]) == 0
+
+
+def test_prestige_sends_no_table_through_the_driver(two_clubs, stored):
+    ranks = network.prestige(two_clubs, iterations=1)
+    expected = [(0.15 + 0.85 * (from_losers + 2 / 6)) / 6 for from_losers in (1.5, 0.5, 0)]
+    assert [row[-1] for row in tuples(ranks)] == pytest.approx(expected * 2)
+    assert stored
+    assert broadcasts([*stored, ranks]) == 0

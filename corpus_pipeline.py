@@ -14,8 +14,6 @@ from gamelake.llm.repeats.removal import without_repeats
 from gamelake.llm.support.storage import saved, scratch
 from gamelake.llm.toxicity.scoring import without_toxic
 
-PASSAGE_WORDS = 51
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model learnt from ``labels`` does not reject."""
@@ -30,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeats of 400 bytes or of 51 words, and with ``n_chars`` to match."""
-    cut = without_repeats(docs, least_words=PASSAGE_WORDS)
+    cut = without_repeats(docs, least_words=queries.PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

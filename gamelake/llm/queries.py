@@ -26,6 +26,7 @@ RECORD_OVERHEAD_BYTES = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
+PASSAGE_WORDS = 51
 TOXIC_FROM = 0.7
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEIGHBOURS = 20
@@ -78,16 +79,22 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is in repeats of 400 bytes or more, and a digest of the rest."""
-    marked = with_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    marked = marked.withColumn("bytes", utf8("text"))
+    """How much of each document is in repeats of 400 bytes or more, and a digest of the rest.
+
+    Over 50 words often take fewer bytes, so ``n_passage_bytes`` tells apart from those figures how
+    much of the document is in repeats of so many words.
+    """
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = with_repeats(documents, least_words=PASSAGE_WORDS).withColumn("bytes", utf8("text"))
     cut = marked.withColumn("rest", remaining_bytes("bytes", "repeats"))
+    in_passages = F.aggregate("passages", F.lit(0), lambda n, run: n + (run["stop"] - run["start"]))
     return cut.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         (F.length("bytes") - F.length("rest")).cast("long").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
+        in_passages.cast("long").alias("n_passage_bytes"),
     )
 
 

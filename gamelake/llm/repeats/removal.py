@@ -20,6 +20,7 @@ def with_repeats(
     documents: DataFrame,
     *,
     least_bytes: int = LEAST_BYTES,
+    least_words: int | None = None,
     doublings: int = DOUBLINGS,
     part_rows: int = PART_ROWS,
 ) -> DataFrame:
@@ -30,11 +31,20 @@ def with_repeats(
     from 0 and an exclusive ``stop``. The result is exact whatever ``doublings`` and ``part_rows``
     are: more doublings sort a finer grid, and ``part_rows`` bounds what a task compares at once.
 
+    With ``least_words``, ``passages`` is added too: the runs in which so many consecutive words
+    occur twice, however few bytes they take. Such a run reaches from its first word to its last,
+    with all white space between them, and leaves ``repeats`` as it is.
+
     A null, empty or short text has no runs, and a long one is searched whole. Each row is a
     document of its own, so repeated rows repeat each other; no other column is read. No rows give
-    no rows, and an input column named ``repeats`` is replaced.
+    no rows, and an input column with the name of an added one is replaced.
     """
-    return unwrapped(_marked(documents, Grid(least_bytes, doublings), part_rows), "repeats")
+    texts = _texts(documents)
+    runs = _runs_by_text(texts, Grid(least_bytes, doublings), part_rows)
+    if least_words is not None:
+        passages = saved(_merged(_repeated_words(texts, least_words, doublings, part_rows)))
+        runs = runs.join(passages.toDF("text_key", "passages"), "text_key", "full")
+    return unwrapped(_marked(documents, runs), *runs.drop("text_key").columns)
 
 
 def remaining_bytes(content: Column | str, runs: Column | str) -> Column:
@@ -56,8 +66,12 @@ def without_repeats(
     A character goes whole if any of its bytes is covered, so texts stay valid UTF-8. A document
     with nothing left is dropped, and one without repeats stays as it is, even if null or empty.
     """
-    marked = _marked(documents, Grid(least_bytes, DOUBLINGS), PART_ROWS, least_words)
-    marked = marked.withColumn("bytes", utf8(f"{ROW}.text"))
+    texts = _texts(documents)
+    runs = _runs_by_text(texts, Grid(least_bytes, DOUBLINGS), PART_ROWS)
+    if least_words is not None:
+        passages = _repeated_words(texts, least_words, DOUBLINGS, PART_ROWS)
+        runs = saved(_merged(runs.select("text_key", F.inline("repeats")).union(passages)))
+    marked = _marked(documents, runs).withColumn("bytes", utf8(f"{ROW}.text"))
 
     def between_characters(place: Column, direction: int) -> Column:
         def moved(place: Column, _: Column) -> Column:
@@ -76,26 +90,26 @@ def without_repeats(
     return unwrapped(cut.where(~F.col("rest").eqNullSafe("")).select(row.alias(ROW)))
 
 
-def _marked(
-    documents: DataFrame, grid: Grid, part_rows: int, least_words: int | None = None
-) -> DataFrame:
-    text_key = fingerprint(utf8("text")).alias("text_key")
-    texts = documents.select(text_key, utf8("text").alias("bytes"))
-    runs = _runs_by_text(texts, grid, part_rows)
-    if least_words is not None:
-        word_grid = Grid(least_words * CODE_BYTES, grid.doublings)
-        runs = _with_word_runs(runs, texts, word_grid, part_rows)
+def _text_key() -> Column:
+    return fingerprint(utf8("text")).alias("text_key")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(_text_key(), utf8("text").alias("bytes"))
+
+
+def _marked(documents: DataFrame, runs: DataFrame) -> DataFrame:
     # The runs grow with the corpus, so they are not broadcast however few they seem.
-    joined = documents.select(whole_row(), text_key).join(runs.hint("merge"), "text_key", "left")
-    return joined.withColumn("repeats", F.coalesce("repeats", F.array()))
+    joined = documents.select(whole_row(), _text_key()).join(runs.hint("merge"), "text_key", "left")
+    kinds = runs.drop("text_key").columns
+    return joined.withColumns({kind: F.coalesce(kind, F.array()) for kind in kinds})
 
 
-def _with_word_runs(runs: DataFrame, texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
+def _repeated_words(texts: DataFrame, words: int, doublings: int, part_rows: int) -> DataFrame:
     """Words are searched in the uncut texts, as a cut could take away a passage's other copy."""
+    grid = Grid(words * CODE_BYTES, doublings)
     with scratch(texts.sparkSession) as save:
-        coded_runs = _runs_by_text(save(coded_words(texts)), grid, part_rows)
-    spans = runs.select("text_key", F.inline("repeats")).union(word_spans(texts, coded_runs))
-    return saved(_merged(spans.distinct()))
+        return word_spans(texts, _runs_by_text(save(coded_words(texts)), grid, part_rows))
 
 
 def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
@@ -117,7 +131,7 @@ def _runs_by_text(texts: DataFrame, grid: Grid, part_rows: int) -> DataFrame:
         in_texts = places.join(spans, "stretch_key").selectExpr(
             "text_key", "base + start AS start", "base + stop AS stop"
         )
-        return saved(_merged(in_texts.union(recurring).distinct()))
+        return saved(_merged(in_texts.union(recurring)))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -125,7 +139,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("text_key").orderBy("start", "stop")
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("is_new", F.col("start") > reached)
+        spans.distinct()
+        .withColumn("is_new", F.col("start") > reached)
         .withColumn("run", F.count_if("is_new").over(in_text))
         .groupBy("text_key", "run")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))

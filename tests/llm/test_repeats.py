@@ -27,6 +27,24 @@ def every_window(texts, length):
         yield tuple(run.span() for run in re.finditer(b"x+", covered))
 
 
+def bytes_in_repeated_words(texts, length):
+    worded = [list(re.finditer(rb"\S+", text.encode())) for text in texts]
+
+    def windows(words):
+        spelt = tuple(word[0] for word in words)
+        for at in range(len(words) - length + 1):
+            yield hash(spelt[at : at + length])
+
+    counts = Counter(key for words in worded for key in windows(words))
+    for words in worded:
+        covered = bytearray(len(words))
+        for at, key in enumerate(windows(words)):
+            if counts[key] > 1:
+                covered[at : at + length] = b"x" * length
+        runs = (run.span() for run in re.finditer(b"x+", covered))
+        yield sum(words[stop - 1].end() - words[start].start() for start, stop in runs)
+
+
 def awkward_texts(length):
     draw, source = random.Random(length), prose(length, 1) + " déjà €" + prose(length, 2)
 
@@ -68,16 +86,28 @@ def test_runs_are_those_of_every_window(huge_spark, length, doublings, part_rows
 
 def test_the_sample_corpus_loses_what_every_window_says(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").collect()
-    expected = set()
-    for row, runs in zip(rows, every_window([row.text for row in rows], 400), strict=True):
+    texts, expected = [row.text for row in rows], set()
+    found = every_window(texts, 400), bytes_in_repeated_words(texts, 51)
+    for row, runs, in_passages in zip(rows, *found, strict=True):
         rest = bytearray(content := row.text.encode())
         for start, stop in reversed(runs):
             del rest[start:stop]
         digest = hashlib.sha256(rest).hexdigest()
-        expected.add((row.doc_id, len(content), len(content) - len(rest), len(runs), digest))
+        removed = len(content) - len(rest)
+        expected.add((row.doc_id, len(content), removed, len(runs), digest, in_passages))
     assert set(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == expected
 
 
+def test_the_report_shows_51_repeated_words_that_take_under_400_bytes(spark, tmp_path):
+    passage, boilerplate = prose(51, 1, 10**4), prose(50, 2, 10**4)
+    shared = enumerate([passage, boilerplate] * 2)
+    rows = [(number, f"before{number} {text} after{number}") for number, text in shared]
+    documents(spark, [*rows, (4, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_passage_bytes for row in report] == [len(passage), 0, len(passage), 0, 0]
+    assert [row.n_removed for row in report] == [0] * 5
+
+
 def test_cutting_keeps_whole_characters_and_drops_emptied_documents(spark):
     passage = prose(10, 1)
     rows = [
